@@ -74,11 +74,12 @@ def approx_frequent_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = parts.agg(
         F.call_function("approx_top_k_accumulate", "move_name", counters).alias("sketch"), F.count("*").alias("rows")
     )
-    whole = parts.agg(
+    # Spark cannot combine no sketches at all. Grouping by a constant gives no row in that case.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("rows").alias("total_rows")
     )
     leaders = F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(_FREQUENT_AT_MOST)))
-    moves = whole.where(F.col("total_rows") > 0).select(leaders.alias("move_name", "rows_estimate"), "total_rows")
+    moves = whole.select(leaders.alias("move_name", "rows_estimate"), "total_rows")
     return moves.where(F.col("rows_estimate") >= F.col("total_rows") * _FREQUENT_SHARE)
 
 

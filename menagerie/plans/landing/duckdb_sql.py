@@ -11,7 +11,7 @@ def _values(line: str) -> str:
         lambda field: nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), ''))"""
 
 
-_HEADINGS = f"(SELECT file_id, path, {_values(HEADER_LINE)} AS headings FROM landing_files WHERE {HEADER_LINE} <> '')"
+_HEADINGS = f"(SELECT file_id, path, {HEADER_LINE} AS header, {_values('header')} AS headings FROM landing_files)"
 _RECORDS = f"(SELECT file_id, {_values('line')} AS record FROM {DATA_LINES})"
 
 ROUND_TRIP_SQL = """
@@ -27,7 +27,7 @@ INFERRED_COLUMNS_SQL = f"""
                 ELSE 'string' END AS inferred_type
     FROM (
         SELECT file_id, generate_subscripts(headings, 1)::INT AS position, unnest(headings) AS column_name
-        FROM {_HEADINGS} WHERE ends_with(path, '.csv')
+        FROM {_HEADINGS} WHERE ends_with(path, '.csv') AND header <> ''
     ) LEFT JOIN {_RECORDS} USING (file_id)
     GROUP BY file_id, position, column_name"""
 
