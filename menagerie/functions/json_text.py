@@ -1,73 +1,106 @@
 """Strict reading of JSON bodies.
 
-Spark's JSON functions are lenient: they take single quotes and ``NaN``, and they stop reading after the first
-value. A cut-off or padded answer must not pass for a document, so these helpers close those gaps.
+Spark's JSON functions are lenient: they stop reading after the first value, and some take single quotes and ``NaN``.
+A cut-off or padded answer must not pass for a document, so these helpers close those gaps.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The schema for a body whose fields are of no interest.
+ANY_OBJECT = "struct<unused:boolean>"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Possessive quantifiers keep the regex engine from recursing on long strings.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?[0-9][0-9.eE+-]*+"
-
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_IN_BRACES = r"(?s)\A\s*\{.*\}\s*\z"
 
-def parse(body: Column | str, schema: str) -> Column:
-    """The body read with a schema. A field that is missing or has another JSON type is null."""
-    return F.from_json(body, schema, _STRICT)
 
+def parse_object(body: Column | str, schema: str) -> Column:
+    """The body as a struct or map; null unless the whole text is exactly one well-formed JSON object.
 
-def is_json_object(body: Column | str) -> Column:
-    """Whether the whole text is exactly one well-formed JSON object; false for null.
+    A field or an array element that has another shape than the schema's is null, and takes nothing else with it.
 
     The body is parsed as the first of two array elements. The parser reaches the second, which holds the body's
-    hash, only if the body ends where it should.
+    hash, only if the body ends where it should. So one pass both checks and reads it.
     """
     mark = F.xxhash64(body)
     wrapped = F.concat(F.lit("["), body, F.lit(',{"end_mark":'), mark.cast("string"), F.lit("}]"))
-    marks = parse(wrapped, "array<struct<end_mark:bigint>>")["end_mark"]
-    return F.coalesce(F.rlike(body, F.lit(r"\A\s*\{")) & (F.get(marks, 1) == mark), F.lit(False))
 
+    def unwrap(both: Column) -> Column:
+        ends_well = F.try_variant_get(both, "$[1].end_mark", "bigint") == mark
+        return F.when(ends_well, F.try_variant_get(both, "$[0]", schema))
+
+    # JSON may repeat a key, but a variant may not. The few bodies that it refuses get a second, slower reading.
+    marks = F.from_json(wrapped, "array<struct<end_mark:bigint>>", _STRICT)["end_mark"]
+    second_reading = F.when(F.get(marks, 1) == mark, F.from_json(body, schema, _STRICT))
+    parsed = F.coalesce(_evaluated_once(F.try_parse_json(wrapped), unwrap), second_reading)
+    return F.when(F.rlike(body, F.lit(_IN_BRACES)), parsed)
+
+
+def is_json_object(body: Column | str) -> Column:
+    """Whether the whole text is exactly one well-formed JSON object; false for null."""
+    return parse_object(body, ANY_OBJECT).isNotNull()
 
-def integer_field(body: Column | str, name: str) -> Column:
-    """A top-level field of a well-formed object, if it is a 64-bit JSON integer."""
-    return F.when(is_json_object(body), parse(body, f"`{name}` bigint")[name])
 
+def json_integer(value: Column | str) -> Column:
+    """A variant's number if it was written as a 64-bit integer; null for ``8.0``, ``"8"`` and all else."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
-def text_at(value: Column | str, path: str) -> Column:
-    """The text at a dotted path of a variant; null wherever the path breaks off."""
-    return F.try_variant_get(value, f"$.{path}", "string")
+
+def integer_field(body: Column | str, name: str) -> Column:
+    """A top-level field of a well-formed object, if it is a 64-bit JSON integer."""
+    return _evaluated_once(parse_object(body, f"struct<`{name}`:variant>")[name], json_integer)
 
 
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: object, array, string, number, boolean or null."""
-    by_first_character = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    types = F.create_map(*(F.lit(text) for pair in by_first_character.items() for text in pair))
-    return F.coalesce(types[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
+    scalars = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
+    # Objects and arrays are told by a cast, because working out their schema would visit all that they hold.
+    return (
+        F.when(F.try_variant_get(value, "$", ANY_OBJECT).isNotNull(), "object")
+        .when(F.try_variant_get(value, "$", f"array<{ANY_OBJECT}>").isNotNull(), "array")
+        .otherwise(F.coalesce(F.try_element_at(scalars, F.schema_of_variant(value)), F.lit("number")))
+    )
 
 
-def quote_numbers(body: Column | str, key: str | None = None) -> Column:
-    """Put quotes around the numbers of well-formed JSON, or only around those under ``key``.
+def quote_numbers(body: Column | str) -> Column:
+    """Put quotes around all numbers of well-formed JSON.
 
     Parsing would turn ``45.50`` into ``45.5`` and ``1e2`` into ``100.0``. Once quoted, they stay as written.
     """
-    before = _key_pattern(key) if key else rf'\G(?:[^"0-9-]++|{_STRING})*+'
-    return F.regexp_replace(body, f"({before})({_NUMBER})", '$1"$2"')
+    return F.regexp_replace(body, rf'(\G(?:[^"0-9-]++|{_STRING})*+)({_NUMBER})', '$1"$2"')
+
+
+def quote_numbers_under_key(body: Column | str, key: str) -> Column:
+    """Put quotes around the numbers of every field called ``key``. Text that is not well-formed stays so."""
+    return _after_key(body, key, lambda start: F.regexp_replace(body, f"{start}({_NUMBER})", f'"{key}":"$1"'))
 
 
 def strings_under_key(body: Column | str, key: str) -> Column:
     """The decoded string values of every field called ``key`` in well-formed JSON, at any depth."""
-    literals = F.regexp_extract_all(body, F.lit(f"{_key_pattern(key)}({_STRING})"), 1)
-    return parse(F.concat(F.lit("["), F.array_join(literals, ","), F.lit("]")), "array<string>")
+    literals = _after_key(body, key, lambda start: F.regexp_extract_all(body, F.lit(f"{start}({_STRING})"), 1))
+    return F.from_json(F.concat(F.lit("["), F.array_join(literals, ","), F.lit("]")), "array<string>")
+
+
+def _after_key(body: Column | str, key: str, search: Callable[[str], Column]) -> Column:
+    """Run a search that starts with the pattern of an object key and its colon.
+
+    Any letter of a key may be written as a Unicode escape. Bodies without one get a much faster literal pattern.
+    """
+    in_any_spelling = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    plain = f'"{re.escape(key)}"'
+    with_escapes = search(rf'"(?<!\\"){in_any_spelling}"\s*+:\s*+')
+    return F.when(F.contains(body, F.lit("\\u")), with_escapes).otherwise(search(rf"{plain}(?<!\\{plain})\s*+:\s*+"))
 
 
-def _key_pattern(key: str) -> str:
-    """Match an object key and its colon. Any of its letters may be written as a Unicode escape."""
-    letters = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
-    return rf'"(?<!\\"){letters}"\s*+:\s*+'
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a costly value to a lambda variable, as Spark would compute it again for each mention in a condition."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

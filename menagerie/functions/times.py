@@ -9,9 +9,9 @@ from menagerie.functions.numbers import floor_div
 
 # Lengths of time, in microseconds.
 SECOND = 1_000_000
-FIVE_MINUTES = 300 * SECOND
-HOUR = 3_600 * SECOND
-DAY = 24 * HOUR
+MINUTE = 60 * SECOND
+FIVE_MINUTES = 5 * MINUTE
+DAY = 24 * 60 * MINUTE
 
 
 def interval_start(timestamp: Column | str, length: int = FIVE_MINUTES) -> Column:

@@ -28,7 +28,7 @@ from menagerie.streaming import (
     upserts,
 )
 
-_JOBS = (
+_TABLE_JOBS = (
     full_load.data_load,
     extractors.extract_resource_lists,
     extractors.extract_creatures_stats,
@@ -37,8 +37,6 @@ _JOBS = (
     extractors.extract_generations_species,
     extractors.extract_creatures_species,
     documents.fetch_with_retry,
-    crawl.crawl_live,
-    crawl.check_generations_live,
     crawl.resume_crawl_frontier,
     crawl.changed_documents,
     payloads.flatten_json_records,
@@ -75,8 +73,10 @@ _JOBS = (
     reports.moves_statistics,
     reports.stats_statistics,
     reports.types_generations_statistics,
+    reports.catalog_types_statistics,
     reports.marts_top_ten,
     end_to_end.landing_to_marts,
+    end_to_end.api_to_marts,
     end_to_end.api_to_types_statistics,
     end_to_end.api_to_moves_statistics,
     end_to_end.api_to_stats_statistics,
@@ -94,12 +94,15 @@ _JOBS = (
     responses.stream_fetch_health,
     deliveries.stream_landing_deliveries,
     crawls.fetch_rate_audit,
+    crawls.fetch_failure_causes,
     crawls.listing_completeness,
     crawls.generation_check_gaps,
     loads.landing_line_validation,
     loads.stat_conflicts,
     loads.load_lineage_audit,
+    loads.load_volume_anomalies,
     loads.mart_input_freshness,
+    integrity.name_variants,
     integrity.orphan_references,
     integrity.entities_missing_from_marts,
     membership.type_generation_membership,
@@ -121,4 +124,8 @@ _JOBS = (
     move_models.recommend_moves,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}
+# These reach beyond the input tables, to the network or to a folder that other systems write to.
+_OUTSIDE_JOBS = (crawl.crawl_live, crawl.check_generations_live, end_to_end.landing_folder_to_marts)
+
+TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _TABLE_JOBS}
+JOBS = TABLE_JOBS | {job.__name__: job for job in _OUTSIDE_JOBS}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.operators.ordered import scan_in_order, value_slice
+from menagerie.operators.sets import look_up
 
 
 def describe_whole_numbers(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
@@ -31,7 +32,7 @@ def describe_whole_numbers(rows: DataFrame, group: Sequence[str], column: str) -
     upper_middle = first_value_with(F.col("last_rank") * 2 > size)
     squared_deviations = F.sum(F.col("copies") * F.pow(value - F.col("mean"), 2))
     return (
-        ranked.join(totals, list(group))
+        look_up(ranked, totals, group)
         .groupBy(*group, "count", "mean")
         .agg(
             F.sqrt(F.try_divide(squared_deviations, size - 1)).alias("stddev"),

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menagerie.operators.sets import look_up
 from menagerie.sources.tables import AppendTable
 from menagerie.sources.workspace import materialize, scratch_folder
 
@@ -31,14 +32,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    return look_up(edges, smallest, ["low"], "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    return look_up(edges, smallest, ["high"]).select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -7,13 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# One task sorts a group of this many narrow rows in seconds.
-ROWS_PER_TASK = 2_000_000
+from menagerie.functions.times import MINUTE, interval_start
 
 
-def has_hot_group(rows: DataFrame, group: Sequence[str], limit: int = ROWS_PER_TASK) -> bool:
-    """Whether any group has more rows than one task should sort."""
-    return not rows.groupBy(*group).count().where(F.col("count") > limit).isEmpty()
+def time_slice(column: str) -> Column:
+    """Slices for rows that are ordered by a timestamp: a minute each, which makes half a million in a year."""
+    return interval_start(column, MINUTE)
 
 
 def value_slice(column: str) -> Column:
@@ -37,7 +36,7 @@ def scan_in_order(
     ``order`` must leave no ties within a group.
 
     A plain window hands a whole group to one task. Here ``slice_by`` cuts each group into stretches of consecutive
-    rows, such as the hours of a timestamp, and must never be null. Slices are scanned apart from each other. Only
+    rows, such as the minutes of a timestamp, and must never be null. Slices are scanned apart from each other. Only
     the first and the last row of each slice then meet, to pass values across the cuts. ``None`` asks for the plain
     window, which takes fewer shuffles, when the groups are known to be small.
     """
@@ -65,19 +64,14 @@ def scan_in_order(
     opens, closes = F.col("_opens"), F.col("_closes")
     at_cuts = Window.partitionBy(*group, "_inner_slice").orderBy(*order)
     carried = {f"_before_{name}": name for name in running}
-    rows = rows.withColumn("_inner_slice", F.when(~opens & ~closes, F.col("_slice"))).withColumns(
-        {
-            **{name: F.when(opens, F.lag(value).over(at_cuts)).otherwise(F.col(name)) for name, value in previous.items()},
-            **{
-                name: F.when(closes, F.lead(value).over(at_cuts)).otherwise(F.col(name))
-                for name, value in following.items()
-            },
-            **{
-                before: F.sum(F.when(closes, F.col(name))).over(_rows_up_to(at_cuts, -1))
-                for before, name in carried.items()
-            },
-        }
-    )
+    across_cuts = {}
+    for name, value in previous.items():
+        across_cuts[name] = F.when(opens, F.lag(value).over(at_cuts)).otherwise(F.col(name))
+    for name, value in following.items():
+        across_cuts[name] = F.when(closes, F.lead(value).over(at_cuts)).otherwise(F.col(name))
+    for before, name in carried.items():
+        across_cuts[before] = F.sum(F.when(closes, F.col(name))).over(_rows_up_to(at_cuts, -1))
+    rows = rows.withColumn("_inner_slice", F.when(~opens & ~closes, F.col("_slice"))).withColumns(across_cuts)
 
     # The row that opens a slice now knows the sum of all earlier slices, and shares it with the rest.
     totals = {

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menagerie.sources.workspace import materialize
+
 TILE_SIDE = 512
 
 
@@ -15,7 +17,7 @@ def pairs_within(rows: DataFrame, group: str, member: str, tile_side: int = TILE
     members a side, and each tile is a join key of its own. So the pairs of a hot group are spread over the cluster
     and no task ever holds the group.
     """
-    shared = rows.groupBy(group).count().where(F.col("count") > 1)
+    shared = materialize(rows.groupBy(group).count().where(F.col("count") > 1))
     tiles = F.ceil(F.col("count") / tile_side)
     own_tile = F.pmod(F.xxhash64(member), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))

@@ -1,4 +1,4 @@
-"""Stacking tables, and membership tests in which nulls equal each other."""
+"""Stacking tables, and joins in which nulls equal each other and a hot key can be split."""
 
 from __future__ import annotations
 
@@ -14,9 +14,21 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def look_up(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table that holds each key once, such as their own totals. A null key matches a null key.
+
+    Spark splits a hot key among tasks only if both sides of the join come straight out of a shuffle and no later
+    step relies on the join's partitioning. A plain join next to an aggregation on the same key fails both tests. A
+    null-safe join is partitioned by expressions of its own, and so passes them.
+    """
+    other_names = {name: f"_other_{name}" for name in key}
+    matching = [F.col(name).eqNullSafe(F.col(other)) for name, other in other_names.items()]
+    return rows.join(per_key.withColumnsRenamed(other_names), matching, how).drop(*other_names.values())
+
+
 def rows_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return _null_safe_join(rows, other.select(*key).distinct(), key, "left_semi")
+    return look_up(rows, other.select(*key).distinct(), key, "left_semi")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -26,7 +38,7 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     scan it in place whenever it finds those keys small enough to broadcast.
     """
     seen = rows_in(stored, rows, key).select(*key).distinct()
-    return _null_safe_join(rows, seen, key, "left_anti")
+    return look_up(rows, seen, key, "left_anti")
 
 
 def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -37,8 +49,3 @@ def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFram
     # Arrow keeps a timestamp's zone, so the bounds are the same instants whatever this machine's local time is.
     bounds = rows.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()[0]
     return stored.where(F.col(column).between(bounds["low"], bounds["high"]))
-
-
-def _null_safe_join(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = keys.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)

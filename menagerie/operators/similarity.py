@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from menagerie.operators.balance import materialize_by
 from menagerie.operators.pairs import pairs_within
+from menagerie.operators.ranking import first_per_group
 from menagerie.sources.workspace import materialize
 
 
@@ -23,53 +25,58 @@ def similar_sets(
     """Pairs of owners whose sets have a Jaccard similarity of at least ``threshold``.
 
     ``rows`` holds each owner and element once. The result has ``a < b``, and the exact ``shared`` count and
-    ``similarity``. Owners of equal sets are always paired, and stand in for each other in the search, so a set with
-    many copies is hashed and verified only once. Other pairs are found by MinHash with the probability
+    ``similarity``. Owners of equal sets are always paired, and one of them stands in for all in the search, so a set
+    with many copies fills no bucket and is verified only once. Other pairs are found by MinHash with the probability
     ``1 - (1 - similarity ** hashes_per_band) ** bands``, which is 99.7% at 0.8 for the defaults. No set is ever
     gathered into one row, so sets may be of any size.
     """
-    rows = materialize(rows.select(F.col(owner).alias("owner"), F.col(element).alias("element")))
-    owners = materialize(_fingerprints(rows).where(F.col("size") >= min_size))
-    samples = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"))
-    sets = materialize(rows.join(samples, "owner").select("set_id", "size", "element"))
+    rows = materialize_by(rows.select(F.col(owner).alias("owner"), F.col(element).alias("element")), "owner")
+    owners = materialize(_summaries(rows, bands, hashes_per_band).where(F.col("size") >= min_size))
+    deputies = materialize(first_per_group(owners, ["set_id"], ["owner"]).withColumnRenamed("owner", "deputy"))
+    copies = materialize(owners.select("set_id", "owner").join(deputies, "set_id").select("deputy", "size", "owner"))
 
-    near = _verify(_candidates(sets, threshold, bands, hashes_per_band), sets, threshold)
-    near = near.join(owners.select(F.col("set_id").alias("set_a"), F.col("owner").alias("one")), "set_a")
-    near = near.join(owners.select(F.col("set_id").alias("set_b"), F.col("owner").alias("other")), "set_b")
-    near = near.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "shared", "similarity")
+    near = _verify(_candidates(deputies, threshold), rows, threshold)
+    for side in ("a", "b"):
+        near = near.join(copies.select("deputy", "owner").toDF(f"deputy_{side}", side), f"deputy_{side}")
+    near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "similarity")
 
-    equal = pairs_within(owners.select(F.struct("set_id", "size").alias("set"), "owner"), "set", "owner")
+    equal = pairs_within(copies.select(F.struct("deputy", "size").alias("set"), "owner"), "set", "owner")
     return near.union(equal.select("a", "b", "set.size", F.lit(1.0)))
 
 
-def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Each owner's set size and a 128-bit ``set_id`` that does not depend on the order of the elements."""
-    halves = (F.lpad(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "element"))), 16, "0") for seed in (-1, -2))
-    return rows.groupBy("owner").agg(F.concat(*halves).alias("set_id"), F.count("*").alias("size"))
+def _summaries(rows: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
+    """Each owner's set ``size``, a 128-bit ``set_id`` that ignores order, and its ``buckets``, one for each band."""
 
+    def bucket(band: int) -> Column:
+        seeds = range(band * hashes_per_band, (band + 1) * hashes_per_band)
+        return F.expr(f"xxhash64({', '.join(f'min(hash({seed}, hashed))' for seed in seeds)})")
 
-def _candidates(sets: DataFrame, threshold: Fraction, bands: int, hashes_per_band: int) -> DataFrame:
-    """Pairs of sets that agree in all minimum hashes of some band and are close enough in size."""
-    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    banded = banded.withColumn("seed", F.xxhash64("band", "element"))
-    minima = (F.min(F.xxhash64("seed", F.lit(number))) for number in range(hashes_per_band))
-    buckets = banded.groupBy("set_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket"))
-    buckets = materialize(buckets.select("bucket", F.struct("size", "set_id").alias("set")))
+    sets = rows.withColumn("hashed", F.xxhash64("element")).groupBy("owner")
+    return sets.agg(
+        F.count("*").alias("size"),
+        F.struct(F.bit_xor("hashed"), F.bit_xor(F.xxhash64(F.lit(1), "element"))).alias("set_id"),
+        F.array(*map(bucket, range(bands))).alias("buckets"),
+    )
+
+
+def _candidates(deputies: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of sets that share a bucket and are close enough in size."""
+    buckets = deputies.select(F.explode("buckets").alias("bucket"), F.struct("size", "deputy").alias("set"))
     pairs = pairs_within(buckets, "bucket", "set")
     pairs = pairs.where(F.col("a.size") * threshold.denominator >= F.col("b.size") * threshold.numerator)
     return pairs.select(
-        F.col("a.set_id").alias("set_a"),
-        F.col("b.set_id").alias("set_b"),
+        F.col("a.deputy").alias("deputy_a"),
+        F.col("b.deputy").alias("deputy_b"),
         (F.col("a.size") + F.col("b.size")).alias("both_sizes"),
     ).distinct()
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verify(candidates: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the shared elements of each candidate pair, and keep the pairs that reach the threshold."""
-    matches = candidates.join(sets.select(F.col("set_id").alias("set_a"), "element"), "set_a")
-    matches = matches.join(sets.select(F.col("set_id").alias("set_b"), "element"), ["set_b", "element"])
-    overlaps = matches.groupBy("set_a", "set_b", "both_sizes").agg(F.count("*").alias("shared"))
+    matches = candidates.join(rows.toDF("deputy_a", "element"), "deputy_a")
+    matches = matches.join(rows.toDF("deputy_b", "element"), ["deputy_b", "element"])
+    overlaps = matches.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
     shared, either = F.col("shared"), F.col("both_sizes") - F.col("shared")
     return overlaps.where(shared * threshold.denominator >= either * threshold.numerator).select(
-        "set_a", "set_b", "shared", (shared / either).alias("similarity")
+        "deputy_a", "deputy_b", "shared", (shared / either).alias("similarity")
     )

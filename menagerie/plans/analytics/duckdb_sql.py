@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from menagerie.duckdb_sql import CURRENT_STATS, MEMBERSHIPS, TOTAL_POWERS, links, with_gaps
+from menagerie.duckdb_sql import (
+    CURRENT_STATS,
+    MEMBERSHIPS,
+    TOTAL_POWERS,
+    USABLE_STATS,
+    inserts,
+    links,
+    utc_date,
+    with_gaps,
+)
 
 LEARNED = links("stg_creatures_moves", "creature_name", "move_name")
 TYPED = links("stg_creatures_types", "creature_name", "creature_type")
@@ -76,3 +85,24 @@ ALL_SIMILAR_MOVESETS_SQL = f"""
     FROM learned AS a JOIN learned AS b ON a.move_name = b.move_name AND a.creature_name < b.creature_name
     GROUP BY a.creature_name, b.creature_name, a.moves, b.moves
     HAVING 5 * count(*) >= 4 * (a.moves + b.moves - count(*))"""
+
+EXACT_MOVE_LEARNERS_SQL = f"""
+    SELECT move_name, count(*) AS staged_rows, count(DISTINCT creature_name) AS learners
+    FROM {inserts("stg_creatures_moves")} WHERE creature_name IS NOT NULL AND move_name IS NOT NULL GROUP BY ALL"""
+
+EXACT_WEEKLY_CREATURES_SQL = f"""
+    WITH loaded AS (
+        SELECT {utc_date("modify_date")} AS load_date, name
+        FROM {inserts("stg_resources")} WHERE dataset = 'creatures' AND name IS NOT NULL)
+    SELECT *, (SELECT count(DISTINCT name) FROM loaded WHERE days.load_date - load_date BETWEEN 0 AND 6) AS of_week
+    FROM (SELECT load_date, count(*) AS staged_rows, count(DISTINCT name) AS of_day FROM loaded GROUP BY ALL) AS days"""
+
+SORTED_POWERS_SQL = f"SELECT characteristic, list(power ORDER BY power) AS powers FROM {USABLE_STATS} GROUP BY ALL"
+
+ROWS_PER_MOVE_SQL = f"""
+    SELECT move_name, count(*) AS staged_rows
+    FROM {inserts("stg_creatures_moves")} WHERE move_name IS NOT NULL GROUP BY ALL"""
+
+PLAUSIBLE_STATS_SQL = f"""
+    PIVOT (SELECT creature_name, characteristic, power FROM {CURRENT_STATS} WHERE power BETWEEN 1 AND 255)
+    ON characteristic IN ('vigor', 'might', 'guard', 'focus', 'resolve', 'haste') USING max(power)"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES_SPECIES, CREATURES_TYPES, GENERATIONS_SPECIES
 from menagerie.operators.graph import connected_components
-from menagerie.operators.sets import stack
+from menagerie.operators.sets import look_up, stack
 from menagerie.sources.inputs import read_inserts, read_links
 from menagerie.sources.workspace import materialize
 
@@ -45,7 +45,7 @@ def species_families(spark: SparkSession, data_dir: str) -> DataFrame:
     links = read_links(spark, data_dir, CREATURES_SPECIES)
     # Tying a creature's species to the smallest of them connects them all without pairing each with each.
     anchors = links.groupBy("creature_name").agg(F.min("specie_id").alias("anchor"))
-    edges = materialize(links.join(anchors, "creature_name").groupBy("specie_id", "anchor").count())
+    edges = materialize(look_up(links, anchors, ["creature_name"]).groupBy("specie_id", "anchor").count())
     roots = connected_components(edges.select("specie_id", "anchor")).withColumnRenamed("node", "specie_id")
 
     # Each creature is counted once, at its anchor.
@@ -55,4 +55,4 @@ def species_families(spark: SparkSession, data_dir: str) -> DataFrame:
     families = species.groupBy("family_id").agg(
         F.count("*").alias("family_species"), F.sum("creatures").alias("family_creatures")
     )
-    return species.join(families, "family_id").select("specie_id", "family_id", "family_species", "family_creatures")
+    return look_up(species.select("specie_id", "family_id"), families, ["family_id"])

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES_MOVES, CREATURES_TYPES
 from menagerie.functions.numbers import floor_div
+from menagerie.operators.balance import hot_groups_apart, materialize_by
 from menagerie.operators.ordered import scan_in_order
 from menagerie.operators.ranking import first_per_group, top_per_group
+from menagerie.operators.sets import look_up, stack
 from menagerie.sources.inputs import read_links
 from menagerie.sources.workspace import materialize
 
@@ -23,11 +25,20 @@ PAIR = ["creature_name", "move_name"]
 _TYPE_PRIOR = 2
 _PEER_PRIOR = 5
 
+# A move speaks for a type if its learners of that type exceed what chance gives by this many standard deviations.
+_SIGNIFICANCE = 2
+
+# The least number of learners that a move needs in order to define a creature's close group and its wide group.
+_CLOSE_GROUP, _WIDE_GROUP = 2, 16
+
+# The id of the peer group that holds all creatures.
+_EVERYONE = 0
+
 
 def predict_creature_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a type, from the moves alone, for the creatures without one and for a held-out part of the others."""
     learned = materialize(read_links(spark, data_dir, CREATURES_MOVES))
-    types = materialize(read_links(spark, data_dir, CREATURES_TYPES).join(learned, "creature_name", "left_semi"))
+    types = materialize(read_links(spark, data_dir, CREATURES_TYPES))
     is_held_out = _hash_starts_with(F.col("creature_name"), "012")
     training_types, known_types = types.where(~is_held_out), types.where(is_held_out)
 
@@ -43,21 +54,22 @@ def predict_creature_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_types(unlabelled: DataFrame, learned: DataFrame, types: DataFrame) -> DataFrame:
     """The ``predicted_type`` of each creature in ``unlabelled``, learned from the moves of the creatures in ``types``.
 
-    Each move votes for the types of its learners by how far a type's share among them exceeds its share overall, so
-    a move that everyone learns says nothing. Without any such vote the most common type is predicted.
+    A move votes for the types that are significantly more common among its learners than overall, and by how much.
+    So a move that everyone learns says nothing. Without any vote the most common type is predicted.
     """
-    counts = learned.join(types, "creature_name").groupBy("move_name", "creature_type").count()
-    counts = materialize(counts)
+    counts = materialize(learned.join(types, "creature_name").groupBy("move_name", "creature_type").count())
     per_move = counts.groupBy("move_name").agg(F.sum("count").alias("of_move"))
     per_type = counts.groupBy("creature_type").agg(F.sum("count").alias("of_type"))
     expected = F.col("of_type") / counts.agg(F.sum("count")).scalar() * F.col("of_move")
-    weights = counts.join(per_move, "move_name").join(per_type, "creature_type")
-    weights = weights.select(
-        "move_name", "creature_type", ((F.col("count") - expected) / (F.col("of_move") + _TYPE_PRIOR)).alias("weight")
-    )
-
-    votes = unlabelled.join(weights.where(F.col("weight") > 0), "move_name", "left")
-    scores = votes.groupBy("creature_name", "creature_type").agg(F.sum(F.col("weight").cast("decimal(12,10)")).alias("score"))
+    excess = F.col("count") - F.col("expected")
+    weights = look_up(look_up(counts, per_move, ["move_name"]), per_type, ["creature_type"])
+    weights = weights.withColumn("expected", expected)
+    # Decimals add up to the same sum in any order, so a close call has the same winner in every run.
+    weight = (excess / (F.col("of_move") + _TYPE_PRIOR)).cast("decimal(8,7)").alias("weight")
+    weights = weights.where(excess > _SIGNIFICANCE * F.sqrt("expected")).select("move_name", "creature_type", weight)
+
+    votes = unlabelled.join(weights, "move_name", "left")
+    scores = votes.groupBy("creature_name", "creature_type").agg(F.sum("weight").alias("score"))
     winners = first_per_group(scores, ["creature_name"], [F.desc_nulls_last("score"), "creature_type"])
     most_common = per_type.agg(F.max_by("creature_type", F.struct("of_type", "creature_type"))).scalar()
     return winners.select("creature_name", F.coalesce("creature_type", most_common).alias("predicted_type"))
@@ -65,63 +77,81 @@ def predict_types(unlabelled: DataFrame, learned: DataFrame, types: DataFrame) -
 
 def recommend_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest ten further moves for each creature, and mark those that it does learn but that were kept hidden."""
-    learned = read_links(spark, data_dir, CREATURES_MOVES)
-    learned = materialize(learned.withColumn("was_hidden", _hash_starts_with(F.concat_ws("|", *PAIR), "01")))
+    is_hidden = _hash_starts_with(F.concat_ws("|", *PAIR), "01")
+    learned = read_links(spark, data_dir, CREATURES_MOVES).withColumn("was_hidden", is_hidden)
+    learned = materialize_by(learned, "creature_name")
     suggestions = suggest_moves(learned.where(~F.col("was_hidden")).select(*PAIR), 10)
     marked = suggestions.join(learned.where("was_hidden"), PAIR, "left").fillna({"was_hidden": False})
     return marked.select("creature_name", "position", "move_name", "was_hidden")
 
 
 def suggest_moves(learned: DataFrame, count: int) -> DataFrame:
-    """For each creature the ``count`` moves that it lacks and that are most common in any one of its peer groups.
+    """For each creature the ``count`` moves that it lacks and that are most common in one of its peer groups.
 
     A creature that knows n moves finds its best suggestions among the first n + ``count`` moves of its groups, so
-    reading only that far down each group's ranking is exact.
+    reading only that far down each group's ranking is exact. If its wide group has fewer moves than that, the
+    ranking of all creatures fills up.
     """
-    groups = materialize(_peer_groups(learned))
-    sizes = groups.groupBy("peer_group").agg(F.count("*").alias("peers"))
-    popularity = groups.join(learned, "creature_name").groupBy("peer_group", "move_name").count()
-    tie_break = F.xxhash64("move_name")
-    ranked = scan_in_order(
-        popularity,
-        group=["peer_group"],
-        order=[F.desc("count"), tie_break, "move_name"],
-        slice_by=F.struct("count", F.shiftright(tie_break, 56)),
-        running={"rank": F.lit(1)},
-    )
+    learners = materialize(learned.groupBy("move_name").count())
+    creatures = materialize(_peer_groups(learned, learners).withColumn("depth", F.col("known_moves") + count))
+    members = creatures.select("creature_name", _each_group("close_group", "wide_group"))
+    popularity = members.join(learned, "creature_name").groupBy("peer_group", "move_name").count()
+    popularity = materialize(stack([popularity, learners.withColumn("peer_group", F.lit(_EVERYONE))]))
+
+    everyone = creatures.select(F.lit(_EVERYONE).alias("peer_group"))
+    sizes = stack([members, everyone]).groupBy("peer_group").agg(F.count("*").alias("peers"))
+    ranked = look_up(hot_groups_apart(popularity, ["peer_group"], _rank_moves), sizes, ["peer_group"])
     # Rankings are joined a page at a time, so that a creature meets only the part that it needs.
-    pages = ranked.join(sizes, "peer_group").select(
-        "peer_group",
-        floor_div(F.col("rank") - 1, count).alias("page"),
-        "rank",
-        "move_name",
-        (F.col("count") / (F.col("peers") + _PEER_PRIOR)).alias("score"),
-    )
-    depth = F.col("known_moves") + count
-    wanted = groups.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(depth - 1, count))))
-    offers = wanted.join(pages, ["peer_group", "page"]).where(F.col("rank") <= depth)
-    scores = offers.join(learned, PAIR, "left_anti").groupBy(*PAIR).agg(F.max("score").alias("score"))
-    return top_per_group(scores, ["creature_name"], [F.desc("score"), "move_name"], count)
+    score = F.col("count") / (F.col("peers") + _PEER_PRIOR)
+    pages = ranked.withColumns({"page": floor_div(F.col("rank") - 1, count), "score": score})
 
+    lengths = popularity.groupBy(F.col("peer_group").alias("wide_group")).agg(F.count("*").alias("ranked_moves"))
+    filler = F.when(F.coalesce("ranked_moves", F.lit(0)) < F.col("depth"), _EVERYONE)
+    wanted = look_up(creatures, lengths, ["wide_group"], "left")
+    wanted = wanted.select("creature_name", "depth", _each_group("close_group", "wide_group", filler))
+    wanted = wanted.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(F.col("depth") - 1, count))))
+    offers = wanted.join(pages, ["peer_group", "page"]).where(F.col("rank") <= F.col("depth")).select(*PAIR, "score")
 
-def _peer_groups(learned: DataFrame) -> DataFrame:
-    """Each creature's groups, with its number of ``known_moves``.
+    # A known move is a row without a score, so one aggregation both merges the offers and strikes out known moves.
+    scores = stack([offers, learned]).groupBy(*PAIR)
+    scores = scores.agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_new"))
+    return top_per_group(scores.where("is_new"), ["creature_name"], [F.desc("score"), "move_name"], count)
 
-    Moves fall into tiers by their number of learners, each tier four times as wide as the last. A creature joins the
-    group of its rarest move in each tier: the low tiers give it close relatives and the high ones a broad base. One
-    more group holds everyone. So its number of groups grows only with the logarithm of the number of creatures, and
-    neither creatures nor moves are ever paired up.
+
+def _peer_groups(learned: DataFrame, learners: DataFrame) -> DataFrame:
+    """Each creature's ``close_group``, its ``wide_group`` and its number of ``known_moves``.
+
+    Creatures are peers if they have the same rarest move, among the moves with enough learners for that kind of
+    group. Rare moves say the most about a creature, and grouping by them means that no two creatures are ever paired.
     """
-    learners = learned.groupBy("move_name").agg(F.count("*").alias("learners"))
-    tiers = learned.join(learners, "move_name").groupBy("creature_name", F.floor(F.log2("learners") / 2))
-    rarest_shared = F.min(F.when(F.col("learners") > 1, F.struct("learners", "move_name")))
-    tiers = tiers.agg(F.xxhash64(rarest_shared).alias("peer_group"), F.count("*").alias("moves"))
-    everyone = F.xxhash64(F.lit(None).cast("string"))
-    creatures = tiers.groupBy("creature_name").agg(
-        F.array_union(F.collect_list("peer_group"), F.array(everyone)).alias("groups"),
-        F.sum("moves").alias("known_moves"),
+    move = F.xxhash64("move_name")
+    # The fraction settles ties between equally rare moves, in the same way for every creature.
+    commonness = F.col("count") + move / 2.0**64
+
+    def rarest_move(least_learners: int) -> Column:
+        return F.min_by(move, F.when(F.col("count") >= least_learners, commonness))
+
+    creatures = learned.join(learners, "move_name").groupBy("creature_name")
+    return creatures.agg(
+        rarest_move(_CLOSE_GROUP).alias("close_group"),
+        rarest_move(_WIDE_GROUP).alias("wide_group"),
+        F.count("*").alias("known_moves"),
+    )
+
+
+def _each_group(*groups: Column | str) -> Column:
+    return F.explode(F.array_distinct(F.array_compact(F.array(*groups)))).alias("peer_group")
+
+
+def _rank_moves(popularity: DataFrame, are_hot: bool) -> DataFrame:
+    tie_break = F.xxhash64("move_name")
+    return scan_in_order(
+        popularity,
+        group=["peer_group"],
+        order=[F.desc("count"), tie_break, "move_name"],
+        slice_by=F.struct("count", F.shiftright(tie_break, 56)) if are_hot else None,
+        running={"rank": F.lit(1)},
     )
-    return creatures.select("creature_name", "known_moves", F.explode("groups").alias("peer_group"))
 
 
 def _hash_starts_with(text: Column, hex_digits: str) -> Column:

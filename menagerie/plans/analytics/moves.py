@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from menagerie.datasets import CREATURES_MOVES, CREATURES_TYPES
 from menagerie.operators.pairs import pairs_within
 from menagerie.operators.ranking import neighbour_gaps
+from menagerie.operators.sets import look_up
 from menagerie.operators.similarity import similar_sets
 from menagerie.sources.inputs import read_links
 from menagerie.sources.workspace import materialize
@@ -21,7 +22,7 @@ def moves_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = read_links(spark, data_dir, CREATURES_MOVES).join(types, "creature_name")
     counts = learned.groupBy("creature_type", "move_name").agg(F.count("*").alias("learners"))
     ranked = neighbour_gaps(counts, "move_name", "learners", within=["creature_type"])
-    return ranked.join(types.groupBy("creature_type").count(), "creature_type").select(
+    return look_up(ranked, types.groupBy("creature_type").count(), ["creature_type"]).select(
         *counts.columns,
         (F.col("learners") / F.col("count")).alias("share"),
         "delta_from_next_rank",
@@ -35,7 +36,8 @@ def move_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     creatures = learned.agg(F.count_distinct("creature_name").cast("double")).scalar()
     learners = learned.groupBy("move_name").agg(F.count("*").cast("double"))
     pairs = pairs_within(learned, "creature_name", "move_name").groupBy("a", "b").count()
-    pairs = pairs.join(learners.toDF("a", "learners_a"), "a").join(learners.toDF("b", "learners_b"), "b")
+    for side in ("a", "b"):
+        pairs = look_up(pairs, learners.toDF(side, f"learners_{side}"), [side])
     return pairs.select(
         F.col("a").alias("move_a"),
         F.col("b").alias("move_b"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from menagerie.datasets import CREATURES_SPECIES, CREATURES_TYPES, GENERATIONS_SPECIES
 from menagerie.operators.distribution import describe_whole_numbers
 from menagerie.operators.ranking import neighbour_gaps, top_per_group
+from menagerie.operators.sets import look_up
 from menagerie.plans.warehouse.stats import read_current_stats, total_powers
 from menagerie.sources.inputs import read_links
 
@@ -21,7 +22,7 @@ def power_ranking_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def strongest_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each type's ten creatures with the highest current total power."""
     totals = total_powers(read_current_stats(spark, data_dir))
-    members = read_links(spark, data_dir, CREATURES_TYPES).join(totals, "creature_name")
+    members = look_up(read_links(spark, data_dir, CREATURES_TYPES), totals, ["creature_name"])
     strongest = top_per_group(members, ["creature_type"], [F.desc("total_power"), "creature_name"], 10)
     return strongest.select("creature_type", "position", "creature_name", "total_power")
 

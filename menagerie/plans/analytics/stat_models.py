@@ -77,7 +77,8 @@ def predict_gaps(stats: DataFrame) -> DataFrame:
         inputs = [index for index in range(len(terms)) if index != target]
         weights = np.linalg.lstsq(products[np.ix_(inputs, inputs)], products[inputs, target], rcond=None)[0]
         value = sum(terms[index] * float(weight) for index, weight in zip(inputs, weights))
-        return F.when(terms[target].isNull(), F.struct(F.lit(name).alias("characteristic"), value.alias("predicted_power")))
+        gap = F.struct(F.lit(name).alias("characteristic"), value.alias("predicted_power"))
+        return F.when(terms[target].isNull(), gap)
 
     one_gap = stats.where(sum(F.col(name).isNull().cast("int") for name in MAIN_STATS) == 1)
     filled = F.coalesce(*(prediction(target, name) for target, name in enumerate(MAIN_STATS, start=1)))

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from menagerie.datasets import ENTITY_LISTS
-from menagerie.functions.json_text import integer_field
+from menagerie.functions.json_text import integer_field, is_json_object
 from menagerie.functions.numbers import floor_div
 from menagerie.functions.times import SECOND, utc_date
+from menagerie.functions.urls import url_resource
+from menagerie.operators.balance import spread
+from menagerie.plans.extraction.documents import REQUEST, is_allowed_attempt, read_attempts
 from menagerie.plans.extraction.extractors import extract
 from menagerie.sources.api import FetchPolicy
 from menagerie.sources.inputs import read_table
@@ -51,6 +54,28 @@ def request_rates(requests: DataFrame) -> DataFrame:
     return rates.where(F.col("stretch") == own_stretch).withColumnRenamed("count", "requests")
 
 
+def fetch_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the URLs that each kind of failure hit, per kind of resource, and how many of them got a document anyway.
+
+    That tells which failures are worth a retry, and which have to be taken up with the API's owner.
+    """
+    body = F.col("body")
+    causes = {
+        "no_answer": body.isNull(),
+        "empty": body.rlike(r"\A\s*\z"),
+        "broken_json": body.rlike(r"\A\s*\{"),
+        "other_text": F.lit(True),
+    }
+    outcome = F.coalesce(F.when(is_json_object(body), "document"), *map(F.when, causes.values(), causes))
+    attempts = read_attempts(spark, data_dir).where(is_allowed_attempt()).withColumn("outcome", outcome)
+    seen = (F.bool_or(F.col("outcome") == name).alias(name) for name in ("document", *causes))
+    requests = attempts.groupBy(*REQUEST).agg(*seen)
+    failures = requests.unpivot(["url", "document"], list(causes), "cause", "was_seen").where("was_seen")
+    return failures.groupBy(url_resource("url").alias("resource"), "cause").agg(
+        F.count("*").alias("urls"), F.count_if("document").alias("recovered_urls")
+    )
+
+
 def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each listing's two counts with its entries and its distinct URLs. All four agree if it is complete."""
     listings = extract(spark, data_dir, ENTITY_LISTS).listings.select(
@@ -68,7 +93,7 @@ def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generation_check_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of days, between a catalog's first and last check, without a successful one."""
-    checks = read_table(spark, data_dir, "count_checks").select(
+    checks = spread(read_table(spark, data_dir, "count_checks"), "check_id").select(
         "catalog",
         utc_date("checked_at").alias("day"),
         F.when(integer_field("body", "count").isNull(), F.col("check_id")).alias("failed_id"),

@@ -9,6 +9,7 @@ from menagerie.duckdb_sql import (
     EIGHT_GENERATIONS,
     HEADER_LINE,
     LISTINGS,
+    RESPONSES,
     USABLE_STATS,
     inserts,
     json_count,
@@ -20,10 +21,21 @@ REQUEST_RATES_SQL = """
            count(*) FILTER (rate > 5) AS requests_over_limit
     FROM (
         SELECT run_id, worker,
-               count(*) OVER (PARTITION BY run_id, worker ORDER BY epoch_us(requested_at) RANGE 999999 PRECEDING) AS rate
+               count(*) OVER (PARTITION BY run_id, worker ORDER BY epoch_us(requested_at) RANGE 999999 PRECEDING)
+                   AS rate
         FROM (SELECT DISTINCT response_id, run_id, worker, requested_at FROM api_responses))
     GROUP BY ALL"""
 
+FAILURE_CAUSES_SQL = rf"""
+    SELECT CASE WHEN contains(url, '/api/') THEN regexp_extract(url, '/api/([^/?]*)', 1) END AS resource,
+           CASE WHEN body IS NULL THEN 'no_answer' WHEN regexp_full_match(body, '\s*') THEN 'empty'
+                WHEN regexp_matches(body, '^\s*[{{]') THEN 'broken_json' ELSE 'other_text' END AS cause,
+           count(DISTINCT (run_id, url)) AS urls, count(DISTINCT (run_id, url)) FILTER (documents > 0) AS recovered_urls
+    FROM (
+        SELECT *, count(document) OVER (PARTITION BY run_id, url) AS documents
+        FROM {RESPONSES} WHERE attempt BETWEEN 1 AND 3)
+    WHERE document IS NULL GROUP BY ALL"""
+
 LISTING_COMPLETENESS_SQL = f"""
     SELECT *, coalesce(first_count = full_count AND full_count = entries AND entries = distinct_urls, false) AS complete
     FROM (
@@ -78,6 +90,14 @@ LOAD_LINEAGE_SQL = f"""
            max(changed_at) AS last_changed_at
     FROM ({ALL_CHANGES_SQL}) GROUP BY ALL"""
 
+VOLUME_ANOMALIES_SQL = f"""
+    SELECT *, lag(row_count) OVER (PARTITION BY dataset, filename ORDER BY modify_date) AS previous_row_count,
+           if(row_count > previous_row_count, 'grew', 'shrank') AS anomaly
+    FROM (
+        SELECT dataset, filename, modify_date, count(*) AS row_count
+        FROM {inserts(f"({ALL_CHANGES_SQL})")} GROUP BY ALL)
+    QUALIFY 2 * row_count >= 3 * previous_row_count OR 2 * previous_row_count >= 3 * row_count"""
+
 INPUT_FRESHNESS_SQL = f"""
     SELECT catalog,
            max(loaded_at) FILTER (dataset = 'creatures_types') AS types_loaded_at,
@@ -137,3 +157,15 @@ MISSING_ENTITIES_SQL = " UNION ALL ".join(
         _missing("creatures", "no_generation", f"INTERSECT {_WITH_SPECIES} EXCEPT {_WITH_GENERATION}"),
     ]
 )
+
+NAME_VARIANTS_SQL = f"""
+    SELECT column_name, name,
+           first_value(name) OVER (PARTITION BY column_name, folded ORDER BY row_count DESC, name) AS usual_name,
+           row_count
+    FROM (
+        SELECT column_name, name, count(*) AS row_count,
+               lower(trim(regexp_replace(replace(name, chr(160), ' '), ' +', ' ', 'g'), ' ')) AS folded
+        FROM (SELECT creature_name, creature_type, move_name, generation_name FROM {inserts(f"({ALL_CHANGES_SQL})")})
+        UNPIVOT (name FOR column_name IN (creature_name, creature_type, move_name, generation_name))
+        GROUP BY ALL)
+    QUALIFY name <> usual_name"""

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from menagerie import datasets
 from menagerie.datasets import REPORTED_GENERATIONS, Dataset
-from menagerie.operators.sets import stack
+from menagerie.operators.ranking import first_per_group
+from menagerie.operators.sets import look_up, rows_in, stack
 from menagerie.sources.inputs import only_inserts, read_inserts, read_table
+from menagerie.sources.workspace import materialize
 
 # The entity list in which each column's names ought to be.
 _LISTED_IN = {
@@ -42,7 +44,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     names = used_names.join(listed_names, ["list", "missing_value"], "left_anti").drop("list")
 
     listed_ids = read_inserts(spark, data_dir, datasets.GENERATIONS_SPECIES).select("specie_id").distinct()
-    ids = uses(datasets.CREATURES_SPECIES, "specie_id").join(listed_ids.toDF("missing_value"), "missing_value", "left_anti")
+    used_ids = uses(datasets.CREATURES_SPECIES, "specie_id")
+    ids = used_ids.join(listed_ids.toDF("missing_value"), "missing_value", "left_anti")
     orphans = stack([names, ids.withColumn("missing_value", F.col("missing_value").cast("string"))])
     return orphans.select("dataset", "column_name", "missing_value", "row_count")
 
@@ -65,7 +68,8 @@ def entities_missing_from_marts(spark: SparkSession, data_dir: str) -> DataFrame
             datasets.GENERATIONS_SPECIES,
         )
     )
-    reported = generations.where(F.col("generation_name").isin(*REPORTED_GENERATIONS)).select("specie_id").distinct()
+    reported = generations.where(F.col("generation_name").isin(*REPORTED_GENERATIONS))
+    species = species.dropna(subset="specie_id")
     lists = only_inserts(read_table(spark, data_dir, datasets.CREATURES.feed))
     facts = stack(
         [
@@ -74,13 +78,14 @@ def entities_missing_from_marts(spark: SparkSession, data_dir: str) -> DataFrame
             evidence(moves, "move_name", "members"),
             evidence(stats, "creature_name", "stats"),
             evidence(types, "creature_name", "type"),
-            evidence(species.dropna(subset="specie_id"), "creature_name", "species"),
-            evidence(species.join(reported, "specie_id", "left_semi"), "creature_name", "generation"),
+            evidence(species, "creature_name", "species"),
+            evidence(rows_in(species, reported, ["specie_id"]), "creature_name", "generation"),
         ]
     )
     # All facts about an entity meet in one aggregation, in place of a join for each reason.
     kinds = ("listed", "members", "stats", "type", "species", "generation")
-    entities = facts.dropna().groupBy("dataset", "name").agg(*(F.bool_or(F.col("fact") == kind).alias(kind) for kind in kinds))
+    entities = facts.dropna().groupBy("dataset", "name")
+    entities = entities.agg(*(F.bool_or(F.col("fact") == kind).alias(kind) for kind in kinds))
 
     is_creature = F.col("dataset") == datasets.CREATURES.name
     reasons = {
@@ -92,3 +97,24 @@ def entities_missing_from_marts(spark: SparkSession, data_dir: str) -> DataFrame
     }
     applying = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in reasons.items())))
     return entities.where("listed").select("dataset", "name", F.explode(applying).alias("reason"))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spellings that differ from a more usual one only in case or spacing, and so split a mart's rows.
+
+    Joining the link rows to this result on ``name`` and taking ``usual_name`` mends them.
+    """
+    uses = stack(
+        read_inserts(spark, data_dir, dataset).select(F.lit(column).alias("column_name"), F.col(column).alias("name"))
+        for dataset in datasets.LINK_DATASETS
+        for column in dataset.core_columns
+        if column in _LISTED_IN
+    )
+    spellings = uses.dropna().groupBy("column_name", "name").agg(F.count("*").alias("row_count"))
+    folded = F.lower(F.trim(F.regexp_replace("name", "[ \N{NO-BREAK SPACE}]+", " ")))
+    spellings = materialize(spellings.withColumn("folded", folded))
+
+    family = ["column_name", "folded"]
+    usual = first_per_group(spellings, family, [F.desc("row_count"), "name"])
+    variants = look_up(spellings, usual.select(*family, F.col("name").alias("usual_name")), family)
+    return variants.where(F.col("name") != F.col("usual_name")).select("column_name", "name", "usual_name", "row_count")

@@ -12,16 +12,20 @@ from menagerie.datasets import ALL_DATASETS, Dataset
 from menagerie.functions.csv_text import data_lines, header_line, plain_fields
 from menagerie.functions.numbers import floor_div
 from menagerie.functions.times import FIVE_MINUTES, SECOND, micros_between, utc_date
+from menagerie.operators.ordered import scan_in_order, time_slice
 from menagerie.operators.sets import stack
+from menagerie.plans.warehouse.layers import source_catalog
 from menagerie.plans.warehouse.stats import STAT, read_usable_stats
-from menagerie.sources.inputs import read_inserts, read_table
-from menagerie.sources.landing import dataset_of, is_file_of
+from menagerie.sources.inputs import only_inserts, read_all_changes, read_inserts
+from menagerie.sources.landing import dataset_of, is_file_of, read_uploads
+
+# A reload is suspect if it has at least this many times the rows of the load before it, or the other way about.
+_SUSPECT_RATIO = 1.5
 
 
 def landing_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for each dataset file what the positional load lets pass: an odd header, short, long and repeated lines."""
-    files = read_table(spark, data_dir, "landing_files").where(is_file_of("path", ALL_DATASETS))
-    files = files.select(
+    """Report what the positional load lets pass in each file: an odd header, and short, long and repeated lines."""
+    files = read_uploads(spark, data_dir, is_file_of("path", ALL_DATASETS)).select(
         "file_id",
         dataset_of("path").alias("dataset"),
         header_line("content").eqNullSafe(_by_path(lambda dataset: dataset.usual_header)).alias("header_ok"),
@@ -53,10 +57,6 @@ def stat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up who loaded how much into each staging table each day, and how much reached the feed late."""
-    feeds = [read_table(spark, data_dir, datasets.CREATURES.feed)] + [
-        read_table(spark, data_dir, dataset.feed).withColumn("dataset", F.lit(dataset.name))
-        for dataset in datasets.LINK_DATASETS
-    ]
     is_insert = F.col("change_action") == "INSERT"
     counts = {
         "inserts": is_insert,
@@ -64,7 +64,7 @@ def load_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "late_inserts": is_insert & (micros_between("modify_date", "changed_at") > FIVE_MINUTES),
     }
     return (
-        stack(feeds)
+        read_all_changes(spark, data_dir)
         .groupBy("dataset", utc_date("modify_date").alias("load_date"), "editor")
         .agg(
             F.count_distinct("filename", "modify_date").alias("loads"),
@@ -74,6 +74,24 @@ def load_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the reloads that are much smaller or larger than the load before: cut-off exports and double deliveries.
+
+    Every load is a full copy of its file, and catalogs change slowly, so a file's loads should be of similar size.
+    """
+    inserts = only_inserts(read_all_changes(spark, data_dir))
+    loads = scan_in_order(
+        inserts.groupBy("dataset", "filename", "modify_date").agg(F.count("*").alias("row_count")),
+        group=["dataset", "filename"],
+        order=["modify_date"],
+        slice_by=time_slice("modify_date"),
+        previous={"previous_row_count": "row_count"},
+    )
+    now, before = F.col("row_count"), F.col("previous_row_count")
+    anomaly = F.when(now >= before * _SUSPECT_RATIO, "grew").when(before >= now * _SUSPECT_RATIO, "shrank")
+    return loads.withColumn("anomaly", anomaly).dropna(subset="anomaly")
+
+
 def mart_input_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each catalog's three inputs of the cross-tabulation were last loaded, and how far apart that is."""
     inputs = {
@@ -81,9 +99,8 @@ def mart_input_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         "species_loaded_at": datasets.CREATURES_SPECIES,
         "generations_loaded_at": datasets.GENERATIONS_SPECIES,
     }
-    catalog = F.substring_index("filename", "/", 1).alias("catalog")
     loads = stack(
-        read_inserts(spark, data_dir, dataset).select(catalog, F.col("modify_date").alias(name))
+        read_inserts(spark, data_dir, dataset).select(source_catalog(), F.col("modify_date").alias(name))
         for name, dataset in inputs.items()
     )
     latest = loads.groupBy("catalog").agg(*(F.max(name).alias(name) for name in inputs))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from menagerie import datasets
 from menagerie.datasets import ALL_DATASETS, Dataset
-from menagerie.functions.json_text import parse, quote_numbers, text_at
+from menagerie.functions.json_text import json_integer, quote_numbers_under_key
 from menagerie.functions.urls import full_listing_url, url_id
 from menagerie.operators.sets import stack
 from menagerie.plans.extraction.documents import REQUEST, first_documents
@@ -25,6 +25,10 @@ from menagerie.sources.workspace import materialize
 
 FAILURE_SCHEMA = "run_id bigint, dataset string, url string, missing_field string"
 
+# How one document refers to another.
+LINK = "struct<name:string,url:string>"
+_NAMED = "struct<name:string>"
+
 ENDPOINTS = {
     datasets.CREATURES: "creature",
     datasets.TYPES: "type",
@@ -37,11 +41,13 @@ ENDPOINTS = {
 class Expansion:
     """How a dataset's rows come out of the documents at its parent's URLs.
 
-    ``fields`` maps columns to paths within an element of ``array``, and ``inherited`` to columns of the parent row.
+    ``element`` is the schema of the elements of ``array``. ``fields`` maps columns to paths within an element, and
+    ``inherited`` to columns of the parent row.
     """
 
     parent: Dataset
     array: str
+    element: str
     fields: Mapping[str, str]
     inherited: Mapping[str, str]
     link: str = "url"
@@ -52,30 +58,35 @@ EXPANSIONS = {
     datasets.CREATURES_STATS: Expansion(
         parent=datasets.CREATURES,
         array="stats",
+        element=f"struct<base_stat:string,stat:{_NAMED}>",
         fields={"power": "base_stat", "characteristic": "stat.name"},
         inherited={"creature_name": "name"},
     ),
     datasets.CREATURES_TYPES: Expansion(
         parent=datasets.TYPES,
         array="creature",
+        element=f"struct<creature:{_NAMED}>",
         fields={"creature_name": "creature.name"},
         inherited={"creature_type": "name"},
     ),
     datasets.CREATURES_MOVES: Expansion(
         parent=datasets.MOVES,
         array="learned_by_creature",
+        element=_NAMED,
         fields={"creature_name": "name"},
         inherited={"move_name": "name"},
     ),
     datasets.GENERATIONS_SPECIES: Expansion(
         parent=datasets.GENERATIONS,
         array="creature_species",
+        element=LINK,
         fields={"specie_name": "name", "specie_url": "url"},
         inherited={"generation_name": "name"},
     ),
     datasets.CREATURES_SPECIES: Expansion(
         parent=datasets.GENERATIONS_SPECIES,
         array="varieties",
+        element=f"struct<creature:{_NAMED}>",
         fields={"creature_name": "creature.name"},
         inherited={"specie_url": "specie_url"},
         link="specie_url",
@@ -96,6 +107,11 @@ def first_pages(runs: DataFrame, lists: Iterable[Dataset] = datasets.ENTITY_LIST
     return pages.select("run_id", "endpoint", F.concat("base_url", "endpoint").alias("url"))
 
 
+def reported_count() -> Column:
+    """The ``count`` of a listing's ``payload``, whose schema has it as a variant; null unless it is an integer."""
+    return json_integer("payload.count").alias("count")
+
+
 def listing_requests(pages: DataFrame, documents: DataFrame) -> DataFrame:
     """Turn first pages into requests for the full listing. The ``url`` is null where a page has no ``count``."""
     counts = documents.where(F.col("count").isNotNull()).select(*REQUEST, "count")
@@ -121,7 +137,7 @@ class Extraction:
         self._scratch = scratch
         self._visits: dict[Dataset, DataFrame] = {}
         lists = [dataset for dataset in self.datasets if dataset in ENDPOINTS]
-        self.documents = materialize(first_documents(responses, self._digest), scratch)
+        self.documents = materialize(self._parse(responses), scratch)
         self.listings = materialize(self._follow_listings(first_pages(runs, lists)), scratch)
         side_by_side(runs.sparkSession, (partial(self._follow_chain, dataset) for dataset in lists))
 
@@ -131,7 +147,9 @@ class Extraction:
 
     def rows(self, dataset: Dataset) -> DataFrame:
         """The dataset's ``run_id`` and staging columns, as text. Failed requests and empty arrays add no row."""
-        rows = self.visits(dataset).drop("url").select("*", F.inline("elements"))
+        fields = EXPANSIONS[dataset].fields if dataset in EXPANSIONS else {"name": "name", "url": "url"}
+        rows = self.visits(dataset).withColumn("element", F.explode("elements"))
+        rows = rows.withColumns({name: F.col(f"element.{path}") for name, path in fields.items()})
         if "specie_id" in dataset.staging_columns:
             rows = rows.withColumn("specie_id", url_id("specie_url"))
         return rows.select("run_id", *dataset.staging_columns)
@@ -145,16 +163,15 @@ class Extraction:
             for dataset in self.datasets
         )
 
-    def _digest(self, responses: DataFrame) -> DataFrame:
-        """Check each body against the payload schema: a count or an array of another JSON type becomes null."""
-        arrays = {"results": {"name": "name", "url": "url"}}
-        arrays.update({step.array: step.fields for dataset, step in EXPANSIONS.items() if dataset in self.datasets})
-        # Elements are parsed as variants, so that one odd element does not take its whole array with it.
-        schema = ", ".join(["count bigint", *(f"{array} array<variant>" for array in arrays)])
-        body = quote_numbers("body", key="base_stat") if datasets.CREATURES_STATS in self.datasets else "body"
-        parsed = responses.withColumn("payload", parse(body, schema))
-        records = {array: _records(F.col("payload")[array], fields) for array, fields in arrays.items()}
-        return parsed.withColumns({"count": F.col("payload.count"), **records}).drop("payload")
+    def _parse(self, responses: DataFrame) -> DataFrame:
+        """Check each document against the payload schema: a count or an array of another JSON type becomes null."""
+        elements = {"results": LINK}
+        elements.update({step.array: step.element for dataset, step in EXPANSIONS.items() if dataset in self.datasets})
+        arrays = ",".join(f"{array}:array<{element}>" for array, element in elements.items())
+        if datasets.CREATURES_STATS in self.datasets:
+            responses = responses.withColumn("body", quote_numbers_under_key("body", "base_stat"))
+        digest = (F.col("payload")[array].alias(array) for array in elements)
+        return first_documents(responses, f"struct<count:variant,{arrays}>", reported_count(), *digest)
 
     def _follow_listings(self, pages: DataFrame) -> DataFrame:
         listings = self.documents.where(F.col("count").isNotNull() | F.col("results").isNotNull())
@@ -182,12 +199,6 @@ class Extraction:
         return visits.select("*", _first_missing({"url": "url", step.array: "elements"}))
 
 
-def _records(elements: Column, fields: Mapping[str, str]) -> Column:
-    return F.transform(
-        elements, lambda element: F.struct(*(text_at(element, path).alias(name) for name, path in fields.items()))
-    )
-
-
 def _first_missing(columns_by_field: Mapping[str, str]) -> Column:
     missing = (F.when(F.col(column).isNull(), field) for field, column in columns_by_field.items())
     return F.coalesce(*missing).alias("missing_field")

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.datasets import ENTITY_LISTS, GENERATIONS, GENERATIONS_SPECIES
-from menagerie.functions.json_text import parse, text_at
-from menagerie.functions.times import HOUR, interval_start
-from menagerie.operators.ordered import scan_in_order
+from menagerie.functions.json_text import ANY_OBJECT
+from menagerie.operators.ordered import scan_in_order, time_slice
 from menagerie.operators.ranking import first_per_group
-from menagerie.plans.extraction.chains import ENDPOINTS, EXPANSIONS, first_pages, listing_requests
-from menagerie.plans.extraction.documents import REQUEST, first_documents
+from menagerie.operators.sets import stack
+from menagerie.plans.extraction.chains import ENDPOINTS, EXPANSIONS, LINK, first_pages, listing_requests, reported_count
+from menagerie.plans.extraction.documents import REQUEST, first_documents, read_attempts
 from menagerie.plans.extraction.extractors import extract
 from menagerie.sources.api import fetch_urls
 from menagerie.sources.folders import Folder
 from menagerie.sources.inputs import SCHEMAS, read_table
 from menagerie.sources.tables import AppendTable, SnapshotTable
-from menagerie.sources.workspace import open_workspace
+from menagerie.sources.workspace import materialize, open_workspace
 
 # Takes rows of run_id and url, and returns the log of the attempts made for them.
 Fetch = Callable[[DataFrame], DataFrame]
@@ -39,12 +39,13 @@ def crawl(runs: DataFrame, work: Folder, fetch: Fetch = fetch_urls) -> DataFrame
     log = AppendTable(work / "api_responses", SCHEMAS["api_responses"])
 
     def fetch_wave(wave: int, requests: DataFrame) -> DataFrame:
-        new = requests.select(*REQUEST).dropna().distinct().join(log.read(before=wave), REQUEST, "left_anti")
-        log.append(fetch(new), wave)
+        if not log.has_batch(wave):
+            new = requests.select(*REQUEST).dropna().distinct().join(log.read(before=wave), REQUEST, "left_anti")
+            log.append(fetch(new), wave)
         return log.read(before=wave + 1)
 
     pages = first_pages(runs)
-    counts = first_documents(fetch_wave(0, pages), _with_count)
+    counts = first_documents(fetch_wave(0, pages), "struct<count:variant>", reported_count())
     listings = listing_requests(pages, counts)
     entries = _follow_array(listings, fetch_wave(1, listings), "results")
     generations = entries.where(F.col("endpoint") == ENDPOINTS[GENERATIONS])
@@ -73,8 +74,9 @@ def resume_crawl_frontier(spark: SparkSession, data_dir: str, work_dir: str | No
     listing_urls = F.concat(F.array("first_url", "url"), F.coalesce("results.url", F.array()))
     needed = extraction.listings.select("run_id", F.explode(listing_urls).alias("url"))
     needed = needed.union(extraction.rows(GENERATIONS_SPECIES).select("run_id", "specie_url"))
-    pending = needed.dropna().distinct().join(extraction.documents, REQUEST, "left_anti")
-    attempts = pending.join(read_table(spark, data_dir, "api_responses"), REQUEST, "left")
+    pending = materialize(needed.dropna().distinct().join(extraction.documents, REQUEST, "left_anti"))
+    # An outer join could not split a URL with a great many attempts among tasks; a semi-join and a union can.
+    attempts = stack([pending, read_table(spark, data_dir, "api_responses").join(pending, REQUEST, "left_semi")])
 
     frontier = SnapshotTable(
         open_workspace(spark, "crawl_frontier", work_dir) / "pending_urls",
@@ -93,15 +95,13 @@ def changed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Bodies are compared by their SHA-256, so only 32 bytes of each are shuffled.
     """
-    documents = first_documents(
-        read_table(spark, data_dir, "api_responses"),
-        lambda responses: responses.withColumn("digest", F.unhex(F.sha2("body", 256))),
-    )
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    documents = first_documents(read_attempts(spark, data_dir), ANY_OBJECT, digest)
     compared = scan_in_order(
         documents.join(read_table(spark, data_dir, "crawl_runs"), "run_id"),
         group=["url"],
         order=["started_at", "run_id"],
-        slice_by=interval_start("started_at", HOUR),
+        slice_by=time_slice("started_at"),
         previous={"previous_run_id": "run_id", "previous_digest": "digest"},
     )
     change_kind = (
@@ -112,13 +112,9 @@ def changed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select(*REQUEST, "previous_run_id", change_kind.alias("change_kind"))
 
 
-def _with_count(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("count", parse("body", "count bigint")["count"])
-
-
 def _follow_array(requests: DataFrame, responses: DataFrame, array: str) -> DataFrame:
     """The ``url`` of every element of one array in the requests' documents."""
-    links = F.transform(parse("body", f"{array} array<variant>")[array], lambda element: text_at(element, "url"))
     answers = responses.join(requests, REQUEST, "left_semi")
-    documents = first_documents(answers, lambda answers: answers.withColumn("links", links))
+    links = F.col(f"payload.{array}.url").alias("links")
+    documents = first_documents(answers, f"struct<{array}:array<{LINK}>>", links)
     return requests.join(documents, REQUEST).select("run_id", "endpoint", F.explode("links").alias("url"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_text import is_json_object
+from menagerie.functions.json_text import is_json_object, parse_object
+from menagerie.operators.balance import spread
 from menagerie.operators.ranking import first_per_group
+from menagerie.operators.sets import within_range_of
 from menagerie.sources.api import MAX_ATTEMPTS
 from menagerie.sources.inputs import read_table
 from menagerie.sources.tables import SnapshotTable
@@ -17,14 +17,26 @@ from menagerie.sources.workspace import open_workspace
 REQUEST = ["run_id", "url"]
 
 
-def first_documents(responses: DataFrame, digest: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One row per run and URL that has a document, with the columns that ``digest`` derives from its ``body``.
+def read_attempts(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
+    """The logged attempts, ready to be parsed. Given ``runs``, the parts of the log outside their ids are skipped."""
+    attempts = read_table(spark, data_dir, "api_responses").select(*REQUEST, "attempt", "response_id", "body")
+    return spread(attempts if runs is None else within_range_of(attempts, runs, "run_id"), "response_id")
+
+
+def json_answers(responses: DataFrame, schema: str) -> DataFrame:
+    """The responses whose body is a well-formed JSON object, with that object as ``payload``."""
+    # Spark would push a filter on the parsed column below the parsing, and so parse every body twice.
+    return responses.withColumn("payload", F.explode(F.array_compact(F.array(parse_object("body", schema)))))
+
+
+def first_documents(responses: DataFrame, schema: str, *digest: Column) -> DataFrame:
+    """One row per run and URL that has a document, with the ``digest`` of its ``body`` and parsed ``payload``.
 
     The document is the first body, by attempt and then response id, that is a well-formed JSON object. The status
-    plays no role. Bodies are digested where they are read, so none of them is shuffled.
+    plays no role. Bodies are digested first, so that only what is needed of them is shuffled to make that choice.
     """
-    successes = responses.where(_is_allowed_attempt() & is_json_object("body"))
-    digested = digest(successes.select(*REQUEST, "attempt", "response_id", "body")).drop("body")
+    answers = json_answers(responses.where(is_allowed_attempt()), schema)
+    digested = answers.select(*REQUEST, "attempt", "response_id", *digest)
     return first_per_group(digested, REQUEST, ["attempt", "response_id"]).drop("attempt", "response_id")
 
 
@@ -32,8 +44,8 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     """One row per requested run and URL: its document, or how many attempts failed."""
     judged = responses.withColumns(
         {
-            "ok": _is_allowed_attempt() & is_json_object("body"),
-            "attempts": F.when(_is_allowed_attempt(), F.col("attempt")).otherwise(0),
+            "ok": is_allowed_attempt() & is_json_object("body"),
+            "attempts": F.when(is_allowed_attempt(), F.col("attempt")).otherwise(0),
         }
     )
     ok, attempts = F.col("ok"), F.col("attempts")
@@ -51,11 +63,12 @@ def fetch_with_retry(spark: SparkSession, data_dir: str, work_dir: str | None =
     outcomes = SnapshotTable(
         work / "outcomes", "run_id bigint, url string, ok boolean, attempts int, response_id bigint, body string"
     )
-    outcomes.replace(request_outcomes(read_table(spark, data_dir, "api_responses")))
+    outcomes.replace(request_outcomes(read_attempts(spark, data_dir)))
     exhausted = SnapshotTable(work / "exhausted_urls", "run_id bigint, url string, attempts int")
     exhausted.replace(outcomes.read().where(~F.col("ok")))
     return outcomes.read()
 
 
-def _is_allowed_attempt() -> Column:
+def is_allowed_attempt() -> Column:
+    """Whether the retry policy covers a logged attempt. Others never count, even if they succeeded."""
     return F.col("attempt").between(1, MAX_ATTEMPTS)

@@ -15,6 +15,7 @@ from menagerie import datasets
 from menagerie.datasets import Dataset
 from menagerie.operators.sets import stack
 from menagerie.plans.extraction.chains import FAILURE_SCHEMA, Extraction
+from menagerie.plans.extraction.documents import read_attempts
 from menagerie.session import side_by_side
 from menagerie.sources.formats import HEADED_CSV
 from menagerie.sources.inputs import read_table
@@ -58,7 +59,7 @@ def extract_creatures_species(spark: SparkSession, data_dir: str, work_dir: str
 
 def extract(spark: SparkSession, data_dir: str, wanted: Sequence[Dataset]) -> Extraction:
     """Follow the chains to the wanted datasets for all runs in the data folder."""
-    return Extraction(read_table(spark, data_dir, "crawl_runs"), read_table(spark, data_dir, "api_responses"), wanted)
+    return Extraction(read_table(spark, data_dir, "crawl_runs"), read_attempts(spark, data_dir), wanted)
 
 
 def extracted_file_schema(dataset: Dataset) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from functools import partial, reduce
 from operator import or_
 
@@ -62,7 +63,7 @@ def _state(dataset: Dataset) -> Column:
     return F.struct(F.lit(dataset.name).alias("dataset"), state.alias("state"), row_count.alias("row_count"))
 
 
-def _any_failed(datasets) -> Column:
+def _any_failed(datasets: Iterable[Dataset]) -> Column:
     return reduce(or_, (F.col(f"{dataset.name}_failed") for dataset in datasets), F.lit(False))
 
 
@@ -105,5 +106,5 @@ class LandedRuns:
         return rows.join(current, ["run_id", "delivery"], "left_semi").drop("delivery")
 
     def _read_all(self, file_format: FileFormat, name: str, schema: str) -> DataFrame:
-        root = self.folder.path
-        return file_format.read(self.folder.spark, f"{root}/delivery=*/{name}", f"{schema}, delivery int", basePath=root)
+        spark, root = self.folder.spark, self.folder.path
+        return file_format.read(spark, f"{root}/delivery=*/{name}", f"{schema}, delivery int", basePath=root)

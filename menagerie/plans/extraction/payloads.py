@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_text import is_json_object, json_type, parse, quote_numbers, strings_under_key
+from menagerie.functions.json_text import ANY_OBJECT, json_type, quote_numbers, strings_under_key
 from menagerie.functions.urls import url_resource
+from menagerie.operators.balance import spread
 from menagerie.operators.flatten import array_elements, flatten_objects
 from menagerie.operators.graph import breadth_first
 from menagerie.operators.ranking import first_per_group
-from menagerie.plans.extraction.chains import first_pages, listing_requests
-from menagerie.plans.extraction.documents import REQUEST, first_documents
+from menagerie.plans.extraction.chains import first_pages, listing_requests, reported_count
+from menagerie.plans.extraction.documents import REQUEST, first_documents, json_answers, read_attempts
 from menagerie.sources.inputs import read_table
 from menagerie.sources.workspace import materialize
 
+_ANY_FIELDS = "map<string,variant>"
+
 
 def flatten_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the objects in every top-level array of every answer into dotted fields, one row per value."""
     responses = read_table(spark, data_dir, "api_responses").select("response_id", "body")
-    responses = first_per_group(responses, ["response_id"], ["response_id"]).where(is_json_object("body"))
-    fields = F.explode(parse(quote_numbers("body"), "map<string,variant>")).alias("array_name", "value")
+    responses = json_answers(first_per_group(responses, ["response_id"], ["response_id"]), ANY_OBJECT)
+    fields = F.explode(F.from_json(quote_numbers("body"), _ANY_FIELDS)).alias("array_name", "value")
     elements = F.posexplode(array_elements("value")).alias("position", "record")
     records = responses.select("response_id", fields).select("response_id", "array_name", elements)
     return flatten_objects(records, "record")
@@ -28,9 +31,9 @@ def flatten_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the answers per kind of resource, top-level field and JSON type, to spot when the API changed shape."""
-    responses = read_table(spark, data_dir, "api_responses").where(is_json_object("body"))
+    responses = json_answers(spread(read_table(spark, data_dir, "api_responses"), "response_id"), _ANY_FIELDS)
     fields = F.transform(
-        F.map_entries(parse("body", "map<string,variant>")),
+        F.map_entries("payload"),
         lambda field: F.struct(field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")),
     )
     shapes = responses.select(
@@ -51,12 +54,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every ``url`` field from each full listing, to show what a run can reach and what it never fetched."""
-    digested = {
-        "count": parse("body", "count bigint")["count"],
-        "links": F.array_distinct(strings_under_key("body", "url")),
-    }
-    responses = read_table(spark, data_dir, "api_responses")
-    documents = materialize(first_documents(responses, lambda answers: answers.withColumns(digested)))
+    links = F.array_distinct(strings_under_key("body", "url")).alias("links")
+    attempts = read_attempts(spark, data_dir)
+    documents = materialize(first_documents(attempts, "struct<count:variant>", reported_count(), links))
     listings = listing_requests(first_pages(read_table(spark, data_dir, "crawl_runs")), documents)
     starts = listings.select("run_id", "endpoint", "url").dropna()
     reached = breadth_first(starts, documents.select(*REQUEST, "links"), scope=["run_id"], node="url")

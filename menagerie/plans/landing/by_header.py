@@ -11,7 +11,7 @@ from menagerie.datasets import CREATURES_TYPES, GENERATIONS_SPECIES
 from menagerie.functions.csv_text import data_lines, field_at, header_line, quoted_fields
 from menagerie.sources.formats import HEADED_CSV, read_csv_by_header
 from menagerie.sources.inputs import read_table
-from menagerie.sources.landing import is_file_of
+from menagerie.sources.landing import is_file_of, read_uploads
 from menagerie.sources.tables import SnapshotTable
 from menagerie.sources.workspace import open_workspace
 
@@ -30,12 +30,12 @@ def csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the columns of every landed CSV file, count their values and infer their types from all of them."""
-    return infer_columns(read_table(spark, data_dir, "landing_files").where(F.col("path").endswith(".csv")))
+    return infer_columns(read_uploads(spark, data_dir, F.col("path").endswith(".csv")))
 
 
 def union_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the landed creature-type files by header name, whatever the order and number of their columns."""
-    files = read_table(spark, data_dir, "landing_files").where(is_file_of("path", [CREATURES_TYPES]))
+    files = read_uploads(spark, data_dir, is_file_of("path", [CREATURES_TYPES]))
     return rows_by_header(files, {"creature": "creature_name", "type": "creature_type", "slot": "slot"})
 
 
@@ -55,7 +55,7 @@ def rows_by_header(files: DataFrame, columns_by_heading: Mapping[str, str]) -> D
 def infer_columns(files: DataFrame) -> DataFrame:
     """One row per file and header field, typed as empty, bigint, double or string.
 
-    A file is one row, so each is profiled where it is read and nothing is shuffled.
+    A file is one row, so each is profiled within one task and none of its values is shuffled.
     """
     tables = files.where(header_line("content") != "").select(
         "file_id",

@@ -104,6 +104,8 @@ def cross_tabulation(generations: Sequence[str] = REPORTED_GENERATIONS) -> Mart:
     Repeated rows multiply, so joining them as they are would blow up on a hot creature or species. Each side is
     counted per key first and the counts are multiplied, which leaves every join with one row per key on one side.
     Rows of other generations count as 0 but still match, so that their types keep a row.
+
+    The joins are null-safe only so that Spark can split a hot key, as ``look_up`` explains. No null key matches.
     """
     columns = {generation_column(generation): generation for generation in generations}
     counted = ", ".join(f"count_if(generation_name = '{name}') AS {column}" for column, name in columns.items())
@@ -115,20 +117,24 @@ def cross_tabulation(generations: Sequence[str] = REPORTED_GENERATIONS) -> Mart:
         measures=tuple(columns),
         aggregation=f"""
             WITH per_species AS (
-                SELECT specie_id, {counted} FROM {{generations_species}} GROUP BY specie_id
+                SELECT specie_id AS species, {counted}
+                FROM {{generations_species}}
+                WHERE specie_id IS NOT NULL
+                GROUP BY specie_id
             ), per_creature AS (
-                SELECT creature_name, {multiplied}
+                SELECT creature_name AS creature, {multiplied}
                 FROM (SELECT creature_name, specie_id, count(*) AS copies FROM {{creatures_species}} GROUP BY ALL)
-                JOIN per_species USING (specie_id)
+                JOIN per_species ON specie_id <=> species
+                WHERE creature_name IS NOT NULL
                 GROUP BY creature_name
             )
             SELECT creature_type, {multiplied}
             FROM (SELECT creature_name, creature_type, count(*) AS copies FROM {{creatures_types}} GROUP BY ALL)
-            JOIN per_creature USING (creature_name)
+            JOIN per_creature ON creature_name <=> creature
             GROUP BY creature_type
         """,
         presentation="SELECT * FROM figures ORDER BY creature_type NULLS LAST",
-        labels={"creature_type": "Creature Type", **{column: column.removeprefix("gen_").upper() for column in columns}},
+        labels={"creature_type": "Creature Type", **{name: name.removeprefix("gen_").upper() for name in columns}},
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from menagerie.duckdb_sql import NUMERALS, with_gaps
+from menagerie.duckdb_sql import EIGHT_GENERATIONS, NUMERALS, inserts, with_gaps
 from menagerie.plans.warehouse.duckdb_sql import (
     CORE_GENERATIONS_SQL,
     CORE_MOVES_SQL,
@@ -28,11 +28,34 @@ def cross_tabulation(types: str, species: str, generations: str) -> str:
         GROUP BY creature_type"""
 
 
+def all_figures(types: str, moves: str, stats: str, species: str, generations: str) -> str:
+    return f"""
+        SELECT 'types' AS mart, creature_type AS row_key, 'total' AS column_key, count(*) AS amount
+        FROM ({types}) GROUP BY creature_type
+        UNION ALL SELECT 'moves', move_name, 'total', count(*) FROM ({moves}) GROUP BY move_name
+        UNION ALL SELECT 'stats', creature_name, 'total', sum(power)::BIGINT FROM ({stats}) GROUP BY creature_name
+        UNION ALL SELECT 'types_generations', creature_type, generation_name, count(*)
+        FROM ({types}) JOIN ({species}) USING (creature_name) JOIN ({generations}) USING (specie_id)
+        WHERE generation_name IN ({EIGHT_GENERATIONS}) GROUP BY creature_type, generation_name"""
+
+
 TYPES_STATISTICS_SQL = popularity(CORE_TYPES_SQL, "creature_type", "creature_count")
 MOVES_STATISTICS_SQL = popularity(CORE_MOVES_SQL, "move_name", "attack_usage")
 STATS_STATISTICS_SQL = rating(CORE_STATS_SQL)
 TYPES_GENERATIONS_STATISTICS_SQL = cross_tabulation(CORE_TYPES_SQL, CORE_SPECIES_SQL, CORE_GENERATIONS_SQL)
 
+CATALOG_TYPES_STATISTICS_SQL = with_gaps(
+    f"""SELECT catalog, creature_type, count(*) AS creature_count
+        FROM (
+            SELECT DISTINCT split_part(filename, '/', 1) AS catalog, creature_name, creature_type
+            FROM {inserts("stg_creatures_types")}
+            QUALIFY modify_date = max(modify_date) OVER (PARTITION BY split_part(filename, '/', 1)))
+        GROUP BY ALL""",
+    "creature_type",
+    "creature_count",
+    "PARTITION BY catalog",
+)
+
 TOP_TEN_SQL = f"""
     WITH amounts(mart, row_key, amount) AS (
         SELECT 'types', creature_type, creature_count FROM ({TYPES_STATISTICS_SQL})

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from menagerie.datasets import REPORTED_GENERATIONS
-from menagerie.operators.sets import stack
+from menagerie.datasets import CREATURES_TYPES, REPORTED_GENERATIONS
+from menagerie.operators.ranking import neighbour_gaps
+from menagerie.operators.sets import rows_in, stack
 from menagerie.plans.marts.definitions import (
     MOVES_MART,
     RANKED_MARTS,
@@ -20,6 +21,8 @@ from menagerie.plans.marts.definitions import (
     generation_column,
 )
 from menagerie.plans.warehouse.core import read_core
+from menagerie.plans.warehouse.layers import source_catalog
+from menagerie.sources.inputs import read_inserts
 
 
 def types_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,16 @@ def types_generations_statistics(spark: SparkSession, data_dir: str) -> DataFram
     return TYPES_GENERATIONS_MART.publish(partial(read_core, spark, data_dir))
 
 
+def catalog_types_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each catalog a types mart of its own, from its latest load alone, so that reloads inflate nothing."""
+    inserts = read_inserts(spark, data_dir, CREATURES_TYPES)
+    inserts = inserts.select(source_catalog(), "modify_date", *CREATURES_TYPES.core_columns)
+    latest = inserts.groupBy("catalog").agg(F.max("modify_date").alias("modify_date"))
+    pairs = rows_in(inserts, latest, latest.columns).distinct()
+    counts = pairs.groupBy("catalog", "creature_type").agg(F.count("*").alias("creature_count"))
+    return neighbour_gaps(counts, "creature_type", "creature_count", within=["catalog"])
+
+
 def marts_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten rows of each mart, each with its main figure."""
     return leading_rows(partial(read_core, spark, data_dir), 10)

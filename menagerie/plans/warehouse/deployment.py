@@ -68,6 +68,9 @@ class Warehouse:
     def read(self, layer: str, object_name: str) -> DataFrame:
         return self.spark.table(self.name(layer, object_name))
 
+    def core(self, dataset: Dataset) -> DataFrame:
+        return self.read(CORE, dataset.name)
+
     def refresh(self) -> None:
         """Let SQL in this session see the batches that were published since it last read the tables."""
         for layer in (STAGING, CORE):

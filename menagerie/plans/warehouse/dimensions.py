@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from menagerie import datasets
 from menagerie.datasets import Dataset
 from menagerie.operators.ranking import first_per_group
-from menagerie.operators.sets import stack
+from menagerie.operators.sets import look_up, stack
 from menagerie.session import side_by_side
 from menagerie.sources.folders import Folder
 from menagerie.sources.inputs import read_inserts, read_links
@@ -28,7 +28,8 @@ def creature_dimension(spark: SparkSession, data_dir: str, work_dir: str | None
     listed = read_inserts(spark, data_dir, datasets.CREATURES).dropna(subset="name")
     creatures = listed.groupBy(F.col("name").alias("creature_name")).agg(F.min("modify_date").alias("first_loaded_at"))
     generations = latest(datasets.GENERATIONS_SPECIES, "specie_id", "generation_name")
-    species = latest(datasets.CREATURES_SPECIES, "creature_name", "specie_id").join(generations, "specie_id", "left")
+    species = latest(datasets.CREATURES_SPECIES, "creature_name", "specie_id")
+    species = look_up(species, generations, ["specie_id"], "left")
     type_names = F.array_join(F.sort_array(F.collect_list("creature_type")), "|").alias("type_names")
     types = read_links(spark, data_dir, datasets.CREATURES_TYPES).groupBy("creature_name").agg(type_names)
     move_count = F.count("*").alias("move_count")

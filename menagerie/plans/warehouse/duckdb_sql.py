@@ -74,7 +74,8 @@ COMPACTED_MOVES_SQL = f"""
 
 LOAD_DIFFERENCES_SQL = f"""
     WITH loads AS (
-        SELECT filename, modify_date AS later, lag(modify_date) OVER (PARTITION BY filename ORDER BY modify_date) AS earlier
+        SELECT filename, modify_date AS later,
+               lag(modify_date) OVER (PARTITION BY filename ORDER BY modify_date) AS earlier
         FROM (SELECT DISTINCT filename, modify_date FROM {_MOVES}) QUALIFY earlier IS NOT NULL
     ), old AS (
         SELECT filename, later, earlier, creature_name, move_name

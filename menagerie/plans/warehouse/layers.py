@@ -23,3 +23,8 @@ def core_table(work: Folder, dataset: Dataset) -> AppendTable:
 def with_lineage(rows: DataFrame, filename: Column, modify_date: Column) -> DataFrame:
     """Stamp rows with the file that they came from, the loading user and the time of the load."""
     return rows.withColumns({"filename": filename, "editor": F.current_user(), "modify_date": modify_date})
+
+
+def source_catalog() -> Column:
+    """The catalog that a staged row came from: its ``filename`` up to the first slash."""
+    return F.substring_index("filename", "/", 1).alias("catalog")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES_MOVES
-from menagerie.functions.times import HOUR, interval_start
-from menagerie.operators.ordered import scan_in_order
+from menagerie.operators.ordered import scan_in_order, time_slice
 from menagerie.operators.sets import stack
 from menagerie.plans.warehouse.core import read_core
-from menagerie.sources.inputs import read_inserts, read_table
-from menagerie.sources.landing import is_file_of, positional_rows
+from menagerie.sources.inputs import read_inserts
+from menagerie.sources.landing import is_file_of, positional_rows, read_uploads
 from menagerie.sources.tables import AppendTable, SnapshotTable
 from menagerie.sources.workspace import materialize, open_workspace
 
@@ -24,11 +23,12 @@ def merge_new_moves(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
     Each pair of the merged table is reported as inserted, matched or kept.
     """
-    target = AppendTable(open_workspace(spark, "merge_moves", work_dir) / "creatures_moves", CREATURES_MOVES.core_schema)
+    work = open_workspace(spark, "merge_moves", work_dir)
+    target = AppendTable(work / "creatures_moves", CREATURES_MOVES.core_schema)
     if not target.batches():
         target.append(read_inserts(spark, data_dir, CREATURES_MOVES).select(*PAIR).distinct(), target.next_batch())
 
-    files = read_table(spark, data_dir, "landing_files").where(is_file_of("path", [CREATURES_MOVES]))
+    files = read_uploads(spark, data_dir, is_file_of("path", [CREATURES_MOVES]))
     landed = positional_rows(files.select("landed_at", "content"), CREATURES_MOVES)
     # One aggregation matches both sides, treats nulls as equal, and folds repeats before the shuffle.
     pairs = stack([target.read().withColumn("is_stored", F.lit(True)), landed]).groupBy(*PAIR)
@@ -65,7 +65,7 @@ def moves_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         inserts.select(*LOAD).distinct(),
         group=["filename"],
         order=["modify_date"],
-        slice_by=interval_start("modify_date", HOUR),
+        slice_by=time_slice("modify_date"),
         previous={"earlier": "modify_date"},
     )
     # A comparison draws on the rows of both of its loads.

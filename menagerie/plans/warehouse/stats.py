@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES_STATS, MAIN_STATS
 from menagerie.functions.numbers import is_number, whole_number
-from menagerie.functions.times import HOUR, interval_start
-from menagerie.operators.ordered import has_hot_group, scan_in_order
+from menagerie.operators.balance import hot_groups_apart
+from menagerie.operators.ordered import scan_in_order, time_slice
 from menagerie.sources.inputs import read_inserts
 from menagerie.sources.tables import SnapshotTable
 from menagerie.sources.workspace import open_workspace
@@ -58,10 +58,11 @@ def stats_side_by_side(current: DataFrame) -> DataFrame:
     )
 
 
-def stat_versions(stats: DataFrame, split_hot_stats: bool) -> DataFrame:
+def stat_versions(inserts: DataFrame, are_hot: bool) -> DataFrame:
     """One row per stretch of loads in which a stat kept its value. A load's largest power is the one that counts."""
-    loads = stats.groupBy(*STAT, F.col("modify_date").alias("valid_from")).agg(F.max("power").alias("power"))
-    in_time_order = (STAT, ["valid_from"], interval_start("valid_from", HOUR) if split_hot_stats else None)
+    loads = usable_stats(inserts).groupBy(*STAT, F.col("modify_date").alias("valid_from"))
+    loads = loads.agg(F.max("power").alias("power"))
+    in_time_order = (STAT, ["valid_from"], time_slice("valid_from") if are_hot else None)
     loads = scan_in_order(loads, *in_time_order, previous={"previous_power": "power"})
     changes = loads.where(~F.col("power").eqNullSafe(F.col("previous_power")))
     versions = scan_in_order(
@@ -82,7 +83,6 @@ def stats_history(spark: SparkSession, data_dir: str, work_dir: str | None = Non
         "creature_name string, characteristic string, version_number int, power bigint, "
         "valid_from timestamp, valid_to timestamp",
     )
-    inserts = read_inserts(spark, data_dir, CREATURES_STATS)
-    # Splitting takes four more shuffles, so one narrow count first tells whether any stat needs it.
-    history.replace(stat_versions(usable_stats(inserts), has_hot_group(inserts.dropna(subset=STAT), STAT)))
+    inserts = read_inserts(spark, data_dir, CREATURES_STATS).dropna(subset=STAT)
+    history.replace(hot_groups_apart(inserts, STAT, stat_versions))
     return history.read()

@@ -1,4 +1,4 @@
-"""Writing, moving and removing single files on the executors, one file per row.
+"""Writing, reading, moving and removing single files on the executors, one file per row.
 
 Spark's writers choose their own file names, so they cannot store an upload as a file of its own. Every operation
 here may be repeated, because Spark runs a task again when it loses an executor. All are lazy: they take effect
@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from menagerie.sources.folders import Draft, Folder
 
@@ -34,6 +35,11 @@ def write_files(root: Folder, files: DataFrame) -> DataFrame:
     return _per_file(root, files, _Tree.write, ["location", "content"], "is_written").drop("is_written")
 
 
+def open_files(root: Folder, files: DataFrame) -> DataFrame:
+    """Add the text of the file at each ``location`` below ``root``, as ``content``."""
+    return _per_file(root, files, _Tree.read, ["location"], "content", pa.string())
+
+
 def move_files(root: Folder, files: DataFrame, source: str, target: str) -> DataFrame:
     """Move each file between two locations below ``root``. ``is_moved`` says whether it is at its target."""
     return _per_file(root, files, _Tree.move, [source, target], "is_moved")
@@ -50,7 +56,12 @@ def probe_files(root: Folder, files: DataFrame, location: str, result: str) -> D
 
 
 def _per_file(
-    root: Folder, files: DataFrame, operation: Callable[..., bool], arguments: Sequence[str], result: str
+    root: Folder,
+    files: DataFrame,
+    operation: Callable[..., bool | bytes],
+    arguments: Sequence[str],
+    result: str,
+    result_type: pa.DataType = pa.bool_(),
 ) -> DataFrame:
     root_uri = root.qualified()
     kept = [name for name in files.columns if name != "content"]
@@ -59,10 +70,10 @@ def _per_file(
         tree = _Tree(root_uri)
         for batch in batches:
             rows = zip(*(batch[name].to_pylist() for name in arguments))
-            outcomes = pa.array([operation(tree, *row) for row in rows], pa.bool_())
+            outcomes = pa.array([operation(tree, *row) for row in rows], result_type)
             yield batch.select(kept).append_column(result, outcomes)
 
-    return files.mapInArrow(run, files.select(*kept).schema.add(result, "boolean"))
+    return files.mapInArrow(run, files.select(*kept).schema.add(result, from_arrow_type(result_type)))
 
 
 class _Tree:
@@ -77,6 +88,10 @@ class _Tree:
     def exists(self, location: str) -> bool:
         return self._files.get_file_info(self._path(location)).is_file
 
+    def read(self, location: str) -> bytes:
+        with self._files.open_input_stream(self._path(location), compression="detect") as stream:
+            return stream.read()
+
     def write(self, location: str, content: bytes) -> bool:
         folder, name = posixpath.split(self._prepare(location))
         hidden = f"{folder}/.{uuid.uuid4().hex}-{name}"

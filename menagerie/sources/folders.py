@@ -40,7 +40,10 @@ class Folder:
         file_system, path = self._locate()
         if not file_system.exists(path):
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        # The paths come over as one text, because a call into the JVM for each of them would add up.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths).removeprefix("{").removesuffix("}")
+        names = f",{listed}".split(f",{file_system.makeQualified(path).toString()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def numbers(self, prefix: str) -> list[int]:
@@ -61,9 +64,12 @@ class Folder:
                 draft.remove()
 
     def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 class Draft(Folder):
     """A folder that this run made under a name of its own. It is the only kind that can be removed."""

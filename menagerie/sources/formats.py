@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Left alone, a file stream silently skips a new file that is a week older than the newest, such as a restored one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -21,7 +24,7 @@ class FileFormat:
     def write(self, rows: DataFrame, path: str) -> None:
         rows.write.save(path, self.source, **self.write_options)
 
-    def read(self, spark: SparkSession, path: str, schema: str | None = None, **options: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: str | list[str], schema: str | None = None, **options: str) -> DataFrame:
         return spark.read.load(path, self.source, schema, **self.read_options, **options)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES, ENTITY_LISTS, LINK_DATASETS, Dataset
+from menagerie.operators.sets import stack
+from menagerie.sources.formats import FILES_OF_ANY_AGE
 
 CHANGE_SCHEMA = "change_action string, changed_at timestamp"
 
@@ -29,15 +31,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """The same table as a stream of its arriving files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_batch_bytes:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same table as a stream of its arriving files.
+
+    A backlog is one batch, which is fastest. Setting ``spark.menagerie.maxBatchBytes`` cuts it into several, so
+    that a failure loses less work.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILES_OF_ANY_AGE)
+    if max_batch_bytes := spark.conf.get("spark.menagerie.maxBatchBytes", None):
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # A file stream refuses a plain path to a single file but takes a glob that matches it.
     return reader.parquet(f"{_literal(data_dir)}/{{{name}.parquet}}")
 
 
+def read_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lineage and change columns of all staging feeds, each row with its ``dataset``."""
+    links = (read_table(spark, data_dir, each.feed).withColumn("dataset", F.lit(each.name)) for each in LINK_DATASETS)
+    feeds = stack([read_table(spark, data_dir, CREATURES.feed), *links])
+    return feeds.select("dataset", "filename", "editor", "modify_date", "change_action", "changed_at")
+
+
 def read_inserts(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """The rows inserted into a dataset's staging table, repeats included."""
     return inserts_of(read_table(spark, data_dir, dataset.feed), dataset)

@@ -6,8 +6,8 @@ An *upload* is one file as a row: ``file_id``, ``catalog``, ``path``, ``landed_a
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from menagerie.datasets import ALL_DATASETS, Dataset
 from menagerie.functions.csv_text import data_lines, field_at, plain_fields
 from menagerie.functions.numbers import any_bad_number
-from menagerie.sources.files import write_files
+from menagerie.operators.balance import spread
+from menagerie.sources.files import open_files, write_files
 from menagerie.sources.folders import Folder
-from menagerie.sources.formats import PARQUET
-from menagerie.sources.inputs import SCHEMAS
-from menagerie.sources.tables import no_rows
+from menagerie.sources.formats import FILES_OF_ANY_AGE
+from menagerie.sources.inputs import read_table
+from menagerie.sources.tables import AppendTable, no_rows
 
 INDEX_SCHEMA = (
     "file_id bigint, catalog string, path string, landed_at timestamp, "
@@ -34,6 +35,11 @@ _BYTES_PER_TASK = 32 << 20
 _BYTES_PER_OPEN = 32 << 10
 
 
+def read_uploads(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    """The uploads that meet a condition, ready to be parsed."""
+    return spread(read_table(spark, data_dir, "landing_files").where(wanted), "file_id")
+
+
 def dataset_of(path: str, datasets: Iterable[Dataset] = ALL_DATASETS) -> Column:
     """The name of the dataset whose file name is the whole path, case included; null for any other path."""
     return F.when(is_file_of(path, datasets), F.substring_index(path, ".", 1))
@@ -82,70 +88,52 @@ def watch_folder(spark: SparkSession, root: str) -> DataFrame:
     """A stream of the files that other systems put at ``<root>/<catalog>/<delivery>/<path>``, as uploads.
 
     Spark never reads a path twice, so each delivery needs a folder of its own rather than overwriting the last.
+    Compressed files are unpacked, and count under their path without the codec's extension.
     """
     depth = len([piece for piece in Folder(spark, root).qualified().split("/") if piece])
     location = F.col("_metadata.file_path")
     pieces = F.split(F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B"))), "/+", depth + 3)
-    return spark.readStream.text(root, wholetext=True, recursiveFileLookup=True).select(
+    return spark.readStream.options(**FILES_OF_ANY_AGE).text(root, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64(location).alias("file_id"),
         F.get(pieces, depth).alias("catalog"),
-        F.get(pieces, depth + 2).alias("path"),
+        F.regexp_replace(F.get(pieces, depth + 2), rf"({'|'.join(map(re.escape, CODECS))})\z", "").alias("path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("content"),
     )
 
 
 class LandingArea:
-    """Keeps uploads as real files, in one folder per delivery, each with an index of its files.
+    """Keeps uploads as real files, unchanged, with an index of them.
 
     A file is stored under its id, so a later upload to the same path never hides an earlier one, and no name that
-    an uploader chose reaches the file system.
+    an uploader chose reaches the file system. It has arrived once the index names it. Loading goes by the index, so
+    nobody has to list the folders, and a batch may hold any number of files.
     """
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self.index = AppendTable(folder / "index", INDEX_SCHEMA)
+
+    def receive(self, uploads: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch of uploads, unless that was done before, and return its rows of the index."""
+        files = spread(uploads, "file_id").withColumns(
+            {"dataset": dataset_of("path"), "size_bytes": F.octet_length("content").cast("bigint")}
+        )
+        # A subfolder per batch and task keeps the number of entries in any one folder down.
+        location = F.format_string(
+            f"files/%s/{batch_id}/%d/%d.csv", F.coalesce("dataset", F.lit("other")), F.spark_partition_id(), "file_id"
+        )
+        self.index.append(write_files(self.folder, files.withColumn("location", location)), batch_id)
+        return self.index.read_batch(batch_id)
+
+    def open(self, listed: DataFrame, datasets: Iterable[Dataset]) -> dict[Dataset, DataFrame]:
+        """The uploads that rows of the index name, read from their files, for each of the datasets that has any."""
+        work = F.sum(F.coalesce("size_bytes", F.lit(0)) + _BYTES_PER_OPEN)
+        bytes_by_dataset = dict(listed.groupBy("dataset").agg(work).collect())
 
-    def receive(self, uploads: DataFrame, batch_id: int) -> Delivery:
-        """Store a batch of uploads, unless that was done before."""
-        delivery = self.folder / f"batch_id={batch_id}"
-        if not delivery.exists():
-            files = uploads.withColumns(
-                {"dataset": dataset_of("path"), "size_bytes": F.octet_length("content").cast("bigint")}
-            )
-            # A subfolder per task keeps the number of entries in any one folder down.
-            subfolder = F.concat_ws("/", F.coalesce("dataset", F.lit("other")), F.spark_partition_id())
-            files = files.withColumn("location", F.format_string("files/%s/%d.csv", subfolder, "file_id"))
-            with self.folder.draft() as draft:
-                PARQUET.write(write_files(draft, files), (draft / "index").path)
-                draft.publish(f"batch_id={batch_id}")
-        return Delivery(delivery)
-
-    def index(self) -> DataFrame:
-        """The files of all deliveries, each with the ``batch_id`` of its delivery."""
-        schema = f"{INDEX_SCHEMA}, batch_id bigint"
-        if not self.folder.numbers("batch_id"):
-            return no_rows(self.folder.spark, schema)
-        return PARQUET.read(self.folder.spark, f"{self.folder.path}/batch_id=*/index", schema, basePath=self.folder.path)
-
-
-class Delivery:
-    """The files that arrived together."""
+        def uploads(name: str) -> DataFrame:
+            # The rows of the index are tiny, so the number of tasks has to follow the sizes that they report.
+            tasks = math.ceil(bytes_by_dataset[name] / _BYTES_PER_TASK)
+            return open_files(self.folder, listed.where(F.col("dataset") == name).repartition(tasks, "file_id"))
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
-        self.index = PARQUET.read(folder.spark, (folder / "index").path, INDEX_SCHEMA)
-
-    def uploads(self, dataset: Dataset) -> DataFrame:
-        """The dataset's non-empty files, read from the folder. No other dataset's files are opened."""
-        if dataset.name not in self._tasks:
-            return no_rows(self.folder.spark, SCHEMAS["landing_files"])
-        files = read_files(self.folder / "files" / dataset.name).coalesce(self._tasks[dataset.name])
-        listed = self.index.where(F.col("dataset") == dataset.name)
-        return files.join(listed, "file_id", "left").select("file_id", "catalog", "path", "landed_at", "content")
-
-    @cached_property
-    def _tasks(self) -> dict[str, int]:
-        """Tasks per dataset. Left alone, Spark would take a task, and write a staging file, for every 32 files."""
-        work = F.sum(F.coalesce("size_bytes", F.lit(0)) + _BYTES_PER_OPEN)
-        totals = self.index.where(F.col("dataset").isNotNull()).groupBy("dataset").agg(work).collect()
-        return {dataset: math.ceil(total / _BYTES_PER_TASK) for dataset, total in totals}
+        return {dataset: uploads(dataset.name) for dataset in datasets if dataset.name in bytes_by_dataset}

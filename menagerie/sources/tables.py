@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from menagerie.operators.ranking import first_per_group
 from menagerie.operators.sets import rows_in, unseen, within_range_of
 from menagerie.sources.folders import Draft, Folder
-from menagerie.sources.formats import PARQUET, FileFormat
+from menagerie.sources.formats import FILES_OF_ANY_AGE, PARQUET, FileFormat
+from menagerie.sources.workspace import materialize
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -66,10 +67,15 @@ class AppendTable:
         ``near`` names a column, such as a time, in which rows with the same key agree. Only stored rows within the
         batch's range of it are read.
         """
-        if self.batches(before=batch_id):
+        if self.has_batch(batch_id) or not self.batches(before=batch_id):
+            self.append(rows, batch_id)
+            return
+        with self.folder.draft() as scratch:
+            # The rows are needed three times, and their true size decides whether the stored ones get shuffled.
+            rows = materialize(rows.select(*self.columns), scratch)
             earlier = self.read(before=batch_id)
-            rows = unseen(rows, within_range_of(earlier, rows, near) if near else earlier, key or self.columns)
-        self.append(rows, batch_id)
+            earlier = within_range_of(earlier, rows, near) if near else earlier
+            self.append(unseen(rows, earlier, key or self.columns), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or only those of the batches before the given one."""
@@ -86,15 +92,16 @@ class AppendTable:
         wanted = self.batches(after, before)
         if not wanted:
             return no_rows(self.folder.spark, schema)
-        rows = self._format.read(self.folder.spark, self.folder.path, schema)
+        # Naming the few recent batches saves listing the files of all the older ones.
+        paths = self.folder.path if after is None else [self._batch_folder(batch).path for batch in wanted]
+        rows = self._format.read(self.folder.spark, paths, schema, basePath=self.folder.path)
         return rows.where(F.col("batch_id").between(wanted[0], wanted[-1]))
 
     def stream(self) -> DataFrame:
         """The rows as they are appended. The reader's checkpoint remembers which it has consumed."""
         self.folder.create()
-        return self.folder.spark.readStream.load(
-            self.folder.path, self._format.source, self.schema, recursiveFileLookup=True, **self._format.read_options
-        )
+        reader = self.folder.spark.readStream.options(**FILES_OF_ANY_AGE, **self._format.read_options)
+        return reader.load(self.folder.path, self._format.source, self.schema, recursiveFileLookup=True)
 
     def _batch_folder(self, batch_id: int) -> Folder:
         return self.folder / f"batch_id={batch_id}"
@@ -182,7 +189,7 @@ class UpsertTable:
         """The current rows, or the rows as they stood before the given batch."""
         return self._merged(before, lambda rows: rows)
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
+    def matching(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
         """Like ``read``, for the rows that agree with a row of ``wanted`` in columns that never change for a key.
 
         All other rows are dropped as they are scanned, ahead of the shuffle that merges the changes.
@@ -193,7 +200,7 @@ class UpsertTable:
         """All rows, as the batch left them, of the groups in which it wrote any."""
         if self._snapshot.version(batch_id) < 0 and not self._changes.batches(before=batch_id):
             return self.read(before=batch_id + 1)
-        return self.lookup(self._changes.read_batch(batch_id), group, before=batch_id + 1)
+        return self.matching(self._changes.read_batch(batch_id), group, before=batch_id + 1)
 
     def _merged(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         version = self._snapshot.version(before)

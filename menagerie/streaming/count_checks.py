@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.functions.json_text import integer_field
-from menagerie.functions.times import DAY, interval_start, utc_date
-from menagerie.operators.ordered import scan_in_order
+from menagerie.functions.times import utc_date
+from menagerie.operators.balance import spread
+from menagerie.operators.ordered import scan_in_order, time_slice
 from menagerie.operators.ranking import first_per_group
-from menagerie.operators.sets import stack
+from menagerie.operators.sets import look_up, stack
 from menagerie.sources.inputs import stream_table
 from menagerie.sources.tables import AppendTable, UpsertTable
 from menagerie.sources.workspace import open_workspace
@@ -23,12 +24,12 @@ def generation_count_check(spark: SparkSession, data_dir: str, work_dir: str | N
         work / "check_log", "check_id bigint, catalog string, check_date date, generation_count bigint, outcome string"
     )
     outcome = F.when(F.col("generation_count").isNull(), "failure").otherwise("success")
-    checks = _stream_counts(spark, data_dir).withColumns({"check_date": utc_date("checked_at"), "outcome": outcome})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append_unseen(batch.distinct(), batch_id, key=["check_id"], near="check_date")
+        checks = _reported_counts(batch).withColumns({"check_date": utc_date("checked_at"), "outcome": outcome})
+        log.append_unseen(checks, batch_id, key=["check_id"], near="check_date")
 
-    drain(checks.select(*log.columns), apply, work, "check_log")
+    drain(stream_table(spark, data_dir, "count_checks"), apply, work, "check_log")
     return log.read()
 
 
@@ -46,16 +47,18 @@ def stream_generation_count_changes(spark: SparkSession, data_dir: str, work_dir
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checks.append_unseen(batch.dropna().distinct(), batch_id, key=["check_id"], near="checked_at")
+        checks.append_unseen(_reported_counts(batch).dropna(), batch_id, key=["check_id"], near="checked_at")
         new = checks.read_batch(batch_id)
         reopened = new.groupBy("catalog").agg(F.min("checked_at").alias("reopened_at"))
         is_reopened = F.col("checked_at") >= F.col("reopened_at")
-        earlier = checks.read(before=batch_id).join(reopened, "catalog")
-        last_settled = first_per_group(earlier.where(~is_reopened), ["catalog"], [F.desc("checked_at"), F.desc("check_id")])
-        outdated = changes.lookup(reopened, ["catalog"], before=batch_id).join(reopened, "catalog").where(is_reopened)
+        earlier = look_up(checks.read(before=batch_id), reopened, ["catalog"])
+        latest_first = [F.desc("checked_at"), F.desc("check_id")]
+        last_settled = first_per_group(earlier.where(~is_reopened), ["catalog"], latest_first)
+        recorded = changes.matching(reopened, ["catalog"], before=batch_id)
+        outdated = look_up(recorded, reopened, ["catalog"]).where(is_reopened)
         changes.upsert(count_changes(stack([last_settled, earlier.where(is_reopened), new])), batch_id, outdated)
 
-    drain(_stream_counts(spark, data_dir), apply, work, "count_changes")
+    drain(stream_table(spark, data_dir, "count_checks"), apply, work, "count_changes")
     return changes.read()
 
 
@@ -65,12 +68,13 @@ def count_changes(checks: DataFrame) -> DataFrame:
         checks,
         group=["catalog"],
         order=["checked_at", "check_id"],
-        slice_by=interval_start("checked_at", DAY),
+        slice_by=time_slice("checked_at"),
         previous={"previous_count": "generation_count"},
     )
     return compared.where(F.col("generation_count") != F.col("previous_count"))
 
 
-def _stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    checks = stream_table(spark, data_dir, "count_checks")
-    return checks.withColumn("generation_count", integer_field("body", "count")).drop("body")
+def _reported_counts(checks: DataFrame) -> DataFrame:
+    """Each check of a batch once, with the ``generation_count`` of its body in place of that body."""
+    counts = spread(checks, "check_id").withColumn("generation_count", integer_field("body", "count"))
+    return counts.drop("body").distinct()

@@ -41,7 +41,7 @@ def stream_landing_deliveries(spark: SparkSession, data_dir: str, work_dir: str
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = deliveries.lookup(batch, ["catalog"], before=batch_id)
+        earlier = deliveries.matching(batch, ["catalog"], before=batch_id)
         deliveries.upsert(merge_deliveries(stack([earlier, batch])), batch_id, replacing=earlier)
 
     drain(singles, apply, work, "deliveries")

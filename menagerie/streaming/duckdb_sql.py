@@ -7,7 +7,6 @@ from menagerie.duckdb_sql import (
     CURRENT_STATS,
     DATA_LINES,
     DATASET_FILES,
-    EIGHT_GENERATIONS,
     MEMBERSHIPS,
     RESPONSES,
     five_minutes,
@@ -19,7 +18,7 @@ from menagerie.duckdb_sql import (
 )
 from menagerie.plans.audits.duckdb_sql import ALL_CHANGES_SQL
 from menagerie.plans.extraction import duckdb_sql as extraction
-from menagerie.plans.marts.duckdb_sql import cross_tabulation, popularity, rating
+from menagerie.plans.marts.duckdb_sql import all_figures, cross_tabulation, popularity, rating
 from menagerie.plans.warehouse import duckdb_sql as warehouse
 
 _REJECTED_FILES = f"""
@@ -92,23 +91,16 @@ def _with_whole_power(rows: str) -> str:
 
 
 def _landed_core(staged: str, columns: str) -> str:
-    return f"(SELECT DISTINCT {five_minutes('modify_date')} AS batch_start, {columns} FROM ({staged}))"
+    return f"SELECT DISTINCT {five_minutes('modify_date')} AS batch_start, {columns} FROM ({staged})"
 
 
-LANDED_FIGURES_SQL = f"""
-    WITH types AS {_landed_core(STAGED_TYPES_SQL, "creature_name, creature_type")}
-    SELECT 'types' AS mart, creature_type AS row_key, 'total' AS column_key, count(*) AS amount
-    FROM types GROUP BY creature_type
-    UNION ALL SELECT 'moves', move_name, 'total', count(*)
-    FROM {_landed_core(STAGED_MOVES_SQL, "creature_name, move_name")} GROUP BY move_name
-    UNION ALL SELECT 'stats', creature_name, 'total', sum(power)::BIGINT
-    FROM {_landed_core(_with_whole_power(STAGED_STATS_SQL), "power, characteristic, creature_name")}
-    GROUP BY creature_name
-    UNION ALL SELECT 'types_generations', creature_type, generation_name, count(*)
-    FROM types
-    JOIN {_landed_core(STAGED_SPECIES_SQL, "creature_name, specie_id")} USING (creature_name)
-    JOIN {_landed_core(STAGED_GENERATIONS_SQL, "generation_name, specie_id")} USING (specie_id)
-    WHERE generation_name IN ({EIGHT_GENERATIONS}) GROUP BY creature_type, generation_name"""
+LANDED_FIGURES_SQL = all_figures(
+    _landed_core(STAGED_TYPES_SQL, "creature_name, creature_type"),
+    _landed_core(STAGED_MOVES_SQL, "creature_name, move_name"),
+    _landed_core(_with_whole_power(STAGED_STATS_SQL), "power, characteristic, creature_name"),
+    _landed_core(STAGED_SPECIES_SQL, "creature_name, specie_id"),
+    _landed_core(STAGED_GENERATIONS_SQL, "generation_name, specie_id"),
+)
 
 
 def _through_csv(extracted: str) -> str:
@@ -127,14 +119,16 @@ def _per_run_with_id(extracted: str, name: str) -> str:
 
 _CRAWLED_TYPES = _per_run(_through_csv(extraction.EXTRACTED_TYPES_SQL))
 _CRAWLED_MOVES = _per_run(_through_csv(extraction.EXTRACTED_MOVES_SQL))
+_CRAWLED_STATS = _per_run(_with_whole_power(_through_csv(extraction.EXTRACTED_STATS_SQL)))
+_CRAWLED_SPECIES = _per_run_with_id(extraction.EXTRACTED_SPECIES_SQL, "creature_name")
+_CRAWLED_GENERATIONS = _per_run_with_id(extraction.EXTRACTED_GENERATIONS_SQL, "generation_name")
 
 CRAWLED_TYPES_STATISTICS_SQL = popularity(_CRAWLED_TYPES, "creature_type", "creature_count")
 CRAWLED_MOVES_STATISTICS_SQL = popularity(_CRAWLED_MOVES, "move_name", "attack_usage")
-CRAWLED_STATS_STATISTICS_SQL = rating(_per_run(_with_whole_power(_through_csv(extraction.EXTRACTED_STATS_SQL))))
-CRAWLED_CROSS_TABULATION_SQL = cross_tabulation(
-    _CRAWLED_TYPES,
-    _per_run_with_id(extraction.EXTRACTED_SPECIES_SQL, "creature_name"),
-    _per_run_with_id(extraction.EXTRACTED_GENERATIONS_SQL, "generation_name"),
+CRAWLED_STATS_STATISTICS_SQL = rating(_CRAWLED_STATS)
+CRAWLED_CROSS_TABULATION_SQL = cross_tabulation(_CRAWLED_TYPES, _CRAWLED_SPECIES, _CRAWLED_GENERATIONS)
+CRAWLED_FIGURES_SQL = all_figures(
+    _CRAWLED_TYPES, _CRAWLED_MOVES, _CRAWLED_STATS, _CRAWLED_SPECIES, _CRAWLED_GENERATIONS
 )
 
 LATEST_STATS_SQL = f"SELECT * FROM {CURRENT_STATS}"

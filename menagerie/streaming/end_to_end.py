@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.datasets import ALL_DATASETS, Dataset
-from menagerie.operators.sets import within_range_of
 from menagerie.plans.extraction.chains import FAILURE_SCHEMA, Extraction
+from menagerie.plans.extraction.documents import read_attempts
 from menagerie.plans.extraction.extractors import extracted_file_schema
-from menagerie.plans.marts.definitions import MOVES_MART, STATS_MART, TYPES_GENERATIONS_MART, TYPES_MART, Mart
+from menagerie.plans.marts.definitions import (
+    ALL_MARTS,
+    MOVES_MART,
+    STATS_MART,
+    TYPES_GENERATIONS_MART,
+    TYPES_MART,
+    CoreReader,
+    Mart,
+)
 from menagerie.plans.marts.reports import all_figures
 from menagerie.plans.warehouse.core import core_rows, rejected_rows
-from menagerie.plans.warehouse.deployment import CORE, Warehouse
+from menagerie.plans.warehouse.deployment import Warehouse
 from menagerie.plans.warehouse.layers import staging_table, with_lineage
 from menagerie.session import side_by_side
 from menagerie.sources.folders import Folder
 from menagerie.sources.formats import HEADED_CSV
-from menagerie.sources.inputs import read_table, stream_table
+from menagerie.sources.inputs import stream_table
+from menagerie.sources.landing import watch_folder
 from menagerie.sources.tables import AppendTable
 from menagerie.sources.workspace import open_workspace
 from menagerie.streaming.ingest import Loader
@@ -37,7 +47,18 @@ def landing_to_marts(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     warehouse = Warehouse.attach(open_workspace(spark, "warehouse", work_dir), prefix="landed_")
     update_warehouse(warehouse, stream_table(spark, data_dir, "landing_files"))
-    return all_figures(lambda dataset: warehouse.read(CORE, dataset.name))
+    return all_figures(warehouse.core)
+
+
+def landing_folder_to_marts(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Carry the CSV files that arrive in a real folder through staging and core, and list the marts' figures.
+
+    In place of a data folder this job takes the folder that holds ``<catalog>/<delivery>/<dataset>.csv``. Given the
+    ``work_dir`` of ``warehouse_deploy``, it feeds that warehouse.
+    """
+    warehouse = Warehouse.attach(open_workspace(spark, "warehouse", work_dir))
+    update_warehouse(warehouse, watch_folder(spark, landing_dir))
+    return all_figures(warehouse.core)
 
 
 def update_warehouse(warehouse: Warehouse, uploads: DataFrame) -> None:
@@ -51,6 +72,17 @@ def update_warehouse(warehouse: Warehouse, uploads: DataFrame) -> None:
     warehouse.refresh()
 
 
+def api_to_marts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Carry all nine datasets of each new run from the API answers to the four marts, and list every figure.
+
+    The answers are parsed once, where the four jobs for single marts would each parse them again.
+    """
+    core = carry_runs_to_core(data_dir, ALL_DATASETS, open_workspace(spark, "api_to_marts", work_dir))
+    for mart in ALL_MARTS:
+        mart.publish(core)
+    return all_figures(core)
+
+
 def api_to_types_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Carry each new run's types from the API answers through CSV, staging and core to the types mart."""
     return carry_runs_to_mart(spark, data_dir, TYPES_MART, work_dir)
@@ -72,24 +104,28 @@ def api_to_types_generations_statistics(spark: SparkSession, data_dir: str, work
 
 
 def carry_runs_to_mart(spark: SparkSession, data_dir: str, mart: Mart, work_dir: str | None = None) -> DataFrame:
-    """Extract, land, stage and promote a mart's inputs for every run not seen before, then publish the mart.
+    """Bring all of a mart's inputs up to date, and only then publish it."""
+    return mart.publish(carry_runs_to_core(data_dir, mart.inputs, open_workspace(spark, mart.name, work_dir)))
+
+
+def carry_runs_to_core(data_dir: str, wanted: Sequence[Dataset], work: Folder) -> CoreReader:
+    """Extract, land, stage and promote the wanted datasets for every run not seen before.
 
     ``crawl_runs`` is the queue of work, and each of its rows is consumed once. So add a run to it only when all of
     the run's responses are logged.
     """
-    work = open_workspace(spark, mart.name, work_dir)
+    spark = work.spark
     failed_urls = AppendTable(work / "failed_urls", FAILURE_SCHEMA)
-    routes = {dataset: RunRoute(work, dataset) for dataset in mart.inputs}
+    routes = {dataset: RunRoute(work, dataset) for dataset in wanted}
 
     def carry(runs: DataFrame, batch_id: int) -> None:
-        responses = within_range_of(read_table(spark, data_dir, "api_responses"), runs, "run_id")
         with work.draft() as scratch:
-            extraction = Extraction(runs, responses, mart.inputs, scratch)
+            extraction = Extraction(runs, read_attempts(spark, data_dir, runs), wanted, scratch)
             steps = [partial(route.carry, extraction.rows(dataset), batch_id) for dataset, route in routes.items()]
             side_by_side(spark, [*steps, partial(failed_urls.append, extraction.failures(), batch_id)])
 
     drain(stream_table(spark, data_dir, "crawl_runs"), carry, work, "runs")
-    return mart.publish(lambda dataset: routes[dataset].core.read())
+    return lambda dataset: routes[dataset].core.read()
 
 
 class RunRoute:

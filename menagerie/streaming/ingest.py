@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,6 @@ from menagerie.sources.tables import AppendTable
 from menagerie.sources.workspace import open_workspace
 from menagerie.streaming.runner import drain
 
-# Spark lists a delivery's files in one place, so a long backlog of uploads is cut into deliveries of this size.
-DELIVERY_BYTES = 256 << 20
-
 
 class Loader:
     """Loads the files of some datasets into their staging tables, and keeps a history of every file that it saw.
@@ -53,22 +50,22 @@ class Loader:
 
     def land_and_load(self, uploads: DataFrame, batch_id: int) -> None:
         """Put a batch of uploads into the landing folder, and load the files from there."""
-        delivery = self.landing.receive(uploads, batch_id)
-        self._load(delivery.index, delivery.uploads, batch_id)
+        arrivals = self.landing.receive(uploads, batch_id)
+        self._load(arrivals, self.landing.open(arrivals, self.datasets), batch_id)
 
     def load(self, uploads: DataFrame, batch_id: int) -> None:
         """Load a batch of uploads that need no copy in the landing folder, such as those of ``watch_folder``."""
         uploads.persist()
         try:
-            self._load(uploads, lambda dataset: uploads.where(is_file_of("path", [dataset])), batch_id)
+            files = {dataset: uploads.where(is_file_of("path", [dataset])) for dataset in self.datasets}
+            self._load(uploads, files, batch_id)
         finally:
             uploads.unpersist()
 
-    def _load(self, arrivals: DataFrame, files_of: Callable[[Dataset], DataFrame], batch_id: int) -> None:
+    def _load(self, arrivals: DataFrame, files: Mapping[Dataset, DataFrame], batch_id: int) -> None:
         if self.history.has_batch(batch_id):
             return
-        stages = [partial(self._stage, dataset, files_of(dataset), batch_id) for dataset in self.datasets]
-        side_by_side(self.work.spark, stages)
+        side_by_side(self.work.spark, (partial(self._stage, dataset, files[dataset], batch_id) for dataset in files))
         self.history.append(self._outcomes(arrivals, batch_id), batch_id)
 
     def _stage(self, dataset: Dataset, files: DataFrame, batch_id: int) -> None:
@@ -97,22 +94,17 @@ class Loader:
         return outcomes.fillna({"staged_rows": 0})
 
 
-def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arriving uploads, a delivery at a time."""
-    return stream_table(spark, data_dir, "landing_files", max_batch_bytes=DELIVERY_BYTES)
-
-
 def landing_auto_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Route every arriving file to its staging table, and report it as loaded, rejected or ignored."""
     loader = Loader(open_workspace(spark, "ingest", work_dir))
-    drain(stream_uploads(spark, data_dir), loader.land_and_load, loader.work, "ingest")
+    drain(stream_table(spark, data_dir, "landing_files"), loader.land_and_load, loader.work, "ingest")
     return loader.history.read().select("file_id", "dataset", "state", "staged_rows")
 
 
 def load_resource_lists(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the arriving lists of creatures, types, moves and generations into their four staging tables."""
     loader = _load_only(spark, data_dir, datasets.ENTITY_LISTS, work_dir)
-    return stack(loader.staged(dataset).select(F.lit(dataset.name).alias("dataset"), "*") for dataset in loader.datasets)
+    return stack(loader.staged(each).select(F.lit(each.name).alias("dataset"), "*") for each in loader.datasets)
 
 
 def load_creatures_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -146,5 +138,6 @@ def _load_one(spark: SparkSession, data_dir: str, dataset: Dataset, work_dir: st
 
 def _load_only(spark: SparkSession, data_dir: str, loaded: Sequence[Dataset], work_dir: str | None) -> Loader:
     loader = Loader(open_workspace(spark, "ingest", work_dir), loaded)
-    drain(stream_uploads(spark, data_dir).where(is_file_of("path", loaded)), loader.land_and_load, loader.work, "ingest")
+    uploads = stream_table(spark, data_dir, "landing_files").where(is_file_of("path", loaded))
+    drain(uploads, loader.land_and_load, loader.work, "ingest")
     return loader

@@ -89,7 +89,7 @@ class MembershipCounts:
             return
         self.members.append_unseen(self._reached_by_new_links(batch_id), batch_id)
         gained = self.members.read_batch(batch_id).withColumn("creature_count", F.lit(1))
-        cells = stack([self.cells.lookup(gained, self.CELL, before=batch_id), gained]).groupBy(*self.CELL)
+        cells = stack([self.cells.matching(gained, self.CELL, before=batch_id), gained]).groupBy(*self.CELL)
         self.cells.upsert(cells.agg(F.sum("creature_count").alias("creature_count")), batch_id)
 
     def _store(self, inserts: DataFrame, dataset: Dataset, batch_id: int) -> None:

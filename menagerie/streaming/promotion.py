@@ -40,7 +40,8 @@ class Promotion:
 
     def consume(self, inserts: DataFrame) -> None:
         """Promote what is new in a stream of inserts."""
-        needed = self.quarantine.columns if self.dataset.cast_on_promotion else [*self.dataset.core_columns, "changed_at"]
+        may_reject = bool(self.dataset.cast_on_promotion)
+        needed = self.quarantine.columns if may_reject else [*self.dataset.core_columns, "changed_at"]
         drain(inserts.select(*needed), self._apply, self.work, f"promote_{self.dataset.name}")
 
     def report(self) -> DataFrame:

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_text import is_json_object, parse, text_at
+from menagerie.functions.json_text import is_json_object
 from menagerie.functions.times import interval_start
+from menagerie.operators.balance import spread
 from menagerie.operators.sets import stack
+from menagerie.plans.extraction.documents import json_answers
 from menagerie.sources.inputs import stream_table
 from menagerie.sources.tables import AppendTable, UpsertTable
 from menagerie.sources.workspace import open_workspace
 from menagerie.streaming.runner import drain
 
+_MOVE = "struct<name:string,learned_by_creature:array<struct<name:string>>>"
+
 
 def stream_extract_learners(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Flatten every arriving move document into one stored row per learner."""
@@ -20,19 +24,21 @@ def stream_extract_learners(spark: SparkSession, data_dir: str, work_dir: str |
     learners = AppendTable(
         work / "learners", "response_id bigint, position int, run_id bigint, creature_name string, move_name string"
     )
-    responses = stream_table(spark, data_dir, "api_responses").where(is_json_object("body"))
-    moves = responses.withColumn("move", parse("body", "name string, learned_by_creature array<variant>")).select(
-        "response_id",
-        "run_id",
-        F.col("move.name").alias("move_name"),
-        F.transform("move.learned_by_creature", lambda element: text_at(element, "name")).alias("names"),
-    )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().select("*", F.posexplode("names").alias("position", "creature_name"))
+    def apply(responses: DataFrame, batch_id: int) -> None:
+        moves = json_answers(spread(responses, "response_id"), _MOVE).select(
+            "response_id",
+            "run_id",
+            F.col("payload.name").alias("move_name"),
+            F.col("payload.learned_by_creature.name").alias("names"),
+        )
+        rows = moves.distinct().select("*", F.posexplode("names").alias("position", "creature_name"))
         learners.append_unseen(rows.drop("names"), batch_id, key=["response_id"], near="run_id")
 
-    drain(moves, apply, work, "learners")
+    # Only a body that spells out the array's name, or could hide it in escapes, is worth parsing.
+    may_be_move = F.col("body").contains("learned_by_creature") | F.col("body").contains("\\u")
+    responses = stream_table(spark, data_dir, "api_responses").where(may_be_move)
+    drain(responses.select("response_id", "run_id", "body"), apply, work, "learners")
     return learners.read()
 
 
@@ -61,7 +67,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, work_dir: str | None
     def apply(batch: DataFrame, batch_id: int) -> None:
         counted.append_unseen(batch.distinct(), batch_id, key=["response_id"], near="window_start")
         new = counted.read_batch(batch_id)
-        figures = stack([health.lookup(new, interval, before=batch_id), new]).groupBy(*interval)
+        figures = stack([health.matching(new, interval, before=batch_id), new]).groupBy(*interval)
         sums = (F.sum(name).alias(name) for name in ("requests", "retries", "failures"))
         health.upsert(figures.agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms")), batch_id)
 

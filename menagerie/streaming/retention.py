@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES_STATS
 from menagerie.sources.files import move_files, probe_files
+from menagerie.sources.inputs import stream_table
 from menagerie.sources.tables import AppendTable
 from menagerie.sources.workspace import open_workspace
-from menagerie.streaming.ingest import Loader, stream_uploads
+from menagerie.streaming.ingest import Loader
 from menagerie.streaming.runner import drain
 
 
@@ -21,7 +22,7 @@ def stream_landing_retention(spark: SparkSession, data_dir: str, work_dir: str |
         loader.land_and_load(uploads, batch_id)
         archive_loaded_files(loader, batch_id)
 
-    drain(stream_uploads(spark, data_dir), load_then_archive, loader.work, "ingest")
+    drain(stream_table(spark, data_dir, "landing_files"), load_then_archive, loader.work, "ingest")
     return file_locations(loader)
 
 
@@ -32,14 +33,14 @@ def archive_loaded_files(loader: Loader, batch_id: int) -> None:
     leaves before its rows are safe.
     """
     loaded = loader.history.read_batch(batch_id).where(F.col("state") == "loaded")
-    files = _with_both_places(loader).where(F.col("batch_id") == batch_id).join(loaded, "file_id", "left_semi")
+    files = _with_both_places(loader.landing.index.read_batch(batch_id)).join(loaded, "file_id", "left_semi")
     archive_log = AppendTable(loader.work / "archive_log", "file_id bigint, archive string")
     archive_log.append(move_files(loader.work, files, "landing", "archive"), batch_id)
 
 
 def file_locations(loader: Loader) -> DataFrame:
     """Where each file really lies, and how many rows it staged. Fails if one is lost or in both places."""
-    files = probe_files(loader.work, _with_both_places(loader), "landing", "is_landed")
+    files = probe_files(loader.work, _with_both_places(loader.landing.index.read()), "landing", "is_landed")
     files = probe_files(loader.work, files, "archive", "is_archived")
     misplaced = F.raise_error(F.format_string("file %d is not in exactly one place", "file_id"))
     location = (
@@ -50,8 +51,6 @@ def file_locations(loader: Loader) -> DataFrame:
     return files.join(loader.history.read(), "file_id").select("file_id", location.alias("location"), "staged_rows")
 
 
-def _with_both_places(loader: Loader) -> DataFrame:
-    places = (
-        F.format_string(f"{area}/batch_id=%d/%s", "batch_id", "location").alias(area) for area in ("landing", "archive")
-    )
-    return loader.landing.index().select("file_id", "batch_id", *places)
+def _with_both_places(index: DataFrame) -> DataFrame:
+    places = (F.concat(F.lit(f"{area}/"), "location").alias(area) for area in ("landing", "archive"))
+    return index.select("file_id", *places)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from menagerie.sources.folders import Folder
 from menagerie.sources.tables import AppendTable
@@ -27,22 +28,12 @@ _LARGE_STATE = {
 }
 
 
-def drain(stream: DataFrame, apply_batch: ApplyBatch, work: Folder, name: str, output_mode: str = "append") -> None:
+def drain(stream: DataFrame, apply_batch: ApplyBatch, work: Folder, name: str) -> None:
     """Apply everything that has arrived since the checkpoint ``name`` in ``work``, then stop.
 
     If nothing has arrived, no batch runs. Scheduling a job again and again keeps its tables up to date.
     """
-    query = (
-        stream.writeStream.foreachBatch(apply_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", (work / "checkpoints" / name).path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _wait_for(_writer(stream, apply_batch, work, name).start())
 
 
 def drain_first_occurrences(
@@ -51,11 +42,11 @@ def drain_first_occurrences(
     """Append each distinct row of the stream to the table once ever, and pass each batch's new rows to ``then``.
 
     The rows seen so far are streaming state, so a batch costs as much as its own size, however large the table is.
-    The state is an aggregate of when each row was first seen. Unlike ``dropDuplicates`` that folds copies before the
-    shuffle, so a row with a great many of them does not flood one task.
+    The state holds the times of the first and the last batch that had the row, which are equal only while it is new.
+    Unlike ``dropDuplicates``, such an aggregate folds copies before the shuffle, so they cannot flood one task.
     """
     sightings = stream.withColumn("seen_at", F.current_timestamp()).groupBy(*table.columns)
-    first_seen = sightings.agg(F.min("seen_at").alias("seen_at")).where(F.col("seen_at") == F.current_timestamp())
+    new_rows = sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new")
 
     def append(rows: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -68,7 +59,20 @@ def drain_first_occurrences(
     spark = stream.sparkSession
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with _defaults(spark, {**_LARGE_STATE, **partitions}):
-        drain(first_seen, append, work, name, output_mode="update")
+        query = _writer(new_rows, append, work, name).outputMode("update").start()
+    _wait_for(query)
+
+
+def _writer(stream: DataFrame, apply_batch: ApplyBatch, work: Folder, name: str) -> DataStreamWriter:
+    writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
+    return writer.option("checkpointLocation", (work / "checkpoints" / name).path)
+
+
+def _wait_for(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager

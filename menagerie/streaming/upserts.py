@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES_MOVES, CREATURES_STATS, CREATURES_TYPES
-from menagerie.operators.sets import stack
+from menagerie.operators.sets import rows_in, stack
 from menagerie.plans.warehouse.stats import RECENCY, STAT, current_stats, is_usable_stat, total_powers, usable_stats
 from menagerie.session import side_by_side
 from menagerie.sources.folders import Folder
@@ -63,16 +63,18 @@ def apply_type_changes(spark: SparkSession, data_dir: str, work_dir: str | None
     balances = UpsertTable(
         work / "balances", f"{pair_schema}, filename string, modify_date timestamp, copies bigint", key=staged_row
     )
-    live_pairs = UpsertTable(work / "live_pairs", f"{pair_schema}, live_rows bigint, last_loaded_at timestamp", key=pair)
+    live_pairs = UpsertTable(
+        work / "live_pairs", f"{pair_schema}, live_rows bigint, last_loaded_at timestamp", key=pair
+    )
 
     def apply(changes: DataFrame, batch_id: int) -> None:
-        earlier = balances.lookup(changes, staged_row, before=batch_id)
+        earlier = balances.matching(changes, staged_row, before=batch_id)
         balances.upsert(stack([earlier, changes]).groupBy(*staged_row).agg(F.sum("copies").alias("copies")), batch_id)
         live = balances.groups_touched_by(batch_id, pair).where(F.col("copies") > 0).groupBy(*pair)
         live_pairs.upsert(
             live.agg(F.sum("copies").alias("live_rows"), F.max("modify_date").alias("last_loaded_at")),
             batch_id,
-            replacing=live_pairs.lookup(changes, pair, before=batch_id),
+            replacing=live_pairs.matching(changes, pair, before=batch_id),
         )
 
     action = F.col("change_action")
@@ -96,8 +98,8 @@ def replace_by_latest_load(spark: SparkSession, data_dir: str, work_dir: str | N
     def apply(inserts: DataFrame, batch_id: int) -> None:
         latest_loads.upsert(inserts.groupBy("filename").agg(F.max("modify_date").alias("modify_date")), batch_id)
         latest = latest_loads.groups_touched_by(batch_id, ["filename"])
-        outdated = pairs.lookup(latest, ["filename"], before=batch_id).join(latest, load, "left_anti")
-        pairs.upsert(inserts.join(latest, load, "left_semi").distinct(), batch_id, replacing=outdated)
+        outdated = pairs.matching(latest, ["filename"], before=batch_id).join(latest, load, "left_anti")
+        pairs.upsert(rows_in(inserts, latest, load).distinct(), batch_id, replacing=outdated)
 
     drain(stream_inserts(spark, data_dir, CREATURES_MOVES).select(*key, "modify_date"), apply, work, "latest_load")
     return pairs.read()

@@ -55,8 +55,10 @@ EXPECTED_SQL = {
     "moves_statistics": marts_sql.MOVES_STATISTICS_SQL,
     "stats_statistics": marts_sql.STATS_STATISTICS_SQL,
     "types_generations_statistics": marts_sql.TYPES_GENERATIONS_STATISTICS_SQL,
+    "catalog_types_statistics": marts_sql.CATALOG_TYPES_STATISTICS_SQL,
     "marts_top_ten": marts_sql.TOP_TEN_SQL,
     "landing_to_marts": streaming_sql.LANDED_FIGURES_SQL,
+    "api_to_marts": streaming_sql.CRAWLED_FIGURES_SQL,
     "api_to_types_statistics": streaming_sql.CRAWLED_TYPES_STATISTICS_SQL,
     "api_to_moves_statistics": streaming_sql.CRAWLED_MOVES_STATISTICS_SQL,
     "api_to_stats_statistics": streaming_sql.CRAWLED_STATS_STATISTICS_SQL,
@@ -74,12 +76,15 @@ EXPECTED_SQL = {
     "stream_fetch_health": streaming_sql.FETCH_HEALTH_SQL,
     "stream_landing_deliveries": streaming_sql.DELIVERIES_SQL,
     "fetch_rate_audit": audits_sql.REQUEST_RATES_SQL,
+    "fetch_failure_causes": audits_sql.FAILURE_CAUSES_SQL,
     "listing_completeness": audits_sql.LISTING_COMPLETENESS_SQL,
     "generation_check_gaps": audits_sql.CHECK_GAPS_SQL,
     "landing_line_validation": audits_sql.LINE_FAULTS_SQL,
     "stat_conflicts": audits_sql.STAT_CONFLICTS_SQL,
     "load_lineage_audit": audits_sql.LOAD_LINEAGE_SQL,
+    "load_volume_anomalies": audits_sql.VOLUME_ANOMALIES_SQL,
     "mart_input_freshness": audits_sql.INPUT_FRESHNESS_SQL,
+    "name_variants": audits_sql.NAME_VARIANTS_SQL,
     "orphan_references": audits_sql.ORPHANS_SQL,
     "entities_missing_from_marts": audits_sql.MISSING_ENTITIES_SQL,
     "type_generation_membership": analytics_sql.MEMBERSHIPS_SQL,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from menagerie.jobs import JOBS
+from menagerie.jobs import JOBS, TABLE_JOBS
 from tests.expected import EXPECTED_SQL
 from tests.support import assert_matches_sql
 
@@ -12,7 +12,7 @@ def test_job_matches_its_sql_on_sample_and_odd_rows(spark, odd_sample, name):
     assert_matches_sql(name, JOBS[name](spark, odd_sample), odd_sample)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not name.endswith("_live")])
+@pytest.mark.parametrize("name", TABLE_JOBS)
 def test_job_copes_with_empty_tables(spark, data, name):
     result = JOBS[name](spark, data.path)
     if name in EXPECTED_SQL:
