@@ -26,7 +26,7 @@ def _add_changes(data):
         data.stage(datasets.CREATURES_STATS, zip(POWERS[loaded.minute :], ["vigor", None, ""] * 5, NAMES), loaded)
         data.stage(datasets.CREATURES_SPECIES, zip(NAMES[loaded.minute :], [None, -1, -2, -3, 2**62] * 3), loaded)
     data.stage(datasets.CREATURES_STATS, [(power, "might", "a") for power in POWERS], at(), changed=at(days=5))
-    generations = [("generation-i", -1), ("generation-ii", -1), (None, -2), ("generation-x", -3), ("generation-i", None)]
+    generations = zip(["generation-i", "generation-ii", None, "generation-x", "generation-i"], [-1, -1, -2, -3, None])
     data.stage(datasets.GENERATIONS_SPECIES, [("", "\r\n", *pair) for pair in generations], filename="no-slash")
     data.stage(datasets.GENERATIONS_SPECIES, [(None, None, None, None), *((name, name, name, 0) for name in NAMES)])
     data.stage(datasets.CREATURES_TYPES, [(None, None), ("a", "a"), ("never", "there")] * 3, action="DELETE")

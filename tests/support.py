@@ -60,7 +60,8 @@ class DataFolder:
 
     def upload(self, path, content, landed=at(), catalog="home"):
         file_id = next(self._ids)
-        self.add("landing_files", [dict(file_id=file_id, catalog=catalog, path=path, landed_at=landed, content=content)])
+        row = dict(file_id=file_id, catalog=catalog, path=path, landed_at=landed, content=content)
+        self.add("landing_files", [row])
         return file_id
 
     def check(self, catalog, checked, body, copies=1):
@@ -100,6 +101,12 @@ def bag(frame):
     return Counter(rows_of(frame))
 
 
+def stored_rows(folder, *columns):
+    """Some columns of all Parquet files below a work folder, read without Spark."""
+    files = Path(folder.path).rglob("*.parquet")
+    return Counter(row for file in files for row in _tuples(pq.read_table(file, columns=list(columns))))
+
+
 def run_sql(data_dir, query):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -120,7 +127,7 @@ def assert_matches_sql(name, result, data_dir):
 
 
 def assert_same_table(actual, expected):
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     if pa.float64() in expected.schema.types:
         assert sorted(_tuples(actual), key=repr) == [pytest.approx(row) for row in sorted(_tuples(expected), key=repr)]
     else:

@@ -40,7 +40,7 @@ def documents(base_url=BASE_URL):
             for name, numbers in GENERATIONS.items()
         },
     }
-    pages = {link("creature-species", number)["url"]: {"varieties": members(names)} for number, names in SPECIES.items()}
+    pages = {link("creature-species", number)["url"]: {"varieties": members(SPECIES[number])} for number in SPECIES}
     for resource, entries in resources.items():
         links = [link(resource, name) for name in entries]
         pages[base_url + resource] = {"count": len(links), "results": links[:2]}
