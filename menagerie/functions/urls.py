@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,12 @@ def full_listing_url(first_page_url: Column | str, count: Column) -> Column:
     return F.concat(first_page_url, F.lit(_WHOLE_LISTING), count.cast("string"))
 
 
+def may_be_listing(url: Column | str, endpoints: Iterable[str]) -> Column:
+    """Whether the URL ends like the first page or the full listing of one of the endpoints."""
+    names = "|".join(map(re.escape, endpoints))
+    return F.rlike(url, F.lit(rf"(?:{names})(?:{re.escape(_WHOLE_LISTING)}-?[0-9]+)?\z"))
+
+
 def url_id(url: Column | str) -> Column:
     """The second-last ``/``-separated piece, which is the id if the URL ends in a slash; null without one."""
     return F.try_element_at(F.split(url, "/"), F.lit(-2))

@@ -100,7 +100,7 @@ _TABLE_JOBS = (
     loads.landing_line_validation,
     loads.stat_conflicts,
     loads.load_lineage_audit,
-    loads.load_volume_anomalies,
+    loads.load_volume_check,
     loads.mart_input_freshness,
     integrity.name_variants,
     integrity.orphan_references,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from menagerie.operators.sets import look_up
 from menagerie.sources.workspace import materialize
 
-# One task sorts a group of this many narrow rows in about a second.
-ROWS_PER_TASK = 250_000
+# One task sorts a group of this many narrow rows without holding up the others.
+ROWS_PER_TASK = 50_000
 
 
 def spread(scanned: DataFrame, key: str) -> DataFrame:

@@ -57,16 +57,15 @@ def breadth_first(starts: DataFrame, nodes: DataFrame, scope: Sequence[str], nod
     has a row in ``nodes``.
     """
     search = [name for name in starts.columns if name != node]
-
-    def visit(frontier: DataFrame, depth: int) -> DataFrame:
-        return frontier.join(nodes, [*scope, node], "left").withColumn("depth", F.lit(depth))
-
-    level = visit(starts.distinct(), 0)
-    visited = AppendTable(scratch_folder(starts.sparkSession) / uuid.uuid4().hex, level.schema.toNullable().toDDL())
+    visited = AppendTable(scratch_folder(starts.sparkSession) / uuid.uuid4().hex, starts.schema.toNullable().toDDL())
+    frontier = starts.distinct()
     for depth in count():
-        visited.append(level, depth)
+        visited.append(frontier, depth)
         if not visited.has_batch(depth):
             break
-        linked = visited.read_batch(depth).select(*search, F.explode("links").alias(node)).distinct()
-        level = visit(linked.join(visited.read(), [*search, node], "left_anti"), depth + 1)
-    return visited.read().select(*starts.columns, "depth", F.col("links").isNotNull().alias("is_known"))
+        # Unlike an outer join, an inner one lets Spark send a small frontier to the nodes and leave those in place.
+        linked = visited.read_batch(depth).join(nodes, [*scope, node]).select(*search, F.explode("links").alias(node))
+        frontier = linked.distinct().join(visited.read(), [*search, node], "left_anti")
+    known = nodes.select(*scope, node, F.lit(True).alias("is_known"))
+    reached = visited.read_with_batch_id().join(known, [*scope, node], "left").fillna({"is_known": False})
+    return reached.select(*starts.columns, F.col("batch_id").cast("int").alias("depth"), "is_known")

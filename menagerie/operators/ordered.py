@@ -11,8 +11,8 @@ from menagerie.functions.times import MINUTE, interval_start
 
 
 def time_slice(column: str) -> Column:
-    """Slices for rows that are ordered by a timestamp: a minute each, which makes half a million in a year."""
-    return interval_start(column, MINUTE)
+    """Slices for rows that are ordered by a timestamp: ten minutes each, which makes about 50,000 in a year."""
+    return interval_start(column, 10 * MINUTE)
 
 
 def value_slice(column: str) -> Column:
@@ -36,7 +36,7 @@ def scan_in_order(
     ``order`` must leave no ties within a group.
 
     A plain window hands a whole group to one task. Here ``slice_by`` cuts each group into stretches of consecutive
-    rows, such as the minutes of a timestamp, and must never be null. Slices are scanned apart from each other. Only
+    rows, such as intervals of a timestamp, and must never be null. Slices are scanned apart from each other. Only
     the first and the last row of each slice then meet, to pass values across the cuts. ``None`` asks for the plain
     window, which takes fewer shuffles, when the groups are known to be small.
     """

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -19,6 +20,8 @@ PLAUSIBLE_POWER = (1, 255)
 
 BUILDS = 5
 
+Point = Sequence[float]
+
 
 def stat_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the creatures with six plausible main stats into five typical builds, by k-means."""
@@ -38,10 +41,7 @@ def read_plausible_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_builds(points: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Each creature's ``cluster_id``, and its ``distance`` from the mean of that cluster."""
-    centres = [np.zeros(len(MAIN_STATS))]
-    if not points.isEmpty():
-        vectors = points.select(array_to_vector(F.array(*MAIN_STATS)).alias("features"))
-        centres = KMeans(k=clusters, seed=seed, tol=0.05).fit(vectors).clusterCenters()
+    centres = [np.zeros(len(MAIN_STATS))] if points.isEmpty() else _learn_centres(points, clusters, seed)
 
     # K-means may leave a cluster empty. The point farthest from its centre then becomes a centre of its own.
     while True:
@@ -85,11 +85,33 @@ def predict_gaps(stats: DataFrame) -> DataFrame:
     return one_gap.select("creature_name", filled.alias("gap")).select("creature_name", "gap.*")
 
 
-def _distance_to(centre) -> Column:
-    return F.sqrt(sum((F.col(name) - float(value)) ** 2 for name, value in zip(MAIN_STATS, centre)))
+def _learn_centres(points: DataFrame, clusters: int, seed: int) -> list[Point]:
+    """Find four times too many centres, then merge the two that add the least to the squared distances, and so on.
+
+    Asked for just the wanted number, k-means often splits one natural cluster and lumps two others together, and
+    takes many more passes over the data to settle.
+    """
+    vectors = points.select(array_to_vector(F.array(*MAIN_STATS)).alias("features"))
+    model = KMeans(k=4 * clusters, seed=seed, maxIter=3).fit(vectors)
+    parts = [(size, centre) for size, centre in zip(model.summary.clusterSizes, model.clusterCenters()) if size]
+
+    def cost_of_merging(pair: tuple[int, int]) -> float:
+        (size, centre), (other_size, other_centre) = (parts[index] for index in pair)
+        return size * other_size / (size + other_size) * np.sum((centre - other_centre) ** 2)
+
+    while len(parts) > clusters:
+        first, second = min(combinations(range(len(parts)), 2), key=cost_of_merging)
+        sizes, centres = zip(parts[first], parts.pop(second))
+        parts[first] = (sum(sizes), np.average(centres, axis=0, weights=sizes))
+    return [centre for _, centre in parts]
+
+
+def _distance_to(centre: Point) -> Column:
+    squares = (f"pow({name} - ({float(value)}D), 2)" for name, value in zip(MAIN_STATS, centre))
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
-def _nearest(centres) -> Column:
+def _nearest(centres: Sequence[Point]) -> Column:
     options = (
         F.struct(_distance_to(centre).alias("distance"), F.lit(cluster_id).alias("cluster_id"))
         for cluster_id, centre in enumerate(centres)

@@ -90,13 +90,14 @@ LOAD_LINEAGE_SQL = f"""
            max(changed_at) AS last_changed_at
     FROM ({ALL_CHANGES_SQL}) GROUP BY ALL"""
 
-VOLUME_ANOMALIES_SQL = f"""
+RELOAD_VOLUMES_SQL = f"""
     SELECT *, lag(row_count) OVER (PARTITION BY dataset, filename ORDER BY modify_date) AS previous_row_count,
-           if(row_count > previous_row_count, 'grew', 'shrank') AS anomaly
+           CASE WHEN 2 * row_count >= 3 * previous_row_count THEN 'grew'
+                WHEN 2 * previous_row_count >= 3 * row_count THEN 'shrank' ELSE 'steady' END AS verdict
     FROM (
         SELECT dataset, filename, modify_date, count(*) AS row_count
         FROM {inserts(f"({ALL_CHANGES_SQL})")} GROUP BY ALL)
-    QUALIFY 2 * row_count >= 3 * previous_row_count OR 2 * previous_row_count >= 3 * row_count"""
+    QUALIFY previous_row_count IS NOT NULL"""
 
 INPUT_FRESHNESS_SQL = f"""
     SELECT catalog,

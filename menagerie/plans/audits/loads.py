@@ -74,8 +74,8 @@ def load_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the reloads that are much smaller or larger than the load before: cut-off exports and double deliveries.
+def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each reload's size with that of the load before, to catch cut-off exports and double deliveries.
 
     Every load is a full copy of its file, and catalogs change slowly, so a file's loads should be of similar size.
     """
@@ -88,8 +88,8 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         previous={"previous_row_count": "row_count"},
     )
     now, before = F.col("row_count"), F.col("previous_row_count")
-    anomaly = F.when(now >= before * _SUSPECT_RATIO, "grew").when(before >= now * _SUSPECT_RATIO, "shrank")
-    return loads.withColumn("anomaly", anomaly).dropna(subset="anomaly")
+    jump = F.when(now >= before * _SUSPECT_RATIO, "grew").when(before >= now * _SUSPECT_RATIO, "shrank")
+    return loads.where(before.isNotNull()).withColumn("verdict", jump.otherwise("steady"))
 
 
 def mart_input_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from menagerie import datasets
 from menagerie.datasets import ALL_DATASETS, Dataset
 from menagerie.functions.json_text import json_integer, quote_numbers_under_key
-from menagerie.functions.urls import full_listing_url, url_id
+from menagerie.functions.urls import full_listing_url, may_be_listing, url_id
 from menagerie.operators.sets import stack
 from menagerie.plans.extraction.documents import REQUEST, first_documents
 from menagerie.session import side_by_side
@@ -137,6 +137,9 @@ class Extraction:
         self._scratch = scratch
         self._visits: dict[Dataset, DataFrame] = {}
         lists = [dataset for dataset in self.datasets if dataset in ENDPOINTS]
+        if lists == self.datasets:
+            # Listings are a small part of the log, and the only documents whose URLs are known beforehand.
+            responses = responses.where(may_be_listing("url", map(ENDPOINTS.get, lists)))
         self.documents = materialize(self._parse(responses), scratch)
         self.listings = materialize(self._follow_listings(first_pages(runs, lists)), scratch)
         side_by_side(runs.sparkSession, (partial(self._follow_chain, dataset) for dataset in lists))

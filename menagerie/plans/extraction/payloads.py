@@ -21,7 +21,7 @@ _ANY_FIELDS = "map<string,variant>"
 
 def flatten_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the objects in every top-level array of every answer into dotted fields, one row per value."""
-    responses = read_table(spark, data_dir, "api_responses").select("response_id", "body")
+    responses = spread(read_table(spark, data_dir, "api_responses").select("response_id", "body"), "response_id")
     responses = json_answers(first_per_group(responses, ["response_id"], ["response_id"]), ANY_OBJECT)
     fields = F.explode(F.from_json(quote_numbers("body"), _ANY_FIELDS)).alias("array_name", "value")
     elements = F.posexplode(array_elements("value")).alias("position", "record")

@@ -30,10 +30,11 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
-# Spark would otherwise trim values and escape quotes with a backslash, which other CSV readers do not expect.
+# Spark would otherwise trim values, escape quotes with a backslash, and take a NUL character for an escape as well.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -24,14 +24,14 @@ def open_workspace(spark: SparkSession, job: str, work_dir: str | None = None) -
     return workspace
 
 
-def materialize(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
+def materialize(rows: DataFrame, scratch: Folder | None = None, partition_by: str | None = None) -> DataFrame:
     """Write rows to a scratch folder, by default the application's, and return them as read from there.
 
     This cuts the lineage in a way that outlives any executor. Unlike ``checkpoint()``, it also lets later steps
     read single columns and lets the optimizer see the true size when it chooses a join.
     """
     path = ((scratch or scratch_folder(rows.sparkSession)) / uuid.uuid4().hex).path
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -54,7 +54,12 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="menagerie-"))
     return context.getCheckpointDir()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

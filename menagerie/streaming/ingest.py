@@ -18,7 +18,7 @@ from menagerie.sources.folders import Folder
 from menagerie.sources.inputs import SCHEMAS, stream_table
 from menagerie.sources.landing import LandingArea, dataset_of, has_bad_number, is_file_of, positional_rows
 from menagerie.sources.tables import AppendTable
-from menagerie.sources.workspace import open_workspace
+from menagerie.sources.workspace import materialize, open_workspace
 from menagerie.streaming.runner import drain
 
 
@@ -55,12 +55,13 @@ class Loader:
 
     def load(self, uploads: DataFrame, batch_id: int) -> None:
         """Load a batch of uploads that need no copy in the landing folder, such as those of ``watch_folder``."""
-        uploads.persist()
-        try:
-            files = {dataset: uploads.where(is_file_of("path", [dataset])) for dataset in self.datasets}
-            self._load(uploads, files, batch_id)
-        finally:
-            uploads.unpersist()
+        routed = uploads.withColumn("dataset", dataset_of("path", self.datasets))
+        routed = routed.withColumn("content", F.when(F.col("dataset").isNotNull(), F.col("content")))
+        with self.work.draft() as scratch:
+            # Sorting the uploads into folders once saves each dataset a pass over the files of all the others.
+            routed = materialize(routed, scratch, partition_by="dataset")
+            files = {dataset: routed.where(F.col("dataset") == dataset.name) for dataset in self.datasets}
+            self._load(routed, files, batch_id)
 
     def _load(self, arrivals: DataFrame, files: Mapping[Dataset, DataFrame], batch_id: int) -> None:
         if self.history.has_batch(batch_id):

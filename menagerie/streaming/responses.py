@@ -54,7 +54,21 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, work_dir: str | None
     )
     counted = AppendTable(work / "counted_responses", f"response_id bigint, {figures_schema}")
     health = UpsertTable(work / "fetch_health", figures_schema, key=interval)
-    responses = stream_table(spark, data_dir, "api_responses").select(
+
+    def apply(responses: DataFrame, batch_id: int) -> None:
+        counted.append_unseen(_own_figures(responses).distinct(), batch_id, key=["response_id"], near="window_start")
+        new = counted.read_batch(batch_id)
+        figures = stack([health.matching(new, interval, before=batch_id), new]).groupBy(*interval)
+        sums = (F.sum(name).alias(name) for name in ("requests", "retries", "failures"))
+        health.upsert(figures.agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms")), batch_id)
+
+    drain(stream_table(spark, data_dir, "api_responses").drop("url", "worker", "status"), apply, work, "fetch_health")
+    return health.read()
+
+
+def _own_figures(responses: DataFrame) -> DataFrame:
+    """Each response with the figures that its interval would have if it were the only one."""
+    return spread(responses, "response_id").select(
         "response_id",
         "run_id",
         interval_start("requested_at").alias("window_start"),
@@ -63,13 +77,3 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, work_dir: str | None
         (~is_json_object("body")).cast("bigint").alias("failures"),
         F.col("elapsed_ms").alias("max_elapsed_ms"),
     )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counted.append_unseen(batch.distinct(), batch_id, key=["response_id"], near="window_start")
-        new = counted.read_batch(batch_id)
-        figures = stack([health.matching(new, interval, before=batch_id), new]).groupBy(*interval)
-        sums = (F.sum(name).alias(name) for name in ("requests", "retries", "failures"))
-        health.upsert(figures.agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms")), batch_id)
-
-    drain(responses, apply, work, "fetch_health")
-    return health.read()

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from menagerie.sources.folders import Folder
 from menagerie.sources.tables import AppendTable
+from menagerie.sources.workspace import is_local
 
 ApplyBatch = Callable[[DataFrame, int], None]
 
@@ -27,6 +28,9 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream keeps the number of partitions that it began with, and a cluster may have had few executors at the time.
+_LEAST_STATE_PARTITIONS = 1_000
+
 
 def drain(stream: DataFrame, apply_batch: ApplyBatch, work: Folder, name: str) -> None:
     """Apply everything that has arrived since the checkpoint ``name`` in ``work``, then stop.
@@ -57,8 +61,8 @@ def drain_first_occurrences(
             then(table.read_batch(batch_id), batch_id)
 
     spark = stream.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, {**_LARGE_STATE, **partitions}):
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else _LEAST_STATE_PARTITIONS)
+    with _defaults(spark, {**_LARGE_STATE, "spark.sql.shuffle.partitions": str(partitions)}):
         query = _writer(new_rows, append, work, name).outputMode("update").start()
     _wait_for(query)
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's time zone, so the tests run in an awkward one.
@@ -60,6 +62,11 @@ def odd_sample(small_sample, tmp_path_factory):
     return folder.path
 
 
+@pytest.fixture(scope="session")
+def empty_sample(tmp_path_factory):
+    return DataFolder(tmp_path_factory.mktemp("empty")).path
+
+
 @pytest.fixture
 def data(tmp_path):
     """Input tables without rows, for the test to fill."""
@@ -69,3 +76,28 @@ def data(tmp_path):
 @pytest.fixture
 def work(spark, tmp_path):
     return Folder(spark, str(tmp_path / "work"))
+
+
+@pytest.fixture(scope="module")
+def started_scenarios():
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def check_job(spark, started_scenarios, request, name):
+    """Run ``scenario(session, name)`` for a test that is parametrized by job name.
+
+    Jobs on small tables leave most cores idle. So the test's first case starts the scenario for all of its selected
+    cases, each in a session of its own, and every case then waits for its own outcome.
+    """
+    pool, outcomes = started_scenarios
+
+    def check(scenario):
+        if request.function not in outcomes:
+            names = [case.callspec.params["name"] for case in request.session.items if case.obj is request.function]
+            outcomes[request.function] = {each: pool.submit(scenario, spark.newSession(), each) for each in names}
+        outcomes[request.function][name].result()
+
+    return check

@@ -82,7 +82,7 @@ EXPECTED_SQL = {
     "landing_line_validation": audits_sql.LINE_FAULTS_SQL,
     "stat_conflicts": audits_sql.STAT_CONFLICTS_SQL,
     "load_lineage_audit": audits_sql.LOAD_LINEAGE_SQL,
-    "load_volume_anomalies": audits_sql.VOLUME_ANOMALIES_SQL,
+    "load_volume_check": audits_sql.RELOAD_VOLUMES_SQL,
     "mart_input_freshness": audits_sql.INPUT_FRESHNESS_SQL,
     "name_variants": audits_sql.NAME_VARIANTS_SQL,
     "orphan_references": audits_sql.ORPHANS_SQL,

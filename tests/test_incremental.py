@@ -1,5 +1,7 @@
 """The incremental jobs end up with the same tables however their input is cut and wherever they are stopped."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from menagerie.jobs import JOBS
 from menagerie.sources.folders import Draft
 from menagerie.sources.inputs import SCHEMAS
-from tests.support import assert_matches_sql, files_under
+from tests.support import DataFolder, assert_matches_sql, files_under
 
 INCREMENTAL_JOBS = [
     "load_creatures_species",
@@ -43,32 +45,41 @@ def arrivals(data_dir, pieces, whole=()):
     return [{table: rows.filter(dealt[table] == piece) for table, rows in tables.items()} for piece in range(pieces)]
 
 
-def crash_after_next_write(monkeypatch):
+@pytest.fixture(scope="module")
+def doomed():
+    """The work folders whose jobs crash as soon as they have published a write."""
+    folders = set()
     publish = Draft.publish
 
     def publish_and_crash(draft, name):
         publish(draft, name)
-        raise Crash
+        if any(folder in draft.path for folder in folders.copy()):
+            raise Crash
 
-    monkeypatch.setattr(Draft, "publish", publish_and_crash)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Draft, "publish", publish_and_crash)
+        yield folders
 
 
 @pytest.mark.parametrize("name", INCREMENTAL_JOBS)
-def test_late_rows_and_a_crash_change_nothing(spark, odd_sample, data, work, monkeypatch, name):
-    def run():
-        return JOBS[name](spark, data.path, work.path)
-
-    logged_before_their_run = ["api_responses"] if name.startswith("api_to") else []
-    for number, arrival in enumerate(arrivals(odd_sample, 3, whole=logged_before_their_run)):
-        for table, rows in arrival.items():
-            data.add_arrow(table, rows)
-        if number == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
-                crash_after_next_write(patch)
+def test_late_rows_and_a_crash_change_nothing(check_job, odd_sample, doomed, tmp_path):
+    def scenario(spark, name):
+        data, work = DataFolder(tmp_path / name / "data"), str(tmp_path / name / "work")
+        run = partial(JOBS[name], spark, data.path, work)
+        logged_before_their_run = ["api_responses"] if name.startswith("api_to") else []
+        for number, arrival in enumerate(arrivals(odd_sample, 3, whole=logged_before_their_run)):
+            for table, rows in arrival.items():
+                data.add_arrow(table, rows)
+            if number == 1:
+                doomed.add(work)
+                with pytest.raises(StreamingQueryException, match="Crash"):
+                    run()
+                doomed.remove(work)
+            else:
                 run()
-        else:
-            run()
 
-    written = files_under(work.path)
-    assert_matches_sql(name, run(), odd_sample)
-    assert files_under(work.path) == written
+        written = files_under(work)
+        assert_matches_sql(name, run(), odd_sample)
+        assert files_under(work) == written
+
+    check_job(scenario)

@@ -4,9 +4,11 @@ import bz2
 import gzip
 import os
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
-from menagerie.datasets import CREATURES_MOVES, CREATURES_SPECIES
+from menagerie.datasets import CREATURES_MOVES, CREATURES_SPECIES, GENERATIONS_SPECIES
+from menagerie.plans.landing.by_header import csv_round_trip
 from menagerie.plans.landing.cleanup import landing_cleanup
 from menagerie.plans.landing.compressed import load_folder
 from menagerie.sources.folders import Folder
@@ -20,6 +22,14 @@ def texts_under(folder, pattern="*.csv"):
     return sorted(file.read_text() for file in Path(folder.path).rglob(pattern) if file.is_file())
 
 
+def test_every_short_run_of_awkward_characters_survives_csv(spark, data):
+    awkward = ',"\\\r\n\t #a\x00\x1a\x85\ufeff\uffff'
+    texts = ["".join(characters) for length in (1, 2, 3) for characters in product(awkward, repeat=length)]
+    rows = [row for text in texts for row in [(text, None, None, None), (None, text, text, -(2**63))]]
+    data.stage(GENERATIONS_SPECIES, rows)
+    assert bag(csv_round_trip(spark, data.path)) == Counter(rows)
+
+
 def test_one_bad_id_sends_its_whole_file_to_quarantine(spark, data, work):
     bad = "creature,specie_id\nb,8\nc,eight\n"
     data.upload("creatures_species.csv", bad)

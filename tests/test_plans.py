@@ -36,8 +36,8 @@ def as_if_large(spark):
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_no_plan_has_a_cross_join_a_forced_broadcast_or_python(as_if_large, data, plan_of, name):
-    plan = plan_of(JOBS[name](as_if_large, data.path))
+def test_no_plan_has_a_cross_join_a_forced_broadcast_or_python(as_if_large, empty_sample, plan_of, name):
+    plan = plan_of(JOBS[name](as_if_large, empty_sample))
     assert not re.search("Cartesian|NestedLoop|BroadcastExchange|EvalPython|InPandas|InArrow", plan)
 
 

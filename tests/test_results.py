@@ -2,20 +2,23 @@
 
 import pytest
 
-from menagerie.jobs import JOBS, TABLE_JOBS
+from menagerie.jobs import TABLE_JOBS
 from tests.expected import EXPECTED_SQL
 from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_job_matches_its_sql_on_sample_and_odd_rows(spark, odd_sample, name):
-    assert_matches_sql(name, JOBS[name](spark, odd_sample), odd_sample)
+def test_job_matches_its_sql_on_sample_and_odd_rows(check_job, odd_sample):
+    check_job(lambda spark, name: assert_matches_sql(name, TABLE_JOBS[name](spark, odd_sample), odd_sample))
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)
-def test_job_copes_with_empty_tables(spark, data, name):
-    result = JOBS[name](spark, data.path)
-    if name in EXPECTED_SQL:
-        assert_matches_sql(name, result, data.path)
-    else:
-        assert result.isEmpty()
+def test_job_copes_with_empty_tables(check_job, empty_sample):
+    def scenario(spark, name):
+        result = TABLE_JOBS[name](spark, empty_sample)
+        if name in EXPECTED_SQL:
+            assert_matches_sql(name, result, empty_sample)
+        else:
+            assert result.isEmpty()
+
+    check_job(scenario)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from menagerie.sources.files import write_files
+from menagerie.sources.files import move_files, open_files, write_files
 from menagerie.sources.folders import Folder
 from menagerie.sources.formats import read_csv_by_header
 from menagerie.sources.tables import AppendTable, SnapshotTable, UpsertTable
@@ -87,6 +87,16 @@ def test_two_writers_cannot_publish_the_same_name(work):
             second.publish("version=0")
 
 
+def test_tasks_that_write_or_move_files_can_be_run_again(spark, work):
+    columns = "location string, target string, content string"
+    files = spark.createDataFrame([("in/1.csv", "out/1.csv", "é\r\n"), ("in/2.csv.gz", "out/2.csv.gz", None)], columns)
+    for step in (write_files(work, files), move_files(work, files, "location", "target")):
+        assert rows_of(step) == rows_of(step)
+    moved = open_files(work, files.select(F.col("target").alias("location")))
+    assert dict(rows_of(moved)) == {"out/1.csv": "é\r\n", "out/2.csv.gz": ""}
+    assert len(files_under(work.path)) == 2
+
+
 def test_no_location_leads_out_of_its_folder(spark, work):
     files = spark.createDataFrame([("../outside.csv", "text")], "location string, content string")
     with pytest.raises(PySparkException, match="leads out"):
