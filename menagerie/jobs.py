@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from menagerie.plans.analytics import estimates, membership, move_models, moves, power, stat_models
-from menagerie.plans.audits import crawls, integrity, loads
+from menagerie.plans.audits import crawls, integrity, loads, uploads
 from menagerie.plans.extraction import crawl, documents, extractors, full_load, payloads
 from menagerie.plans.landing import by_header, cleanup
 from menagerie.plans.marts import reports
@@ -74,6 +74,7 @@ _TABLE_JOBS = (
     reports.stats_statistics,
     reports.types_generations_statistics,
     reports.catalog_types_statistics,
+    reports.types_statistics_history,
     reports.marts_top_ten,
     end_to_end.landing_to_marts,
     end_to_end.api_to_marts,
@@ -93,12 +94,16 @@ _TABLE_JOBS = (
     responses.stream_extract_learners,
     responses.stream_fetch_health,
     deliveries.stream_landing_deliveries,
+    crawls.crawl_run_summary,
     crawls.fetch_rate_audit,
     crawls.fetch_failure_causes,
     crawls.listing_completeness,
     crawls.generation_check_gaps,
-    loads.landing_line_validation,
+    uploads.repeated_uploads,
+    uploads.landing_damaged_lines,
+    uploads.landing_line_validation,
     loads.stat_conflicts,
+    loads.species_renumbering,
     loads.load_lineage_audit,
     loads.load_volume_check,
     loads.mart_input_freshness,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from menagerie.datasets import ENTITY_LISTS
 from menagerie.functions.json_text import integer_field, is_json_object
 from menagerie.functions.numbers import floor_div
-from menagerie.functions.times import SECOND, utc_date
+from menagerie.functions.times import SECOND, micros_between, utc_date
 from menagerie.functions.urls import url_resource
 from menagerie.operators.balance import spread
+from menagerie.operators.sets import look_up
 from menagerie.plans.extraction.documents import REQUEST, is_allowed_attempt, read_attempts
 from menagerie.plans.extraction.extractors import extract
 from menagerie.sources.api import FetchPolicy
@@ -20,6 +21,19 @@ from menagerie.sources.inputs import read_table
 _STRETCH = 10 * SECOND
 
 
+def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each run cost: its requests, retries, bytes received, and the seconds until its last request."""
+    responses = read_table(spark, data_dir, "api_responses").withColumn("bytes", F.octet_length("body"))
+    requests = responses.select("response_id", "run_id", "attempt", "requested_at", "bytes").distinct()
+    counts = {"requests": F.count("*"), "retries": F.count_if(F.col("attempt") > 1), "received_bytes": F.sum("bytes")}
+    totals = requests.groupBy("run_id").agg(
+        *(count.alias(name) for name, count in counts.items()), F.max("requested_at").alias("last_requested_at")
+    )
+    runs = look_up(read_table(spark, data_dir, "crawl_runs"), totals, ["run_id"], "left").fillna(0, list(counts))
+    duration = floor_div(micros_between("started_at", "last_requested_at"), SECOND)
+    return runs.select("run_id", "catalog", "started_at", *counts, duration.alias("duration_seconds"))
+
+
 def fetch_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each crawl thread's peak number of requests within one second, and how many requests broke the limit."""
     requests = read_table(spark, data_dir, "api_responses").select("response_id", "run_id", "worker", "requested_at")

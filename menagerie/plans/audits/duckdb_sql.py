@@ -11,11 +11,20 @@ from menagerie.duckdb_sql import (
     LISTINGS,
     RESPONSES,
     USABLE_STATS,
+    five_minutes,
     inserts,
+    is_number,
     json_count,
     utc_date,
 )
 
+RUN_COSTS_SQL = """
+    SELECT run_id, catalog, started_at, count(response_id) AS requests, count(*) FILTER (attempt > 1) AS retries,
+           coalesce(sum(strlen(body)), 0)::BIGINT AS received_bytes,
+           floor((epoch_us(max(requested_at)) - epoch_us(started_at)) / 1000000)::BIGINT AS duration_seconds
+    FROM crawl_runs LEFT JOIN (SELECT DISTINCT * FROM api_responses) USING (run_id)
+    GROUP BY run_id, catalog, started_at"""
+
 REQUEST_RATES_SQL = """
     SELECT run_id, worker, count(*) AS requests, max(rate) AS peak_rate,
            count(*) FILTER (rate > 5) AS requests_over_limit
@@ -72,6 +81,37 @@ LINE_FAULTS_SQL = f"""
     ) LEFT JOIN {DATA_LINES} USING (file_id)
     GROUP BY file_id, dataset, header_ok"""
 
+DAMAGED_LINES_SQL = rf"""
+    SELECT file_id, dataset, position,
+           CASE WHEN NOT {is_number("fields[list_position(headings, 'specie_id')]")} THEN 'bad_id'
+                WHEN NOT {is_number("fields[list_position(headings, 'base_stat')]")} THEN 'bad_power'
+                WHEN regexp_matches(line, '(^|,)"([^"]|"")*"(,|$)') THEN 'quoted_value' END AS fault,
+           line
+    FROM (
+        SELECT *, list_transform(string_split(line, ','), lambda field: nullif(field, '')) AS fields
+        FROM (
+            SELECT file_id, dataset, headings, generate_subscripts(lines, 1)::INT AS position, unnest(lines) AS line
+            FROM (
+                SELECT file_id, dataset, string_split(usual_header, ',') AS headings,
+                       [line FOR line IN regexp_split_to_array(content, '\r?\n')[2:] IF trim(line, ' ') <> ''] AS lines
+                FROM landing_files JOIN {DATASET_FILES} ON path = dataset || '.csv')))
+    WHERE fault IS NOT NULL"""
+
+REPEATED_UPLOADS_SQL = f"""
+    SELECT file_id, catalog, path, lag(file_id) OVER uploads AS previous_file_id,
+           {five_minutes("landed_at")} > lag(landed_at) OVER uploads AS in_later_batch
+    FROM landing_files JOIN {DATASET_FILES} ON path = dataset || '.csv'
+    WHERE content <> ''
+    WINDOW uploads AS (PARTITION BY catalog, path ORDER BY landed_at, file_id)
+    QUALIFY content = lag(content) OVER uploads"""
+
+RENUMBERED_SPECIES_SQL = f"""
+    SELECT *, lag(specie_id) OVER (PARTITION BY filename, specie_name ORDER BY modify_date) AS previous_id
+    FROM (
+        SELECT filename, specie_name, modify_date, min(specie_id) AS specie_id
+        FROM {inserts("stg_generations_species")} WHERE specie_name IS NOT NULL AND specie_id IS NOT NULL GROUP BY ALL)
+    QUALIFY specie_id <> previous_id"""
+
 STAT_CONFLICTS_SQL = f"""
     SELECT filename, modify_date, creature_name, characteristic,
            count(DISTINCT power) AS value_count, min(power) AS min_power, max(power) AS max_power

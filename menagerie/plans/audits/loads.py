@@ -1,15 +1,11 @@
-"""Audits of the landed files and of the loads that they became."""
+"""Audits of the loads in staging."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie import datasets
-from menagerie.datasets import ALL_DATASETS, Dataset
-from menagerie.functions.csv_text import data_lines, header_line, plain_fields
 from menagerie.functions.numbers import floor_div
 from menagerie.functions.times import FIVE_MINUTES, SECOND, micros_between, utc_date
 from menagerie.operators.ordered import scan_in_order, time_slice
@@ -17,33 +13,11 @@ from menagerie.operators.sets import stack
 from menagerie.plans.warehouse.layers import source_catalog
 from menagerie.plans.warehouse.stats import STAT, read_usable_stats
 from menagerie.sources.inputs import only_inserts, read_all_changes, read_inserts
-from menagerie.sources.landing import dataset_of, is_file_of, read_uploads
 
 # A reload is suspect if it has at least this many times the rows of the load before it, or the other way about.
 _SUSPECT_RATIO = 1.5
 
 
-def landing_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what the positional load lets pass in each file: an odd header, and short, long and repeated lines."""
-    files = read_uploads(spark, data_dir, is_file_of("path", ALL_DATASETS)).select(
-        "file_id",
-        dataset_of("path").alias("dataset"),
-        header_line("content").eqNullSafe(_by_path(lambda dataset: dataset.usual_header)).alias("header_ok"),
-        _by_path(lambda dataset: len(dataset.staging_columns)).alias("usual_width"),
-        data_lines("content").alias("lines"),
-    )
-    surplus = F.transform("lines", lambda line: F.array_size(plain_fields(line)) - F.col("usual_width"))
-    counts = {
-        "data_lines": F.array_size("lines"),
-        "short_lines": F.array_size(F.filter("surplus", lambda fields: fields < 0)),
-        "long_lines": F.array_size(F.filter("surplus", lambda fields: fields > 0)),
-        "repeated_lines": F.array_size("lines") - F.array_size(F.array_distinct("lines")),
-    }
-    return files.withColumn("surplus", surplus).select(
-        "file_id", "dataset", "header_ok", *(count.cast("bigint").alias(name) for name, count in counts.items())
-    )
-
-
 def stat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the loads that give one stat several values, all of which the power rating would add up."""
     loaded_stats = read_usable_stats(spark, data_dir).groupBy("filename", "modify_date", *STAT)
@@ -55,6 +29,23 @@ def stat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.where(F.col("value_count") > 1)
 
 
+def species_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each time that a reload gave a species another id. Core keeps both ids, so links may go astray.
+
+    A species is known by its name within its file. If one load gives it several ids, the smallest counts.
+    """
+    species = ["filename", "specie_name"]
+    rows = read_inserts(spark, data_dir, datasets.GENERATIONS_SPECIES).dropna(subset=["specie_name", "specie_id"])
+    numbered = scan_in_order(
+        rows.groupBy(*species, "modify_date").agg(F.min("specie_id").alias("specie_id")),
+        group=species,
+        order=["modify_date"],
+        slice_by=time_slice("modify_date"),
+        previous={"previous_id": "specie_id"},
+    )
+    return numbered.where(F.col("specie_id") != F.col("previous_id"))
+
+
 def load_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up who loaded how much into each staging table each day, and how much reached the feed late."""
     is_insert = F.col("change_action") == "INSERT"
@@ -110,7 +101,3 @@ def mart_input_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
             "spread_seconds": floor_div(micros_between(F.least(*inputs), F.greatest(*inputs)), SECOND),
         }
     )
-
-
-def _by_path(value_of: Callable[[Dataset], str | int]) -> Column:
-    return F.coalesce(*(F.when(F.col("path") == dataset.file_name, value_of(dataset)) for dataset in ALL_DATASETS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from menagerie.duckdb_sql import EIGHT_GENERATIONS, NUMERALS, inserts, with_gaps
+from menagerie.duckdb_sql import EIGHT_GENERATIONS, NUMERALS, inserts, utc_date, with_gaps
 from menagerie.plans.warehouse.duckdb_sql import (
     CORE_GENERATIONS_SQL,
     CORE_MOVES_SQL,
@@ -56,6 +56,11 @@ CATALOG_TYPES_STATISTICS_SQL = with_gaps(
     "PARTITION BY catalog",
 )
 
+TYPES_HISTORY_SQL = f"""
+    SELECT DISTINCT creature_type, day, count(*) OVER (PARTITION BY creature_type, day) AS added,
+           count(*) OVER (PARTITION BY creature_type ORDER BY day) AS creature_count
+    FROM (SELECT creature_type, {utc_date("batch_start")} AS day FROM ({CORE_TYPES_SQL}))"""
+
 TOP_TEN_SQL = f"""
     WITH amounts(mart, row_key, amount) AS (
         SELECT 'types', creature_type, creature_count FROM ({TYPES_STATISTICS_SQL})

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES_TYPES, REPORTED_GENERATIONS
+from menagerie.functions.times import utc_date
 from menagerie.operators.ranking import neighbour_gaps
 from menagerie.operators.sets import rows_in, stack
 from menagerie.plans.marts.definitions import (
@@ -20,7 +21,7 @@ from menagerie.plans.marts.definitions import (
     Mart,
     generation_column,
 )
-from menagerie.plans.warehouse.core import read_core
+from menagerie.plans.warehouse.core import core_rows, read_core
 from menagerie.plans.warehouse.layers import source_catalog
 from menagerie.sources.inputs import read_inserts
 
@@ -55,6 +56,14 @@ def catalog_types_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbour_gaps(counts, "creature_type", "creature_count", within=["catalog"])
 
 
+def types_statistics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each type's count as the types mart had it at the end of every day on which it grew."""
+    core = core_rows(read_inserts(spark, data_dir, CREATURES_TYPES), CREATURES_TYPES)
+    days = core.groupBy("creature_type", utc_date("batch_start").alias("day")).agg(F.count("*").alias("added"))
+    # A type has one row per day by now, so the calendar bounds its window.
+    return days.withColumn("creature_count", F.sum("added").over(Window.partitionBy("creature_type").orderBy("day")))
+
+
 def marts_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten rows of each mart, each with its main figure."""
     return leading_rows(partial(read_core, spark, data_dir), 10)

@@ -59,13 +59,15 @@ def positional_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
     return fields.select(*kept, *bound)
 
 
+def has_bad_field(line: Column | str, dataset: Dataset, numeric_columns: Iterable[str]) -> Column:
+    """Whether a line holds something other than a number in the field of any of the columns."""
+    positions = map(dataset.staging_columns.index, numeric_columns)
+    return any_bad_number(field_at(plain_fields(line), position) for position in positions)
+
+
 def has_bad_number(content: str, dataset: Dataset) -> Column:
     """Whether any data line holds something other than a number in a field that staging stores as one."""
-    positions = [dataset.staging_columns.index(name) for name in dataset.cast_on_load]
-    return F.exists(
-        data_lines(content),
-        lambda line: any_bad_number(field_at(plain_fields(line), position) for position in positions),
-    )
+    return F.exists(data_lines(content), lambda line: has_bad_field(line, dataset, dataset.cast_on_load))
 
 
 def read_files(folder: Folder) -> DataFrame:

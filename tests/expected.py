@@ -56,6 +56,7 @@ EXPECTED_SQL = {
     "stats_statistics": marts_sql.STATS_STATISTICS_SQL,
     "types_generations_statistics": marts_sql.TYPES_GENERATIONS_STATISTICS_SQL,
     "catalog_types_statistics": marts_sql.CATALOG_TYPES_STATISTICS_SQL,
+    "types_statistics_history": marts_sql.TYPES_HISTORY_SQL,
     "marts_top_ten": marts_sql.TOP_TEN_SQL,
     "landing_to_marts": streaming_sql.LANDED_FIGURES_SQL,
     "api_to_marts": streaming_sql.CRAWLED_FIGURES_SQL,
@@ -75,12 +76,16 @@ EXPECTED_SQL = {
     "stream_extract_learners": streaming_sql.LEARNERS_SQL,
     "stream_fetch_health": streaming_sql.FETCH_HEALTH_SQL,
     "stream_landing_deliveries": streaming_sql.DELIVERIES_SQL,
+    "crawl_run_summary": audits_sql.RUN_COSTS_SQL,
     "fetch_rate_audit": audits_sql.REQUEST_RATES_SQL,
     "fetch_failure_causes": audits_sql.FAILURE_CAUSES_SQL,
     "listing_completeness": audits_sql.LISTING_COMPLETENESS_SQL,
     "generation_check_gaps": audits_sql.CHECK_GAPS_SQL,
+    "repeated_uploads": audits_sql.REPEATED_UPLOADS_SQL,
+    "landing_damaged_lines": audits_sql.DAMAGED_LINES_SQL,
     "landing_line_validation": audits_sql.LINE_FAULTS_SQL,
     "stat_conflicts": audits_sql.STAT_CONFLICTS_SQL,
+    "species_renumbering": audits_sql.RENUMBERED_SPECIES_SQL,
     "load_lineage_audit": audits_sql.LOAD_LINEAGE_SQL,
     "load_volume_check": audits_sql.RELOAD_VOLUMES_SQL,
     "mart_input_freshness": audits_sql.INPUT_FRESHNESS_SQL,
