@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from menagerie.jobs import JOBS
@@ -18,8 +19,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        sys.stdout.write("".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()))
         return
     if arguments.work_dir and "work_dir" not in inspect.signature(JOBS[arguments.job]).parameters:
         parser.error(f"{arguments.job} stores nothing, so it takes no --work-dir")

@@ -130,7 +130,12 @@ _TABLE_JOBS = (
 )
 
 # These reach beyond the input tables, to the network or to a folder that other systems write to.
-_OUTSIDE_JOBS = (crawl.crawl_live, crawl.check_generations_live, end_to_end.landing_folder_to_marts)
+_OUTSIDE_JOBS = (
+    crawl.crawl_live,
+    crawl.resume_crawl_live,
+    crawl.check_generations_live,
+    end_to_end.landing_folder_to_marts,
+)
 
 TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _TABLE_JOBS}
 JOBS = TABLE_JOBS | {job.__name__: job for job in _OUTSIDE_JOBS}

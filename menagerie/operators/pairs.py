@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.sources.workspace import materialize
@@ -10,20 +10,27 @@ from menagerie.sources.workspace import materialize
 TILE_SIDE = 512
 
 
-def pairs_within(rows: DataFrame, group: str, member: str, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Every two members that share a group, as ``group``, ``a`` and ``b`` with ``a < b``.
+def pairs_within(
+    rows: DataFrame, group: str, member: str, may_lead: Column | None = None, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """Two members that share a group, as ``group``, ``a`` and ``b``, where ``a < b`` and ``a`` meets ``may_lead``.
 
-    ``rows`` holds each member once per group. A group's square of pairs is cut into tiles of about ``tile_side``
-    members a side, and each tile is a join key of its own. So the pairs of a hot group are spread over the cluster
-    and no task ever holds the group.
+    ``rows`` holds each member once per group. A group's pairs are cut into tiles of about ``tile_side`` members a
+    side, and each tile is a join key of its own. So the pairs of a hot group are spread over the cluster and no task
+    ever holds the group.
     """
-    shared = materialize(rows.groupBy(group).count().where(F.col("count") > 1))
-    tiles = F.ceil(F.col("count") / tile_side)
-    own_tile = F.pmod(F.xxhash64(member), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    members = rows.join(shared, group)
-    left = members.select(group, own_tile.alias("row"), every_tile.alias("column"), F.col(member).alias("a"))
-    right = members.select(group, every_tile.alias("row"), own_tile.alias("column"), F.col(member).alias("b"))
+    may_lead = F.lit(True) if may_lead is None else may_lead
+    sizes = rows.groupBy(group).agg(F.count_if(may_lead).alias("leaders"), F.count("*").alias("members"))
+    rows = rows.join(materialize(sizes.where((F.col("leaders") > 0) & (F.col("members") > 1))), group)
+
+    def own_tile(among: str) -> Column:
+        return F.pmod(F.xxhash64(member), F.ceil(F.col(among) / tile_side))
+
+    def every_tile(among: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(among) / tile_side) - 1))
+
+    tile = [group, "tile_row", "tile_column"]
+    left = rows.where(may_lead).select(group, own_tile("leaders"), every_tile("members"), member).toDF(*tile, "a")
+    right = rows.select(group, every_tile("leaders"), own_tile("members"), member).toDF(*tile, "b")
     # A broadcast join would leave the tiles of a group in the one task that exploded them.
-    paired = left.join(right.hint("merge"), [group, "row", "column"])
-    return paired.where(F.col("a") < F.col("b")).select(group, "a", "b")
+    return left.join(right.hint("merge"), tile).where(F.col("a") < F.col("b")).select(group, "a", "b")

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from menagerie.operators.balance import materialize_by
 from menagerie.operators.pairs import pairs_within
 from menagerie.operators.ranking import first_per_group
+from menagerie.operators.sets import look_up, rows_in, stack
 from menagerie.sources.workspace import materialize
 
+# The sets of a bucket are paired as they are up to this number. A more crowded bucket is split first.
+CROWDED_BUCKET = 64
+
 
 def similar_sets(
     rows: DataFrame,
@@ -35,7 +39,7 @@ def similar_sets(
     deputies = materialize(first_per_group(owners, ["set_id"], ["owner"]).withColumnRenamed("owner", "deputy"))
     copies = materialize(owners.select("set_id", "owner").join(deputies, "set_id").select("deputy", "size", "owner"))
 
-    near = _verify(_candidates(deputies, threshold), rows, threshold)
+    near = _verify(_candidates(deputies, rows, threshold), rows, threshold)
     for side in ("a", "b"):
         near = near.join(copies.select("deputy", "owner").toDF(f"deputy_{side}", side), f"deputy_{side}")
     near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "similarity")
@@ -59,10 +63,17 @@ def _summaries(rows: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
     )
 
 
-def _candidates(deputies: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets that share a bucket and are close enough in size."""
+def _candidates(deputies: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of sets that share a bucket, unless their sizes or their rarest elements rule them out."""
     buckets = deputies.select(F.explode("buckets").alias("bucket"), F.struct("size", "deputy").alias("set"))
-    pairs = pairs_within(buckets, "bucket", "set")
+    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
+    buckets = materialize(buckets.join(shared, "bucket")).withColumn("may_lead", F.lit(True))
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    if not shared.where(is_crowded).isEmpty():
+        parts = materialize(_split_by_rare_elements(buckets.where(is_crowded), rows, threshold))
+        buckets = stack([buckets.where(~is_crowded), parts])
+
+    pairs = pairs_within(buckets, "bucket", "set", F.col("may_lead"))
     pairs = pairs.where(F.col("a.size") * threshold.denominator >= F.col("b.size") * threshold.numerator)
     return pairs.select(
         F.col("a.deputy").alias("deputy_a"),
@@ -71,6 +82,27 @@ def _candidates(deputies: DataFrame, threshold: Fraction) -> DataFrame:
     ).distinct()
 
 
+def _split_by_rare_elements(buckets: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Split buckets so that sets which only have the most common elements in common never meet. No match is lost.
+
+    This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Put
+    each set in order, rarest element first. If two sets share k elements, the first of those has k - 1 more after it
+    in both. So a set need only be filed under the elements that are early enough, and it can be the smaller one of a
+    pair, which leads, under even fewer.
+    """
+    rows = rows_in(rows, buckets.select(F.col("set.deputy").alias("owner")), ["owner"])
+    rows = look_up(rows, rows.groupBy("element").agg(F.count("*").alias("owners")), ["element"])
+    from_the_end = Window.partitionBy("owner").orderBy(F.desc("owners"), "element")
+    rows = rows.withColumn("remaining", F.row_number().over(from_the_end).cast("bigint"))
+
+    def leaves(share: Fraction) -> Column:
+        return F.col("remaining") * share.denominator >= F.col("set.size") * share.numerator
+
+    filed = buckets.join(rows, (F.col("set.deputy") == F.col("owner")) & leaves(threshold))
+    may_lead = leaves(2 * threshold / (1 + threshold))
+    return filed.select(F.xxhash64("bucket", "element").alias("bucket"), "set", may_lead.alias("may_lead"))
+
+
 def _verify(candidates: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the shared elements of each candidate pair, and keep the pairs that reach the threshold."""
     matches = candidates.join(rows.toDF("deputy_a", "element"), "deputy_a")

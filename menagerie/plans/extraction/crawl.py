@@ -11,13 +11,13 @@ from menagerie.datasets import ENTITY_LISTS, GENERATIONS, GENERATIONS_SPECIES
 from menagerie.functions.json_text import ANY_OBJECT
 from menagerie.operators.ordered import scan_in_order, time_slice
 from menagerie.operators.ranking import first_per_group
-from menagerie.operators.sets import stack
+from menagerie.operators.sets import rows_in, stack, unseen
 from menagerie.plans.extraction.chains import ENDPOINTS, EXPANSIONS, LINK, first_pages, listing_requests, reported_count
 from menagerie.plans.extraction.documents import REQUEST, first_documents, read_attempts
 from menagerie.plans.extraction.extractors import extract
 from menagerie.sources.api import fetch_urls
 from menagerie.sources.folders import Folder
-from menagerie.sources.inputs import SCHEMAS, read_table
+from menagerie.sources.inputs import SCHEMAS, has_table, read_table
 from menagerie.sources.tables import AppendTable, SnapshotTable
 from menagerie.sources.workspace import materialize, open_workspace
 
@@ -26,37 +26,47 @@ Fetch = Callable[[DataFrame], DataFrame]
 
 
 def crawl_live(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Crawl every run's API over HTTP: two threads a host, five requests a second each, three attempts a URL."""
-    return crawl(read_table(spark, data_dir, "crawl_runs"), open_workspace(spark, "crawl", work_dir))
+    """Crawl the runs that have no logged response yet over HTTP, and return the new rows for ``api_responses``.
+
+    Each host gets two threads of at most five requests a second, and each URL three attempts.
+    """
+    runs = read_table(spark, data_dir, "crawl_runs")
+    if has_table(spark, data_dir, "api_responses"):
+        runs = materialize(unseen(runs, read_table(spark, data_dir, "api_responses"), ["run_id"]))
+    return rows_in(crawl(runs, open_workspace(spark, "crawl", work_dir)), runs, ["run_id"])
+
+
+def resume_crawl_live(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Request the URLs that the runs still lack over HTTP, and return the new rows for ``api_responses``."""
+    return materialize(fetch_urls(resume_crawl_frontier(spark, data_dir, work_dir).select(*REQUEST)))
 
 
 def crawl(runs: DataFrame, work: Folder, fetch: Fetch = fetch_urls) -> DataFrame:
     """Fetch everything that the nine datasets need, and return the log in the shape of ``api_responses``.
 
     The crawl has four waves: first pages, full listings, listed entries and species. Each is stored before the next
-    is derived from it, so no URL is requested twice and a restart repeats at most one wave.
+    is derived from it, and asks only for what the log lacks. So a restart repeats at most one wave's requests.
     """
     log = AppendTable(work / "api_responses", SCHEMAS["api_responses"])
 
-    def fetch_wave(wave: int, requests: DataFrame) -> DataFrame:
-        if not log.has_batch(wave):
-            new = requests.select(*REQUEST).dropna().distinct().join(log.read(before=wave), REQUEST, "left_anti")
-            log.append(fetch(new), wave)
-        return log.read(before=wave + 1)
+    def fetch_wave(requests: DataFrame) -> DataFrame:
+        new = requests.select(*REQUEST).dropna().distinct().join(log.read(), REQUEST, "left_anti")
+        log.append(fetch(new), log.next_batch())
+        return log.read()
 
     pages = first_pages(runs)
-    counts = first_documents(fetch_wave(0, pages), "struct<count:variant>", reported_count())
-    listings = listing_requests(pages, counts)
-    entries = _follow_array(listings, fetch_wave(1, listings), "results")
+    counts = first_documents(fetch_wave(pages), "struct<count:variant>", reported_count())
+    listings = materialize(listing_requests(pages, counts))
+    entries = materialize(_follow_array(listings, fetch_wave(listings), "results"))
     generations = entries.where(F.col("endpoint") == ENDPOINTS[GENERATIONS])
-    species = _follow_array(generations, fetch_wave(2, entries), EXPANSIONS[GENERATIONS_SPECIES].array)
-    return fetch_wave(3, species)
+    species = _follow_array(generations, fetch_wave(entries), EXPANSIONS[GENERATIONS_SPECIES].array)
+    return fetch_wave(species)
 
 
 def request_generation_counts(runs: DataFrame, fetch: Fetch = fetch_urls) -> DataFrame:
     """Ask each catalog, at its latest base URL, for its first page of generations; in the shape of ``count_checks``."""
     latest = first_per_group(runs, ["catalog"], [F.desc("started_at"), F.desc("run_id")])
-    attempts = fetch(first_pages(latest, [GENERATIONS]).select(*REQUEST))
+    attempts = materialize(fetch(first_pages(latest, [GENERATIONS]).select(*REQUEST)))
     answers = first_per_group(attempts, ["run_id"], [F.desc("attempt")]).join(latest, "run_id")
     return answers.select(
         F.col("response_id").alias("check_id"), "catalog", F.col("requested_at").alias("checked_at"), "body"

@@ -37,7 +37,8 @@ def write_files(root: Folder, files: DataFrame) -> DataFrame:
 
 def open_files(root: Folder, files: DataFrame) -> DataFrame:
     """Add the text of the file at each ``location`` below ``root``, as ``content``."""
-    return _per_file(root, files, _Tree.read, ["location"], "content", pa.string())
+    opened = _per_file(root, files, _Tree.read, ["location"], "content", pa.binary())
+    return opened.withColumn("content", F.col("content").cast("string"))
 
 
 def move_files(root: Folder, files: DataFrame, source: str, target: str) -> DataFrame:

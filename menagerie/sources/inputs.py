@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES, ENTITY_LISTS, LINK_DATASETS, Dataset
 from menagerie.operators.sets import stack
+from menagerie.sources.folders import Folder
 from menagerie.sources.formats import FILES_OF_ANY_AGE
 
 CHANGE_SCHEMA = "change_action string, changed_at timestamp"
@@ -31,6 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return (Folder(spark, data_dir) / f"{name}.parquet").exists()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its arriving files.
 

@@ -5,7 +5,7 @@ import json
 from collections import Counter
 from datetime import timedelta
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise, product
 from urllib.error import HTTPError
 
 import pytest
@@ -57,20 +57,20 @@ def test_each_host_gets_two_threads_of_five_requests_a_second_retries_included(s
     assert min(pauses) >= timedelta(seconds=0.2)
 
 
-def test_a_crawl_fetches_every_document_once_even_if_it_is_stopped(spark, work):
-    runs = spark.createDataFrame([(1, "home", tiny_api.BASE_URL, at())], SCHEMAS["crawl_runs"])
-    waves = []
+def test_a_crawl_fetches_every_document_once_through_a_stop_and_a_further_run(spark, work):
+    runs = spark.createDataFrame([(run, "home", tiny_api.BASE_URL, at()) for run in (1, 2)], SCHEMAS["crawl_runs"])
+    waves, requested = count(), Counter()
 
     def fetch(requests):
-        waves.append(requests)
-        if len(waves) == 3:
+        if next(waves) == 2:
             raise ConnectionError
+        requested.update(rows_of(requests))
         return tiny_api_fetch()(requests)
 
     with pytest.raises(ConnectionError):
-        crawl(runs, work, fetch)
-    assert bag(crawl(runs, work, fetch).select("url")) == Counter((url,) for url in tiny_api.documents())
-    assert len(waves) == 5
+        crawl(runs.where("run_id = 1"), work, fetch)
+    log = crawl(runs, work, fetch)
+    assert bag(log.select("run_id", "url")) == requested == Counter(product((1, 2), tiny_api.documents()))
 
 
 def test_the_daily_check_asks_at_the_latest_base_url(spark):

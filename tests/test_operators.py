@@ -78,8 +78,11 @@ def test_summary_statistics_are_exact(spark, rows):
 def test_tiles_hold_every_pair_once(spark):
     sizes = {"alone": 1, "one tile": 4, "many tiles": 23}
     rows = [(group, member) for group, size in sizes.items() for member in range(size)]
-    pairs = pairs_within(spark.createDataFrame(rows, "team string, member int"), "team", "member", tile_side=4)
-    assert bag(pairs) == Counter((group, *pair) for group in sizes for pair in combinations(range(sizes[group]), 2))
+    members = spark.createDataFrame(rows, "team string, member int")
+    pairs = [(group, *pair) for group in sizes for pair in combinations(range(sizes[group]), 2)]
+    assert bag(pairs_within(members, "team", "member", tile_side=4)) == Counter(pairs)
+    led = pairs_within(members, "team", "member", F.col("member") > 12, tile_side=4)
+    assert bag(led) == Counter(pair for pair in pairs if pair[1] > 12)
 
 
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
@@ -106,6 +109,25 @@ def test_similar_sets_expand_copies_and_keep_to_the_threshold(spark):
     ]
 
 
+def test_sets_with_only_a_common_base_in_common_are_never_paired(spark, monkeypatch):
+    sets = {name: {*range(-7, 0), name, name + 10_000} for name in range(3_000)}
+    sets |= {name + 5_000: sets[name] | {name + 20_000} for name in range(100)}
+    sets |= {name + 6_000: sets[name] - {name} for name in range(50, 150)}
+    paired = []
+
+    def count_pairs(*arguments):
+        pairs = pairs_within(*arguments)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr("menagerie.operators.similarity.pairs_within", count_pairs)
+    rows = spark.createDataFrame([(name, item) for name in sets for item in sets[name]], "name int, item int")
+    found = similar_sets(rows, "name", "item", Fraction(4, 5), bands=16, hashes_per_band=2)
+    expected = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert sorted(rows_of(found.select("a", "b"))) == expected
+    assert len(expected) == 250 and sum(paired) < 10_000
+
+
 def test_flattening_has_no_depth_limit(spark):
     deep = '{"k":' * 8 + '"leaf"' + "}" * 8
     texts = [(1, deep), (2, '{"a": true, "b": [1], "c": {}, "d": null}'), (3, "7")]
