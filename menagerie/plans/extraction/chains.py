@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,28 +144,28 @@ class Extraction:
         self.listings = materialize(self._follow_listings(first_pages(runs, lists)), scratch)
         side_by_side(runs.sparkSession, (partial(self._follow_chain, dataset) for dataset in lists))
 
-    def visits(self, dataset: Dataset) -> DataFrame:
-        """One row per request that the dataset needs, with its ``elements`` or else the ``missing_field``."""
-        return self._visits[dataset]
-
     def rows(self, dataset: Dataset) -> DataFrame:
         """The dataset's ``run_id`` and staging columns, as text. Failed requests and empty arrays add no row."""
         fields = EXPANSIONS[dataset].fields if dataset in EXPANSIONS else {"name": "name", "url": "url"}
-        rows = self.visits(dataset).withColumn("element", F.explode("elements"))
+        rows = self._visits[dataset].withColumn("element", F.explode("elements"))
         rows = rows.withColumns({name: F.col(f"element.{path}") for name, path in fields.items()})
         if "specie_id" in dataset.staging_columns:
             rows = rows.withColumn("specie_id", url_id("specie_url"))
         return rows.select("run_id", *dataset.staging_columns)
 
-    def failures(self) -> DataFrame:
-        """The requests that found no document, or one without the field that they were made for."""
+    @cached_property
+    def requests(self) -> DataFrame:
+        """One row per request that a ``dataset`` needs, with the ``row_count`` it gave or its ``missing_field``."""
+        row_count = F.array_size("elements").alias("row_count")
         return stack(
-            self.visits(dataset)
-            .where(F.col("missing_field").isNotNull())
-            .select("run_id", F.lit(dataset.name).alias("dataset"), "url", "missing_field")
+            self._visits[dataset].select(F.lit(dataset.name).alias("dataset"), *REQUEST, "missing_field", row_count)
             for dataset in self.datasets
         )
 
+    def failures(self) -> DataFrame:
+        """The requests that found no document, or one without the field that they were made for."""
+        return self.requests.dropna(subset="missing_field").select("run_id", "dataset", "url", "missing_field")
+
     def _parse(self, responses: DataFrame) -> DataFrame:
         """Check each document against the payload schema: a count or an array of another JSON type becomes null."""
         elements = {"results": LINK}

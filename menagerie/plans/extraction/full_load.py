@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.datasets import ALL_DATASETS, Dataset
 from menagerie.operators.ranking import first_per_group
-from menagerie.operators.sets import stack
 from menagerie.plans.extraction.chains import Extraction, chain_to
 from menagerie.plans.extraction.extractors import extract, extracted_file_schema
 from menagerie.session import side_by_side
@@ -40,31 +37,25 @@ def dataset_states(extraction: Extraction) -> DataFrame:
 
     A dataset has failed if any of its requests did, and is skipped if a dataset before it in its chain has failed.
     """
-    visits = stack(
-        extraction.visits(dataset).select(
-            "run_id",
-            F.col("missing_field").isNotNull().alias(f"{dataset.name}_failed"),
-            F.array_size("elements").alias(f"{dataset.name}_rows"),
-        )
-        for dataset in ALL_DATASETS
+    outcomes = extraction.requests.groupBy("run_id", "dataset").agg(
+        F.sum("row_count").alias("row_count"), (F.count("missing_field") > 0).alias("has_failed")
     )
-    runs = visits.groupBy("run_id").agg(
-        *((F.count_if(f"{dataset.name}_failed") > 0).alias(f"{dataset.name}_failed") for dataset in ALL_DATASETS),
-        *(F.sum(f"{dataset.name}_rows").alias(f"{dataset.name}_rows") for dataset in ALL_DATASETS),
+    # A run has nine rows at most by now. A dataset whose parent has no rows has none.
+    runs = outcomes.groupBy("run_id").agg(
+        F.collect_list(F.when(F.col("has_failed"), F.col("dataset"))).alias("failed"),
+        F.map_from_entries(F.collect_list(F.struct("dataset", "row_count"))).alias("row_counts"),
+    )
+    chains = F.lit([[step.name for step in chain_to(dataset)] for dataset in ALL_DATASETS])
+    dataset = F.element_at("chain", -1)
+    has_landed = ~F.arrays_overlap("chain", "failed")
+    is_skipped = F.arrays_overlap(F.array_remove("chain", dataset), "failed")
+    return runs.withColumn("chain", F.explode(chains)).select(
+        "run_id",
+        dataset.alias("dataset"),
+        F.when(has_landed, "landed").when(is_skipped, "skipped").otherwise("failed").alias("state"),
+        F.when(has_landed, F.coalesce(F.try_element_at("row_counts", dataset), F.lit(0))).alias("row_count"),
+        (F.array_size("failed") == 0).alias("run_succeeded"),
     )
-    states = F.inline(F.array(*map(_state, ALL_DATASETS)))
-    return runs.select("run_id", states, (~_any_failed(ALL_DATASETS)).alias("run_succeeded"))
-
-
-def _state(dataset: Dataset) -> Column:
-    chain = chain_to(dataset)
-    state = F.when(_any_failed(chain[:-1]), "skipped").when(_any_failed(chain), "failed").otherwise("landed")
-    row_count = F.when(~_any_failed(chain), F.coalesce(f"{dataset.name}_rows", F.lit(0)))
-    return F.struct(F.lit(dataset.name).alias("dataset"), state.alias("state"), row_count.alias("row_count"))
-
-
-def _any_failed(datasets: Iterable[Dataset]) -> Column:
-    return reduce(or_, (F.col(f"{dataset.name}_failed") for dataset in datasets), F.lit(False))
 
 
 class LandedRuns:

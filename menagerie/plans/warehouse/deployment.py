@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from menagerie.datasets import ALL_DATASETS, Dataset
 from menagerie.operators.sets import stack
@@ -81,7 +80,7 @@ class Warehouse:
         """One row per table and view, with the columns and the number of rows that reading it by name gives."""
         tables = [(layer, dataset.name, "table") for layer in (STAGING, CORE) for dataset in ALL_DATASETS]
         views = [(MARTS, mart.name, "view") for mart in ALL_MARTS]
-        return stack(self._describe(*entry) for entry in tables + views)
+        return stack(side_by_side(self.spark, (partial(self._describe, *entry) for entry in tables + views)))
 
     def _describe(self, layer: str, object_name: str, kind: str) -> DataFrame:
         rows = self.read(layer, object_name)
@@ -112,4 +111,7 @@ class Warehouse:
                 raise RuntimeError(f"{name} is not an external table, and replacing it could delete its data")
             self.spark.sql(f"DROP TABLE {name}")
         location.create()
-        catalog.createTable(name, location.path, "parquet", StructType.fromDDL(schema), recursiveFileLookup="true")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS (recursiveFileLookup true) LOCATION {{path}}",
+            path=location.path,
+        )

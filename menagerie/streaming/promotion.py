@@ -44,22 +44,14 @@ class Promotion:
         needed = self.quarantine.columns if may_reject else [*self.dataset.core_columns, "changed_at"]
         drain(inserts.select(*needed), self._apply, self.work, f"promote_{self.dataset.name}")
 
-    def report(self) -> DataFrame:
-        """How many rows each batch brought, how many of them were rejected, and how many it appended."""
+    def traces(self) -> DataFrame:
+        """What the batches left behind: counts of ``staged_rows``, and rows marked as rejected or promoted."""
         tables = [
             self._consumed.read(),
             self.quarantine.read().select(batch_start(), F.lit(True).alias("is_rejected")),
             self.core.read().select("batch_start", F.lit(True).alias("is_promoted")),
         ]
-        return (
-            stack(tables)
-            .groupBy(F.lit(self.dataset.name).alias("dataset"), "batch_start")
-            .agg(
-                F.sum("staged_rows").alias("staged_rows"),
-                F.count("is_rejected").alias("rejected_rows"),
-                F.count("is_promoted").alias("core_rows"),
-            )
-        )
+        return stack(tables).withColumn("dataset", F.lit(self.dataset.name))
 
     def _apply(self, inserts: DataFrame, batch_id: int) -> None:
         counts = inserts.groupBy(batch_start()).agg(F.count("*").alias("staged_rows"))
@@ -81,7 +73,13 @@ def promote(work: Folder, promoted: Sequence[Dataset], inserts_of: Callable[[Dat
 
 def core_promotion(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Promote the new rows of all nine staging tables, and report each dataset's five-minute batches."""
-    return stack(each.report() for each in _promote_feeds(spark, data_dir, datasets.ALL_DATASETS, work_dir))
+    promotions = _promote_feeds(spark, data_dir, datasets.ALL_DATASETS, work_dir)
+    batches = stack(side_by_side(spark, (each.traces for each in promotions))).groupBy("dataset", "batch_start")
+    return batches.agg(
+        F.sum("staged_rows").alias("staged_rows"),
+        F.count("is_rejected").alias("rejected_rows"),
+        F.count("is_promoted").alias("core_rows"),
+    )
 
 
 def promote_resource_lists(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
