@@ -36,9 +36,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.map_entries("payload"),
         lambda field: F.struct(field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")),
     )
-    shapes = responses.select(
-        "response_id", "requested_at", url_resource("url").alias("resource"), F.array_distinct(fields).alias("fields")
-    )
+    resource = url_resource("url").alias("resource")
+    shapes = responses.select("response_id", "requested_at", resource, fields.alias("fields"))
     return (
         shapes.distinct()
         .select("resource", "requested_at", F.inline_outer("fields"))

@@ -53,26 +53,21 @@ def rows_by_header(files: DataFrame, columns_by_heading: Mapping[str, str]) -> D
 
 
 def infer_columns(files: DataFrame) -> DataFrame:
-    """One row per file and header field, typed as empty, bigint, double or string.
-
-    A file is one row, so each is profiled within one task and none of its values is shuffled.
-    """
-    tables = files.where(header_line("content") != "").select(
-        "file_id",
-        quoted_fields(header_line("content")).alias("headings"),
-        F.transform(data_lines("content"), lambda line: quoted_fields(line)).alias("lines"),
-    )
-    values = F.array_compact(F.transform("lines", lambda fields: field_at(fields, F.col("index"))))
-    columns = tables.select("file_id", "lines", F.posexplode("headings").alias("index", "heading"))
-    columns = columns.withColumn("values", values)
-
-    inferred = F.when(F.array_size("values") == 0, "empty")
-    for name, form in _NUMERIC_FORMS.items():
-        inferred = inferred.when(F.forall("values", lambda value: value.rlike(form)), name)
-    return columns.select(
-        "file_id",
-        (F.col("index") + 1).alias("position"),
-        F.nullif("heading", F.lit("")).alias("column_name"),
-        F.array_size("values").cast("bigint").alias("value_count"),
-        inferred.otherwise("string").alias("inferred_type"),
+    """One row per file and header field, typed as empty, bigint, double or string by the widest of its values."""
+    all_lines = F.concat(F.array(header_line("content")), data_lines("content"))
+    lines = files.where(header_line("content") != "").select("file_id", F.posexplode(all_lines).alias("row", "line"))
+    cells = lines.select("file_id", "row", F.posexplode(quoted_fields("line")).alias("index", "text"))
+
+    text, is_heading = F.col("text"), F.col("row") == 0
+    numeric = {name: text.rlike(form) for name, form in _NUMERIC_FORMS.items()}
+    fits = {"empty": is_heading | (text == ""), **numeric, "string": F.lit(True)}
+    width = F.coalesce(*(F.when(condition, rank) for rank, condition in enumerate(fits.values())))
+    # The heading joins its values only in a second step, as text in an aggregate would make Spark sort every cell.
+    parts = cells.withColumn("width", width).groupBy("file_id", "index", F.when(is_heading, text).alias("heading"))
+    parts = parts.agg(F.count_if(F.col("width") > 0).alias("values"), F.max("width").alias("width"))
+    columns = parts.groupBy("file_id", (F.col("index") + 1).alias("position")).agg(
+        F.max("heading").alias("column_name"),
+        F.sum("values").alias("value_count"),
+        F.get(F.lit(list(fits)), F.max("width")).alias("inferred_type"),
     )
+    return columns.dropna(subset="column_name").withColumn("column_name", F.nullif("column_name", F.lit("")))

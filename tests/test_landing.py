@@ -8,7 +8,7 @@ from itertools import product
 from pathlib import Path
 
 from menagerie.datasets import CREATURES_MOVES, CREATURES_SPECIES, GENERATIONS_SPECIES
-from menagerie.plans.landing.by_header import csv_round_trip
+from menagerie.plans.landing.by_header import csv_infer_schema, csv_round_trip
 from menagerie.plans.landing.cleanup import landing_cleanup
 from menagerie.plans.landing.compressed import load_folder
 from menagerie.sources.folders import Folder
@@ -30,6 +30,13 @@ def test_every_short_run_of_awkward_characters_survives_csv(spark, data):
     assert bag(csv_round_trip(spark, data.path)) == Counter(rows)
 
 
+def test_a_very_wide_file_is_profiled_in_little_memory(spark, data):
+    lines = [[f"h{number}" for number in range(5_000)], *[["1"] * 5_001] * 50, ["1.5", "x"]]
+    data.upload("wide.csv", "\n".join(map(",".join, lines)))
+    columns = csv_infer_schema(spark, data.path).select("inferred_type", "value_count")
+    assert bag(columns) == {("double", 51): 1, ("string", 51): 1, ("bigint", 50): 4_998}
+
+
 def test_one_bad_id_sends_its_whole_file_to_quarantine(spark, data, work):
     bad = "creature,specie_id\nb,8\nc,eight\n"
     data.upload("creatures_species.csv", bad)
