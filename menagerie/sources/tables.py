@@ -64,18 +64,16 @@ class AppendTable:
     ) -> None:
         """Add the rows whose key, by default the whole row, is in no earlier batch.
 
-        ``near`` names a column, such as a time, in which rows with the same key agree. Only stored rows within the
-        batch's range of it are read.
+        ``near`` names a column, such as a time, in which rows with the same key agree. Files are sorted by it, and
+        only their stretches within the batch's range of it are read.
         """
-        if self.has_batch(batch_id) or not self.batches(before=batch_id):
-            self.append(rows, batch_id)
-            return
         with self.folder.draft() as scratch:
-            # The rows are needed three times, and their true size decides whether the stored ones get shuffled.
-            rows = materialize(rows.select(*self.columns), scratch)
-            earlier = self.read(before=batch_id)
-            earlier = within_range_of(earlier, rows, near) if near else earlier
-            self.append(unseen(rows, earlier, key or self.columns), batch_id)
+            if self.batches(before=batch_id) and not self.has_batch(batch_id):
+                # The rows are needed three times, and their true size decides whether the stored ones get shuffled.
+                rows = materialize(rows.select(*self.columns), scratch)
+                earlier = self.read(before=batch_id)
+                rows = unseen(rows, within_range_of(earlier, rows, near) if near else earlier, key or self.columns)
+            self.append(rows.sortWithinPartitions(near) if near else rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or only those of the batches before the given one."""
