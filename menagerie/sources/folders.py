@@ -38,12 +38,13 @@ class Folder:
     def names(self) -> list[str]:
         """The visible entries directly in the folder; none if it does not exist."""
         file_system, path = self._locate()
-        if not file_system.exists(path):
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        if not entries:
             return []
         # The paths come over as one text, because a call into the JVM for each of them would add up.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths).removeprefix("{").removesuffix("}")
-        names = f",{listed}".split(f",{file_system.makeQualified(path).toString()}/")[1:]
+        names = f",{listed}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def numbers(self, prefix: str) -> list[int]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_text import integer_field
+from menagerie.functions.json_text import integer_field, json_integer
 from menagerie.functions.times import utc_date
 from menagerie.operators.balance import spread
 from menagerie.operators.ordered import scan_in_order, time_slice
 from menagerie.operators.ranking import first_per_group
 from menagerie.operators.sets import look_up, stack
+from menagerie.plans.extraction.documents import json_answers
 from menagerie.sources.inputs import stream_table
 from menagerie.sources.tables import AppendTable, UpsertTable
 from menagerie.sources.workspace import open_workspace
@@ -26,7 +27,8 @@ def generation_count_check(spark: SparkSession, data_dir: str, work_dir: str | N
     outcome = F.when(F.col("generation_count").isNull(), "failure").otherwise("success")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checks = _reported_counts(batch).withColumns({"check_date": utc_date("checked_at"), "outcome": outcome})
+        checks = spread(batch, "check_id").withColumn("generation_count", integer_field("body", "count"))
+        checks = checks.drop("body").distinct().withColumns({"check_date": utc_date("checked_at"), "outcome": outcome})
         log.append_unseen(checks, batch_id, key=["check_id"], near="check_date")
 
     drain(stream_table(spark, data_dir, "count_checks"), apply, work, "check_log")
@@ -47,7 +49,9 @@ def stream_generation_count_changes(spark: SparkSession, data_dir: str, work_dir
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checks.append_unseen(_reported_counts(batch).dropna(), batch_id, key=["check_id"], near="checked_at")
+        answers = json_answers(spread(batch, "check_id"), "struct<count:variant>")
+        counts = answers.withColumn("generation_count", json_integer("payload.count")).select(*checks.columns)
+        checks.append_unseen(counts.dropna().distinct(), batch_id, key=["check_id"], near="checked_at")
         new = checks.read_batch(batch_id)
         reopened = new.groupBy("catalog").agg(F.min("checked_at").alias("reopened_at"))
         is_reopened = F.col("checked_at") >= F.col("reopened_at")
@@ -72,9 +76,3 @@ def count_changes(checks: DataFrame) -> DataFrame:
         previous={"previous_count": "generation_count"},
     )
     return compared.where(F.col("generation_count") != F.col("previous_count"))
-
-
-def _reported_counts(checks: DataFrame) -> DataFrame:
-    """Each check of a batch once, with the ``generation_count`` of its body in place of that body."""
-    counts = spread(checks, "check_id").withColumn("generation_count", integer_field("body", "count"))
-    return counts.drop("body").distinct()
