@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out a command. A job that fails is logged as failed and raises its error."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

@@ -31,6 +31,7 @@ def usable_stats(inserts: DataFrame) -> DataFrame:
 
 
 def read_usable_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable rows of all loads, repeats included."""
     return usable_stats(read_inserts(spark, data_dir, CREATURES_STATS))
 
 
@@ -40,6 +41,7 @@ def current_stats(stats: DataFrame) -> DataFrame:
 
 
 def read_current_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent usable row of each creature and characteristic, over all loads."""
     return current_stats(read_usable_stats(spark, data_dir))
 
 

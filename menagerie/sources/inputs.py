@@ -33,6 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table yet."""
     return (Folder(spark, data_dir) / f"{name}.parquet").exists()
 
 

@@ -33,7 +33,7 @@ from menagerie.sources.landing import watch_folder
 from menagerie.sources.tables import AppendTable
 from menagerie.sources.workspace import open_workspace
 from menagerie.streaming.ingest import Loader
-from menagerie.streaming.promotion import promote
+from menagerie.streaming.promotion import Promotion, promote
 from menagerie.streaming.runner import drain
 
 # An id that was cut from a URL: digits only.
@@ -68,7 +68,7 @@ def update_warehouse(warehouse: Warehouse, uploads: DataFrame) -> None:
         return staging_table(warehouse.folder, dataset).stream().withColumn("changed_at", F.col("modify_date"))
 
     drain(uploads, Loader(warehouse.folder).load, warehouse.folder, "ingest")
-    promote(warehouse.folder, ALL_DATASETS, staged_inserts)
+    promote([Promotion(warehouse.folder, dataset) for dataset in ALL_DATASETS], staged_inserts)
     warehouse.refresh()
 
 
@@ -141,6 +141,7 @@ class RunRoute:
         self.core = AppendTable(work / "core" / dataset.name, f"run_id bigint, {dataset.core_schema}")
 
     def carry(self, extracted: DataFrame, batch_id: int) -> None:
+        """Land, stage and promote a batch of runs. Each step reads what the one before it stored."""
         self.landing.append(extracted, batch_id)
         self._stage(self.landing.read_batch(batch_id), batch_id)
         self._promote(self.staging.read_batch(batch_id), batch_id)

@@ -84,6 +84,7 @@ class MembershipCounts:
         self.cells = UpsertTable(work / "cells", f"{cell_schema}, creature_count bigint", key=self.CELL)
 
     def apply(self, inserts: DataFrame, batch_id: int) -> None:
+        """Take in a batch of links from any of the three feeds, told apart by ``dataset``."""
         side_by_side(inserts.sparkSession, (partial(self._store, inserts, dataset, batch_id) for dataset in self.links))
         if not any(table.has_batch(batch_id) for table in self.links.values()):
             return

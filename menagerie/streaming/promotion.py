@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,6 @@ class Promotion:
         self.quarantine = AppendTable(
             work / "rejected_rows" / dataset.name, f"{dataset.staging_schema}, changed_at timestamp"
         )
-        self._consumed = AppendTable(work / "consumed" / dataset.name, "batch_start timestamp, staged_rows bigint")
 
     def consume(self, inserts: DataFrame) -> None:
         """Promote what is new in a stream of inserts."""
@@ -44,6 +43,22 @@ class Promotion:
         needed = self.quarantine.columns if may_reject else [*self.dataset.core_columns, "changed_at"]
         drain(inserts.select(*needed), self._apply, self.work, f"promote_{self.dataset.name}")
 
+    def _apply(self, inserts: DataFrame, batch_id: int) -> None:
+        side_by_side(self.work.spark, self._writes(inserts, batch_id))
+
+    def _writes(self, inserts: DataFrame, batch_id: int) -> Iterator[Callable[[], None]]:
+        yield partial(self.core.append_unseen, core_rows(inserts, self.dataset), batch_id, near="batch_start")
+        if self.dataset.cast_on_promotion:
+            yield partial(self.quarantine.append, rejected_rows(inserts, self.dataset), batch_id)
+
+
+class CountedPromotion(Promotion):
+    """A promotion that also logs how many rows each batch brought, at the price of one more pass over them."""
+
+    def __init__(self, work: Folder, dataset: Dataset):
+        super().__init__(work, dataset)
+        self._consumed = AppendTable(work / "consumed" / dataset.name, "batch_start timestamp, staged_rows bigint")
+
     def traces(self) -> DataFrame:
         """What the batches left behind: counts of ``staged_rows``, and rows marked as rejected or promoted."""
         tables = [
@@ -53,27 +68,22 @@ class Promotion:
         ]
         return stack(tables).withColumn("dataset", F.lit(self.dataset.name))
 
-    def _apply(self, inserts: DataFrame, batch_id: int) -> None:
+    def _writes(self, inserts: DataFrame, batch_id: int) -> Iterator[Callable[[], None]]:
+        yield from super()._writes(inserts, batch_id)
         counts = inserts.groupBy(batch_start()).agg(F.count("*").alias("staged_rows"))
-        writes = [
-            partial(self.core.append_unseen, core_rows(inserts, self.dataset), batch_id, near="batch_start"),
-            partial(self._consumed.append, counts, batch_id),
-        ]
-        if self.dataset.cast_on_promotion:
-            writes.append(partial(self.quarantine.append, rejected_rows(inserts, self.dataset), batch_id))
-        side_by_side(self.work.spark, writes)
+        yield partial(self._consumed.append, counts, batch_id)
 
 
-def promote(work: Folder, promoted: Sequence[Dataset], inserts_of: Callable[[Dataset], DataFrame]) -> list[Promotion]:
-    """Promote several datasets side by side, and return once all of them are up to date."""
-    promotions = [Promotion(work, dataset) for dataset in promoted]
-    side_by_side(work.spark, (partial(each.consume, inserts_of(each.dataset)) for each in promotions))
-    return promotions
+def promote(promotions: Sequence[Promotion], inserts_of: Callable[[Dataset], DataFrame]) -> None:
+    """Run several promotions side by side, and return once all of them are up to date."""
+    side_by_side(promotions[0].work.spark, (partial(each.consume, inserts_of(each.dataset)) for each in promotions))
 
 
 def core_promotion(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Promote the new rows of all nine staging tables, and report each dataset's five-minute batches."""
-    promotions = _promote_feeds(spark, data_dir, datasets.ALL_DATASETS, work_dir)
+    work = open_workspace(spark, "promotion", work_dir)
+    promotions = [CountedPromotion(work, dataset) for dataset in datasets.ALL_DATASETS]
+    promote(promotions, partial(stream_inserts, spark, data_dir))
     batches = stack(side_by_side(spark, (each.traces for each in promotions))).groupBy("dataset", "batch_start")
     return batches.agg(
         F.sum("staged_rows").alias("staged_rows"),
@@ -123,4 +133,7 @@ def _promote_one(spark: SparkSession, data_dir: str, dataset: Dataset, work_dir:
 def _promote_feeds(
     spark: SparkSession, data_dir: str, promoted: Sequence[Dataset], work_dir: str | None
 ) -> list[Promotion]:
-    return promote(open_workspace(spark, "promotion", work_dir), promoted, partial(stream_inserts, spark, data_dir))
+    work = open_workspace(spark, "promotion", work_dir)
+    promotions = [Promotion(work, dataset) for dataset in promoted]
+    promote(promotions, partial(stream_inserts, spark, data_dir))
+    return promotions

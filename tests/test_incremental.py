@@ -16,6 +16,7 @@ INCREMENTAL_JOBS = [
     "load_creatures_species",
     "stream_landing_retention",
     "promote_creatures_stats",
+    "core_promotion",
     "landing_to_marts",
     "api_to_types_generations_statistics",
     "upsert_latest_stats",
