@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from menagerie.functions.binding import evaluated_once
+
 # The schema for a body whose fields are of no interest.
 ANY_OBJECT = "struct<unused:boolean>"
 
@@ -41,7 +43,7 @@ def parse_object(body: Column | str, schema: str) -> Column:
     # JSON may repeat a key, but a variant may not. The few bodies that it refuses get a second, slower reading.
     marks = F.from_json(wrapped, "array<struct<end_mark:bigint>>", _STRICT)["end_mark"]
     second_reading = F.when(F.get(marks, 1) == mark, F.from_json(body, schema, _STRICT))
-    parsed = F.coalesce(_evaluated_once(F.try_parse_json(wrapped), unwrap), second_reading)
+    parsed = F.coalesce(evaluated_once(F.try_parse_json(wrapped), unwrap), second_reading)
     return F.when(F.rlike(body, F.lit(_IN_BRACES)), parsed)
 
 
@@ -57,7 +59,7 @@ def json_integer(value: Column | str) -> Column:
 
 def integer_field(body: Column | str, name: str) -> Column:
     """A top-level field of a well-formed object, if it is a 64-bit JSON integer."""
-    return _evaluated_once(parse_object(body, f"struct<`{name}`:variant>")[name], json_integer)
+    return evaluated_once(parse_object(body, f"struct<`{name}`:variant>")[name], json_integer)
 
 
 def json_type(value: Column | str) -> Column:
@@ -99,8 +101,3 @@ def _after_key(body: Column | str, key: str, search: Callable[[str], Column]) ->
     plain = f'"{re.escape(key)}"'
     with_escapes = search(rf'"(?<!\\"){in_any_spelling}"\s*+:\s*+')
     return F.when(F.contains(body, F.lit("\\u")), with_escapes).otherwise(search(rf"{plain}(?<!\\{plain})\s*+:\s*+"))
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a costly value to a lambda variable, as Spark would compute it again for each mention in a condition."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
