@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sized
 from functools import wraps
 from itertools import chain
 
@@ -50,6 +50,28 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Mapping], sche
     return map_partitions(rows, wraps(work)(lambda batches: map(work, batches)), schema)
 
 
+def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Mapping], schema: str) -> DataFrame:
+    """``map_batches`` over batches that are sorted by an integer ``key`` and never split one of its groups.
+
+    Many small groups share a batch, which ``applyInArrow`` would hand over one by one. The caller must bound the
+    size of a group.
+    """
+
+    @wraps(work)
+    def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:
+        held = []
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            last_group = np.searchsorted(keys, keys[-1])
+            if last_group and sum(each.nbytes for each in held) >= BATCH_BYTES // 2:
+                yield work(pa.concat_batches([*held, batch[:last_group]]))
+                held, batch = [], batch[last_group:]
+            held.append(batch)
+        yield work(pa.concat_batches(held))
+
+    return map_partitions(rows.repartition(key).sortWithinPartitions(key), regrouped, schema)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
@@ -73,5 +95,24 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+class Memo(dict):
+    """The results of a function by its argument, in bounded memory: when full it starts afresh."""
+
+    MAX_ENTRIES = 300_000
+    MAX_KEY_LENGTH = 64
+
+    def __init__(self, compute: Callable[[Sized], object]):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: Sized):
+        result = self._compute(key)
+        if len(self) >= self.MAX_ENTRIES:
+            self.clear()
+        if len(key) <= self.MAX_KEY_LENGTH:
+            self[key] = result
+        return result
+
+
 def _as_array(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

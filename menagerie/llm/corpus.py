@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.operators.sets import look_up
-
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The vocabulary files that the queries and the pipeline use.
+BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"pass the folder that holds {name}, or name it in TOKENIZER_DIR")
+    return os.path.join(folder, name)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))
@@ -28,4 +40,5 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the rejected. Null counts as an id."""
-    return look_up(docs, rejected.select("doc_id"), ["doc_id"], "left_anti")
+    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")

@@ -102,14 +102,22 @@ def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePol
     return _with_spans(docs, policy).select("doc_id", "spans")
 
 
-def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
+def sanitise(
+    docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), length_column: str | None = None
+) -> DataFrame:
     """All rows and columns of ``docs``, with the spans of ``find_personal_data`` replaced in ``text``.
 
-    Overlapping spans are replaced as one, by the first of them. A text without spans stays as it is, even if null.
+    Overlapping spans are replaced as one, by the first of them. ``length_column`` may name a column that is to hold
+    the new length. A row without spans stays as it is, even if its text is null.
     """
-    text = F.col("row")["text"]
-    masked = F.when(F.size("spans") > 0, _replace_spans(text, F.col("spans"))).otherwise(text)
-    return _with_spans(docs, policy).select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    row = F.col("row")
+
+    def rewritten(text: Column) -> Column:
+        changed = row.withField("text", text)
+        return changed.withField(length_column, F.length(text)) if length_column else changed
+
+    masked = F.when(F.size("spans") > 0, evaluated_once(_replace_spans(row["text"], F.col("spans")), rewritten))
+    return _with_spans(docs, policy).select(F.inline(F.array(masked.otherwise(row))))
 
 
 def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:

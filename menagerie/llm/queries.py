@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.llm import archive, chat, host_quality, personal_data, warc
-from menagerie.llm.corpus import read_corpus_table
+from menagerie.llm import (
+    archive,
+    bpe,
+    chat,
+    decontamination,
+    host_quality,
+    importance,
+    near_duplicates,
+    personal_data,
+    substring_dedup,
+    token_counts,
+    warc,
+)
+from menagerie.llm.corpus import BYTE_BPE_RANKS, PIECE_MODEL, read_corpus_table, tokenizer_file
+from menagerie.operators.sets import look_up
 from menagerie.sources.workspace import scratch_folder
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take out of every document the words in a run of twenty that has occurred before, and digest what is left."""
+    cleaned = substring_dedup.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep it if it passes the rules and its host is not known for failing them."""
     judged = host_quality.judge_by_host(read_corpus_table(spark, data_dir, "documents"))
@@ -20,6 +41,35 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed, "kept", "host", "host_failure_rate")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark items, and list each as ``item:start word:end word``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    place = ("item_id", "start_word", "end_word")
+    per_document = leaks.groupBy("doc_id").agg(
+        F.max("similarity").alias("similarity"), F.sort_array(F.collect_set(F.struct(*place))).alias("places")
+    )
+    report = look_up(docs.select("doc_id"), per_document, ["doc_id"], "left").select(
+        "doc_id",
+        F.isnotnull("places").alias("contaminated"),
+        F.array_size("places").cast("bigint").alias("n_items"),
+        "similarity",
+        _listed(F.col("places"), *place).alias("items"),
+    )
+    return report.fillna({"n_items": 0, "similarity": 0.0, "items": ""})
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with byte-level BPE and decode it again, and digest both the ids and the bytes."""
+    ranks = bpe.read_ranks(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
+    return bpe.encode_documents(read_corpus_table(spark, data_dir, "documents"), ranks).select(
+        "doc_id",
+        "n_tokens",
+        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
+        F.sha2(bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format turns as windows, read those back, and digest each conversation's turns and its text under the mask.
 
@@ -60,6 +110,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 85% alike, and keep the first of each group."""
+    search = near_duplicates.NearDuplicateSearch(shingle_words=5, min_percent=85)
+    return near_duplicates.group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), search)
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count every document's tokens under the best-scoring segmentation into the pieces of a vocabulary."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return token_counts.count_tokens(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
+def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much it resembles those labelled good, and draw the ones to keep."""
+    target_ids = importance.good_documents(read_corpus_table(spark, data_dir, "labels"))
+    return importance.resample(read_corpus_table(spark, data_dir, "documents"), target_ids)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's addresses, card and phone numbers, and list them with the terms that reveal them."""
 
@@ -74,6 +142,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _digest_ids(lists: pa.Array) -> pa.Array:
+    """The SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
+    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     """The fields of each struct joined by colons, and the structs by commas."""
     return F.array_join(F.transform(structs, lambda each: F.concat_ws(":", *(each[name] for name in fields))), ",")
