@@ -11,17 +11,21 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from menagerie.functions.binding import evaluated_once
 
 # The schema for a body whose fields are of no interest.
 ANY_OBJECT = "struct<unused:boolean>"
 
+MAX_DEPTH = 999
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Possessive quantifiers keep the regex engine from recursing on long strings.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_TEXT_MARK = "\uffff"
 _IN_BRACES = r"(?s)\A\s*\{.*\}\s*\z"
 
 
@@ -29,6 +33,8 @@ def parse_object(body: Column | str, schema: str) -> Column:
     """The body as a struct or map; null unless the whole text is exactly one well-formed JSON object.
 
     A field or an array element that has another shape than the schema's is null, and takes nothing else with it.
+    Of a repeated key the last value counts. Spark's parser refuses more than ``MAX_DEPTH`` levels of nesting, so such a
+    body counts as malformed.
 
     The body is parsed as the first of two array elements. The parser reaches the second, which holds the body's
     hash, only if the body ends where it should. So one pass both checks and reads it.
@@ -42,7 +48,7 @@ def parse_object(body: Column | str, schema: str) -> Column:
 
     # JSON may repeat a key, but a variant may not. The few bodies that it refuses get a second, slower reading.
     marks = F.from_json(wrapped, "array<struct<end_mark:bigint>>", _STRICT)["end_mark"]
-    second_reading = F.when(F.get(marks, 1) == mark, F.from_json(body, schema, _STRICT))
+    second_reading = F.when(F.get(marks, 1) == mark, _parse_in_layers(body, DataType.fromDDL(schema)))
     parsed = F.coalesce(evaluated_once(F.try_parse_json(wrapped), unwrap), second_reading)
     return F.when(F.rlike(body, F.lit(_IN_BRACES)), parsed)
 
@@ -92,6 +98,36 @@ def strings_under_key(body: Column | str, key: str) -> Column:
     return F.from_json(F.concat(F.lit("["), F.array_join(literals, ","), F.lit("]")), "array<string>")
 
 
+def _parse_in_layers(body: Column | str, kind: DataType) -> Column:
+    """``from_json`` for one level at a time, because in one go an odd element would void its whole array.
+
+    Each level is handed to the next as text, so strings that could pass for an object or an array are marked first.
+    """
+    if not isinstance(kind, StructType) or not any(_is_nested(field.dataType) for field in kind):
+        return F.from_json(body, kind, _STRICT)
+    misleading = rf'(?="[\[{{ \\{_TEXT_MARK}])(?!{_STRING}\s*+:)'
+    up_to_one = rf'\G(?:[^"]++|(?!{misleading}){_STRING})*+'
+    marked = F.regexp_replace(body, rf'({up_to_one}")({_STRING[1:]})', f"$1{_TEXT_MARK}$2")
+    return evaluated_once(marked, lambda text: _parse_layer(text, kind))
+
+
+def _parse_layer(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return F.transform(F.from_json(text, "array<string>"), lambda element: _parse_layer(element, kind.elementType))
+    if not isinstance(kind, StructType):
+        return F.regexp_replace(text, rf"\A{_TEXT_MARK}", "") if kind == StringType() else text
+
+    def deepened(fields: Column) -> Column:
+        return F.struct(*(_parse_layer(fields[field.name], field.dataType).alias(field.name) for field in kind))
+
+    shallow = [StructField(field.name, StringType()) if _is_nested(field.dataType) else field for field in kind]
+    return F.when(text.rlike(r"\A\s*\{"), evaluated_once(F.from_json(text, StructType(shallow)), deepened))
+
+
+def _is_nested(kind: DataType) -> bool:
+    return isinstance(kind, (ArrayType, StructType))
+
+
 def _after_key(body: Column | str, key: str, search: Callable[[str], Column]) -> Column:
     """Run a search that starts with the pattern of an object key and its colon.
 

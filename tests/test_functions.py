@@ -62,6 +62,24 @@ def cut_and_holed(text, position):
     return text[: position + 1], text[:position] + text[position + 1 :]
 
 
+def test_a_repeated_key_changes_nothing_else(evaluate):
+    def parsed(body):
+        return json_text.parse_object(body, "struct<items:array<struct<name:string,inner:struct<name:string>>>>")
+
+    texts = ['{"name": "text, not an object"}', ' [{"name": "x"}]', "\n{", "\uffff", "é", ""]
+    elements = [{"name": "a"}, 5, None, [], {"name": 5, "inner": 1}, *texts]
+    elements += [{"name": text, "inner": inner} for text in texts for inner in (text, {"name": text})]
+    bodies = [json.dumps({"items": items}, ensure_ascii=plain) for items in (elements, *texts, {}) for plain in (0, 1)]
+    expected = evaluate(parsed, bodies)
+    assert len(expected[0]["items"]) == len(elements)
+    assert evaluate(parsed, ['{"x": 1, "x": 2, ' + body[1:] for body in bodies]) == expected
+
+
+def test_a_body_beyond_the_parsers_depth_counts_as_malformed(evaluate):
+    bodies = ['{"a":' * depth + "1" + "}" * depth for depth in (json_text.MAX_DEPTH, json_text.MAX_DEPTH + 1)]
+    assert evaluate(json_text.is_json_object, bodies) == [True, False]
+
+
 def test_an_odd_element_takes_nothing_else_with_it(expect):
     def names(body):
         return json_text.parse_object(body, "struct<items:array<struct<name:string>>>")["items"]["name"]
