@@ -28,8 +28,8 @@ _PEER_PRIOR = 5
 # A move speaks for a type if its learners of that type exceed what chance gives by this many standard deviations.
 _SIGNIFICANCE = 2
 
-# The least number of learners that a move needs in order to define a creature's close group and its wide group.
-_CLOSE_GROUP, _WIDE_GROUP = 2, 16
+# The moves of each tier have this many times as many learners as those of the tier below.
+_TIER_RATIO = 4
 
 # The id of the peer group that holds all creatures.
 _EVERYONE = 0
@@ -89,12 +89,11 @@ def suggest_moves(learned: DataFrame, count: int) -> DataFrame:
     """For each creature the ``count`` moves that it lacks and that are most common in one of its peer groups.
 
     A creature that knows n moves finds its best suggestions among the first n + ``count`` moves of its groups, so
-    reading only that far down each group's ranking is exact. If its wide group has fewer moves than that, the
-    ranking of all creatures fills up.
+    reading only that far down each group's ranking is exact.
     """
     learners = materialize(learned.groupBy("move_name").count())
     creatures = materialize(_peer_groups(learned, learners).withColumn("depth", F.col("known_moves") + count))
-    members = creatures.select("creature_name", _each_group("close_group", "wide_group"))
+    members = creatures.select("creature_name", F.explode("groups").alias("peer_group"))
     popularity = members.join(learned, "creature_name").groupBy("peer_group", "move_name").count()
     popularity = materialize(stack([popularity, learners.withColumn("peer_group", F.lit(_EVERYONE))]))
 
@@ -105,10 +104,8 @@ def suggest_moves(learned: DataFrame, count: int) -> DataFrame:
     score = F.col("count") / (F.col("peers") + _PEER_PRIOR)
     pages = ranked.withColumns({"page": floor_div(F.col("rank") - 1, count), "score": score})
 
-    lengths = popularity.groupBy(F.col("peer_group").alias("wide_group")).agg(F.count("*").alias("ranked_moves"))
-    filler = F.when(F.coalesce("ranked_moves", F.lit(0)) < F.col("depth"), _EVERYONE)
-    wanted = look_up(creatures, lengths, ["wide_group"], "left")
-    wanted = wanted.select("creature_name", "depth", _each_group("close_group", "wide_group", filler))
+    groups = F.array_append("groups", F.lit(_EVERYONE).cast("bigint"))
+    wanted = creatures.select("creature_name", "depth", F.explode(groups).alias("peer_group"))
     wanted = wanted.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(F.col("depth") - 1, count))))
     offers = wanted.join(pages, ["peer_group", "page"]).where(F.col("rank") <= F.col("depth")).select(*PAIR, "score")
 
@@ -119,28 +116,19 @@ def suggest_moves(learned: DataFrame, count: int) -> DataFrame:
 
 
 def _peer_groups(learned: DataFrame, learners: DataFrame) -> DataFrame:
-    """Each creature's ``close_group``, its ``wide_group`` and its number of ``known_moves``.
+    """Each creature's peer ``groups`` and its number of ``known_moves``.
 
-    Creatures are peers if they have the same rarest move, among the moves with enough learners for that kind of
-    group. Rare moves say the most about a creature, and grouping by them means that no two creatures are ever paired.
+    Moves fall into tiers by their number of learners, and a creature joins the group of its rarest shared move in each
+    tier. The low tiers give it close relatives and the high ones a broad base. Its number of groups grows only with the
+    logarithm of the number of creatures, and no two creatures are ever paired.
     """
     move = F.xxhash64("move_name")
     # The fraction settles ties between equally rare moves, in the same way for every creature.
-    commonness = F.col("count") + move / 2.0**64
-
-    def rarest_move(least_learners: int) -> Column:
-        return F.min_by(move, F.when(F.col("count") >= least_learners, commonness))
-
-    creatures = learned.join(learners, "move_name").groupBy("creature_name")
-    return creatures.agg(
-        rarest_move(_CLOSE_GROUP).alias("close_group"),
-        rarest_move(_WIDE_GROUP).alias("wide_group"),
-        F.count("*").alias("known_moves"),
-    )
-
-
-def _each_group(*groups: Column | str) -> Column:
-    return F.explode(F.array_distinct(F.array_compact(F.array(*groups)))).alias("peer_group")
+    commonness = F.when(F.col("count") > 1, F.col("count") + move / 2.0**64)
+    tiers = learned.join(learners, "move_name").groupBy("creature_name", F.floor(F.log(float(_TIER_RATIO), "count")))
+    tiers = tiers.agg(F.min_by(move, commonness).alias("peer_group"), F.count("*").alias("moves"))
+    creatures = tiers.groupBy("creature_name")
+    return creatures.agg(F.collect_list("peer_group").alias("groups"), F.sum("moves").alias("known_moves"))
 
 
 def _rank_moves(popularity: DataFrame, are_hot: bool) -> DataFrame:

@@ -20,6 +20,10 @@ PLAUSIBLE_POWER = (1, 255)
 
 BUILDS = 5
 
+# K-means goes on until no centre moves farther than this, in points of power: first for the seeds, then for the builds.
+_SEED_TOLERANCE, _BUILD_TOLERANCE = 1.0, 1e-3
+_NO_LIMIT = 2**31 - 1
+
 Point = Sequence[float]
 
 
@@ -86,13 +90,13 @@ def predict_gaps(stats: DataFrame) -> DataFrame:
 
 
 def _learn_centres(points: DataFrame, clusters: int, seed: int) -> list[Point]:
-    """Find four times too many centres, then merge the two that add the least to the squared distances, and so on.
+    """Run k-means from good seeds: four times too many centres, merged wherever that adds the least squared distance.
 
     Asked for just the wanted number, k-means often splits one natural cluster and lumps two others together, and
     takes many more passes over the data to settle.
     """
     vectors = points.select(array_to_vector(F.array(*MAIN_STATS)).alias("features"))
-    model = KMeans(k=4 * clusters, seed=seed, maxIter=3).fit(vectors)
+    model = KMeans(k=4 * clusters, seed=seed, tol=_SEED_TOLERANCE, maxIter=_NO_LIMIT).fit(vectors)
     parts = [(size, centre) for size, centre in zip(model.summary.clusterSizes, model.clusterCenters()) if size]
 
     def cost_of_merging(pair: tuple[int, int]) -> float:
@@ -103,7 +107,16 @@ def _learn_centres(points: DataFrame, clusters: int, seed: int) -> list[Point]:
         first, second = min(combinations(range(len(parts)), 2), key=cost_of_merging)
         sizes, centres = zip(parts[first], parts.pop(second))
         parts[first] = (sum(sizes), np.average(centres, axis=0, weights=sizes))
-    return [centre for _, centre in parts]
+    return _settled(points, [centre for _, centre in parts])
+
+
+def _settled(points: DataFrame, centres: list[Point]) -> list[Point]:
+    """Move each centre to the mean of the points nearest to it, until they rest."""
+    while True:
+        means = dict(points.groupBy(_nearest(centres)["cluster_id"]).agg(F.array(*map(F.avg, MAIN_STATS))).collect())
+        previous, centres = centres, [np.array(means.get(number, centre)) for number, centre in enumerate(centres)]
+        if np.linalg.norm(np.subtract(centres, previous), axis=1).max() <= _BUILD_TOLERANCE:
+            return centres
 
 
 def _distance_to(centre: Point) -> Column:
