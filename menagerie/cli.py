@@ -24,6 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if arguments.work_dir and "work_dir" not in inspect.signature(JOBS[arguments.job]).parameters:
         parser.error(f"{arguments.job} stores nothing, so it takes no --work-dir")
+    if arguments.archive and "archive" not in inspect.signature(JOBS[arguments.job]).parameters:
+        parser.error(f"{arguments.job} serves no drop folder, so it takes no --archive")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("menagerie").setLevel(logging.INFO)
     _run(arguments)
@@ -31,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     spark = open_session(arguments.master)
-    options = {"work_dir": arguments.work_dir} if arguments.work_dir else {}
+    options = {name: value for name in ("work_dir", "archive") if (value := getattr(arguments, name))}
     try:
         result = JOBS[arguments.job](spark, arguments.data_dir, **options)
         if arguments.output:
@@ -54,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("--work-dir", help="where the job keeps its tables and progress; by default a new folder")
+    run.add_argument("--archive", action="store_true", help="move a drop folder's files away once they are loaded")
     run.add_argument("--output", help="add the result to this Parquet folder instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     run.add_argument("--master", help="the Spark master, if not started by spark-submit")

@@ -90,6 +90,11 @@ DATA_LINES = r"""(
     FROM (SELECT * EXCLUDE (content), unnest(regexp_split_to_array(content, '\r?\n')[2:]) AS line FROM landing_files)
     WHERE trim(line, ' ') <> '')"""
 
+REJECTED_FILES = f"""
+    SELECT file_id FROM {DATA_LINES}
+    WHERE path = 'generations_species.csv' AND NOT {is_number("fields[4]")}
+       OR path = 'creatures_species.csv' AND NOT {is_number("fields[2]")}"""
+
 USABLE_STATS = f"""(
     SELECT * REPLACE ({whole_number("power")} AS power)
     FROM {inserts("stg_creatures_stats")}

@@ -18,11 +18,13 @@ from menagerie.plans.marts import reports
 from menagerie.plans.warehouse import deployment, dimensions, reloads, stats
 from menagerie.streaming import (
     count_checks,
+    crawled_runs,
     deliveries,
     end_to_end,
     ingest,
     live_marts,
     promotion,
+    recovery,
     responses,
     retention,
     upserts,
@@ -53,6 +55,7 @@ _TABLE_JOBS = (
     ingest.load_creatures_moves,
     ingest.load_generations_species,
     ingest.load_creatures_species,
+    recovery.recover_rejected_files,
     retention.stream_landing_retention,
     promotion.core_promotion,
     promotion.promote_resource_lists,
@@ -77,6 +80,7 @@ _TABLE_JOBS = (
     reports.types_statistics_history,
     reports.marts_top_ten,
     end_to_end.landing_to_marts,
+    crawled_runs.data_load_to_warehouse,
     end_to_end.api_to_marts,
     end_to_end.api_to_types_statistics,
     end_to_end.api_to_moves_statistics,
@@ -107,6 +111,7 @@ _TABLE_JOBS = (
     loads.load_lineage_audit,
     loads.load_volume_check,
     loads.mart_input_freshness,
+    loads.generation_reload_check,
     integrity.name_variants,
     integrity.orphan_references,
     integrity.entities_missing_from_marts,

@@ -101,9 +101,8 @@ REPEATED_UPLOADS_SQL = f"""
     SELECT file_id, catalog, path, lag(file_id) OVER uploads AS previous_file_id,
            {five_minutes("landed_at")} > lag(landed_at) OVER uploads AS in_later_batch
     FROM landing_files JOIN {DATASET_FILES} ON path = dataset || '.csv'
-    WHERE content <> ''
     WINDOW uploads AS (PARTITION BY catalog, path ORDER BY landed_at, file_id)
-    QUALIFY content = lag(content) OVER uploads"""
+    QUALIFY content = lag(content) OVER uploads AND content <> ''"""
 
 RENUMBERED_SPECIES_SQL = f"""
     SELECT *, lag(specie_id) OVER (PARTITION BY filename, specie_name ORDER BY modify_date) AS previous_id
@@ -210,3 +209,16 @@ NAME_VARIANTS_SQL = f"""
         UNPIVOT (name FOR column_name IN (creature_name, creature_type, move_name, generation_name))
         GROUP BY ALL)
     QUALIFY name <> usual_name"""
+
+RELOAD_NEEDS_SQL = f"""
+    SELECT catalog, check_date, generation_count AS reported_count, modify_date AS loaded_at, loaded_count,
+           CASE WHEN loaded_count IS NULL THEN 'never_loaded' WHEN loaded_count < reported_count THEN 'behind'
+                WHEN loaded_count > reported_count THEN 'ahead' ELSE 'current' END AS state
+    FROM (
+        SELECT *, {utc_date("checked_at")} AS check_date FROM {CHECKS} WHERE generation_count IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY catalog, check_date ORDER BY checked_at DESC, check_id DESC) = 1
+    ) LEFT JOIN (
+        SELECT filename, modify_date, count(DISTINCT name) AS loaded_count
+        FROM {inserts("stg_resources")} WHERE dataset = 'generations' GROUP BY ALL
+    ) ON filename = catalog || '/generations.csv' AND modify_date <= checked_at
+    QUALIFY row_number() OVER (PARTITION BY catalog, check_date ORDER BY modify_date DESC) = 1"""

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from menagerie import datasets
+from menagerie.datasets import GENERATIONS
+from menagerie.functions.json_text import json_integer
 from menagerie.functions.numbers import floor_div
 from menagerie.functions.times import FIVE_MINUTES, SECOND, micros_between, utc_date
+from menagerie.operators.balance import spread
 from menagerie.operators.ordered import scan_in_order, time_slice
-from menagerie.operators.sets import stack
+from menagerie.operators.ranking import first_per_group
+from menagerie.operators.sets import look_up, stack
+from menagerie.plans.extraction.documents import json_answers
 from menagerie.plans.warehouse.layers import source_catalog
 from menagerie.plans.warehouse.stats import STAT, read_usable_stats
-from menagerie.sources.inputs import only_inserts, read_all_changes, read_inserts
+from menagerie.sources.inputs import only_inserts, read_all_changes, read_inserts, read_table
+from menagerie.sources.workspace import materialize
 
 # A reload is suspect if it has at least this many times the rows of the load before it, or the other way about.
 _SUSPECT_RATIO = 1.5
@@ -101,3 +107,39 @@ def mart_input_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
             "spread_seconds": floor_div(micros_between(F.least(*inputs), F.greatest(*inputs)), SECOND),
         }
     )
+
+
+def generation_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's reported number of generations with that of the load in force, to see who needs a new one.
+
+    A day's last successful check counts. Its catalog is ``behind``, ``ahead``, ``current`` or ``never_loaded``.
+    """
+    answers = json_answers(spread(read_table(spark, data_dir, "count_checks"), "check_id"), "struct<count:variant>")
+    count = json_integer("payload.count").alias("reported_count")
+    checks = answers.select("catalog", utc_date("checked_at").alias("day"), "checked_at", "check_id", count).dropna()
+    checks = materialize(first_per_group(checks, ["catalog", "day"], [F.desc("checked_at"), F.desc("check_id")]))
+
+    ending = f"/{GENERATIONS.file_name}"
+    listed = read_inserts(spark, data_dir, GENERATIONS).where(F.col("filename").endswith(ending))
+    loads = listed.groupBy(F.left("filename", F.length("filename") - len(ending)).alias("catalog"), "modify_date")
+    loads = loads.agg(F.struct("modify_date", F.count_distinct("name").alias("names")).alias("load"))
+    loads = loads.select("catalog", utc_date("modify_date").alias("day"), "load")
+
+    # Loads are reduced to two per day, the last one and the last before the check, so only days have to be ordered.
+    by_then = F.when(F.col("load.modify_date") <= F.col("checked_at"), F.col("load"))
+    days = look_up(loads, checks, ["catalog", "day"], "left").groupBy("catalog", "day")
+    days = days.agg(F.max("load").alias("last"), F.max(by_then).alias("by_then"))
+    earlier_days = Window.partitionBy("catalog").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    in_force = F.coalesce("by_then", F.max("last").over(earlier_days))
+    compared = checks.join(days, ["catalog", "day"], "full").withColumn("load", in_force).dropna(subset="check_id")
+
+    loaded, reported = F.col("load.names"), F.col("reported_count")
+    state = F.when(loaded.isNull(), "never_loaded").when(loaded < reported, "behind").when(loaded > reported, "ahead")
+    return compared.select(
+        "catalog",
+        F.col("day").alias("check_date"),
+        reported,
+        F.col("load.modify_date").alias("loaded_at"),
+        loaded.alias("loaded_count"),
+        state.otherwise("current").alias("state"),
+    )

@@ -55,11 +55,12 @@ def landing_damaged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the uploads that only repeat the one before them at their path, and tell which of them inflate the marts.
 
-    A repeat does no harm within one promotion batch. In a later one it puts all of its rows into core again.
+    A repeat does no harm within one promotion batch. In a later one it puts all of its rows into core again. An
+    empty upload has no rows to repeat and is never reported, but it does stand between its neighbours.
     """
-    files = read_uploads(spark, data_dir, is_file_of("path", ALL_DATASETS) & (F.col("content") != ""))
+    files = read_uploads(spark, data_dir, is_file_of("path", ALL_DATASETS))
     uploads = scan_in_order(
-        files.withColumn("digest", F.unhex(F.sha2("content", 256))).drop("content"),
+        files.withColumn("digest", F.unhex(F.sha2(F.nullif("content", F.lit("")), 256))).drop("content"),
         group=["catalog", "path"],
         order=["landed_at", "file_id"],
         slice_by=time_slice("landed_at"),

@@ -6,7 +6,7 @@ entries. Every other dataset visits the URLs of a parent dataset and flattens on
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -127,21 +127,23 @@ def listing_requests(pages: DataFrame, documents: DataFrame) -> DataFrame:
 class Extraction:
     """The wanted datasets of many runs, and the datasets that lead to them.
 
-    The log is parsed once, down to the fields that those datasets need, and stored by column. Each step of a chain
-    is then a left join with just the documents that hold its array, so failed requests stay visible as rows.
+    Documents are parsed down to the fields that those datasets need. Each step of a chain is a left join of its
+    requests with them, so failed requests stay visible as rows. A step first narrows the log to the attempts at its
+    own URLs. Only if all datasets are wanted, which need nearly every body, is the whole log parsed in one pass.
     """
 
     def __init__(self, runs: DataFrame, responses: DataFrame, wanted: Iterable[Dataset], scratch: Folder | None = None):
         needed = {step for dataset in wanted for step in chain_to(dataset)}
         self.datasets = [dataset for dataset in ALL_DATASETS if dataset in needed]
-        self._scratch = scratch
+        self.run_ids = runs.select("run_id")
+        self._responses, self._scratch = responses, scratch
         self._visits: dict[Dataset, DataFrame] = {}
+        self._whole_log = None
+        if needed == set(ALL_DATASETS):
+            arrays = {"results": LINK, **{step.array: step.element for step in EXPANSIONS.values()}}
+            self._whole_log = materialize(_parse(responses, arrays), scratch)
         lists = [dataset for dataset in self.datasets if dataset in ENDPOINTS]
-        if lists == self.datasets:
-            # Listings are a small part of the log, and the only documents whose URLs are known beforehand.
-            responses = responses.where(may_be_listing("url", map(ENDPOINTS.get, lists)))
-        self.documents = materialize(self._parse(responses), scratch)
-        self.listings = materialize(self._follow_listings(first_pages(runs, lists)), scratch)
+        self.listings = materialize(self._follow_listings(runs, lists), scratch)
         side_by_side(runs.sparkSession, (partial(self._follow_chain, dataset) for dataset in lists))
 
     def rows(self, dataset: Dataset) -> DataFrame:
@@ -166,20 +168,15 @@ class Extraction:
         """The requests that found no document, or one without the field that they were made for."""
         return self.requests.dropna(subset="missing_field").select("run_id", "dataset", "url", "missing_field")
 
-    def _parse(self, responses: DataFrame) -> DataFrame:
-        """Check each document against the payload schema: a count or an array of another JSON type becomes null."""
-        elements = {"results": LINK}
-        elements.update({step.array: step.element for dataset, step in EXPANSIONS.items() if dataset in self.datasets})
-        arrays = ",".join(f"{array}:array<{element}>" for array, element in elements.items())
-        if datasets.CREATURES_STATS in self.datasets:
-            responses = responses.withColumn("body", quote_numbers_under_key("body", "base_stat"))
-        digest = (F.col("payload")[array].alias(array) for array in elements)
-        return first_documents(responses, f"struct<count:variant,{arrays}>", reported_count(), *digest)
-
-    def _follow_listings(self, pages: DataFrame) -> DataFrame:
-        listings = self.documents.where(F.col("count").isNotNull() | F.col("results").isNotNull())
+    def _follow_listings(self, runs: DataFrame, lists: Sequence[Dataset]) -> DataFrame:
+        documents = self._whole_log
+        if documents is None:
+            # These URLs are built here rather than found in a document, so how they end is known beforehand.
+            attempts = self._responses.where(may_be_listing("url", map(ENDPOINTS.get, lists)))
+            documents = materialize(_parse(attempts, {"results": LINK}), self._scratch)
+        listings = documents.where(F.col("count").isNotNull() | F.col("results").isNotNull())
         listings = listings.select(*REQUEST, F.col("count").alias("full_count"), "results")
-        return listing_requests(pages, self.documents).join(listings, REQUEST, "left")
+        return listing_requests(first_pages(runs, lists), documents).join(listings, REQUEST, "left")
 
     def _follow_chain(self, entity_list: Dataset) -> None:
         self._visits[entity_list] = self.listings.where(F.col("endpoint") == ENDPOINTS[entity_list]).select(
@@ -197,11 +194,25 @@ class Extraction:
         requests = self.rows(step.parent).select("run_id", F.col(step.link).alias("url"), *inherited)
         if step.visit_once:
             requests = requests.distinct()
-        documents = self.documents.select(*REQUEST, F.col(step.array).alias("elements")).dropna(subset="elements")
+        documents = self._whole_log
+        if documents is None:
+            # Their true size lets Spark send few requests to the log, and leave the bodies where they are.
+            requests = materialize(requests, self._scratch)
+            documents = _parse(self._responses.join(requests, REQUEST, "left_semi"), {step.array: step.element})
+        documents = documents.select(*REQUEST, F.col(step.array).alias("elements")).dropna(subset="elements")
         visits = requests.join(documents, REQUEST, "left")
         return visits.select("*", _first_missing({"url": "url", step.array: "elements"}))
 
 
+def _parse(responses: DataFrame, elements_by_array: Mapping[str, str]) -> DataFrame:
+    """Check each document against the payload schema: a count or an array of another JSON type becomes null."""
+    arrays = ",".join(f"{array}:array<{element}>" for array, element in elements_by_array.items())
+    if EXPANSIONS[datasets.CREATURES_STATS].array in elements_by_array:
+        responses = responses.withColumn("body", quote_numbers_under_key("body", "base_stat"))
+    digest = (F.col("payload")[array].alias(array) for array in elements_by_array)
+    return first_documents(responses, f"struct<count:variant,{arrays}>", reported_count(), *digest)
+
+
 def _first_missing(columns_by_field: Mapping[str, str]) -> Column:
     missing = (F.when(F.col(column).isNull(), field) for field, column in columns_by_field.items())
     return F.coalesce(*missing).alias("missing_field")

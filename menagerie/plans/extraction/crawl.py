@@ -18,7 +18,7 @@ from menagerie.plans.extraction.extractors import extract
 from menagerie.sources.api import fetch_urls
 from menagerie.sources.folders import Folder
 from menagerie.sources.inputs import SCHEMAS, has_table, read_table
-from menagerie.sources.tables import AppendTable, SnapshotTable
+from menagerie.sources.tables import AppendTable, OutputTable
 from menagerie.sources.workspace import materialize, open_workspace
 
 # Takes rows of run_id and url, and returns the log of the attempts made for them.
@@ -84,11 +84,12 @@ def resume_crawl_frontier(spark: SparkSession, data_dir: str, work_dir: str | No
     listing_urls = F.concat(F.array("first_url", "url"), F.coalesce("results.url", F.array()))
     needed = extraction.listings.select("run_id", F.explode(listing_urls).alias("url"))
     needed = needed.union(extraction.rows(GENERATIONS_SPECIES).select("run_id", "specie_url"))
-    pending = materialize(needed.dropna().distinct().join(extraction.documents, REQUEST, "left_anti"))
+    answered = first_documents(read_attempts(spark, data_dir), ANY_OBJECT)
+    pending = materialize(needed.dropna().distinct().join(answered, REQUEST, "left_anti"))
     # An outer join could not split a URL with a great many attempts among tasks; a semi-join and a union can.
     attempts = stack([pending, read_table(spark, data_dir, "api_responses").join(pending, REQUEST, "left_semi")])
 
-    frontier = SnapshotTable(
+    frontier = OutputTable(
         open_workspace(spark, "crawl_frontier", work_dir) / "pending_urls",
         "run_id bigint, url string, logged_attempts bigint, last_requested_at timestamp",
     )

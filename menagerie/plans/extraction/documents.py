@@ -11,7 +11,7 @@ from menagerie.operators.ranking import first_per_group
 from menagerie.operators.sets import within_range_of
 from menagerie.sources.api import MAX_ATTEMPTS
 from menagerie.sources.inputs import read_table
-from menagerie.sources.tables import SnapshotTable
+from menagerie.sources.tables import OutputTable
 from menagerie.sources.workspace import open_workspace
 
 REQUEST = ["run_id", "url"]
@@ -60,11 +60,11 @@ def fetch_with_retry(spark: SparkSession, data_dir: str, work_dir: str | None =
     Each body is stored once, in ``outcomes``. The URLs whose attempts ran out are also listed in ``exhausted_urls``.
     """
     work = open_workspace(spark, "fetch_with_retry", work_dir)
-    outcomes = SnapshotTable(
+    outcomes = OutputTable(
         work / "outcomes", "run_id bigint, url string, ok boolean, attempts int, response_id bigint, body string"
     )
     outcomes.replace(request_outcomes(read_attempts(spark, data_dir)))
-    exhausted = SnapshotTable(work / "exhausted_urls", "run_id bigint, url string, attempts int")
+    exhausted = OutputTable(work / "exhausted_urls", "run_id bigint, url string, attempts int")
     exhausted.replace(outcomes.read().where(~F.col("ok")))
     return outcomes.read()
 

@@ -1,6 +1,6 @@
 """Jobs that extract single datasets of all runs. A failed request costs only its own rows.
 
-Each job replaces ``<work_dir>/<dataset>`` with headed CSV and lists the failed requests in ``failed_urls``.
+Each job replaces ``<work_dir>/<dataset>/current`` with headed CSV and lists the failed requests in ``failed_urls``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from menagerie.plans.extraction.documents import read_attempts
 from menagerie.session import side_by_side
 from menagerie.sources.formats import HEADED_CSV
 from menagerie.sources.inputs import read_table
-from menagerie.sources.tables import SnapshotTable
+from menagerie.sources.tables import OutputTable
 from menagerie.sources.workspace import open_workspace
 
 
@@ -77,9 +77,9 @@ def _extract_one(spark: SparkSession, data_dir: str, dataset: Dataset, work_dir:
 def _extract_to_csv(spark: SparkSession, data_dir: str, wanted: Sequence[Dataset], work_dir: str | None) -> Extraction:
     work = open_workspace(spark, "extract", work_dir)
     extraction = extract(spark, data_dir, wanted)
-    writes = [partial(SnapshotTable(work / "failed_urls", FAILURE_SCHEMA).replace, extraction.failures())]
+    writes = [partial(OutputTable(work / "failed_urls", FAILURE_SCHEMA).replace, extraction.failures())]
     for dataset in wanted:
-        output = SnapshotTable(work / dataset.name, extracted_file_schema(dataset), HEADED_CSV)
+        output = OutputTable(work / dataset.name, extracted_file_schema(dataset), HEADED_CSV)
         writes.append(partial(output.replace, extraction.rows(dataset)))
     side_by_side(spark, writes)
     return extraction

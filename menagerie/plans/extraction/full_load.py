@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.datasets import ALL_DATASETS, Dataset
-from menagerie.operators.ranking import first_per_group
-from menagerie.plans.extraction.chains import Extraction, chain_to
+from menagerie.plans.extraction.chains import FAILURE_SCHEMA, Extraction, chain_to
 from menagerie.plans.extraction.extractors import extract, extracted_file_schema
 from menagerie.session import side_by_side
 from menagerie.sources.folders import Folder
-from menagerie.sources.formats import HEADED_CSV, PARQUET, FileFormat
-from menagerie.sources.workspace import open_workspace
+from menagerie.sources.formats import HEADED_CSV
+from menagerie.sources.partitioned import PartitionedTable
+from menagerie.sources.workspace import materialize, open_workspace
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,10 @@ REPORT_SCHEMA = "run_id bigint, dataset string, state string, row_count bigint,
 
 
 def data_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Land the nine datasets of every run as CSV, and report each one as landed, failed or skipped."""
+    """Land the nine datasets of every run as CSV, and report each one as landed, failed or skipped.
+
+    The files lie below ``<work_dir>/landed/<dataset>``.
+    """
     landed = LandedRuns(open_workspace(spark, "data_load", work_dir) / "landed")
     report = landed.publish(extract(spark, data_dir, ALL_DATASETS))
     runs = report.where(F.col("dataset") == ALL_DATASETS[0].name)
@@ -59,43 +62,30 @@ def dataset_states(extraction: Extraction) -> DataFrame:
 
 
 class LandedRuns:
-    """The landed datasets of all runs.
+    """The landed datasets of all runs, as headed CSV below ``<folder>/<dataset>``, with their report and failed URLs.
 
-    Each load publishes one ``delivery=N`` folder with nine CSV folders and its report. A run's output is what its
-    latest delivery holds. So a rerun replaces that output, even with nothing, and leaves other runs as they are.
+    A rerun replaces a run's output, even with nothing, and leaves other runs as they are. So a plain read of a
+    dataset's folder gives each current row once.
     """
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self.report = PartitionedTable.by_run(folder / "report", REPORT_SCHEMA)
+        self.failed_urls = PartitionedTable.by_run(folder / "failed_urls", FAILURE_SCHEMA)
+
+    def files(self, dataset: Dataset) -> PartitionedTable:
+        return PartitionedTable.by_run(self.folder / dataset.name, extracted_file_schema(dataset), HEADED_CSV)
 
-    def publish(self, extraction: Extraction) -> DataFrame:
+    def publish(self, extraction: Extraction, scratch: Folder | None = None) -> DataFrame:
         """Land the extraction's complete datasets, and return its report."""
-        spark = self.folder.spark
-        with self.folder.draft() as draft:
-            PARQUET.write(dataset_states(extraction), (draft / "report").path)
-            report = PARQUET.read(spark, (draft / "report").path, REPORT_SCHEMA)
-
-            def land(dataset: Dataset) -> None:
-                landed_runs = report.where((F.col("dataset") == dataset.name) & (F.col("state") == "landed"))
-                rows = extraction.rows(dataset).join(landed_runs, "run_id", "left_semi")
-                HEADED_CSV.write(rows.select(*dataset.staging_columns, "run_id"), (draft / dataset.name).path)
-
-            list_failures = partial(PARQUET.write, extraction.failures(), (draft / "failed_urls").path)
-            side_by_side(spark, [list_failures, *(partial(land, dataset) for dataset in ALL_DATASETS)])
-            draft.publish(f"delivery={self.folder.next_number('delivery')}")
-        return PARQUET.read(spark, (draft / "report").path, REPORT_SCHEMA)
-
-    def report(self) -> DataFrame:
-        """The latest state of every run's datasets, with the ``delivery`` that holds them."""
-        reports = self._read_all(PARQUET, "report", REPORT_SCHEMA)
-        return first_per_group(reports, ["run_id", "dataset"], [F.desc("delivery")])
-
-    def read(self, dataset: Dataset) -> DataFrame:
-        """The dataset's current rows of all runs."""
-        current = self.report().where(F.col("dataset") == dataset.name)
-        rows = self._read_all(HEADED_CSV, dataset.name, extracted_file_schema(dataset))
-        return rows.join(current, ["run_id", "delivery"], "left_semi").drop("delivery")
-
-    def _read_all(self, file_format: FileFormat, name: str, schema: str) -> DataFrame:
-        spark, root = self.folder.spark, self.folder.path
-        return file_format.read(spark, f"{root}/delivery=*/{name}", f"{schema}, delivery int", basePath=root)
+        report = materialize(dataset_states(extraction), scratch)
+
+        def land(dataset: Dataset) -> None:
+            landed_runs = report.where((F.col("dataset") == dataset.name) & (F.col("state") == "landed"))
+            rows = extraction.rows(dataset).join(landed_runs, "run_id", "left_semi")
+            self.files(dataset).replace_groups(extraction.run_ids, rows)
+
+        list_failures = partial(self.failed_urls.replace_groups, extraction.run_ids, extraction.failures())
+        side_by_side(self.folder.spark, [list_failures, *(partial(land, dataset) for dataset in ALL_DATASETS)])
+        self.report.replace_groups(extraction.run_ids, report)
+        return report

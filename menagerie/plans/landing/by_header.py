@@ -12,7 +12,7 @@ from menagerie.functions.csv_text import data_lines, field_at, header_line, quot
 from menagerie.sources.formats import HEADED_CSV, read_csv_by_header
 from menagerie.sources.inputs import read_table
 from menagerie.sources.landing import is_file_of, read_uploads
-from menagerie.sources.tables import SnapshotTable
+from menagerie.sources.tables import OutputTable
 from menagerie.sources.workspace import open_workspace
 
 # The forms that all values of a column must have for it to get a numeric type, the narrower type first.
@@ -20,12 +20,15 @@ _NUMERIC_FORMS = {"bigint": r"\A[+-]?[0-9]{1,18}\z", "double": r"\A[+-]?[0-9]+(?
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Hand the generation-species rows over as headed CSV and read them back by name. Only empty text turns null."""
+    """Hand the generation-species rows over as headed CSV and read them back by name. Only empty text turns null.
+
+    The files replace those in ``<work_dir>/generations_species/current``.
+    """
     schema = "specie_name string, specie_url string, generation_name string, specie_id bigint"
     work = open_workspace(spark, "csv_round_trip", work_dir)
-    handover = SnapshotTable(work / GENERATIONS_SPECIES.name, schema, HEADED_CSV)
+    handover = OutputTable(work / GENERATIONS_SPECIES.name, schema, HEADED_CSV)
     handover.replace(read_table(spark, data_dir, GENERATIONS_SPECIES.feed))
-    return read_csv_by_header(spark, handover.location(), schema)
+    return read_csv_by_header(spark, handover.path, schema)
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

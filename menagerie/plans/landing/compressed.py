@@ -9,7 +9,8 @@ from menagerie.datasets import Dataset
 from menagerie.sources.files import write_files
 from menagerie.sources.folders import Folder
 from menagerie.sources.formats import PARQUET
-from menagerie.sources.landing import CODECS, positional_rows, read_files
+from menagerie.sources.landing import bind_fields, id_in_file_name
+from menagerie.sources.lines import CODECS, codec_of, is_data_line, numbered_lines, scan_text
 
 
 def store_with_codecs(uploads: DataFrame, work: Folder) -> Folder:
@@ -17,12 +18,17 @@ def store_with_codecs(uploads: DataFrame, work: Folder) -> Folder:
     extensions = (F.when(F.col("codec") == codec, extension) for extension, codec in CODECS.items())
     location = F.format_string("%d/%d.csv%s", F.spark_partition_id(), "file_id", F.coalesce(*extensions, F.lit("")))
     with work.draft() as folder:
-        stored = write_files(folder, uploads.select("file_id", location.alias("location"), "content"))
+        size = F.octet_length("content").cast("bigint").alias("size_bytes")
+        stored = write_files(folder, uploads.select("file_id", size, location.alias("location"), "content"))
         PARQUET.write(stored, (folder / "_index").path)
         folder.publish(f"landing={work.next_number('landing')}")
     return folder
 
 
 def load_folder(folder: Folder, dataset: Dataset) -> DataFrame:
-    """Load all files of a folder in one scan, with the ``file_id`` and the ``codec`` that each turned out to have."""
-    return positional_rows(read_files(folder), dataset)
+    """Load all files ``<file_id>.csv[.<extension>]`` of a folder in one scan, each with the ``codec`` that it had."""
+    index = folder / "_index"
+    sizes = PARQUET.read(folder.spark, index.path, "file_id bigint, size_bytes bigint") if index.exists() else None
+    codec = codec_of(F.col("_metadata.file_name")).alias("codec")
+    lines = numbered_lines(scan_text(folder), id_in_file_name(), codec, sizes)
+    return bind_fields(lines.where(is_data_line()).drop("line_number"), dataset)

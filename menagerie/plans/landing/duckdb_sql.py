@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from menagerie.duckdb_sql import DATA_LINES, HEADER_LINE
+from menagerie.duckdb_sql import DATA_LINES, HEADER_LINE, REJECTED_FILES, is_number, whole_number
 
 
 def _values(line: str) -> str:
@@ -41,3 +41,15 @@ CLEANUP_REPORT_SQL = """
            NOT contains(path, '/') AND ends_with(path, '.csv') AS deleted
     FROM landing_files
     QUALIFY row_number() OVER (PARTITION BY catalog, path ORDER BY landed_at DESC, file_id DESC) = 1"""
+
+RECOVERED_LINES_SQL = rf"""
+    SELECT file_id, line_number, path[:-5] AS dataset,
+           record[list_position(headings, if(path LIKE 'generations%', 'generation', 'creature'))] AS name,
+           {whole_number("id")} AS specie_id, if(NOT {is_number("id")}, 'quarantined', 'recovered') AS outcome
+    FROM (
+        SELECT *, {_values("line")} AS record, record[list_position(headings, 'specie_id')] AS id
+        FROM (
+            SELECT file_id, generate_subscripts(lines, 1) AS line_number, unnest(lines) AS line
+            FROM (SELECT file_id, regexp_split_to_array(content, '\r?\n') AS lines FROM landing_files)
+        ) JOIN {_HEADINGS} USING (file_id)
+        WHERE file_id IN ({REJECTED_FILES}) AND line_number > 1 AND trim(line, ' ') <> '')"""

@@ -27,9 +27,13 @@ def core_rows(inserts: DataFrame, dataset: Dataset, unit: Column | str | None =
 
 def typed_rows(inserts: DataFrame, dataset: Dataset, *leading: Column | str) -> DataFrame:
     """The ``leading`` columns and the core columns of the rows that can be cast to their core types."""
+    return inserts.where(~any_bad_number(dataset.cast_on_promotion)).select(*leading, *typed_columns(dataset))
+
+
+def typed_columns(dataset: Dataset) -> list[Column]:
+    """The core columns of a staged row; null where a value cannot be cast."""
     casts = dataset.cast_on_promotion
-    columns = (whole_number(name).alias(name) if name in casts else F.col(name) for name in dataset.core_columns)
-    return inserts.where(~any_bad_number(casts)).select(*leading, *columns)
+    return [whole_number(name).alias(name) if name in casts else F.col(name) for name in dataset.core_columns]
 
 
 def rejected_rows(inserts: DataFrame, dataset: Dataset) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The warehouse in the SQL catalog: three layers, 18 typed tables and four views."""
+"""The warehouse in the SQL catalog: three layers, 18 typed tables and four marts.
+
+Each mart is a view, and beside it stands the view ``<mart>_report`` with headings meant for people.
+"""
 
 from __future__ import annotations
 
@@ -101,7 +104,10 @@ class Warehouse:
             self._replace_table(CORE, dataset, core_table(self.folder, dataset).folder, dataset.core_schema)
         core_names = {dataset.name: self.name(CORE, dataset.name) for dataset in ALL_DATASETS}
         for mart in ALL_MARTS:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(MARTS, mart.name)} AS {mart.query.format(**core_names)}")
+            view = self.name(MARTS, mart.name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {mart.query.format(**core_names)}")
+            headings = ", ".join(f"{column} AS `{heading}`" for column, heading in mart.labels.items())
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view}_report AS SELECT {headings} FROM {view}")
         return self
 
     def _replace_table(self, layer: str, dataset: Dataset, location: Folder, schema: str) -> None:

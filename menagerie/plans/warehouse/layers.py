@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from menagerie.datasets import Dataset
 from menagerie.sources.folders import Folder
+from menagerie.sources.partitioned import PartitionedTable
 from menagerie.sources.tables import AppendTable
 
 
@@ -15,9 +16,10 @@ def staging_table(work: Folder, dataset: Dataset) -> AppendTable:
     return AppendTable(work / "staging" / dataset.name, f"{dataset.staging_schema}, file_id bigint")
 
 
-def core_table(work: Folder, dataset: Dataset) -> AppendTable:
-    """The dataset's promoted rows. The files also record each row's batch, so that a late change can join it."""
-    return AppendTable(work / "core" / dataset.name, f"batch_start timestamp, {dataset.core_schema}")
+def core_table(work: Folder, dataset: Dataset) -> PartitionedTable:
+    """The dataset's promoted rows, by day. The files also record each row's batch, so a late change can join it."""
+    schema = f"batch_start timestamp, {dataset.core_schema}"
+    return PartitionedTable.by_day(work / "core" / dataset.name, schema, "batch_start")
 
 
 def with_lineage(rows: DataFrame, filename: Column, modify_date: Column) -> DataFrame:

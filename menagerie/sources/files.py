@@ -1,8 +1,8 @@
-"""Writing, reading, moving and removing single files on the executors, one file per row.
+"""Writing, listing, moving and removing single files on the executors, one file per row.
 
-Spark's writers choose their own file names, so they cannot store an upload as a file of its own. Every operation
-here may be repeated, because Spark runs a task again when it loses an executor. All are lazy: they take effect
-when the returned rows are written.
+Spark's writers choose their own file names, so they cannot store an upload as a file of its own. Contents are
+always read through Spark's own sources. Every operation here may be repeated, because Spark runs a task again when it
+loses an executor. All are lazy: they take effect when the returned rows are written.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from menagerie.sources.folders import Draft, Folder
 
@@ -35,10 +34,21 @@ def write_files(root: Folder, files: DataFrame) -> DataFrame:
     return _per_file(root, files, _Tree.write, ["location", "content"], "is_written").drop("is_written")
 
 
-def open_files(root: Folder, files: DataFrame) -> DataFrame:
-    """Add the text of the file at each ``location`` below ``root``, as ``content``."""
-    opened = _per_file(root, files, _Tree.read, ["location"], "content", pa.binary())
-    return opened.withColumn("content", F.col("content").cast("string"))
+def list_files(root: Folder) -> DataFrame:
+    """The ``location``, ``size_bytes`` and ``modified_nanos`` of the visible files in the subfolders of ``root``.
+
+    Each subfolder is listed by a task. Unlike Spark's readers, this also finds the files that are empty.
+    """
+    root_uri, columns = root.qualified(), ["location", "size_bytes", "modified_nanos"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = _Tree(root_uri)
+        for batch in batches:
+            if files := [file for name in batch["name"].to_pylist() for file in tree.files_in(name)]:
+                yield pa.record_batch(list(zip(*files)), names=columns)
+
+    subfolders = root.spark.createDataFrame(pa.table({"name": pa.array(root.names(), pa.string())}))
+    return subfolders.mapInArrow(run, "location string, size_bytes bigint, modified_nanos bigint")
 
 
 def move_files(root: Folder, files: DataFrame, source: str, target: str) -> DataFrame:
@@ -57,12 +67,7 @@ def probe_files(root: Folder, files: DataFrame, location: str, result: str) -> D
 
 
 def _per_file(
-    root: Folder,
-    files: DataFrame,
-    operation: Callable[..., bool | bytes],
-    arguments: Sequence[str],
-    result: str,
-    result_type: pa.DataType = pa.bool_(),
+    root: Folder, files: DataFrame, operation: Callable[..., bool], arguments: Sequence[str], result: str
 ) -> DataFrame:
     root_uri = root.qualified()
     kept = [name for name in files.columns if name != "content"]
@@ -71,10 +76,10 @@ def _per_file(
         tree = _Tree(root_uri)
         for batch in batches:
             rows = zip(*(batch[name].to_pylist() for name in arguments))
-            outcomes = pa.array([operation(tree, *row) for row in rows], result_type)
+            outcomes = pa.array([operation(tree, *row) for row in rows], pa.bool_())
             yield batch.select(kept).append_column(result, outcomes)
 
-    return files.mapInArrow(run, files.select(*kept).schema.add(result, from_arrow_type(result_type)))
+    return files.mapInArrow(run, files.select(*kept).schema.add(result, "boolean"))
 
 
 class _Tree:
@@ -89,9 +94,12 @@ class _Tree:
     def exists(self, location: str) -> bool:
         return self._files.get_file_info(self._path(location)).is_file
 
-    def read(self, location: str) -> bytes:
-        with self._files.open_input_stream(self._path(location), compression="detect") as stream:
-            return stream.read()
+    def files_in(self, subfolder: str) -> Iterator[tuple[str, int, int]]:
+        if not self.exists(subfolder):
+            for entry in self._files.get_file_info(fs.FileSelector(self._path(subfolder), recursive=True)):
+                location = entry.path.removeprefix(f"{self._root}/")
+                if entry.is_file and not re.search("/[_.]", location):
+                    yield location, entry.size, entry.mtime_ns
 
     def write(self, location: str, content: bytes) -> bool:
         folder, name = posixpath.split(self._prepare(location))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
-# Spark's readers pass over names that start with an underscore, so no reader sees a draft.
+# Spark's readers pass over names that start with an underscore, so they see neither drafts nor replaced output.
 _DRAFTS = "_drafts"
+_SWAPPING = "_swapping"
+_REPLACED = "_replaced"
 
 
 class Folder:
@@ -47,6 +51,21 @@ class Folder:
         names = f",{listed}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
+    def undo_broken_swaps(self) -> None:
+        """Put back any subfolder that a stopped ``swap_in`` had taken away but not yet replaced."""
+        for name in (self / _SWAPPING).names():
+            old = self / _SWAPPING / name
+            if (self / name).exists():
+                (self / _REPLACED).create()
+                old._rename(self / _REPLACED / f"{name}-{uuid.uuid4().hex}")
+            else:
+                old._rename(self / name)
+
     def numbers(self, prefix: str) -> list[int]:
         """The ascending numbers of the entries called ``<prefix>=<number>``."""
         return sorted(int(name.partition("=")[2]) for name in self.names() if name.startswith(f"{prefix}="))
@@ -64,12 +83,22 @@ class Folder:
             if not draft.published:
                 draft.remove()
 
+    def _rename(self, target: Folder) -> None:
+        (file_system, source), (_, destination) = self._locate(), target._locate()
+        if file_system.exists(destination) or not file_system.rename(source, destination):
+            raise FileExistsError(f"cannot publish {target.path}: is another job writing to the same folder?")
+
     def _locate(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+        return _java_class(self.spark._jvm, class_name)
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
 
 
 class Draft(Folder):
@@ -80,15 +109,35 @@ class Draft(Folder):
         self._parent = parent
         self.published = False
 
+    def part(self, name: str) -> Draft:
+        """A subfolder of the draft, to be published into the same parent on its own."""
+        part = copy.copy(self)
+        part.path = f"{self.path}/{name}"
+        return part
+
     def publish(self, name: str) -> None:
         """Make the draft visible, whole and at once, by renaming it into its parent."""
         target = self._parent / name
-        file_system, source = self._locate()
-        if target.exists() or not file_system.rename(source, target._locate()[1]):
-            raise FileExistsError(f"cannot publish {target.path}: is another job writing to the same folder?")
+        self._rename(target)
         self.path = target.path
         self.published = True
 
+    def swap_in(self, name: str) -> None:
+        """Publish the draft in place of what has that name, which is not deleted but kept under ``_replaced``."""
+        self._parent.undo_broken_swaps()
+        try:
+            if (self._parent / name).exists():
+                (self._parent / _SWAPPING).create()
+                (self._parent / name)._rename(self._parent / _SWAPPING / name)
+            self.publish(name)
+        finally:
+            self._parent.undo_broken_swaps()
+
+    def add_to(self, name: str) -> None:
+        """Publish the draft's files, one by one, into a folder of its parent that exists already."""
+        for file_name in self.names():
+            self.part(file_name).publish(f"{name}/{file_name}")
+
     def remove(self) -> None:
         file_system, path = self._locate()
         file_system.delete(path, True)

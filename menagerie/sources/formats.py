@@ -21,8 +21,8 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        rows.write.save(path, self.source, **self.write_options)
+    def write(self, rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+        rows.write.save(path, self.source, partitionBy=partition_by, **self.write_options)
 
     def read(self, spark: SparkSession, path: str | list[str], schema: str | None = None, **options: str) -> DataFrame:
         return spark.read.load(path, self.source, schema, **self.read_options, **options)
@@ -41,9 +41,10 @@ _CSV_DIALECT = {
 }
 
 # A value may hold a line break, so a file cannot be split among tasks. Capping its rows keeps reading parallel.
+# The writer quotes a first field that starts with its comment sign, so that sign is one that needs quotes anyway.
 HEADED_CSV = FileFormat(
     "csv",
-    write_options={**_CSV_DIALECT, "emptyValue": "", "maxRecordsPerFile": "2000000"},
+    write_options={**_CSV_DIALECT, "emptyValue": "", "comment": '"', "maxRecordsPerFile": "2000000"},
     read_options={**_CSV_DIALECT, "multiLine": "true"},
 )
 

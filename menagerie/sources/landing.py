@@ -5,8 +5,6 @@ An *upload* is one file as a row: ``file_id``, ``catalog``, ``path``, ``landed_a
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,23 +14,16 @@ from menagerie.datasets import ALL_DATASETS, Dataset
 from menagerie.functions.csv_text import data_lines, field_at, plain_fields
 from menagerie.functions.numbers import any_bad_number
 from menagerie.operators.balance import spread
-from menagerie.sources.files import open_files, write_files
+from menagerie.sources.files import write_files
 from menagerie.sources.folders import Folder
-from menagerie.sources.formats import FILES_OF_ANY_AGE
 from menagerie.sources.inputs import read_table
-from menagerie.sources.tables import AppendTable, no_rows
+from menagerie.sources.lines import numbered_lines, scan_text
+from menagerie.sources.tables import AppendTable
 
-INDEX_SCHEMA = (
-    "file_id bigint, catalog string, path string, landed_at timestamp, "
-    "dataset string, size_bytes bigint, location string"
-)
+ARRIVAL_SCHEMA = "file_id bigint, catalog string, path string, landed_at timestamp"
 
-# Compression codecs by file extension.
-CODECS = {".gz": "gzip", ".bz2": "bzip2"}
-
-# One task loads about this much. Opening a file counts as reading the given number of bytes.
-_BYTES_PER_TASK = 32 << 20
-_BYTES_PER_OPEN = 32 << 10
+# A batch's files of one dataset are dealt to this many subfolders, to keep the entries in any one folder few.
+_SUBFOLDERS = 8
 
 
 def read_uploads(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
@@ -51,12 +42,15 @@ def is_file_of(path: str, datasets: Iterable[Dataset]) -> Column:
 
 
 def positional_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """One row per data line, with its fields bound as text to the staging columns, whatever the header says."""
-    kept = [name for name in files.columns if name != "content"]
-    lines = files.select(*kept, F.explode(data_lines("content")).alias("line"))
-    fields = lines.select(*kept, plain_fields("line").alias("fields"))
+    """One row per data line of the uploads, with its fields bound as by ``bind_fields``."""
+    return bind_fields(files.withColumn("line", F.explode(data_lines("content"))).drop("content"), dataset)
+
+
+def bind_fields(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """Replace ``line`` by its fields, bound as text to the staging columns by position, whatever the header says."""
+    kept = [name for name in lines.columns if name != "line"]
     bound = (field_at("fields", position).alias(name) for position, name in enumerate(dataset.staging_columns))
-    return fields.select(*kept, *bound)
+    return lines.select(*kept, plain_fields("line").alias("fields")).select(*kept, *bound)
 
 
 def has_bad_field(line: Column | str, dataset: Dataset, numeric_columns: Iterable[str]) -> Column:
@@ -65,77 +59,37 @@ def has_bad_field(line: Column | str, dataset: Dataset, numeric_columns: Iterabl
     return any_bad_number(field_at(plain_fields(line), position) for position in positions)
 
 
-def has_bad_number(content: str, dataset: Dataset) -> Column:
-    """Whether any data line holds something other than a number in a field that staging stores as one."""
-    return F.exists(data_lines(content), lambda line: has_bad_field(line, dataset, dataset.cast_on_load))
-
-
-def read_files(folder: Folder) -> DataFrame:
-    """The ``file_id``, ``codec`` and ``content`` of the files ``<file_id>.csv[.<codec>]`` anywhere in a folder.
-
-    Each file's compression is detected from its extension. Spark passes over files of zero bytes.
-    """
-    if not folder.exists():
-        return no_rows(folder.spark, "file_id bigint, codec string, content string")
-    name = F.col("_metadata.file_name")
-    codecs = (F.when(name.endswith(extension), codec) for extension, codec in CODECS.items())
-    return folder.spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True).select(
-        F.substring_index(name, ".", 1).cast("bigint").alias("file_id"),
-        F.coalesce(*codecs, F.lit("none")).alias("codec"),
-        F.col("value").alias("content"),
-    )
-
-
-def watch_folder(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the files that other systems put at ``<root>/<catalog>/<delivery>/<path>``, as uploads.
-
-    Spark never reads a path twice, so each delivery needs a folder of its own rather than overwriting the last.
-    Compressed files are unpacked, and count under their path without the codec's extension.
-    """
-    depth = len([piece for piece in Folder(spark, root).qualified().split("/") if piece])
-    location = F.col("_metadata.file_path")
-    pieces = F.split(F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B"))), "/+", depth + 3)
-    return spark.readStream.options(**FILES_OF_ANY_AGE).text(root, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64(location).alias("file_id"),
-        F.get(pieces, depth).alias("catalog"),
-        F.regexp_replace(F.get(pieces, depth + 2), rf"({'|'.join(map(re.escape, CODECS))})\z", "").alias("path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("content"),
-    )
+def id_in_file_name() -> Column:
+    """The id of a scanned file that is called ``<file_id>.csv``, with or without a codec's extension."""
+    return F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
 
 
 class LandingArea:
     """Keeps uploads as real files, unchanged, with an index of them.
 
     A file is stored under its id, so a later upload to the same path never hides an earlier one, and no name that
-    an uploader chose reaches the file system. It has arrived once the index names it. Loading goes by the index, so
-    nobody has to list the folders, and a batch may hold any number of files.
+    an uploader chose reaches the file system. It has arrived once the index names it. Each batch has a folder of its
+    own, so loading it lists no earlier files.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, loaded: Iterable[Dataset]):
         self.folder = folder
-        self.index = AppendTable(folder / "index", INDEX_SCHEMA)
+        self.index = AppendTable(folder / "index", f"{ARRIVAL_SCHEMA}, location string")
+        self._loaded = loaded
 
     def receive(self, uploads: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch of uploads, unless that was done before, and return its rows of the index."""
-        files = spread(uploads, "file_id").withColumns(
-            {"dataset": dataset_of("path"), "size_bytes": F.octet_length("content").cast("bigint")}
-        )
-        # A subfolder per batch and task keeps the number of entries in any one folder down.
-        location = F.format_string(
-            f"files/%s/{batch_id}/%d/%d.csv", F.coalesce("dataset", F.lit("other")), F.spark_partition_id(), "file_id"
-        )
-        self.index.append(write_files(self.folder, files.withColumn("location", location)), batch_id)
+        shelf = F.coalesce(F.concat(F.lit("datasets/"), dataset_of("path", self._loaded)), F.lit("other"))
+        subfolder = F.pmod("file_id", F.lit(_SUBFOLDERS))
+        location = F.format_string(f"files/{batch_id}/%s/%d/%d.csv", shelf, subfolder, "file_id")
+        files = spread(uploads, "file_id").withColumn("location", location)
+        self.index.append(write_files(self.folder, files), batch_id)
         return self.index.read_batch(batch_id)
 
-    def open(self, listed: DataFrame, datasets: Iterable[Dataset]) -> dict[Dataset, DataFrame]:
-        """The uploads that rows of the index name, read from their files, for each of the datasets that has any."""
-        work = F.sum(F.coalesce("size_bytes", F.lit(0)) + _BYTES_PER_OPEN)
-        bytes_by_dataset = dict(listed.groupBy("dataset").agg(work).collect())
-
-        def uploads(name: str) -> DataFrame:
-            # The rows of the index are tiny, so the number of tasks has to follow the sizes that they report.
-            tasks = math.ceil(bytes_by_dataset[name] / _BYTES_PER_TASK)
-            return open_files(self.folder, listed.where(F.col("dataset") == name).repartition(tasks, "file_id"))
-
-        return {dataset: uploads(dataset.name) for dataset in datasets if dataset.name in bytes_by_dataset}
+    def lines(self, batch_id: int, scratch: Folder) -> DataFrame | None:
+        """The numbered lines of a batch's files with their ``dataset``; None if it has no file of a loaded dataset."""
+        shelves = self.folder / f"files/{batch_id}/datasets"
+        if not shelves.exists():
+            return None
+        dataset = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1).alias("dataset")
+        return numbered_lines(scan_text(shelves), id_in_file_name(), dataset, scratch=scratch)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from menagerie.operators.ranking import first_per_group
-from menagerie.operators.sets import rows_in, unseen, within_range_of
+from menagerie.operators.sets import rows_in
 from menagerie.sources.folders import Draft, Folder
-from menagerie.sources.formats import FILES_OF_ANY_AGE, PARQUET, FileFormat
-from menagerie.sources.workspace import materialize
+from menagerie.sources.formats import PARQUET, FileFormat
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -59,22 +58,6 @@ class AppendTable:
             if len(draft.names()) > 1 or not self._read(draft).isEmpty():
                 draft.publish(f"batch_id={batch_id}")
 
-    def append_unseen(
-        self, rows: DataFrame, batch_id: int, key: Sequence[str] | None = None, near: str | None = None
-    ) -> None:
-        """Add the rows whose key, by default the whole row, is in no earlier batch.
-
-        ``near`` names a column, such as a time, in which rows with the same key agree. Files are sorted by it, and
-        only their stretches within the batch's range of it are read.
-        """
-        with self.folder.draft() as scratch:
-            if self.batches(before=batch_id) and not self.has_batch(batch_id):
-                # The rows are needed three times, and their true size decides whether the stored ones get shuffled.
-                rows = materialize(rows.select(*self.columns), scratch)
-                earlier = self.read(before=batch_id)
-                rows = unseen(rows, within_range_of(earlier, rows, near) if near else earlier, key or self.columns)
-            self.append(rows.sortWithinPartitions(near) if near else rows, batch_id)
-
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or only those of the batches before the given one."""
         return self.read_with_batch_id(before=before).drop("batch_id")
@@ -95,12 +78,6 @@ class AppendTable:
         rows = self._format.read(self.folder.spark, paths, schema, basePath=self.folder.path)
         return rows.where(F.col("batch_id").between(wanted[0], wanted[-1]))
 
-    def stream(self) -> DataFrame:
-        """The rows as they are appended. The reader's checkpoint remembers which it has consumed."""
-        self.folder.create()
-        reader = self.folder.spark.readStream.options(**FILES_OF_ANY_AGE, **self._format.read_options)
-        return reader.load(self.folder.path, self._format.source, self.schema, recursiveFileLookup=True)
-
     def _batch_folder(self, batch_id: int) -> Folder:
         return self.folder / f"batch_id={batch_id}"
 
@@ -108,8 +85,27 @@ class AppendTable:
         return self._format.read(folder.spark, folder.path, self.schema)
 
 
+class OutputTable:
+    """A result for other systems. Its folder holds, under ``current``, the rows of the latest write and no others."""
+
+    def __init__(self, folder: Folder, schema: str, file_format: FileFormat = PARQUET):
+        self.folder = folder
+        self.schema = schema
+        self.path = (folder / "current").path
+        self._format = file_format
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write the rows, and only then let them take the place of the earlier ones."""
+        with self.folder.draft() as draft:
+            self._format.write(rows.select(*StructType.fromDDL(self.schema).names), draft.path)
+            draft.swap_in("current")
+
+    def read(self) -> DataFrame:
+        return self._format.read(self.folder.spark, self.path, self.schema)
+
+
 class SnapshotTable:
-    """A table that is replaced as a whole. Its highest ``version=N`` folder is the table.
+    """A job's own table that is replaced as a whole. Its highest ``version=N`` folder is the table.
 
     A writer keeps the last few versions that it wrote, for readers that are still busy with them, and removes its
     older ones. It never removes the versions of earlier runs.
@@ -129,10 +125,6 @@ class SnapshotTable:
         versions = self.folder.numbers("version")
         return max((version for version in versions if before is None or version < before), default=-1)
 
-    def location(self) -> str:
-        """Where the current version's files lie."""
-        return self._version_folder(self.version()).path
-
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the table's content. A stream passes its batch id, so that a replay does nothing."""
         version = self.version() + 1 if version is None else version

@@ -13,7 +13,8 @@ from menagerie.operators.ranking import first_per_group
 from menagerie.operators.sets import look_up, stack
 from menagerie.plans.extraction.documents import json_answers
 from menagerie.sources.inputs import stream_table
-from menagerie.sources.tables import AppendTable, UpsertTable
+from menagerie.sources.partitioned import PartitionedTable
+from menagerie.sources.tables import UpsertTable
 from menagerie.sources.workspace import open_workspace
 from menagerie.streaming.runner import drain
 
@@ -21,15 +22,15 @@ from menagerie.streaming.runner import drain
 def generation_count_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Log every check once, with the count that the API reported. A check without one is logged as a failure."""
     work = open_workspace(spark, "generation_count_check", work_dir)
-    log = AppendTable(
-        work / "check_log", "check_id bigint, catalog string, check_date date, generation_count bigint, outcome string"
-    )
+    schema = "check_id bigint, catalog string, check_date date, generation_count bigint, outcome string"
+    log = PartitionedTable(work / "check_log", schema, F.trunc("check_date", "month"), sorted_by="check_date")
     outcome = F.when(F.col("generation_count").isNull(), "failure").otherwise("success")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         checks = spread(batch, "check_id").withColumn("generation_count", integer_field("body", "count"))
         checks = checks.drop("body").distinct().withColumns({"check_date": utc_date("checked_at"), "outcome": outcome})
-        log.append_unseen(checks, batch_id, key=["check_id"], near="check_date")
+        with work.draft() as scratch:
+            log.append(log.unseen(checks, scratch, key=["check_id"]))
 
     drain(stream_table(spark, data_dir, "count_checks"), apply, work, "check_log")
     return log.read()
@@ -43,7 +44,7 @@ def stream_generation_count_changes(spark: SparkSession, data_dir: str, work_dir
     """
     work = open_workspace(spark, "generation_count_changes", work_dir)
     check_schema = "check_id bigint, catalog string, checked_at timestamp"
-    checks = AppendTable(work / "successful_checks", f"{check_schema}, generation_count bigint")
+    checks = PartitionedTable.by_key(work / "successful_checks", f"{check_schema}, generation_count bigint", "catalog")
     changes = UpsertTable(
         work / "count_changes", f"{check_schema}, previous_count bigint, generation_count bigint", key=["check_id"]
     )
@@ -51,11 +52,15 @@ def stream_generation_count_changes(spark: SparkSession, data_dir: str, work_dir
     def apply(batch: DataFrame, batch_id: int) -> None:
         answers = json_answers(spread(batch, "check_id"), "struct<count:variant>")
         counts = answers.withColumn("generation_count", json_integer("payload.count")).select(*checks.columns)
-        checks.append_unseen(counts.dropna().distinct(), batch_id, key=["check_id"], near="checked_at")
-        new = checks.read_batch(batch_id)
+        with work.draft() as scratch:
+            new = checks.unseen(counts.dropna().distinct(), scratch, key=["check_id"])
+            rework(new, batch_id)
+            checks.append(new)
+
+    def rework(new: DataFrame, batch_id: int) -> None:
         reopened = new.groupBy("catalog").agg(F.min("checked_at").alias("reopened_at"))
         is_reopened = F.col("checked_at") >= F.col("reopened_at")
-        earlier = look_up(checks.read(before=batch_id), reopened, ["catalog"])
+        earlier = look_up(checks.near(new), reopened, ["catalog"])
         latest_first = [F.desc("checked_at"), F.desc("check_id")]
         last_settled = first_per_group(earlier.where(~is_reopened), ["catalog"], latest_first)
         recorded = changes.matching(reopened, ["catalog"], before=batch_id)

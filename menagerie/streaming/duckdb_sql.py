@@ -8,6 +8,7 @@ from menagerie.duckdb_sql import (
     DATA_LINES,
     DATASET_FILES,
     MEMBERSHIPS,
+    REJECTED_FILES,
     RESPONSES,
     five_minutes,
     inserts,
@@ -21,18 +22,13 @@ from menagerie.plans.extraction import duckdb_sql as extraction
 from menagerie.plans.marts.duckdb_sql import all_figures, cross_tabulation, popularity, rating
 from menagerie.plans.warehouse import duckdb_sql as warehouse
 
-_REJECTED_FILES = f"""
-    SELECT file_id FROM {DATA_LINES}
-    WHERE path = 'generations_species.csv' AND NOT {is_number("fields[4]")}
-       OR path = 'creatures_species.csv' AND NOT {is_number("fields[2]")}"""
-
 _LINE_COUNTS = f"(SELECT file_id, count(*) AS lines FROM {DATA_LINES} GROUP BY ALL)"
 
 LOAD_HISTORY_SQL = f"""
     SELECT file_id, dataset, state, if(state = 'loaded', coalesce(lines, 0), 0) AS staged_rows
     FROM (
         SELECT file_id, dataset,
-               CASE WHEN dataset IS NULL THEN 'ignored' WHEN file_id IN ({_REJECTED_FILES}) THEN 'rejected'
+               CASE WHEN dataset IS NULL THEN 'ignored' WHEN file_id IN ({REJECTED_FILES}) THEN 'rejected'
                     ELSE 'loaded' END AS state
         FROM landing_files LEFT JOIN {DATASET_FILES} ON path = dataset || '.csv'
     ) LEFT JOIN {_LINE_COUNTS} USING (file_id)"""
@@ -48,7 +44,7 @@ def _staged(columns: str, *datasets: str) -> str:
     paths = ", ".join(f"'{dataset}.csv'" for dataset in datasets)
     return f"""
         SELECT {columns}, catalog || '/' || path AS filename, landed_at AS modify_date
-        FROM {DATA_LINES} WHERE path IN ({paths}) AND file_id NOT IN ({_REJECTED_FILES})"""
+        FROM {DATA_LINES} WHERE path IN ({paths}) AND file_id NOT IN ({REJECTED_FILES})"""
 
 
 STAGED_LISTS_SQL = _staged(
@@ -190,3 +186,52 @@ DELIVERIES_SQL = f"""
            count(DISTINCT path) AS dataset_count, count(DISTINCT path) = 9 AS complete
     FROM (SELECT *, count(*) FILTER (is_first) OVER (PARTITION BY catalog ORDER BY landed_at) AS delivery FROM uploads)
     GROUP BY catalog, delivery"""
+
+
+def _written_lines(dataset: str, extracted: str, *columns: str) -> str:
+    """Extracted rows as the lines of a CSV file, split again at every comma."""
+    written = """coalesce(if(regexp_matches({0}, '[,"]'), '"' || replace({0}, '"', '""') || '"', {0}), '')"""
+    line = " || ',' || ".join(map(written.format, columns))
+    fields = f"list_transform(string_split({line}, ','), lambda field: nullif(field, ''))"
+    return f"SELECT run_id, {dataset} AS dataset, {fields} AS fields FROM ({extracted})"
+
+
+_LANDED_LINES = " UNION ALL ".join(
+    [
+        _written_lines("dataset", extraction.RESOURCE_LISTS_SQL, "name", "url"),
+        _written_lines("'creatures_stats'", extraction.EXTRACTED_STATS_SQL, "power", "characteristic", "creature_name"),
+        _written_lines("'creatures_types'", extraction.EXTRACTED_TYPES_SQL, "creature_name", "creature_type"),
+        _written_lines("'creatures_moves'", extraction.EXTRACTED_MOVES_SQL, "creature_name", "move_name"),
+        _written_lines("'creatures_species'", extraction.EXTRACTED_SPECIES_SQL, "creature_name", "specie_id"),
+        _written_lines(
+            "'generations_species'",
+            extraction.EXTRACTED_GENERATIONS_SQL,
+            *("specie_name", "specie_url", "generation_name", "specie_id"),
+        ),
+    ]
+)
+
+# Values with line breaks are not provided for.
+RUN_LAYER_COUNTS_SQL = f"""
+    WITH lines AS (
+        SELECT *,
+               CASE dataset WHEN 'generations_species' THEN fields[4] WHEN 'creatures_species' THEN fields[2] END AS id,
+               CASE dataset
+                   WHEN 'generations_species' THEN [fields[3], ({whole_number("id")})::VARCHAR]
+                   WHEN 'creatures_species' THEN [fields[1], ({whole_number("id")})::VARCHAR]
+                   WHEN 'creatures_stats' THEN if(NOT {is_number("fields[1]")}, NULL,
+                                                  [({whole_number("fields[1]")})::VARCHAR, fields[2], fields[3]])
+                   WHEN 'creatures_types' THEN fields[:2] WHEN 'creatures_moves' THEN fields[:2] ELSE fields[:1]
+               END AS core_row
+        FROM ({_LANDED_LINES})
+    ), loads AS (
+        SELECT run_id, dataset, count(*) AS staged, count(DISTINCT core_row) AS promoted,
+               bool_or(NOT {is_number("id")}) AS has_bad_id
+        FROM lines GROUP BY ALL
+    )
+    SELECT run_id, dataset, outcome AS state, if(outcome = 'loaded', coalesce(staged, 0), 0) AS staged_rows,
+           if(outcome = 'loaded', coalesce(promoted, 0), 0) AS core_rows
+    FROM (
+        SELECT *, CASE WHEN state <> 'landed' THEN 'not_landed' WHEN has_bad_id THEN 'rejected'
+                       ELSE 'loaded' END AS outcome
+        FROM ({extraction.DATASET_STATES_SQL}) LEFT JOIN loads USING (run_id, dataset))"""

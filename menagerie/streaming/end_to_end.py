@@ -2,43 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.datasets import ALL_DATASETS, Dataset
-from menagerie.plans.extraction.chains import FAILURE_SCHEMA, Extraction
-from menagerie.plans.extraction.documents import read_attempts
-from menagerie.plans.extraction.extractors import extracted_file_schema
+from menagerie.datasets import ALL_DATASETS
+from menagerie.operators.sets import stack
+from menagerie.plans.landing.drop_folder import DropFolder
 from menagerie.plans.marts.definitions import (
     ALL_MARTS,
     MOVES_MART,
     STATS_MART,
     TYPES_GENERATIONS_MART,
     TYPES_MART,
-    CoreReader,
     Mart,
 )
 from menagerie.plans.marts.reports import all_figures
-from menagerie.plans.warehouse.core import core_rows, rejected_rows
 from menagerie.plans.warehouse.deployment import Warehouse
-from menagerie.plans.warehouse.layers import staging_table, with_lineage
+from menagerie.plans.warehouse.layers import staging_table
 from menagerie.session import side_by_side
 from menagerie.sources.folders import Folder
-from menagerie.sources.formats import HEADED_CSV
 from menagerie.sources.inputs import stream_table
-from menagerie.sources.landing import watch_folder
-from menagerie.sources.tables import AppendTable
 from menagerie.sources.workspace import open_workspace
+from menagerie.streaming.crawled_runs import carry_runs_to_core
 from menagerie.streaming.ingest import Loader
-from menagerie.streaming.promotion import Promotion, promote
+from menagerie.streaming.promotion import Promotion
 from menagerie.streaming.runner import drain
 
-# An id that was cut from a URL: digits only.
-_URL_ID = r"\A[0-9]{1,15}\z"
-
 
 def landing_to_marts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Carry arriving files through staging and core, and list every figure of the four marts.
@@ -50,32 +42,40 @@ def landing_to_marts(spark: SparkSession, data_dir: str, work_dir: str | None =
     return all_figures(warehouse.core)
 
 
-def landing_folder_to_marts(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry the CSV files that arrive in a real folder through staging and core, and list the marts' figures.
+def landing_folder_to_marts(
+    spark: SparkSession, landing_dir: str, work_dir: str | None = None, archive: bool = False
+) -> DataFrame:
+    """Carry the new and overwritten CSV files of a drop folder through staging and core, and list the marts' figures.
 
-    In place of a data folder this job takes the folder that holds ``<catalog>/<delivery>/<dataset>.csv``. Given the
-    ``work_dir`` of ``warehouse_deploy``, it feeds that warehouse.
+    In place of a data folder this job takes the folder that holds ``<catalog>/<dataset>.csv``. Given the ``work_dir``
+    of ``warehouse_deploy``, it feeds that warehouse. With ``archive`` it then moves the files to ``_archive`` there.
     """
     warehouse = Warehouse.attach(open_workspace(spark, "warehouse", work_dir))
-    update_warehouse(warehouse, watch_folder(spark, landing_dir))
+    folder = DropFolder(Folder(spark, landing_dir), Loader(warehouse.folder), then=_promoter(warehouse))
+    folder.visit()
+    if archive:
+        folder.archive()
+    warehouse.refresh()
     return all_figures(warehouse.core)
 
 
 def update_warehouse(warehouse: Warehouse, uploads: DataFrame) -> None:
-    """Stage what is new in a stream of uploads, promote all nine datasets, and only then refresh the marts."""
+    """Stage and promote what is new in a stream of uploads, and only then refresh the marts."""
+    loader, promote = Loader(warehouse.folder), _promoter(warehouse)
 
-    def staged_inserts(dataset: Dataset) -> DataFrame:
-        return staging_table(warehouse.folder, dataset).stream().withColumn("changed_at", F.col("modify_date"))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        loader.land_and_load(batch, batch_id)
+        promote(batch_id)
 
-    drain(uploads, Loader(warehouse.folder).load, warehouse.folder, "ingest")
-    promote([Promotion(warehouse.folder, dataset) for dataset in ALL_DATASETS], staged_inserts)
+    drain(uploads, apply, warehouse.folder, "ingest")
     warehouse.refresh()
 
 
 def api_to_marts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry all nine datasets of each new run from the API answers to the four marts, and list every figure.
+    """Carry all nine datasets of each run from the API answers to the four marts, and list every figure.
 
-    The answers are parsed once, where the four jobs for single marts would each parse them again.
+    The answers are parsed once, where the four jobs for single marts would each parse their own. Like those, the
+    job takes up the runs that are new or have late answers, and replaces what it had of them.
     """
     core = carry_runs_to_core(data_dir, ALL_DATASETS, open_workspace(spark, "api_to_marts", work_dir))
     for mart in ALL_MARTS:
@@ -84,22 +84,22 @@ def api_to_marts(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def api_to_types_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry each new run's types from the API answers through CSV, staging and core to the types mart."""
+    """Carry each run's types from the API answers through CSV, staging and core to the types mart."""
     return carry_runs_to_mart(spark, data_dir, TYPES_MART, work_dir)
 
 
 def api_to_moves_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry each new run's moves from the API answers through CSV, staging and core to the moves mart."""
+    """Carry each run's moves from the API answers through CSV, staging and core to the moves mart."""
     return carry_runs_to_mart(spark, data_dir, MOVES_MART, work_dir)
 
 
 def api_to_stats_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry each new run's stats from the API answers through CSV, staging and core to the power rating."""
+    """Carry each run's stats from the API answers through CSV, staging and core to the power rating."""
     return carry_runs_to_mart(spark, data_dir, STATS_MART, work_dir)
 
 
 def api_to_types_generations_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry each new run's types, generations and species from the API answers to the cross-tabulation."""
+    """Carry each run's types, generations and species from the API answers to the cross-tabulation."""
     return carry_runs_to_mart(spark, data_dir, TYPES_GENERATIONS_MART, work_dir)
 
 
@@ -108,52 +108,21 @@ def carry_runs_to_mart(spark: SparkSession, data_dir: str, mart: Mart, work_dir:
     return mart.publish(carry_runs_to_core(data_dir, mart.inputs, open_workspace(spark, mart.name, work_dir)))
 
 
-def carry_runs_to_core(data_dir: str, wanted: Sequence[Dataset], work: Folder) -> CoreReader:
-    """Extract, land, stage and promote the wanted datasets for every run not seen before.
+def _promoter(warehouse: Warehouse) -> Callable[[int], None]:
+    """A function that promotes one staged batch of all datasets. A backfill that still waits is promoted right away."""
+    promotions = Promotion.per_feed(warehouse.folder, ALL_DATASETS)
 
-    ``crawl_runs`` is the queue of work, and each of its rows is consumed once. So add a run to it only when all of
-    the run's responses are logged.
-    """
-    spark = work.spark
-    failed_urls = AppendTable(work / "failed_urls", FAILURE_SCHEMA)
-    routes = {dataset: RunRoute(work, dataset) for dataset in wanted}
-
-    def carry(runs: DataFrame, batch_id: int) -> None:
-        with work.draft() as scratch:
-            extraction = Extraction(runs, read_attempts(spark, data_dir, runs), wanted, scratch)
-            steps = [partial(route.carry, extraction.rows(dataset), batch_id) for dataset, route in routes.items()]
-            side_by_side(spark, [*steps, partial(failed_urls.append, extraction.failures(), batch_id)])
-
-    drain(stream_table(spark, data_dir, "crawl_runs"), carry, work, "runs")
-    return lambda dataset: routes[dataset].core.read()
-
-
-class RunRoute:
-    """One dataset's way from extracted rows to core. Repeats are removed within each run."""
-
-    def __init__(self, work: Folder, dataset: Dataset):
-        self.dataset = dataset
-        landed_schema, staged_schema = extracted_file_schema(dataset), f"run_id bigint, {dataset.staging_schema}"
-        self.landing = AppendTable(work / "landing" / dataset.name, landed_schema, HEADED_CSV)
-        self.bad_ids = AppendTable(work / "rejected_ids" / dataset.name, landed_schema)
-        self.staging = AppendTable(work / "staging" / dataset.name, staged_schema)
-        self.bad_numbers = AppendTable(work / "rejected_rows" / dataset.name, staged_schema)
-        self.core = AppendTable(work / "core" / dataset.name, f"run_id bigint, {dataset.core_schema}")
-
-    def carry(self, extracted: DataFrame, batch_id: int) -> None:
-        """Land, stage and promote a batch of runs. Each step reads what the one before it stored."""
-        self.landing.append(extracted, batch_id)
-        self._stage(self.landing.read_batch(batch_id), batch_id)
-        self._promote(self.staging.read_batch(batch_id), batch_id)
-
-    def _stage(self, landed: DataFrame, batch_id: int) -> None:
-        if "specie_id" in self.dataset.staging_columns:
-            has_id = F.col("specie_id").isNotNull() & F.col("specie_id").rlike(_URL_ID)
-            self.bad_ids.append(landed.where(~has_id), batch_id)
-            landed = landed.where(has_id).withColumn("specie_id", F.col("specie_id").cast("bigint"))
-        self.staging.append(with_lineage(landed, F.input_file_name(), F.current_timestamp()), batch_id)
-
-    def _promote(self, staged: DataFrame, batch_id: int) -> None:
-        if self.dataset.cast_on_promotion:
-            self.bad_numbers.append(rejected_rows(staged, self.dataset), batch_id)
-        self.core.append(core_rows(staged, self.dataset, unit="run_id"), batch_id)
+    def promote_feed(promotion: Promotion, batch_id: int) -> None:
+        tables = {dataset.name: staging_table(warehouse.folder, dataset) for dataset in promotion.core}
+        if any(table.has_batch(batch_id) for table in tables.values()):
+            rows = (table.read_batch(batch_id).withColumn("dataset", F.lit(name)) for name, table in tables.items())
+            promotion.apply(stack(rows).withColumn("changed_at", F.col("modify_date")), batch_id)
+
+    def promote(batch_id: int) -> None:
+        side_by_side(warehouse.spark, (partial(promote_feed, each, batch_id) for each in promotions))
+
+    backfill_promoted = warehouse.folder / "checkpoints" / "backfill_promoted"
+    if not backfill_promoted.exists():
+        promote(Warehouse.BACKFILL_BATCH)
+        backfill_promoted.create()
+    return promote

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from menagerie import datasets
 from menagerie.datasets import ALL_DATASETS, Dataset
 from menagerie.functions.numbers import whole_number
-from menagerie.operators.sets import stack
+from menagerie.operators.sets import look_up, stack
 from menagerie.plans.warehouse.layers import staging_table, with_lineage
 from menagerie.session import side_by_side
 from menagerie.sources.folders import Folder
-from menagerie.sources.inputs import SCHEMAS, stream_table
-from menagerie.sources.landing import LandingArea, dataset_of, has_bad_number, is_file_of, positional_rows
+from menagerie.sources.inputs import stream_table
+from menagerie.sources.landing import ARRIVAL_SCHEMA, LandingArea, bind_fields, dataset_of, has_bad_field, is_file_of
+from menagerie.sources.lines import is_data_line
 from menagerie.sources.tables import AppendTable
 from menagerie.sources.workspace import materialize, open_workspace
 from menagerie.streaming.runner import drain
@@ -25,15 +26,15 @@ from menagerie.streaming.runner import drain
 class Loader:
     """Loads the files of some datasets into their staging tables, and keeps a history of every file that it saw.
 
-    A file with an id that is not a number is rejected as a whole and kept in quarantine. A row's ``modify_date`` is
-    the time at which its file landed rather than the wall clock. That keeps two uploads of one path apart, and in
-    order, even when one batch loads them both.
+    A file with an id that is not a number is rejected as a whole, and its lines are kept in quarantine. A row's
+    ``modify_date`` is the time at which its file landed rather than the wall clock. That keeps two uploads of one path
+    apart, and in order, even when one batch loads them both.
     """
 
     def __init__(self, work: Folder, loaded: Sequence[Dataset] = ALL_DATASETS):
         self.work = work
         self.datasets = loaded
-        self.landing = LandingArea(work / "landing")
+        self.landing = LandingArea(work / "landing", loaded)
         self.history = AppendTable(
             work / "load_history",
             "file_id bigint, catalog string, path string, dataset string, state string, staged_rows bigint, "
@@ -45,37 +46,43 @@ class Loader:
         return staging_table(self.work, dataset).read().drop("file_id")
 
     def quarantine(self, dataset: Dataset) -> AppendTable:
-        """The dataset's rejected uploads, with their content."""
-        return AppendTable(self.work / "rejected_files" / dataset.name, SCHEMAS["landing_files"])
+        """The numbered lines of the dataset's rejected files."""
+        schema = f"{ARRIVAL_SCHEMA}, line_number bigint, line string"
+        return AppendTable(self.work / "rejected_files" / dataset.name, schema)
 
     def land_and_load(self, uploads: DataFrame, batch_id: int) -> None:
         """Put a batch of uploads into the landing folder, and load the files from there."""
-        arrivals = self.landing.receive(uploads, batch_id)
-        self._load(arrivals, self.landing.open(arrivals, self.datasets), batch_id)
-
-    def load(self, uploads: DataFrame, batch_id: int) -> None:
-        """Load a batch of uploads that need no copy in the landing folder, such as those of ``watch_folder``."""
-        routed = uploads.withColumn("dataset", dataset_of("path", self.datasets))
-        routed = routed.withColumn("content", F.when(F.col("dataset").isNotNull(), F.col("content")))
-        with self.work.draft() as scratch:
-            # Sorting the uploads into folders once saves each dataset a pass over the files of all the others.
-            routed = materialize(routed, scratch, partition_by="dataset")
-            files = {dataset: routed.where(F.col("dataset") == dataset.name) for dataset in self.datasets}
-            self._load(routed, files, batch_id)
-
-    def _load(self, arrivals: DataFrame, files: Mapping[Dataset, DataFrame], batch_id: int) -> None:
-        if self.history.has_batch(batch_id):
-            return
-        side_by_side(self.work.spark, (partial(self._stage, dataset, files[dataset], batch_id) for dataset in files))
+        if not self.history.has_batch(batch_id):
+            arrivals = self.landing.receive(uploads, batch_id)
+            with self.work.draft() as scratch:
+                self.load(arrivals, self.landing.lines(batch_id, scratch), batch_id)
+
+    def load(self, arrivals: DataFrame, lines: DataFrame | None, batch_id: int) -> None:
+        """Stage a batch of files from their numbered lines, if they have any, and record what became of each."""
+        arrivals = arrivals.select("file_id", "catalog", "path", "landed_at")
+        if lines is not None:
+            stagings = (partial(self._stage, dataset, arrivals, lines, batch_id) for dataset in self.datasets)
+            side_by_side(self.work.spark, stagings)
         self.history.append(self._outcomes(arrivals, batch_id), batch_id)
 
-    def _stage(self, dataset: Dataset, files: DataFrame, batch_id: int) -> None:
-        if dataset.cast_on_load:
-            self.quarantine(dataset).append(files.where(has_bad_number("content", dataset)), batch_id)
-            files = files.where(~has_bad_number("content", dataset))
-        files = with_lineage(files, F.concat_ws("/", "catalog", "path"), F.col("landed_at"))
-        rows = positional_rows(files, dataset).withColumns({name: whole_number(name) for name in dataset.cast_on_load})
-        staging_table(self.work, dataset).append(rows, batch_id)
+    def _stage(self, dataset: Dataset, arrivals: DataFrame, lines: DataFrame, batch_id: int) -> None:
+        lines = look_up(lines.where(F.col("dataset") == dataset.name), arrivals, ["file_id"])
+        with self.work.draft() as scratch:
+            salvaged = []
+            if dataset.cast_on_load:
+                bad_lines = lines.where(is_data_line() & has_bad_field("line", dataset, dataset.cast_on_load))
+                rejected = materialize(bad_lines.select("file_id").distinct(), scratch)
+                salvaged = self._reject(dataset, look_up(lines, rejected, ["file_id"], "left_semi"), batch_id)
+                lines = look_up(lines, rejected, ["file_id"], "left_anti")
+            rows = stack([bind_fields(lines.where(is_data_line()), dataset), *salvaged])
+            rows = rows.withColumns({name: whole_number(name) for name in dataset.cast_on_load})
+            staged = with_lineage(rows, F.concat_ws("/", "catalog", "path"), F.col("landed_at"))
+            staging_table(self.work, dataset).append(staged, batch_id)
+
+    def _reject(self, dataset: Dataset, lines: DataFrame, batch_id: int) -> list[DataFrame]:
+        """Quarantine the lines of the rejected files, and return any rows of theirs that are to be staged after all."""
+        self.quarantine(dataset).append(lines, batch_id)
+        return []
 
     def _outcomes(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """What became of each file, judged by what the batch really stored."""

@@ -14,8 +14,9 @@ from menagerie.plans.warehouse.core import typed_rows
 from menagerie.session import side_by_side
 from menagerie.sources.folders import Folder
 from menagerie.sources.inputs import stream_inserts
+from menagerie.sources.partitioned import PartitionedTable
 from menagerie.sources.tables import AppendTable, SnapshotTable, UpsertTable
-from menagerie.sources.workspace import open_workspace
+from menagerie.sources.workspace import materialize, open_workspace
 from menagerie.streaming.runner import ApplyBatch, drain, drain_first_occurrences
 
 
@@ -69,49 +70,57 @@ class MembershipCounts:
     """An incremental join of type, species and generation links.
 
     Every distinct link is stored, so it waits for its partners for as long as it takes. A batch joins only its new
-    links with the stored ones, and adds only the memberships not counted before.
+    links with the stored ones, and adds only the memberships not counted before. Links lie in buckets of the key that
+    they are looked up by, and a batch reads only the buckets of its own keys.
     """
 
     CELL = ["creature_type", "generation_name"]
 
     def __init__(self, work: Folder):
+        def links_by(dataset: Dataset, key: str) -> PartitionedTable:
+            return PartitionedTable.by_key(work / "links" / f"{dataset.name}_by_{key}", dataset.core_schema, key)
+
+        self._work = work
         self.links = {
-            dataset: AppendTable(work / "links" / dataset.name, dataset.core_schema)
-            for dataset in (CREATURES_TYPES, CREATURES_SPECIES, GENERATIONS_SPECIES)
+            CREATURES_TYPES: links_by(CREATURES_TYPES, "creature_name"),
+            CREATURES_SPECIES: links_by(CREATURES_SPECIES, "creature_name"),
+            GENERATIONS_SPECIES: links_by(GENERATIONS_SPECIES, "specie_id"),
         }
-        cell_schema = "creature_type string, generation_name string"
-        self.members = AppendTable(work / "members", f"{cell_schema}, creature_name string")
-        self.cells = UpsertTable(work / "cells", f"{cell_schema}, creature_count bigint", key=self.CELL)
+        self._varieties = links_by(CREATURES_SPECIES, "specie_id")
+        cell = "creature_type string, generation_name string"
+        self.members = PartitionedTable.by_key(work / "members", f"{cell}, creature_name string", "creature_name")
+        self.cells = UpsertTable(work / "cells", f"{cell}, creature_count bigint", key=self.CELL)
 
     def apply(self, inserts: DataFrame, batch_id: int) -> None:
-        """Take in a batch of links from any of the three feeds, told apart by ``dataset``."""
-        side_by_side(inserts.sparkSession, (partial(self._store, inserts, dataset, batch_id) for dataset in self.links))
-        if not any(table.has_batch(batch_id) for table in self.links.values()):
-            return
-        self.members.append_unseen(self._reached_by_new_links(batch_id), batch_id)
-        gained = self.members.read_batch(batch_id).withColumn("creature_count", F.lit(1))
-        cells = stack([self.cells.matching(gained, self.CELL, before=batch_id), gained]).groupBy(*self.CELL)
-        self.cells.upsert(cells.agg(F.sum("creature_count").alias("creature_count")), batch_id)
-
-    def _store(self, inserts: DataFrame, dataset: Dataset, batch_id: int) -> None:
-        table = self.links[dataset]
-        links = inserts.where(F.col("dataset") == dataset.name).select(*table.columns).distinct()
-        table.append_unseen(links, batch_id)
-
-    def _reached_by_new_links(self, batch_id: int) -> DataFrame:
-        """Each term takes one table's new links, the old links of the tables before it and all of those after it."""
-        tables = list(self.links.values())
-        terms = []
-        for position, table in enumerate(tables):
-            if table.has_batch(batch_id):
-                types, species, generations = (
-                    *(earlier.read(before=batch_id) for earlier in tables[:position]),
-                    table.read_batch(batch_id),
-                    *(later.read(before=batch_id + 1) for later in tables[position + 1 :]),
-                )
-                # Starting from the new links keeps the first join's result, and so the second join, small.
-                if position == 0:
-                    terms.append(types.join(species, "creature_name").join(generations, "specie_id"))
-                else:
-                    terms.append(species.join(generations, "specie_id").join(types, "creature_name"))
-        return stack(terms).select(*self.members.columns).distinct()
+        """Take in a batch of links from any of the three feeds, told apart by ``dataset``.
+
+        What follows from a row is stored before the row itself. After a stop the row is new again, so nothing is lost.
+        """
+        spark = inserts.sparkSession
+        with self._work.draft() as scratch:
+
+            def new_links(dataset: Dataset, table: PartitionedTable) -> DataFrame:
+                links = inserts.where(F.col("dataset") == dataset.name).select(*table.columns).distinct()
+                return table.unseen(links, scratch)
+
+            tables = [*self.links.items(), (CREATURES_SPECIES, self._varieties)]
+            new = side_by_side(spark, (partial(new_links, *each) for each in tables))
+            members = self.members.unseen(self._reached_by(*new[:3], scratch), scratch)
+            gained = members.withColumn("creature_count", F.lit(1))
+            cells = stack([self.cells.matching(gained, self.CELL, before=batch_id), gained]).groupBy(*self.CELL)
+            self.cells.upsert(cells.agg(F.sum("creature_count").alias("creature_count")), batch_id)
+            self.members.append(members)
+            side_by_side(spark, (partial(table.append, rows) for (_, table), rows in zip(tables, new)))
+
+    def _reached_by(self, types: DataFrame, species: DataFrame, generations: DataFrame, scratch: Folder) -> DataFrame:
+        """The memberships that any of the new links takes part in."""
+        old_types, old_species, old_generations = (table.near for table in self.links.values())
+
+        def with_generations(rows: DataFrame) -> DataFrame:
+            return rows.join(stack([generations, old_generations(rows)]), "specie_id")
+
+        typed = materialize(types.join(stack([species, old_species(types)]), "creature_name"), scratch)
+        placed = [with_generations(species), self._varieties.near(generations).join(generations, "specie_id")]
+        placed = materialize(stack(placed), scratch)
+        reached = stack([with_generations(typed), placed.join(old_types(placed), "creature_name")])
+        return reached.select(*self.members.columns).distinct()

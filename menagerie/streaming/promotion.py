@@ -2,101 +2,124 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie import datasets
 from menagerie.datasets import Dataset
-from menagerie.operators.sets import stack
-from menagerie.plans.warehouse.core import batch_start, core_rows, rejected_rows
+from menagerie.functions.numbers import any_bad_number
+from menagerie.functions.times import utc_date
+from menagerie.operators.sets import look_up, rows_in, stack
+from menagerie.plans.warehouse.core import batch_start, typed_columns
 from menagerie.plans.warehouse.layers import core_table
 from menagerie.session import side_by_side
 from menagerie.sources.folders import Folder
-from menagerie.sources.inputs import stream_inserts
+from menagerie.sources.inputs import only_inserts, stream_table
+from menagerie.sources.partitioned import PartitionedTable
 from menagerie.sources.tables import AppendTable
-from menagerie.sources.workspace import open_workspace
+from menagerie.sources.workspace import materialize, open_workspace
 from menagerie.streaming.runner import drain
 
+_COUNTS = ("staged_rows", "rejected_rows", "core_rows")
+
 
 class Promotion:
-    """Appends the distinct typed rows of each five-minute batch of a dataset's inserts to its core table.
+    """Appends the distinct typed rows of each five-minute batch of one feed's inserts to its datasets' core tables.
 
     A batch is an interval of ``changed_at``, not a micro-batch, so the outcome does not depend on when the job runs.
-    A change may arrive any time later. It is then checked against the core rows of the intervals in question, which
-    takes neither a watermark nor streaming state that grows with the table.
+    A change may arrive any time later. It is then checked against the core rows of its own day, which takes neither
+    a watermark nor streaming state that grows with the table.
     """
 
-    def __init__(self, work: Folder, dataset: Dataset):
+    def __init__(self, work: Folder, promoted: Sequence[Dataset]):
         self.work = work
-        self.dataset = dataset
-        self.core = core_table(work, dataset)
+        self.core = {dataset: core_table(work, dataset) for dataset in promoted}
+        # The datasets of one feed have the same columns.
+        self._shape = promoted[0]
+        self.feed = self._shape.feed
         self.quarantine = AppendTable(
-            work / "rejected_rows" / dataset.name, f"{dataset.staging_schema}, changed_at timestamp"
+            work / "rejected_rows" / self._shape.name, f"{self._shape.staging_schema}, changed_at timestamp"
+        )
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        self.log = PartitionedTable(
+            work / "promotion_log" / self.feed,
+            f"micro_batch bigint, dataset string, batch_start timestamp, {counts}",
+            F.trunc(utc_date("batch_start"), "quarter"),
         )
 
-    def consume(self, inserts: DataFrame) -> None:
-        """Promote what is new in a stream of inserts."""
-        may_reject = bool(self.dataset.cast_on_promotion)
-        needed = self.quarantine.columns if may_reject else [*self.dataset.core_columns, "changed_at"]
-        drain(inserts.select(*needed), self._apply, self.work, f"promote_{self.dataset.name}")
-
-    def _apply(self, inserts: DataFrame, batch_id: int) -> None:
-        side_by_side(self.work.spark, self._writes(inserts, batch_id))
-
-    def _writes(self, inserts: DataFrame, batch_id: int) -> Iterator[Callable[[], None]]:
-        yield partial(self.core.append_unseen, core_rows(inserts, self.dataset), batch_id, near="batch_start")
-        if self.dataset.cast_on_promotion:
-            yield partial(self.quarantine.append, rejected_rows(inserts, self.dataset), batch_id)
-
-
-class CountedPromotion(Promotion):
-    """A promotion that also logs how many rows each batch brought, at the price of one more pass over them."""
-
-    def __init__(self, work: Folder, dataset: Dataset):
-        super().__init__(work, dataset)
-        self._consumed = AppendTable(work / "consumed" / dataset.name, "batch_start timestamp, staged_rows bigint")
-
-    def traces(self) -> DataFrame:
-        """What the batches left behind: counts of ``staged_rows``, and rows marked as rejected or promoted."""
-        tables = [
-            self._consumed.read(),
-            self.quarantine.read().select(batch_start(), F.lit(True).alias("is_rejected")),
-            self.core.read().select("batch_start", F.lit(True).alias("is_promoted")),
-        ]
-        return stack(tables).withColumn("dataset", F.lit(self.dataset.name))
-
-    def _writes(self, inserts: DataFrame, batch_id: int) -> Iterator[Callable[[], None]]:
-        yield from super()._writes(inserts, batch_id)
-        counts = inserts.groupBy(batch_start()).agg(F.count("*").alias("staged_rows"))
-        yield partial(self._consumed.append, counts, batch_id)
-
-
-def promote(promotions: Sequence[Promotion], inserts_of: Callable[[Dataset], DataFrame]) -> None:
-    """Run several promotions side by side, and return once all of them are up to date."""
-    side_by_side(promotions[0].work.spark, (partial(each.consume, inserts_of(each.dataset)) for each in promotions))
+    @classmethod
+    def per_feed(cls, work: Folder, promoted: Sequence[Dataset]) -> list[Promotion]:
+        return [cls(work, list(sharing)) for _, sharing in groupby(promoted, lambda dataset: dataset.feed)]
+
+    def consume(self, data_dir: str) -> None:
+        """Promote what is new in the feed."""
+        inserts = only_inserts(stream_table(self.work.spark, data_dir, self.feed))
+        if "dataset" not in inserts.columns:
+            inserts = inserts.withColumn("dataset", F.lit(self._shape.name))
+        inserts = inserts.where(F.col("dataset").isin([dataset.name for dataset in self.core]))
+        needed = self.quarantine.columns if self._shape.cast_on_promotion else [*self._shape.core_columns, "changed_at"]
+        drain(inserts.select("dataset", *needed), self.apply, self.work, f"promote_{self.feed}")
+
+    def apply(self, inserts: DataFrame, micro_batch: int) -> None:
+        """Promote inserts that name their ``dataset``, reading them once. Doing so again changes nothing.
+
+        The log is written before core. After a stop between the two, the log is thus complete and core catches up.
+        """
+        with self.work.draft() as scratch:
+            distinct = self._marked_if_new(materialize(self._distinct_rows(inserts), scratch), scratch)
+            self._log(distinct, micro_batch)
+            new = distinct.where("is_new")
+            writes = [partial(core.append, new.where(new.dataset == each.name)) for each, core in self.core.items()]
+            if self._shape.cast_on_promotion:
+                rejected = distinct.where(F.isnotnull("rejected")).select("rejected.*")
+                writes.append(partial(self.quarantine.append, rejected, micro_batch))
+            side_by_side(self.work.spark, writes)
+
+    def _distinct_rows(self, inserts: DataFrame) -> DataFrame:
+        """Each batch's typed rows with their number of ``copies``. Every ``rejected`` row stays whole and apart."""
+        typed = ["dataset", batch_start(), *typed_columns(self._shape)]
+        rejected = F.lit(None).cast("boolean")
+        if casts := self._shape.cast_on_promotion:
+            whole_row = F.struct(*self.quarantine.columns, F.monotonically_increasing_id().alias("serial"))
+            rejected = F.when(any_bad_number(casts), whole_row)
+        rows = inserts.select(*typed, rejected.alias("rejected"))
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    def _marked_if_new(self, distinct: DataFrame, scratch: Folder) -> DataFrame:
+        if not any(core.folder.exists() for core in self.core.values()):
+            return distinct.withColumn("is_new", F.isnull("rejected"))
+        key = ["dataset", "batch_start", *self._shape.core_columns]
+        stored = stack(core.near(distinct).withColumn("dataset", F.lit(each.name)) for each, core in self.core.items())
+        known = rows_in(stored, distinct, key).withColumn("is_known", F.lit(True))
+        marked = look_up(distinct, known, key, "left").withColumn("is_new", F.isnull("rejected") & F.isnull("is_known"))
+        return materialize(marked, scratch)
+
+    def _log(self, distinct: DataFrame, micro_batch: int) -> None:
+        counts = distinct.groupBy(F.lit(micro_batch).cast("bigint").alias("micro_batch"), "dataset", "batch_start").agg(
+            F.sum("copies").alias("staged_rows"),
+            F.count("rejected").alias("rejected_rows"),
+            F.count_if("is_new").alias("core_rows"),
+        )
+        logged = self.log.near(distinct).where(F.col("micro_batch") == micro_batch)
+        self.log.append(counts.join(logged, ["dataset", "batch_start"], "left_anti"))
 
 
 def core_promotion(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Promote the new rows of all nine staging tables, and report each dataset's five-minute batches."""
-    work = open_workspace(spark, "promotion", work_dir)
-    promotions = [CountedPromotion(work, dataset) for dataset in datasets.ALL_DATASETS]
-    promote(promotions, partial(stream_inserts, spark, data_dir))
-    batches = stack(side_by_side(spark, (each.traces for each in promotions))).groupBy("dataset", "batch_start")
-    return batches.agg(
-        F.sum("staged_rows").alias("staged_rows"),
-        F.count("is_rejected").alias("rejected_rows"),
-        F.count("is_promoted").alias("core_rows"),
-    )
+    """Promote the new rows of all nine staging tables, and report each dataset's five-minute batches from the log."""
+    logs = stack(each.log.read() for each in _promote_feeds(spark, data_dir, datasets.ALL_DATASETS, work_dir))
+    return logs.groupBy("dataset", "batch_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def promote_resource_lists(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append each batch's distinct names to the core lists of creatures, types, moves and generations."""
+    (promotion,) = _promote_feeds(spark, data_dir, datasets.ENTITY_LISTS, work_dir)
     return stack(
-        each.core.read().select("batch_start", F.lit(each.dataset.name).alias("dataset"), "name")
-        for each in _promote_feeds(spark, data_dir, datasets.ENTITY_LISTS, work_dir)
+        core.read().select("batch_start", F.lit(dataset.name).alias("dataset"), "name")
+        for dataset, core in promotion.core.items()
     )
 
 
@@ -127,13 +150,12 @@ def promote_creatures_species(spark: SparkSession, data_dir: str, work_dir: str
 
 def _promote_one(spark: SparkSession, data_dir: str, dataset: Dataset, work_dir: str | None) -> DataFrame:
     (promotion,) = _promote_feeds(spark, data_dir, [dataset], work_dir)
-    return promotion.core.read()
+    return promotion.core[dataset].read()
 
 
 def _promote_feeds(
     spark: SparkSession, data_dir: str, promoted: Sequence[Dataset], work_dir: str | None
 ) -> list[Promotion]:
-    work = open_workspace(spark, "promotion", work_dir)
-    promotions = [Promotion(work, dataset) for dataset in promoted]
-    promote(promotions, partial(stream_inserts, spark, data_dir))
+    promotions = Promotion.per_feed(open_workspace(spark, "promotion", work_dir), promoted)
+    side_by_side(spark, (partial(each.consume, data_dir) for each in promotions))
     return promotions

@@ -11,7 +11,8 @@ from menagerie.operators.balance import spread
 from menagerie.operators.sets import stack
 from menagerie.plans.extraction.documents import json_answers
 from menagerie.sources.inputs import stream_table
-from menagerie.sources.tables import AppendTable, UpsertTable
+from menagerie.sources.partitioned import PartitionedTable
+from menagerie.sources.tables import UpsertTable
 from menagerie.sources.workspace import open_workspace
 from menagerie.streaming.runner import drain
 
@@ -21,7 +22,7 @@ _MOVE = "struct<name:string,learned_by_creature:array<struct<name:string>>>"
 def stream_extract_learners(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Flatten every arriving move document into one stored row per learner."""
     work = open_workspace(spark, "extract_learners", work_dir)
-    learners = AppendTable(
+    learners = PartitionedTable.by_run(
         work / "learners", "response_id bigint, position int, run_id bigint, creature_name string, move_name string"
     )
 
@@ -33,7 +34,8 @@ def stream_extract_learners(spark: SparkSession, data_dir: str, work_dir: str |
             F.col("payload.learned_by_creature.name").alias("names"),
         )
         rows = moves.distinct().select("*", F.posexplode("names").alias("position", "creature_name"))
-        learners.append_unseen(rows.drop("names"), batch_id, key=["response_id"], near="run_id")
+        with work.draft() as scratch:
+            learners.append(learners.unseen(rows.drop("names"), scratch, key=["response_id", "position"]))
 
     # Only a body that spells out the array's name, or could hide it in escapes, is worth parsing.
     may_be_move = F.col("body").contains("learned_by_creature") | F.col("body").contains("\\u")
@@ -52,15 +54,17 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, work_dir: str | None
     figures_schema = (
         "run_id bigint, window_start timestamp, requests bigint, retries bigint, failures bigint, max_elapsed_ms int"
     )
-    counted = AppendTable(work / "counted_responses", f"response_id bigint, {figures_schema}")
+    counted = PartitionedTable.by_day(work / "counted", f"response_id bigint, {figures_schema}", "window_start")
     health = UpsertTable(work / "fetch_health", figures_schema, key=interval)
 
     def apply(responses: DataFrame, batch_id: int) -> None:
-        counted.append_unseen(_own_figures(responses).distinct(), batch_id, key=["response_id"], near="window_start")
-        new = counted.read_batch(batch_id)
-        figures = stack([health.matching(new, interval, before=batch_id), new]).groupBy(*interval)
-        sums = (F.sum(name).alias(name) for name in ("requests", "retries", "failures"))
-        health.upsert(figures.agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms")), batch_id)
+        with work.draft() as scratch:
+            new = counted.unseen(_own_figures(responses).distinct(), scratch, key=["response_id"])
+            figures = stack([health.matching(new, interval, before=batch_id), new]).groupBy(*interval)
+            sums = (F.sum(name).alias(name) for name in ("requests", "retries", "failures"))
+            health.upsert(figures.agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms")), batch_id)
+            # A response is marked as counted only once its figures are stored.
+            counted.append(new)
 
     drain(stream_table(spark, data_dir, "api_responses").drop("url", "worker", "status"), apply, work, "fetch_health")
     return health.read()

@@ -1,5 +1,7 @@
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -16,6 +18,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# These jobs deploy under the same names into the one SQL catalog, so they must not run at the same time.
+CATALOG_LOCKS = dict.fromkeys(["warehouse_deploy", "data_load_to_warehouse"], threading.Lock())
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -39,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -94,9 +101,13 @@ def check_job(spark, started_scenarios, request, name):
     pool, outcomes = started_scenarios
 
     def check(scenario):
+        def run(each):
+            with CATALOG_LOCKS.get(each, nullcontext()):
+                scenario(spark.newSession(), each)
+
         if request.function not in outcomes:
             names = [case.callspec.params["name"] for case in request.session.items if case.obj is request.function]
-            outcomes[request.function] = {each: pool.submit(scenario, spark.newSession(), each) for each in names}
+            outcomes[request.function] = {each: pool.submit(run, each) for each in names}
         outcomes[request.function][name].result()
 
     return check

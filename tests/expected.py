@@ -35,6 +35,7 @@ EXPECTED_SQL = {
     "load_creatures_moves": streaming_sql.STAGED_MOVES_SQL,
     "load_generations_species": streaming_sql.STAGED_GENERATIONS_SQL,
     "load_creatures_species": streaming_sql.STAGED_SPECIES_SQL,
+    "recover_rejected_files": landing_sql.RECOVERED_LINES_SQL,
     "stream_landing_retention": streaming_sql.FILE_LOCATIONS_SQL,
     "core_promotion": streaming_sql.PROMOTION_REPORT_SQL,
     "promote_resource_lists": warehouse_sql.CORE_LISTS_SQL,
@@ -59,6 +60,7 @@ EXPECTED_SQL = {
     "types_statistics_history": marts_sql.TYPES_HISTORY_SQL,
     "marts_top_ten": marts_sql.TOP_TEN_SQL,
     "landing_to_marts": streaming_sql.LANDED_FIGURES_SQL,
+    "data_load_to_warehouse": streaming_sql.RUN_LAYER_COUNTS_SQL,
     "api_to_marts": streaming_sql.CRAWLED_FIGURES_SQL,
     "api_to_types_statistics": streaming_sql.CRAWLED_TYPES_STATISTICS_SQL,
     "api_to_moves_statistics": streaming_sql.CRAWLED_MOVES_STATISTICS_SQL,
@@ -89,6 +91,7 @@ EXPECTED_SQL = {
     "load_lineage_audit": audits_sql.LOAD_LINEAGE_SQL,
     "load_volume_check": audits_sql.RELOAD_VOLUMES_SQL,
     "mart_input_freshness": audits_sql.INPUT_FRESHNESS_SQL,
+    "generation_reload_check": audits_sql.RELOAD_NEEDS_SQL,
     "name_variants": audits_sql.NAME_VARIANTS_SQL,
     "orphan_references": audits_sql.ORPHANS_SQL,
     "entities_missing_from_marts": audits_sql.MISSING_ENTITIES_SQL,

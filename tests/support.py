@@ -102,8 +102,8 @@ def bag(frame):
 
 
 def stored_rows(folder, *columns):
-    """Some columns of all Parquet files below a work folder, read without Spark."""
-    files = Path(folder.path).rglob("*.parquet")
+    """Some columns of the visible Parquet files below a work folder, read without Spark."""
+    files = (file for file in Path(folder.path).rglob("*.parquet") if "/_" not in str(file).removeprefix(folder.path))
     return Counter(row for file in files for row in _tuples(pq.read_table(file, columns=list(columns))))
 
 

@@ -4,11 +4,14 @@ import csv
 from collections import Counter
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from menagerie import datasets
+from menagerie.plans.extraction import documents
 from menagerie.plans.extraction.crawl import resume_crawl_frontier
 from menagerie.plans.extraction.documents import fetch_with_retry
 from menagerie.plans.extraction.extractors import extract_creatures_types
-from menagerie.plans.extraction.full_load import LandedRuns, data_load
+from menagerie.plans.extraction.full_load import data_load
 from tests import tiny_api
 from tests.support import DataFolder, bag, rows_of, stored_rows
 from tests.tiny_api import BASE_URL
@@ -23,9 +26,10 @@ def test_an_extractor_lands_plain_csv_and_quarantines_failed_urls(spark, data, w
     pages[BASE_URL + "type/grass/"] = {"detail": "moved"}
     pages[BASE_URL + "type/ghost/"] = {"creature": [{"creature": {"name": ' "d", jr'}}]}
     data.run(1, BASE_URL, pages)
-    extract_creatures_types(spark, data.path, work.path)
+    for _ in range(2):
+        extract_creatures_types(spark, data.path, work.path)
 
-    files = Path(work.path, "creatures_types", "version=0").glob("*.csv")
+    files = Path(work.path, "creatures_types", "current").glob("*.csv")
     landed = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert list(landed[0]) == ["creature_name", "creature_type", "run_id"]
     assert sorted(row["creature_name"] for row in landed) == [' "d", jr', "c", "c-alt"]
@@ -44,10 +48,24 @@ def test_a_rerun_replaces_a_runs_output_even_with_nothing(spark, data, work, tmp
     report = data_load(spark, again.path, work.path).where("state != 'landed'").select("dataset", "state")
     assert dict(rows_of(report)) == {"generations_species": "failed", "creatures_species": "skipped"}
 
-    landed = LandedRuns(work / "landed")
-    assert bag(landed.read(datasets.CREATURES_STATS).select("run_id")) == {(1,): 9, (2,): 9}
-    assert bag(landed.read(datasets.GENERATIONS_SPECIES).select("run_id")) == {(1,): 4}
-    assert bag(landed.read(datasets.CREATURES_SPECIES).select("run_id")) == {(1,): 5}
+    def rows_per_run(dataset):
+        return bag(spark.read.csv(f"{work.path}/landed/{dataset.name}", header=True).select("run_id"))
+
+    assert rows_per_run(datasets.CREATURES_STATS) == {("1",): 9, ("2",): 9}
+    assert rows_per_run(datasets.GENERATIONS_SPECIES) == {("1",): 4}
+    assert rows_per_run(datasets.CREATURES_SPECIES) == {("1",): 5}
+
+
+def test_the_type_chain_parses_no_other_document(spark, data, monkeypatch):
+    parse = documents.parse_object
+
+    def parse_unless_foreign(body, schema):
+        is_foreign = F.col(body).rlike('"(stats|learned_by_creature|varieties|creature_species)"')
+        return F.when(is_foreign, F.raise_error("parsed a foreign document")).otherwise(parse(body, schema))
+
+    monkeypatch.setattr(documents, "parse_object", parse_unless_foreign)
+    data.run(1, BASE_URL, tiny_api.documents())
+    assert extract_creatures_types(spark, data.path).count() == 8
 
 
 def test_exhausted_and_pending_urls_are_stored(spark, data, work):

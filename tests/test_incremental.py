@@ -13,7 +13,10 @@ from menagerie.sources.inputs import SCHEMAS
 from tests.support import DataFolder, assert_matches_sql, files_under
 
 INCREMENTAL_JOBS = [
+    "data_load_to_warehouse",
+    "landing_auto_ingest",
     "load_creatures_species",
+    "recover_rejected_files",
     "stream_landing_retention",
     "promote_creatures_stats",
     "core_promotion",
@@ -38,11 +41,11 @@ class Crash(Exception):
     pass
 
 
-def arrivals(data_dir, pieces, whole=()):
+def arrivals(data_dir, pieces):
     """The tables dealt out at random, so that rows come late and copies of a row come apart."""
     tables = {table: pq.read_table(f"{data_dir}/{table}.parquet") for table in SCHEMAS}
     random = np.random.default_rng(1)
-    dealt = {table: random.permutation(len(rows)) % (1 if table in whole else pieces) for table, rows in tables.items()}
+    dealt = {table: random.permutation(len(rows)) % pieces for table, rows in tables.items()}
     return [{table: rows.filter(dealt[table] == piece) for table, rows in tables.items()} for piece in range(pieces)]
 
 
@@ -67,8 +70,7 @@ def test_late_rows_and_a_crash_change_nothing(check_job, odd_sample, doomed, tmp
     def scenario(spark, name):
         data, work = DataFolder(tmp_path / name / "data"), str(tmp_path / name / "work")
         run = partial(JOBS[name], spark, data.path, work)
-        logged_before_their_run = ["api_responses"] if name.startswith("api_to") else []
-        for number, arrival in enumerate(arrivals(odd_sample, 3, whole=logged_before_their_run)):
+        for number, arrival in enumerate(arrivals(odd_sample, 3)):
             for table, rows in arrival.items():
                 data.add_arrow(table, rows)
             if number == 1:

@@ -7,15 +7,20 @@ from collections import Counter
 from itertools import product
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from menagerie.datasets import CREATURES_MOVES, CREATURES_SPECIES, GENERATIONS_SPECIES
 from menagerie.plans.landing.by_header import csv_infer_schema, csv_round_trip
 from menagerie.plans.landing.cleanup import landing_cleanup
 from menagerie.plans.landing.compressed import load_folder
+from menagerie.plans.landing.drop_folder import DropFolder
 from menagerie.sources.folders import Folder
 from menagerie.streaming.end_to_end import landing_folder_to_marts
-from menagerie.streaming.ingest import Loader, load_creatures_moves, load_creatures_species
+from menagerie.streaming.ingest import Loader, landing_auto_ingest, load_creatures_moves, load_creatures_species
+from menagerie.streaming.recovery import recover_rejected_files
 from menagerie.streaming.retention import stream_landing_retention
-from tests.support import at, bag, files_under, rows_of
+from tests.support import at, bag, files_under, rows_of, stored_rows
 
 
 def texts_under(folder, pattern="*.csv"):
@@ -45,7 +50,48 @@ def test_one_bad_id_sends_its_whole_file_to_quarantine(spark, data, work):
     ((*values, editor, modify_date),) = rows_of(load_creatures_species(spark, data.path, work.path))
     assert values == ["a", 7, "home/creatures_species.csv"]
     assert editor and modify_date == at()
-    assert rows_of(Loader(work).quarantine(CREATURES_SPECIES).read().select("content")) == [(bad,)]
+    quarantined = Loader(work).quarantine(CREATURES_SPECIES).read().select("line_number", "line")
+    assert sorted(rows_of(quarantined)) == list(enumerate(bad.splitlines(), 1))
+
+
+def test_one_large_file_is_staged_by_several_tasks_under_the_same_rules(spark, data, work):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    lines = "".join(f"lone\rreturn-{number},{number}\r\n  \n" for number in range(5_000))
+    data.upload("creatures_species.csv", f"\n{lines}last,7,\r")
+    data.upload("creatures_species.csv", f"creature,specie_id\n{lines}ends in a lone return,7\r")
+
+    staged = load_creatures_species(session, data.path, work.path)
+    expected = [*((f"lone\rreturn-{number}", number) for number in range(5_000)), ("last", 7)]
+    assert bag(staged.select("creature_name", "specie_id")) == Counter(expected)
+    assert max(bag(staged.select(F.input_file_name())).values()) < len(expected) / 3
+
+
+def test_each_file_is_loaded_rejected_or_ignored_once_across_a_restart(spark, data, work):
+    outcomes = {
+        data.upload("types.csv", "name,url\nfire,u\n \nfire,u"): ("types", "loaded", 2),
+        data.upload("types.CSV", "name,url\nfire,u\n"): (None, "ignored", 0),
+        data.upload("moves.csv", None): ("moves", "loaded", 0),
+    }
+    landing_auto_ingest(spark, data.path, work.path)
+    outcomes[data.upload("types.csv", "name,url\nwater,u\n")] = ("types", "loaded", 1)
+    outcomes[data.upload("generations_species.csv", 'h\n"a,b",u,i,1\n')] = ("generations_species", "rejected", 0)
+    report = landing_auto_ingest(spark, data.path, work.path)
+    assert sorted(rows_of(report)) == [(file_id, *outcome) for file_id, outcome in outcomes.items()]
+    assert stored_rows(work / "staging", "name") == {("fire",): 2, ("water",): 1}
+
+
+def test_good_lines_of_a_rejected_file_are_staged_and_only_bad_ones_stay(spark, data, work):
+    data.upload("creatures_species.csv", "creature,specie_id\nfine,1\n")
+    file_id = data.upload("creatures_species.csv", 'specie_id,creature\n\n2.5,"a, ""jr"""\nnone,b\n,c')
+    assert sorted(rows_of(recover_rejected_files(spark, data.path, work.path))) == [
+        (file_id, 3, "creatures_species", 'a, "jr"', 3, "recovered"),
+        (file_id, 4, "creatures_species", "b", None, "quarantined"),
+        (file_id, 5, "creatures_species", "c", None, "recovered"),
+    ]
+    assert stored_rows(work / "staging", "creature_name") == Counter([("fine",), ('a, "jr"',), ("c",)])
+    assert stored_rows(work / "rejected_files", "line") == {("none,b",): 1}
 
 
 def test_a_backlog_can_be_cut_into_several_batches(spark, data, work):
@@ -88,24 +134,59 @@ def test_files_compressed_by_other_tools_load_like_plain_ones(spark, tmp_path):
     ]
 
 
-def test_files_dropped_into_a_real_folder_reach_the_marts_once(spark, work, tmp_path):
-    def drop(path, content, landed):
-        file = tmp_path / "drop zone" / path
+@pytest.fixture
+def drop(tmp_path):
+    def put(path, content, landed):
+        file = put.root / path
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(content)
         os.utime(file, (landed.timestamp(), landed.timestamp()))
 
-    def figures():
-        marts = landing_folder_to_marts(spark, str(tmp_path / "drop zone"), work.path)
+    put.root = tmp_path / "drop zone"
+    return put
+
+
+def test_new_and_overwritten_files_of_a_drop_folder_reach_the_marts_once(spark, work, drop):
+    def figures(**options):
+        marts = landing_folder_to_marts(spark, str(drop.root), work.path, **options)
         return dict(rows_of(marts.select("row_key", "amount")))
 
-    drop("north+é/monday/creatures_types.csv", b"creature,type\na,fire\na,fire\nb,fire\n", at(days=30))
-    drop("north+é/monday/old/creatures_types.csv", b"creature,type\nz,stray\n", at(days=30))
-    assert figures() == {"fire": 2}
+    drop("north+é/creatures_types.csv", b"creature,type\na,fire\na,fire\nb,fire\n", at(days=30))
+    drop("north+é/old/creatures_types.csv", b"creature,type\nz,stray\n", at(days=30))
+    drop("west/creatures_types.csv", b"creature,type\nw,grass\n", at(days=30))
+    assert figures() == {"fire": 2, "grass": 1}
 
-    drop("south/long ago/creatures_types.csv.gz", gzip.compress(b"creature,type\nc,water\n"), at())
-    assert figures() == {"fire": 2, "water": 1}
+    drop("north+é/creatures_types.csv", b"creature,type\na,fire\n", at(days=31))
+    drop("south/creatures_types.csv.gz", gzip.compress(b"creature,type\r\nc,water\r\n"), at())
+    assert figures(archive=True) == {"fire": 3, "grass": 1, "water": 1}
     assert bag(spark.sql("SELECT filename FROM staging.creatures_types")) == {
-        ("north+é/creatures_types.csv",): 3,
+        ("north+é/creatures_types.csv",): 4,
         ("south/creatures_types.csv",): 1,
+        ("west/creatures_types.csv",): 1,
     }
+    assert sorted(str(file.relative_to(drop.root)) for file in files_under(drop.root)) == [
+        "_archive/0/west/creatures_types.csv",
+        "_archive/1/north+é/creatures_types.csv",
+        "_archive/1/south/creatures_types.csv.gz",
+        "north+é/old/creatures_types.csv",
+    ]
+
+
+def test_a_stopped_visit_is_completed_although_its_file_was_overwritten(spark, work, drop, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    folder = DropFolder(Folder(spark, str(drop.root)), Loader(work, [CREATURES_MOVES]))
+    drop("home/creatures_moves.csv", b"creature,move\na,hex\n", at())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Loader, "load", stop)
+        folder.visit()
+    drop("home/creatures_moves.csv", b"", at(days=1))
+    folder.visit()
+    written = files_under(work.path)
+    folder.visit()
+
+    assert files_under(work.path) == written
+    history = folder.history().select("visit", "overwrote", "state", "staged_rows")
+    assert sorted(rows_of(history)) == [(0, False, "loaded", 1), (1, True, "loaded", 0)]
+    assert stored_rows(work / "staging", "creature_name") == {("a",): 1}

@@ -2,29 +2,78 @@
 
 from menagerie.datasets import CREATURES_STATS, CREATURES_TYPES
 from menagerie.plans.marts.reports import stats_statistics, types_statistics
-from menagerie.streaming.end_to_end import api_to_marts, api_to_stats_statistics
+from menagerie.streaming.crawled_runs import data_load_to_warehouse
+from menagerie.streaming.end_to_end import api_to_marts, api_to_stats_statistics, api_to_types_statistics
 from tests import tiny_api
 from tests.support import rows_of, stored_rows
 from tests.tiny_api import BASE_URL
 
 
-def test_one_run_gives_the_known_marts_and_a_second_multiplies_them(spark, data, work):
-    def figures():
-        return {tuple(key): amount for *key, amount in rows_of(api_to_marts(spark, data.path, work.path))}
+def assert_known_marts(spark, namespace=""):
+    def report(subject):
+        return spark.table(f"{namespace}{subject}_statistics_report")
 
-    data.run(1, BASE_URL, tiny_api.documents())
-    once = figures()
     ranking = [(3, None, 1), (2, 0, 1), (2, 1, 0), (1, 1, None)]
-    for view, names in [("types", "fire grass water ghost"), ("moves", "tackle ember splash hex")]:
-        assert rows_of(spark.table(f"{view}_statistics")) == [(name, *row) for name, row in zip(names.split(), ranking)]
-    assert rows_of(spark.table("stats_statistics")) == [("c", 109), ("b", 60), ("c-alt", 60), ("a", 45), ("d", 5)]
-    assert rows_of(spark.sql("SELECT `Creature Type`, I, II, VIII FROM types_generations_statistics_report")) == [
+    for subject, names in [("types", "fire grass water ghost"), ("moves", "tackle ember splash hex")]:
+        assert rows_of(report(subject)) == [(name, *row) for name, row in zip(names.split(), ranking)]
+    assert report("moves").columns == ["Move name", "Attack usage", "Delta from next rank", "Delta from previous rank"]
+    assert rows_of(report("stats")) == [("c", 109), ("b", 60), ("c-alt", 60), ("a", 45), ("d", 5)]
+    assert rows_of(report("types_generations").select("Creature Type", "I", "II", "VIII")) == [
         ("fire", 2, 1, 0),
         ("ghost", 0, 0, 0),
         ("grass", 1, 0, 0),
         ("water", 0, 2, 0),
     ]
 
+
+def test_landed_files_give_the_known_marts_in_the_deployed_warehouse(spark, data, work):
+    data.run(1, BASE_URL, tiny_api.documents())
+    report = data_load_to_warehouse(spark, data.path, work.path)
+    assert (1, "creatures_types", "loaded", 8, 8) in rows_of(report)
+    assert_known_marts(spark.newSession(), "data_marts.")
+
+
+def test_the_warehouse_load_is_blind_to_quotes_and_rejects_a_dataset_whole(spark, data):
+    pages = tiny_api.documents()
+    del pages[BASE_URL + "move/hex/"]
+    pages[BASE_URL + "creature-species/1/"]["varieties"].append({"creature": {"name": "a, jr"}})
+    pages[BASE_URL + "creature/d/"]["stats"] += [{"base_stat": text, "stat": {"name": "vigor"}} for text in ("05", "x")]
+    pages[BASE_URL + "type/void/"]["creature"] = [{"creature": {"name": name}} for name in ("#1", " x ", 'y,"z"')]
+    data.run(1, BASE_URL, pages)
+    report = {dataset: rest for _, dataset, *rest in rows_of(data_load_to_warehouse(spark, data.path))}
+    assert report["creatures_moves"] == ["not_landed", 0, 0]
+    assert report["creatures_species"] == ["rejected", 0, 0]
+    assert report["creatures_stats"] == ["loaded", 11, 9]
+    assert {("#1", "void"), (" x ", "void"), ('"y', '""z"""')} <= set(rows_of(spark.table("warehouse.creatures_types")))
+
+
+def test_late_answers_add_and_change_documents(spark, data, work):
+    def counts():
+        mart = api_to_types_statistics(spark, data.path, work.path)
+        return dict(rows_of(mart.select("creature_type", "creature_count")))
+
+    pages, fire = tiny_api.documents(), BASE_URL + "type/fire/"
+    late = pages.pop(fire)
+    data.run(1, BASE_URL, {})
+    assert counts() == {}
+    data.answer(1, [(url, 1, body) for url, body in pages.items()])
+    assert counts() == {"water": 2, "grass": 2, "ghost": 1}
+    assert stored_rows(work / "failed_urls", "url") == {(fire,): 1}
+    data.answer(1, [(fire, 2, late)])
+    assert counts() == {"fire": 3, "water": 2, "grass": 2, "ghost": 1}
+    assert stored_rows(work / "failed_urls", "url") == {}
+    data.answer(1, [(fire, 1, {"creature": [{"creature": {"name": "only"}}]})])
+    assert counts() == {"fire": 1, "water": 2, "grass": 2, "ghost": 1}
+
+
+def test_one_run_gives_the_known_marts_and_a_second_multiplies_them(spark, data, work):
+    def figures():
+        return {tuple(key): amount for *key, amount in rows_of(api_to_marts(spark, data.path, work.path))}
+
+    data.run(1, BASE_URL, tiny_api.documents())
+    once = figures()
+    assert_known_marts(spark)
+
     data.run(2, BASE_URL, tiny_api.documents())
     assert figures() == {key: amount * (8 if key[0] == "types_generations" else 2) for key, amount in once.items()}
 

@@ -1,15 +1,17 @@
 """Stored tables and work folders."""
 
+import gzip
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from menagerie.sources.files import move_files, open_files, write_files
+from menagerie.sources.files import list_files, move_files, write_files
 from menagerie.sources.folders import Folder
 from menagerie.sources.formats import read_csv_by_header
-from menagerie.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from menagerie.sources.partitioned import PartitionedTable
+from menagerie.sources.tables import AppendTable, OutputTable, SnapshotTable, UpsertTable
 from menagerie.sources.workspace import open_workspace
 from tests.support import files_under, rows_of
 
@@ -27,7 +29,6 @@ def test_a_replayed_or_empty_batch_writes_nothing(work, frame):
     written = files_under(work.path)
     table.append(frame(a=2), 0)
     table.append(frame(), 1)
-    table.append_unseen(frame(a=3), 2, key=["key"])
     assert files_under(work.path) == written
     assert rows_of(table.read()) == [("a", 1)]
 
@@ -42,6 +43,42 @@ def test_a_failed_write_leaves_the_old_version_in_force(work, frame):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_an_output_is_replaced_whole_or_not_at_all(spark, work, frame):
+    table = OutputTable(work / "table", SCHEMA)
+    table.replace(frame(a=1))
+    table.replace(frame(b=2))
+    with pytest.raises(PySparkException, match="lost"):
+        table.replace(frame(c=3).withColumn("value", F.raise_error("lost").cast("int")))
+    assert rows_of(spark.read.parquet(table.path)) == [("b", 2)]
+    assert rows_of(spark.read.parquet(table.folder.path, recursiveFileLookup=True)) == [("b", 2)]
+
+
+def test_a_partition_that_a_killed_swap_took_away_comes_back(work, frame):
+    table = PartitionedTable(work / "table", SCHEMA, F.col("value"))
+    table.append(frame(a=1, b=2))
+    Path(table.folder.path, "_swapping").mkdir()
+    Path(table.folder.path, "part=1").rename(Path(table.folder.path, "_swapping", "part=1"))
+    assert sorted(rows_of(table.read())) == [("a", 1), ("b", 2)]
+
+
+def test_many_small_appends_are_compacted(work, frame):
+    table = PartitionedTable(work / "table", SCHEMA, F.lit(0))
+    table.MOST_SMALL_FILES = 3
+    for value in range(8):
+        table.append(frame(a=value))
+    assert sorted(rows_of(table.read())) == [("a", value) for value in range(8)]
+    assert len(table.read().inputFiles()) <= 3
+
+
+def test_replacing_groups_rewrites_only_their_partitions(work, frame):
+    table = PartitionedTable(work / "table", SCHEMA, F.length("key"))
+    table.append(frame(a=1, b=1, cc=1, ddd=1))
+    untouched = files_under((table.folder / "part=3").path)
+    table.replace_groups(frame(a=0, cc=0, eeee=0).select("key"), frame(a=2, eeee=2))
+    assert dict(rows_of(table.read())) == {"a": 2, "b": 1, "ddd": 1, "eeee": 2}
+    assert files_under((table.folder / "part=3").path) == untouched
+
+
 def test_a_writer_removes_only_its_own_old_versions(work, frame):
     SnapshotTable(work / "table", SCHEMA).replace(frame(a=0))
     table = SnapshotTable(work / "table", SCHEMA)
@@ -92,8 +129,9 @@ def test_tasks_that_write_or_move_files_can_be_run_again(spark, work):
     files = spark.createDataFrame([("in/1.csv", "out/1.csv", "é\r\n"), ("in/2.csv.gz", "out/2.csv.gz", None)], columns)
     for step in (write_files(work, files), move_files(work, files, "location", "target")):
         assert rows_of(step) == rows_of(step)
-    moved = open_files(work, files.select(F.col("target").alias("location")))
-    assert dict(rows_of(moved)) == {"out/1.csv": "é\r\n", "out/2.csv.gz": ""}
+    assert sorted(rows_of(list_files(work).select("location"))) == [("out/1.csv",), ("out/2.csv.gz",)]
+    assert Path(work.path, "out/1.csv").read_bytes() == "é\r\n".encode()
+    assert gzip.decompress(Path(work.path, "out/2.csv.gz").read_bytes()) == b""
     assert len(files_under(work.path)) == 2
 
 
