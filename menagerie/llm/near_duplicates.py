@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,15 +24,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.llm.batches import changes, map_batches, map_groups, offsets_of, owners
+from menagerie.llm.batches import changes, map_batches, map_groups, map_partitions, offsets_of, owners
 from menagerie.llm.chosen_path import SIGNATURE_SIZE, Forest, signatures
 from menagerie.llm.corpus import ids_and_texts, without
 from menagerie.llm.words import Words, shingle_sets
 from menagerie.operators.graph import connected_components
+from menagerie.operators.ranking import first_per_group
 from menagerie.operators.sets import look_up, stack
 from menagerie.sources.workspace import materialize
 
-_SHINGLES_PER_BLOCK = 500_000
+# A block is full once it has ``block_size`` documents, or this much text.
+_BLOCK_BYTES = 3 << 20
+_LINKS_PER_TASK = 1_000_000
 _SHINGLES_PER_PRODUCT = 8192
 
 
@@ -49,6 +52,7 @@ class NearDuplicateSearch:
     min_percent: int = 80
     recall: float = 0.99999
     leaf_size: int = 256
+    block_size: int = 768
     levels_per_step: int = 4
     steps: int = 2
 
@@ -72,13 +76,12 @@ def group_near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDup
     docs = ids_and_texts(docs)
     sketches = materialize(_sketches(docs, search))
     comparable = sketches.dropna()
-    firsts = comparable.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    copies = look_up(comparable.select("doc_id", "fingerprint"), firsts, ["fingerprint"])
-    copies = materialize(copies.where(F.col("doc_id") > F.col("first_id")))
-    representatives = comparable.join(copies, ["doc_id", "fingerprint"], "left_anti")
+    firsts = comparable.groupBy("fingerprint").agg(F.min("doc_id").alias("linked_to"), F.count("*").alias("copies"))
+    copies = look_up(comparable, materialize(firsts.where(F.col("copies") > 1)), ["fingerprint"])
+    leaves = _leaves(first_per_group(comparable, ["fingerprint"], ["doc_id"]), search)
 
-    links = _links(docs, _pools(representatives, search), search).union(copies.select("doc_id", "first_id"))
-    roots = connected_components(links).withColumnRenamed("node", "doc_id")
+    links = _links(docs, leaves, search).union(materialize(copies.select("doc_id", "linked_to")))
+    roots = connected_components(_contracted(links)).withColumnRenamed("node", "doc_id")
     grouped = sketches.join(roots, "doc_id", "left")
     component_id = F.coalesce("root", "doc_id").alias("component_id")
     return grouped.select("doc_id", "n_shingles", component_id, F.isnull("root").alias("kept"))
@@ -105,8 +108,8 @@ def _sketches(docs: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     return map_batches(docs, sketch, "doc_id bigint, n_shingles bigint, fingerprint binary, signature binary")
 
 
-def _pools(sketches: DataFrame, search: NearDuplicateSearch) -> DataFrame:
-    """Each ``doc_id`` with every ``pivot`` that it shares a leaf with, and the ``load`` that it adds to a block."""
+def _leaves(sketches: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+    """Each ``doc_id`` with the ``pivot`` of every leaf that it shares with another document."""
     forest = search.forest()
 
     def descend(batch: pa.RecordBatch) -> Mapping:
@@ -119,46 +122,58 @@ def _pools(sketches: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     for steps_left in reversed(range(search.steps)):
         members = map_batches(frontier.select("doc_id", "signature", "nodes"), descend, "node bigint, doc_id bigint")
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
-        shared = materialize(look_up(members, nodes.where(F.col("size") > 1), ["node"]))
+        # The shared nodes grow with the corpus, as do the candidates further on, so neither is ever broadcast.
+        shared = materialize(look_up(members, nodes.where(F.col("size") > 1).hint("merge"), ["node"]))
         branches_on = (F.col("size") > search.leaf_size) & F.lit(steps_left > 0)
         leaves.append(shared.where(~branches_on))
         if shared.where(branches_on).isEmpty():
             break
         large_nodes = shared.where(branches_on).groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
         frontier = sketches.join(large_nodes, "doc_id")
+    return stack(leaves)
 
-    load = (F.max("n_shingles") / _SHINGLES_PER_BLOCK + 1 / search.leaf_size).alias("load")
-    return stack(leaves).select("pivot", "doc_id").distinct().join(sketches.groupBy("doc_id").agg(load), "doc_id")
 
-
-def _links(docs: DataFrame, pools: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _links(docs: DataFrame, leaves: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """Pairs of ids that connect all that is linked within any pool."""
-    placed = materialize(_with_block_count(pools, "n_blocks"))
-    pools_of = placed.groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "n_blocks", "load")).alias("pools"))
-    members = materialize(docs.join(pools_of, "doc_id")).select("doc_id", "text", F.inline("pools"))
+    pools_of = leaves.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"))
+    load = F.octet_length("text") / _BLOCK_BYTES + 1 / search.block_size
+    candidates = materialize(docs.join(pools_of.hint("merge"), "doc_id").withColumn("load", load))
+    members = candidates.select("doc_id", "text", "load", F.explode("pivots").alias("pivot"))
+    large_pools = materialize(_block_counts(members, "n_blocks").where(F.col("n_blocks") > 1))
 
     is_pivot = F.col("doc_id") == F.col("pivot")
     blocks = F.when(is_pivot, _all_blocks("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
-    within = _compare(members.withColumn("block", F.explode(blocks)), ["block"], search)
-
-    apart = placed.where((F.col("n_blocks") > 1) & ~is_pivot)
-    apart = apart.join(within.where(F.col("linked_to") == F.col("pivot")), ["pivot", "doc_id"], "left_anti")
-    apart = materialize(_with_block_count(apart, "n_apart").select("pivot", "doc_id", "n_apart"))
-    if apart.isEmpty():
+    placed = look_up(members, large_pools, ["pivot"], "left").fillna({"n_blocks": 1})
+    within = _compare(placed.withColumn("block", F.explode(blocks)), ["block"], search)
+    if large_pools.isEmpty():
         return within.drop("pivot")
 
-    members = members.where(F.col("n_blocks") > 1)
-    visitors = members.join(apart, ["pivot", "doc_id"]).withColumn("party", _own_block("n_apart"))
-    hosts = look_up(members, apart.drop("doc_id").distinct(), ["pivot"]).withColumn("block", _own_block("n_blocks"))
+    connected = within.where(F.col("linked_to") == F.col("pivot"))
+    crowd = look_up(members, large_pools, ["pivot"]).join(connected, ["pivot", "doc_id"], "left")
+    crowd = materialize(crowd.withColumn("is_apart", F.isnull("linked_to") & ~is_pivot))
+    crowd = look_up(crowd, materialize(_block_counts(crowd.where("is_apart"), "n_parties")), ["pivot"])
+    visitors = crowd.where("is_apart").withColumn("party", _own_block("n_parties"))
+    hosts = crowd.withColumn("block", _own_block("n_blocks"))
     meetings = [
         visitors.withColumn("block", F.explode(_all_blocks("n_blocks"))),
-        hosts.withColumn("party", F.explode(_all_blocks("n_apart"))),
+        hosts.withColumn("party", F.explode(_all_blocks("n_parties"))),
     ]
     return within.union(_compare(stack(meetings), ["block", "party"], search)).drop("pivot")
 
 
-def _with_block_count(members: DataFrame, name: str) -> DataFrame:
-    return look_up(members, members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias(name)), ["pivot"])
+def _contracted(links: DataFrame) -> DataFrame:
+    """Links with the same components, of which each task has turned its share into stars. That saves most steps."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:
+        ids, ends = np.unique(np.hstack([np.stack(batch.columns) for batch in batches]), return_inverse=True)
+        yield {"doc_id": ids, "linked_to": ids[_first_connected(len(ids), *ends.reshape(2, -1))]}
+
+    shares = links.repartition(links.count() // _LINKS_PER_TASK + 1)
+    return map_partitions(shares, contract, "doc_id bigint, linked_to bigint")
+
+
+def _block_counts(members: DataFrame, name: str) -> DataFrame:
+    return members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias(name))
 
 
 def _own_block(count: str) -> Column:
@@ -179,7 +194,8 @@ def _compare(members: DataFrame, tile_within_pool: list[str], search: NearDuplic
         for start, end in pairwise([*np.flatnonzero(changes(batch["tile"].to_numpy())), batch.num_rows]):
             common = _intersection_sizes(shingles[bounds[start] : bounds[end]], sizes[start:end])
             either = np.add.outer(sizes[start:end], sizes[start:end]) - common
-            first[start:end] = start + _first_connected(100 * common >= search.min_percent * either)
+            linked = np.nonzero(np.triu(100 * common >= search.min_percent * either, 1))
+            first[start:end] = start + _first_connected(end - start, *linked)
         ids = batch["doc_id"].to_numpy()
         moved = ids[first] != ids
         return {"pivot": batch["pivot"].filter(moved), "doc_id": ids[moved], "linked_to": ids[first][moved]}
@@ -199,15 +215,14 @@ def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         incidence = np.zeros((len(sizes), column[end - 1] - column[start] + 1), np.float32)
         incidence[row[start:end], column[start:end] - column[start]] = 1
         common += (incidence @ incidence.T).astype(np.int64)
-    np.fill_diagonal(common, sizes)
     return common
 
 
-def _first_connected(is_linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row of its connected component."""
-    first = np.arange(len(is_linked))
-    while True:
-        nearer = np.where(is_linked, first, first[:, None]).min(axis=1)
-        if (nearer == first).all():
-            return first
-        first = nearer[nearer]
+def _first_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each node of a graph given by its edges, the first node of its connected component."""
+    first = np.arange(n_nodes)
+    while (first[one] != first[other]).any():
+        np.minimum.at(first, np.maximum(first[one], first[other]), np.minimum(first[one], first[other]))
+        while (first != first[first]).any():
+            first = first[first]
+    return first

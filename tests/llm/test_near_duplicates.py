@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from menagerie.llm import near_duplicates
 from menagerie.llm.chosen_path import Forest, signatures
 from menagerie.llm.near_duplicates import NearDuplicateSearch, drop_near_duplicates, group_near_duplicates
 from menagerie.llm.queries import near_duplicate_groups
@@ -45,11 +46,13 @@ def test_thresholds_chains_case_and_odd_texts(spark):
     assert result.where("kept != (doc_id = component_id)").isEmpty()
 
 
-def test_a_group_far_larger_than_a_block_loses_no_link(spark):
+def test_a_group_far_larger_than_a_block_loses_no_link(spark, monkeypatch):
     pick, base = random.Random(0), prose("base", 120)
     edits = (pick.sample(range(120), pick.randint(0, 5)) for _ in range(400))
     rows = list(enumerate(with_words_replaced(base, places, pick.choice("xy")) for places in edits))
-    result = group_near_duplicates(documents(spark, rows), NearDuplicateSearch(min_percent=85, leaf_size=16))
+    monkeypatch.setattr(near_duplicates, "_LINKS_PER_TASK", 500)
+    search = NearDuplicateSearch(min_percent=85, leaf_size=16, block_size=16)
+    result = group_near_duplicates(documents(spark, rows), search)
     expected = plain.components(rows, 85)
     assert 20 < len({root for _, root in expected.values()}) < 380
     assert by_id(result, "n_shingles", "component_id") == expected
