@@ -37,11 +37,17 @@ class Resampling:
 
     In each bucket the target model starts out like the corpus model, with the weight of ``prior_count`` features, so
     a rare feature says little either way. It is fitted to at most ``max_target_documents``, drawn at random.
+
+    A log ratio grows with a document's length. So that length does not decide the draw, a longer document weighs as
+    much as ``passage_words`` of its words do on average. It resembles the target unless its log ratio per word is
+    more than ``tolerance`` below zero.
     """
 
     buckets: int = 1 << 15
     prior_count: float = 50.0
     max_target_documents: int = 50_000
+    passage_words: int = 256
+    tolerance: float = 0.5
     seed: int = 0
 
 
@@ -56,8 +62,8 @@ def resample(
     """One row per input row: ``doc_id``, ``log_weight``, and whether it is ``kept`` as one of the ``k`` drawn.
 
     The target is the documents whose ``doc_id`` is in ``target_ids``. By default ``k`` is the number of documents
-    that the target model explains at least as well as the corpus model, so a clean corpus loses little. The noise is
-    a hash of the id, and a task that runs again draws the same.
+    that resemble it, so a corpus without junk loses nothing. The noise is a hash of the id, and a task that runs again
+    draws the same.
 
     A null or empty text has no weight and is never kept. With an empty target all other weights are equal, and by
     default all those documents are kept. Rows that tie for the last place, as repeated rows do, are all kept. A null
@@ -69,15 +75,19 @@ def resample(
     def weigh(batch: pa.RecordBatch) -> Mapping:
         words = Words.of(batch["text"])
         per_word = sum(log_ratios[buckets] for buckets in _features(words, settings.buckets))
-        weights = np.bincount(owners(words.sizes), per_word, batch.num_rows)
-        return {"doc_id": batch["doc_id"], "log_weight": pa.array(weights, mask=words.sizes == 0)}
-
-    weighted = materialize(map_batches(docs, weigh, "doc_id bigint, log_weight double"))
-    k = weighted.where(F.col("log_weight") >= 0).count() if k is None else k
+        mean = np.bincount(owners(words.sizes), per_word, batch.num_rows) / np.maximum(words.sizes, 1)
+        return {
+            "doc_id": batch["doc_id"],
+            "log_weight": pa.array(mean * np.minimum(words.sizes, settings.passage_words), mask=words.sizes == 0),
+            "resembles": (words.sizes > 0) & (mean >= -settings.tolerance),
+        }
+
+    weighted = materialize(map_batches(docs, weigh, "doc_id bigint, log_weight double, resembles boolean"))
+    k = weighted.where("resembles").count() if k is None else k
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id"), 12) + 0.5) / 2**52
     key = F.floor((F.col("log_weight") - F.log(-F.log(uniform))) * _KEY_STEPS)
     lowest_kept = top_k_bound(weighted.select(key.alias("key")).dropna(), k)
-    return weighted.withColumn("kept", F.coalesce(key >= F.lit(lowest_kept), F.lit(False)))
+    return weighted.drop("resembles").withColumn("kept", F.coalesce(key >= F.lit(lowest_kept), F.lit(False)))
 
 
 def keep_resampled(

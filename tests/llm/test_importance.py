@@ -21,6 +21,11 @@ def test_held_out_labels_are_met(spark, medium_sample):
     assert mean(kept[doc_id] for doc_id, quality in held_out.items() if not quality) <= 0.1
 
 
+def test_a_corpus_without_junk_loses_nothing(spark):
+    docs = documents(spark, [(n, prose(n, 20 + 10 * n)) for n in range(200)])
+    assert keep_resampled(docs, ids(spark, range(0, 200, 3))).count() == 200
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     rows = [(n, "liked" if n % 2 else "other") for n in range(40_000)]
     target = ids(spark, (n for n in range(40_000) if n % 2 or n % 6 == 0))
