@@ -31,6 +31,7 @@ _LEAKS = "doc_id bigint, item_id bigint, similarity double, start_word bigint, e
 
 # Odd widths, so that no bit of a fingerprint is a tie. Items of similar length share one.
 _WIDTHS = (1, 3, 5, 7, 9, 11, 15, 19, 23, 31, 39, 47, 63, 79, 95, 127, 159, 191, MAX_WINDOW)
+_SHINGLE_SLOTS = 1 << 22
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -144,12 +145,16 @@ class _ItemIndex:
         windows = zip(words, n_windows, self._width)
         fingerprints = [WindowFingerprints(each).at(np.arange(count), width) for each, count, width in windows]
         self._index = HammingIndex(np.concatenate(fingerprints), search.radius)
+        self._may_be_wanted = np.zeros(_SHINGLE_SLOTS, bool)
+        self._may_be_wanted[np.concatenate(self._shingles) & (_SHINGLE_SLOTS - 1)] = True
+        self._fewest = np.array([int(search.min_similarity * each.sum() / each.max()) for each in self._weights])
 
     def leaks(self, docs: pa.RecordBatch) -> Mapping:
         hashes, offsets = _word_hashes(docs["text"])
+        shingles = run_hashes(hashes, self._search.shingle_words).view(np.int64)
         best = {}
-        for text, item, start in self._candidates(hashes, offsets):
-            match = self._verified(item, hashes[offsets[text] : offsets[text + 1]], start)
+        for text, item, low, high in self._with_enough_shingles(self._candidates(hashes, offsets), shingles):
+            match = self._verified(item, shingles[low:high], low - int(offsets[text]))
             if match and match[0] > best.get((text, item), (0,))[0]:
                 best[text, item] = match
         rows = [(docs["doc_id"][text].as_py(), self._ids[item], *match) for (text, item), match in best.items()]
@@ -160,21 +165,31 @@ class _ItemIndex:
         piece = max(math.ceil(self._search.min_similarity * (item_words - overlap)), 1) + overlap
         return max(width for width in _WIDTHS if width + _stride(width) - 1 <= piece)
 
-    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
-        """Ascending triples of a text, an item, and the word of the text at which the item would start."""
+    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Rows of a text, an item, and the range of shingles where it would stand, with room for inserted words."""
         fingerprints, found = WindowFingerprints(hashes), []
         for width in np.unique(self._width).tolist():
             starts, texts = window_starts(offsets, width, _stride(width))
             window, entry = self._index.near(fingerprints.at(starts, width))
-            item_start = starts[window] - offsets[texts[window]] - self._offset[entry]
-            found.append(np.column_stack((texts[window], self._item[entry], item_start)))
-        return np.unique(np.concatenate(found), axis=0).tolist()
-
-    def _verified(self, item: int, words: np.ndarray, start: int) -> tuple[float, int, int] | None:
-        """The similarity and bounds of the item at about ``start``, if it is there. Inserted words get some room."""
-        size, length = int(self._sizes[item]), self._search.shingle_words
-        low, high = max(start - size // 4, 0), start + size + size // 4
-        present, wanted = run_hashes(words[low:high], length).view(np.int64), self._shingles[item]
+            text, item, start = texts[window], self._item[entry], starts[window] - self._offset[entry]
+            size = self._sizes[item]
+            low = np.maximum(start - size // 4, offsets[text])
+            high = np.minimum(start + size + size // 4, offsets[text + 1]) - self._search.shingle_words + 1
+            found.append(np.column_stack((text, item, low, high))[low < high])
+        return np.concatenate(found)
+
+    def _with_enough_shingles(self, candidates: np.ndarray, shingles: np.ndarray) -> list[list[int]]:
+        """The distinct candidates in order, without those that hold too few of the block's shingles to be similar.
+
+        Those are many: a text that repeats one word is near every window in which that word prevails.
+        """
+        wanted_before = offsets_of(self._may_be_wanted[shingles & (_SHINGLE_SLOTS - 1)])
+        _, item, low, high = candidates.T
+        return np.unique(candidates[wanted_before[high] - wanted_before[low] >= self._fewest[item]], axis=0).tolist()
+
+    def _verified(self, item: int, present: np.ndarray, first_word: int) -> tuple[float, int, int] | None:
+        """The item's similarity to a stretch of shingles and its bounds there, if it is similar enough."""
+        wanted = self._shingles[item]
         slots = np.searchsorted(wanted, present)
         hits = np.flatnonzero(wanted.take(slots, mode="clip") == present)
         if not len(hits):
@@ -182,4 +197,4 @@ class _ItemIndex:
         similarity = round(float(self._weights[item][np.unique(slots[hits])].sum() / self._weights[item].sum()), 9)
         if similarity < self._search.min_similarity:
             return None
-        return similarity, low + int(hits[0]), low + int(hits[-1]) + length
+        return similarity, first_word + int(hits[0]), first_word + int(hits[-1]) + self._search.shingle_words
