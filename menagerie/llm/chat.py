@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from menagerie.llm.corpus import or_empty
+from menagerie.operators.balance import ROWS_PER_TASK
+from menagerie.operators.ranking import first_per_group
 from menagerie.operators.sets import look_up
 from menagerie.sources.workspace import materialize
 
@@ -22,8 +24,7 @@ TURN_END = "<|im_end|>\n"
 # The two marks, the role and the two line ends of a turn.
 _TEMPLATE_TOKENS = 5
 
-# Prefix sums run over slices of 2 ** 12 turn numbers, so that no task has to sort a whole conversation.
-_SLICE_BITS = 12
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -55,24 +56,27 @@ def unescape(text: Column) -> Column:
 
 
 def format_windows(
-    turns: DataFrame, budget: WindowBudget = WindowBudget(), count_tokens: Callable[[Column], Column] = estimate_tokens
+    turns: DataFrame,
+    budget: WindowBudget = WindowBudget(),
+    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    turns_per_part: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """One row per window of the turns ``(conv_id, turn, role, text)``.
+    """One row per window of the turns ``(conv_id, turn, role, text)``. The texts are shuffled once.
 
-    A window has its ``conv_id``, the position ``first_new_turn`` that orders it, its ``text`` and ``n_tokens``, the
-    number ``n_context_turns`` of leading turns that earlier windows hold too, and its ``loss_spans`` as ``start`` and
-    exclusive ``end`` in code points. No turn is ever cut: one that does not fit beside the system turn gets a window
-    of its own, which is marked ``over_budget``.
+    A window has its ``conv_id``, the ``part`` and the position ``first_new_turn`` that order it, its ``text`` and
+    ``n_tokens``, the number ``n_context_turns`` of leading turns that earlier windows hold too, and its ``loss_spans``
+    as ``start`` and exclusive ``end`` in code points. No turn is ever cut: one that does not fit beside the system turn
+    gets a window of its own, which is marked ``over_budget``. A conversation of more than ``turns_per_part`` turns is
+    formatted in parts, by several tasks. Each part starts with the system turn and without history.
 
     Turns are ordered by ``turn``, nulls last, and then by role and text. Repeated rows are turns of their own. A null
     role or text is empty, and rows without a ``conv_id`` form one conversation. Further columns are ignored, and no
     rows give no windows.
     """
-    placed = materialize(_with_prefix_sums(turns, count_tokens))
-    members = look_up(_wanted_turns(_new_spans(placed, budget), budget), placed, ["conv_id", "position"])
-    is_new = F.col("position") >= F.col("first_new_turn")
-    fits = F.col("system_tokens") + F.col("span_end") - F.col("tokens_before") <= budget.tokens
-    windows = _render(members.where(is_new | _is_system_turn() | fits).withColumn("is_new", is_new))
+    turns = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    tokens = count_tokens(escape(F.col("text"))) + _TEMPLATE_TOKENS
+    parts = _in_parts(turns, turns_per_part).withColumn("tokens", tokens)
+    windows = _render(_window_members(_with_spans(parts, budget), budget))
     return windows.withColumn("over_budget", F.col("n_tokens") > budget.tokens)
 
 
@@ -91,89 +95,88 @@ def read_back(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"new_turns": F.transform(new, parse), "loss_text": loss_text})
 
 
-def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Give each turn its ``position``, the ``tokens_before`` it, and its conversation's ``system_tokens``."""
-    turns = turns.select(
-        "conv_id",
-        "turn",
-        F.shiftright(F.col("turn").cast("bigint"), _SLICE_BITS).alias("slice"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-        (count_tokens(escape(or_empty("text"))) + _TEMPLATE_TOKENS).alias("tokens"),
-    )
-    in_slice = Window.partitionBy("conv_id", "slice").orderBy("turn", "role", "text")
-    so_far = F.sum("tokens").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    turns = materialize(turns.withColumns({"rank": F.row_number().over(in_slice) - 1, "so_far": so_far}))
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
 
-    opening_system = F.when((F.col("rank") == 0) & (F.col("role") == "system"), F.col("tokens")).otherwise(0)
-    totals = turns.groupBy("conv_id", "slice").agg(
-        F.count("*").alias("size"), F.sum("tokens").alias("weight"), F.max(opening_system).alias("system")
-    )
-    in_conversation = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("slice"))
-    offsets = totals.select(
-        "conv_id",
-        "slice",
-        (F.sum("size").over(in_conversation) - F.col("size")).alias("earlier_turns"),
-        (F.sum("weight").over(in_conversation) - F.col("weight")).alias("earlier_tokens"),
-        F.first("system").over(in_conversation).alias("system_tokens"),
-    )
-    return look_up(turns, offsets, ["conv_id", "slice"]).select(
-        "conv_id",
-        (F.col("earlier_turns") + F.col("rank")).alias("position"),
-        "role",
-        "text",
-        "tokens",
-        (F.col("earlier_tokens") + F.col("so_far") - F.col("tokens")).alias("tokens_before"),
-        "system_tokens",
-    )
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut a huge conversation's turn numbers into equal ranges, and copy its system turn into the later ones."""
+    n_parts = F.ceil(F.count("turn") / turns_per_part).alias("n_parts")
+    extent = turns.groupBy("conv_id").agg(n_parts, F.min("turn").alias("low"), F.max("turn").alias("high"))
+    huge = materialize(extent.where(F.col("n_parts") > 1))
+    part = F.least(F.width_bucket("turn", "low", "high", F.col("n_parts")), "n_parts") - 1
+    placed = look_up(turns, huge, ["conv_id"], "left").withColumn("part", F.coalesce(part, F.lit(0)))
 
-def _is_system_turn() -> Column:
-    return (F.col("position") == 0) & (F.col("system_tokens") > 0)
+    of_huge = placed.where(F.isnotnull("n_parts"))
+    systems = first_per_group(of_huge, ["conv_id"], _turn_order()).where(F.col("role") == "system")
+    copies = look_up(of_huge.select(*_PART).distinct(), systems.withColumnRenamed("part", "own_part"), ["conv_id"])
+    copies = copies.where(F.col("part") > F.col("own_part")).select(*turns.columns, "part", F.lit(False))
+    return placed.select(*turns.columns, "part", F.lit(True).alias("is_new")).union(copies)
 
 
-def _new_spans(placed: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Group the turns that end in the same stride of their conversation's tokens.
+def _with_spans(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Give one ``span`` to the turns whose prefix sums of tokens end in the same stride.
 
     A span's first turn may start before the stride, at the expense of history. If it starts earlier than the history
     may, it forms a span of its own. So a span of several turns always fits the budget.
     """
+    in_order = Window.partitionBy(*_PART).orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
+    turns = turns.withColumns(
+        {
+            "position": F.row_number().over(in_order) - 1,
+            "so_far": F.sum("tokens").over(in_order),
+            "system_tokens": F.first(F.when(F.col("role") == "system", F.col("tokens")).otherwise(0)).over(in_order),
+        }
+    )
     room = F.greatest(budget.tokens - F.col("system_tokens"), F.lit(1))
     stride = F.greatest(room - budget.history_tokens, F.lit(1))
-    start = F.col("tokens_before") - F.col("system_tokens")
-    stride_number = F.call_function("div", start + F.col("tokens") - 1, stride)
+    end = F.col("so_far") - F.col("system_tokens")
+    start, stride_number = end - F.col("tokens"), F.call_function("div", end - 1, stride)
     stands_alone = start < (stride_number + 1) * stride - room
     # The system turn goes with the turn after it, however long that is.
-    span = F.when(start <= 0, 0).otherwise(2 * stride_number - stands_alone.cast("int"))
-    spans = placed.groupBy("conv_id", span.alias("span")).agg(
-        F.min("position").alias("first_new_turn"),
-        F.max("position").alias("last_new_turn"),
-        F.max(F.col("tokens_before") + F.col("tokens")).alias("span_end"),
-        (F.max("system_tokens") > 0).alias("has_system"),
+    turns = turns.withColumn("span", F.when(start <= 0, 0).otherwise(2 * stride_number - stands_alone.cast("int")))
+    return turns.withColumn("span_end", F.max("so_far").over(Window.partitionBy(*_PART, "span")))
+
+
+def _window_members(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+    """A row for each turn in each window that shows it: as new, as history, or as the system turn."""
+    in_order = Window.partitionBy(*_PART).orderBy("position")
+    turn = F.struct("position", "role", "text", "tokens")
+
+    def member(span: Column, shown: Column, is_new: Column) -> Column:
+        return F.struct(span.alias("span"), shown.alias("shown"), is_new.alias("is_new"))
+
+    def as_history(distance: int) -> Column:
+        span, span_end = (F.lead(name, distance).over(in_order) for name in ("span", "span_end"))
+        opens_there = span > F.lead("span", distance - 1).over(in_order)
+        fits = F.col("system_tokens") + span_end - F.col("so_far") + F.col("tokens") <= budget.tokens
+        is_ordinary = F.col("so_far") > F.col("system_tokens")
+        return F.when(opens_there & fits & is_ordinary, member(span, turn, F.lit(False)))
+
+    needs_system = (F.col("span") > F.lag("span").over(in_order)) & (F.col("system_tokens") > 0)
+    members = F.array(
+        member(F.col("span"), turn, F.col("is_new")),
+        F.when(needs_system, member(F.col("span"), F.first(turn).over(in_order), F.lit(False))),
+        *map(as_history, range(1, budget.history_turns + 1)),
     )
-    return spans.drop("span")
-
-
-def _wanted_turns(spans: DataFrame, budget: WindowBudget) -> DataFrame:
-    """A row for each position that a span's window may show."""
-    recent = F.sequence(F.greatest(F.col("first_new_turn") - budget.history_turns, F.lit(0)), "last_new_turn")
-    positions = F.when(F.col("has_system"), F.array_union(F.array(F.lit(0).cast("bigint")), recent)).otherwise(recent)
-    return spans.select("conv_id", "first_new_turn", "span_end", F.explode(positions).alias("position"))
+    listed = turns.select(*_PART, F.array_compact(members).alias("members"))
+    return listed.select(*_PART, F.inline("members")).select(*_PART, "span", "shown.*", "is_new")
 
 
 def _render(members: DataFrame) -> DataFrame:
-    opening = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     members = members.withColumn("text", escape(F.col("text")))
-    marked = F.concat(opening, "text", F.lit(TURN_END))
-    in_window = Window.partitionBy("conv_id", "first_new_turn").orderBy("position")
+    marked = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END))
+    in_window = Window.partitionBy(*_PART, "span").orderBy("position")
     members = members.withColumn("end", F.sum(F.length(marked)).over(in_window) - len(TURN_END))
 
     is_target = F.col("is_new") & (F.col("role") == "assistant")
     target = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
     in_order = F.sort_array(F.collect_list(F.struct("position", marked.alias("marked"))))
-    return members.groupBy("conv_id", "first_new_turn").agg(
+    windows = members.groupBy(*_PART, "span").agg(
+        F.min(F.when(F.col("is_new"), F.col("position"))).alias("first_new_turn"),
         F.array_join(in_order["marked"], "").alias("text"),
         F.sum("tokens").alias("n_tokens"),
         F.count_if(~F.col("is_new")).alias("n_context_turns"),
         F.sort_array(F.collect_list(F.when(is_target, target))).alias("loss_spans"),
     )
+    return windows.drop("span")

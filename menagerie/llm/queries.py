@@ -78,20 +78,20 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """
     windows = chat.read_back(chat.format_windows(turns))
     lines = F.transform("new_turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct("first_new_turn", F.array_join(lines, "").alias("turns"), "loss_text")
+    piece = F.struct("part", "first_new_turn", F.array_join(lines, "").alias("turns"), "loss_text")
     conversations = windows.groupBy("conv_id").agg(
         F.sum(F.size("new_turns")).alias("n_turns"),
         F.sum(F.length("loss_text")).alias("loss_chars"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_windows"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
     )
     return conversations.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        F.sha2(F.array_join("pieces.turns", ""), 256).alias("turns_sha256"),
         "loss_chars",
-        F.sha2(F.array_join("parts.loss_text", ""), 256).alias("loss_sha256"),
+        F.sha2(F.array_join("pieces.loss_text", ""), 256).alias("loss_sha256"),
         "formatted_chars",
         "n_windows",
     )

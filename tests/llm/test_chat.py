@@ -55,10 +55,12 @@ def test_only_a_single_turn_can_exceed_the_budget_and_every_turn_is_new_once(spa
         for conv_id in range(40)
         for n in range(400 if conv_id == 0 else pick.randint(1, 12))
     ]
-    windows = read_back(format_windows(turns(spark, rows), budget, F.length)).orderBy("conv_id", "first_new_turn")
+    rows[0] = (0, 0, "system", "x")
+    windows = read_back(format_windows(turns(spark, rows), budget, F.length, turns_per_part=50))
+    assert windows.select("part").distinct().count() == 8
     opens_with_system = {conv_id: role == "system" for conv_id, turn, role, _ in rows if turn == 0}
     new_turns = []
-    for window in windows.collect():
+    for window in windows.orderBy("conv_id", "part", "first_new_turn").collect():
         has_system = opens_with_system[window.conv_id]
         assert window.text.startswith(f"{TURN_START}system") or not has_system
         assert window.n_context_turns <= budget.history_turns + has_system
