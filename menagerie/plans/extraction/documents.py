@@ -18,9 +18,11 @@ REQUEST = ["run_id", "url"]
 
 
 def read_attempts(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
-    """The logged attempts, ready to be parsed. Given ``runs``, the parts of the log outside their ids are skipped."""
+    """The logged attempts, ready to be parsed. Given ``runs``, only theirs; the log outside their ids is skipped."""
     attempts = read_table(spark, data_dir, "api_responses").select(*REQUEST, "attempt", "response_id", "body")
-    return spread(attempts if runs is None else within_range_of(attempts, runs, "run_id"), "response_id")
+    if runs is not None:
+        attempts = within_range_of(attempts, runs, "run_id").join(runs, "run_id", "left_semi")
+    return spread(attempts, "response_id")
 
 
 def json_answers(responses: DataFrame, schema: str) -> DataFrame:

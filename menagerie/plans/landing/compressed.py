@@ -31,4 +31,4 @@ def load_folder(folder: Folder, dataset: Dataset) -> DataFrame:
     sizes = PARQUET.read(folder.spark, index.path, "file_id bigint, size_bytes bigint") if index.exists() else None
     codec = codec_of(F.col("_metadata.file_name")).alias("codec")
     lines = numbered_lines(scan_text(folder), id_in_file_name(), codec, sizes)
-    return bind_fields(lines.where(is_data_line()).drop("line_number"), dataset)
+    return bind_fields(lines.where(is_data_line()).drop("line_number", "size_bytes"), dataset)

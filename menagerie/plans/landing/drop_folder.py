@@ -114,7 +114,8 @@ class DropFolder:
     def _load(self, visit: int) -> None:
         spark, record = self.root.spark, self._visits / f"visit={visit}"
         files = PARQUET.read(spark, (record / "files").path, _VERSIONS)
-        self.loader.load(files, PARQUET.read(spark, (record / "lines").path, _LINES), visit)
+        lines = look_up(PARQUET.read(spark, (record / "lines").path, _LINES), files, ["file_id"])
+        self.loader.load(files, lines, visit)
         self._then(visit)
         self._last_seen.upsert(files, visit)
         self._versions.append(files, visit)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from menagerie.datasets import ALL_DATASETS, Dataset
 from menagerie.operators.sets import stack
-from menagerie.plans.marts.definitions import ALL_MARTS
+from menagerie.plans.marts.definitions import ALL_MARTS, Mart
 from menagerie.plans.warehouse.layers import core_table, staging_table
 from menagerie.session import side_by_side
 from menagerie.sources.folders import Folder
@@ -99,17 +99,21 @@ class Warehouse:
         for layer in (STAGING, CORE, MARTS):
             location = (self.folder / "namespaces" / layer).path
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._prefix}{layer} LOCATION {{path}}", path=location)
-        for dataset in ALL_DATASETS:
-            self._replace_table(STAGING, dataset, staging_table(self.folder, dataset).folder, dataset.staging_schema)
-            self._replace_table(CORE, dataset, core_table(self.folder, dataset).folder, dataset.core_schema)
-        core_names = {dataset.name: self.name(CORE, dataset.name) for dataset in ALL_DATASETS}
-        for mart in ALL_MARTS:
-            view = self.name(MARTS, mart.name)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {mart.query.format(**core_names)}")
-            headings = ", ".join(f"{column} AS `{heading}`" for column, heading in mart.labels.items())
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view}_report AS SELECT {headings} FROM {view}")
+        side_by_side(self.spark, (partial(self._replace_tables, dataset) for dataset in ALL_DATASETS))
+        side_by_side(self.spark, (partial(self._replace_views, mart) for mart in ALL_MARTS))
         return self
 
+    def _replace_tables(self, dataset: Dataset) -> None:
+        self._replace_table(STAGING, dataset, staging_table(self.folder, dataset).folder, dataset.staging_schema)
+        self._replace_table(CORE, dataset, core_table(self.folder, dataset).folder, dataset.core_schema)
+
+    def _replace_views(self, mart: Mart) -> None:
+        view = self.name(MARTS, mart.name)
+        core_names = {dataset.name: self.name(CORE, dataset.name) for dataset in ALL_DATASETS}
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {mart.query.format(**core_names)}")
+        headings = ", ".join(f"{column} AS `{heading}`" for column, heading in mart.labels.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view}_report AS SELECT {headings} FROM {view}")
+
     def _replace_table(self, layer: str, dataset: Dataset, location: Folder, schema: str) -> None:
         name, catalog = self.name(layer, dataset.name), self.spark.catalog
         if catalog.tableExists(name):

@@ -84,7 +84,8 @@ class Folder:
                 draft.remove()
 
     def _rename(self, target: Folder) -> None:
-        (file_system, source), (_, destination) = self._locate(), target._locate()
+        file_system, source = self._locate()
+        destination = self._java("org.apache.hadoop.fs.Path")(target.path)
         if file_system.exists(destination) or not file_system.rename(source, destination):
             raise FileExistsError(f"cannot publish {target.path}: is another job writing to the same folder?")
 

@@ -92,4 +92,4 @@ class LandingArea:
         if not shelves.exists():
             return None
         dataset = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1).alias("dataset")
-        return numbered_lines(scan_text(shelves), id_in_file_name(), dataset, scratch=scratch)
+        return numbered_lines(scan_text(shelves), id_in_file_name(), dataset, self.index.read_batch(batch_id), scratch)

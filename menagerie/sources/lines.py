@@ -26,15 +26,16 @@ def codec_of(file_name: Column) -> Column:
 
 
 def numbered_lines(
-    text: DataFrame, file_id: Column, group: Column, sizes: DataFrame | None = None, scratch: Folder | None = None
+    text: DataFrame, file_id: Column, group: Column, files: DataFrame | None = None, scratch: Folder | None = None
 ) -> DataFrame:
     """The ``file_id``, ``line_number`` from 1 and ``line``, without its LF or CRLF, of what ``scan_text`` gives.
 
     The files are read once, and the lines stored by the named column ``group``, so that a filter on it is cheap. A
     line's number is its place in its split plus the lines of the splits before.
 
-    A carriage return that ends a file is data. That no line feed followed it shows in the file's size, which for
-    compressed files ``sizes`` may give as ``file_id`` and unpacked ``size_bytes``. Without that it ends the line.
+    ``files`` may give further columns by ``file_id``, which each line then gets. A carriage return that ends a file is
+    data. That no line feed followed it shows in the file's size, so in a compressed file it ends the line unless
+    ``files`` has the unpacked ``size_bytes``.
     """
     size_on_disk = F.when(codec_of(F.col("_metadata.file_name")) == "none", F.col("_metadata.file_size"))
     scanned = text.select(
@@ -53,14 +54,16 @@ def numbered_lines(
         F.count("*").alias("lines"),
         F.sum(F.octet_length("line") + 1).alias("bytes"),
     )
-    splits = splits.withColumn("size_bytes", F.lit(None)) if sizes is None else splits.join(sizes, "file_id", "left")
+    given = [] if files is None else files.drop("file_id").columns
+    splits = splits.join(files, "file_id", "left") if given else splits
     in_file = Window.partitionBy("file_id")
     lines_before = F.sum("lines").over(in_file.orderBy("split")) - F.col("lines")
     # Each line was counted with a line feed. The reader may have skipped a byte order mark.
-    surplus = F.sum("bytes").over(in_file) - F.coalesce("size_on_disk", "size_bytes")
+    surplus = F.sum("bytes").over(in_file) - F.col("size_bytes" if "size_bytes" in given else "size_on_disk")
     splits = splits.select(
         "file_id",
         "split",
+        *given,
         (lines_before - F.col("first_serial") + 1).alias("offset"),
         F.when(surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES), F.sum("lines").over(in_file)).alias("unended_line"),
     )
@@ -69,7 +72,7 @@ def numbered_lines(
     ends_in_crlf = line.endswith("\r") & ~number.eqNullSafe(F.col("unended_line"))
     bare = F.when(ends_in_crlf, F.left(line, F.length(line) - 1)).otherwise(line)
     located = look_up(lines, materialize(splits, scratch), ["file_id", "split"])
-    return located.select("file_id", group_name, number.alias("line_number"), bare.alias("line"))
+    return located.select("file_id", group_name, *given, number.alias("line_number"), bare.alias("line"))
 
 
 def is_data_line() -> Column:

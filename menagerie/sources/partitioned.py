@@ -95,8 +95,10 @@ class PartitionedTable:
 
         Only a partition that holds earlier rows of these groups is rewritten.
         """
-        earlier = self.matching(groups, groups.columns).select(self._partition).distinct()
-        outdated = [f"{_PART}={value}" for (value,) in earlier.collect()] if self._partitions() else []
+        outdated = []
+        if self._partitions():
+            earlier = self.matching(groups, groups.columns).select(self._partition).distinct()
+            outdated = [f"{_PART}={value}" for (value,) in earlier.collect()]
         if outdated:
             others = self._read([(self.folder / name).path for name in outdated])
             rows = rows.select(*self.columns).union(look_up(others, groups, groups.columns, "left_anti"))

@@ -58,31 +58,31 @@ class Loader:
                 self.load(arrivals, self.landing.lines(batch_id, scratch), batch_id)
 
     def load(self, arrivals: DataFrame, lines: DataFrame | None, batch_id: int) -> None:
-        """Stage a batch of files from their numbered lines, if they have any, and record what became of each."""
-        arrivals = arrivals.select("file_id", "catalog", "path", "landed_at")
+        """Stage a batch of files and record what became of each. Their numbered lines, if any, bear their columns."""
         if lines is not None:
-            stagings = (partial(self._stage, dataset, arrivals, lines, batch_id) for dataset in self.datasets)
+            stagings = (partial(self._stage, dataset, lines, batch_id) for dataset in self.datasets)
             side_by_side(self.work.spark, stagings)
-        self.history.append(self._outcomes(arrivals, batch_id), batch_id)
+        self.history.append(self._outcomes(arrivals.select("file_id", "catalog", "path"), batch_id), batch_id)
 
-    def _stage(self, dataset: Dataset, arrivals: DataFrame, lines: DataFrame, batch_id: int) -> None:
-        lines = look_up(lines.where(F.col("dataset") == dataset.name), arrivals, ["file_id"])
+    def _stage(self, dataset: Dataset, lines: DataFrame, batch_id: int) -> None:
+        lines = lines.where(F.col("dataset") == dataset.name)
         with self.work.draft() as scratch:
-            salvaged = []
+            salvaged, writes = [], []
             if dataset.cast_on_load:
-                bad_lines = lines.where(is_data_line() & has_bad_field("line", dataset, dataset.cast_on_load))
+                bad_lines = lines.where(has_bad_field("line", dataset, dataset.cast_on_load) & is_data_line())
                 rejected = materialize(bad_lines.select("file_id").distinct(), scratch)
-                salvaged = self._reject(dataset, look_up(lines, rejected, ["file_id"], "left_semi"), batch_id)
-                lines = look_up(lines, rejected, ["file_id"], "left_anti")
+                refused, lines = (look_up(lines, rejected, ["file_id"], how) for how in ("left_semi", "left_anti"))
+                refused, salvaged = self._salvage(dataset, refused, batch_id)
+                writes.append(partial(self.quarantine(dataset).append, refused, batch_id))
             rows = stack([bind_fields(lines.where(is_data_line()), dataset), *salvaged])
             rows = rows.withColumns({name: whole_number(name) for name in dataset.cast_on_load})
             staged = with_lineage(rows, F.concat_ws("/", "catalog", "path"), F.col("landed_at"))
-            staging_table(self.work, dataset).append(staged, batch_id)
+            writes.append(partial(staging_table(self.work, dataset).append, staged, batch_id))
+            side_by_side(self.work.spark, writes)
 
-    def _reject(self, dataset: Dataset, lines: DataFrame, batch_id: int) -> list[DataFrame]:
-        """Quarantine the lines of the rejected files, and return any rows of theirs that are to be staged after all."""
-        self.quarantine(dataset).append(lines, batch_id)
-        return []
+    def _salvage(self, dataset: Dataset, lines: DataFrame, batch_id: int) -> tuple[DataFrame, list[DataFrame]]:
+        """Of the rejected files, the lines that go to quarantine, and any rows that are to be staged after all."""
+        return lines, []
 
     def _outcomes(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """What became of each file, judged by what the batch really stored."""

@@ -53,7 +53,7 @@ class RecoveringLoader(Loader):
         schema = f"{self.quarantine(dataset).schema}, {dataset.file_schema}"
         return AppendTable(self.work / "second_reading" / dataset.name, schema)
 
-    def _reject(self, dataset: Dataset, lines: DataFrame, batch_id: int) -> list[DataFrame]:
+    def _salvage(self, dataset: Dataset, lines: DataFrame, batch_id: int) -> tuple[DataFrame, list[DataFrame]]:
         headings = dict(zip(dataset.staging_columns, dataset.usual_header.split(",")))
         positions = (
             (F.array_position(quoted_fields("line"), heading) - 1).cast("int").alias(name)
@@ -65,5 +65,4 @@ class RecoveringLoader(Loader):
         table.append(located.withColumns({name: field_at("fields", F.col(name)) for name in headings}), batch_id)
 
         reread, is_still_bad = table.read_batch(batch_id), any_bad_number(dataset.cast_on_load)
-        self.quarantine(dataset).append(reread.where(is_still_bad), batch_id)
-        return [reread.where(~is_still_bad)]
+        return reread.where(is_still_bad), [reread.where(~is_still_bad)]
