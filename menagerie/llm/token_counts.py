@@ -28,7 +28,7 @@ UNKNOWN_PENALTY = 10.0
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """One row per input row, with its ``doc_id`` and the ``n_tokens`` of its best-scoring segmentation.
 
-    The pieces, their scores and the normalisation come from a SentencePiece model file, whatever it was trained as.
+    The normalisation comes from a SentencePiece model file, and so does the vocabulary, as ``unigram_scores`` reads it.
 
     A null or empty text has no tokens. Ids are passed on as they are, null or repeated. Further columns are ignored,
     and no rows give no rows.
@@ -45,6 +45,21 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     return map_partitions(ids_and_texts(docs), count, "doc_id bigint, n_tokens bigint")
 
 
+def unigram_scores(model: sentencepiece.SentencePieceProcessor) -> dict[str, float]:
+    """The log probability of each ordinary piece.
+
+    A unigram model stores them. A BPE model stores whole-numbered ranks instead, so its pieces get the probabilities
+    that Zipf's law gives their ids. Those are rounded to sixteenths, which add up exactly even in single precision.
+    """
+    reserved = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
+    ids = range(model.get_piece_size())
+    scores = {n: model.get_score(n) for n in ids if not any(is_kind(n) for is_kind in reserved)}
+    if all(score.is_integer() for score in scores.values()):
+        total = sum(1 / (n + 1) for n in scores)
+        scores = {n: round(-16 * math.log((n + 1) * total)) / 16 for n in scores}
+    return {model.id_to_piece(n): score for n, score in scores.items()}
+
+
 class ViterbiCounter:
     """Counts the pieces of normalised texts. Scores add up in double precision.
 
@@ -68,10 +83,7 @@ class ViterbiCounter:
 
     @classmethod
     def of_model(cls, model: sentencepiece.SentencePieceProcessor) -> ViterbiCounter:
-        ids = range(model.get_piece_size())
-        reserved = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-        ordinary = (n for n in ids if not any(is_kind(n) for is_kind in reserved))
-        return cls({model.id_to_piece(n): model.get_score(n) for n in ordinary}, any(map(model.is_byte, ids)))
+        return cls(unigram_scores(model), byte_fallback=any(map(model.is_byte, range(model.get_piece_size()))))
 
     def count(self, normalised: str) -> int:
         return sum(map(self._counts.__getitem__, self._split(normalised)))

@@ -1,5 +1,5 @@
 import random
-from pathlib import Path
+import struct
 
 import pytest
 import sentencepiece
@@ -7,23 +7,32 @@ from tokenizers.models import Unigram
 
 from menagerie.llm.corpus import PIECE_MODEL, tokenizer_file
 from menagerie.llm.queries import unigram_token_counts
-from menagerie.llm.token_counts import SPACE, ViterbiCounter, count_tokens
+from menagerie.llm.token_counts import SPACE, ViterbiCounter, count_tokens, unigram_scores
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, sample_rows
 
-# Appended to a model file, this field overrides the model's type with "unigram".
-AS_UNIGRAM = b"\x12\x02\x18\x01"
+# Fields of a SentencePiece model file: "unigram with byte fallback", and "keep all white space".
+UNIGRAM_SETTINGS = b"\x12\x05\x18\x01\x98\x02\x01" + b"\x1a\x02\x20\x00"
+ORDINARY, UNKNOWN, BYTE = 1, 2, 6
+
+
+def unigram_model_file(scores):
+    def entry(piece, score, kind):
+        fields = bytes([0x0A, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    reserved = [entry("<unk>", 0, UNKNOWN), *(entry(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256))]
+    return b"".join([*reserved, *(entry(piece, score, ORDINARY) for piece, score in scores.items()), UNIGRAM_SETTINGS])
 
 
 @pytest.fixture(scope="module")
 def model():
-    return sentencepiece.SentencePieceProcessor(model_proto=Path(tokenizer_file(PIECE_MODEL)).read_bytes() + AS_UNIGRAM)
+    return sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
 
 
 @pytest.fixture(scope="module")
 def library_count(model):
-    scored = [(model.id_to_piece(n), model.get_score(n)) for n in range(model.get_piece_size())]
-    unigram = Unigram(scored, model.unk_id(), byte_fallback=True)
-    return lambda text: len(unigram.tokenize(model.normalize(text or "")))
+    unigram = sentencepiece.SentencePieceProcessor(model_proto=unigram_model_file(unigram_scores(model)))
+    return lambda text: len(unigram.encode(text or ""))
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -37,10 +46,11 @@ def test_ties_and_unknown_characters_go_as_in_the_tokenizers_library(seed):
         assert counter.count(text) == len(unigram.tokenize(text))
 
 
-def test_sentences_count_as_in_the_sentencepiece_library(model):
-    counter = ViterbiCounter.of_model(model)
-    for text in (prose(seed, 12).title() + "?" for seed in range(500)):
-        assert counter.count(model.normalize(text)) == len(model.encode(text))
+def test_a_unigram_model_keeps_its_own_scores():
+    scores = {SPACE: -1.5, "a": -2.25, "b": -2.0, "ab": -4.5, f"{SPACE}b": -3.0}
+    model = sentencepiece.SentencePieceProcessor(model_proto=unigram_model_file(scores))
+    assert unigram_scores(model) == scores
+    assert ViterbiCounter.of_model(model).count(model.normalize("ab bé")) == len(model.encode("ab bé")) == 6
 
 
 def test_odd_and_long_texts_with_null_and_repeated_ids(spark, library_count):
@@ -53,6 +63,8 @@ def test_no_documents(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(PIECE_MODEL)).collect() == []
 
 
-def test_the_sample_corpus(spark, medium_sample, library_count):
+def test_the_sample_corpus(spark, medium_sample, model, library_count):
     rows = sample_rows(spark, medium_sample, "documents", "doc_id", "text")
-    assert by_id(unigram_token_counts(spark, medium_sample), "n_tokens") == {n: library_count(t) for n, t in rows}
+    counts = by_id(unigram_token_counts(spark, medium_sample), "n_tokens")
+    assert counts == {doc_id: library_count(text) for doc_id, text in rows}
+    assert sum(counts.values()) == pytest.approx(sum(len(model.encode(text)) for _, text in rows), rel=0.05)
