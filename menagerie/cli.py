@@ -6,7 +6,9 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from menagerie.jobs import JOBS
 from menagerie.session import open_session
@@ -14,28 +16,30 @@ from menagerie.sources.workspace import release_scratch
 
 log = logging.getLogger(__name__)
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Carry out a command. A job that fails is logged as failed and raises its error."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        sys.stdout.write("".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()))
+        sys.stdout.write("".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs.items()))
         return
-    if arguments.work_dir and "work_dir" not in inspect.signature(JOBS[arguments.job]).parameters:
+    if arguments.work_dir and "work_dir" not in inspect.signature(jobs[arguments.job]).parameters:
         parser.error(f"{arguments.job} stores nothing, so it takes no --work-dir")
-    if arguments.archive and "archive" not in inspect.signature(JOBS[arguments.job]).parameters:
+    if arguments.archive and "archive" not in inspect.signature(jobs[arguments.job]).parameters:
         parser.error(f"{arguments.job} serves no drop folder, so it takes no --archive")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("menagerie").setLevel(logging.INFO)
-    _run(arguments)
+    _run(arguments, jobs)
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _run(arguments: argparse.Namespace, jobs: Jobs) -> None:
     spark = open_session(arguments.master)
     options = {name: value for name in ("work_dir", "archive") if (value := getattr(arguments, name))}
     try:
-        result = JOBS[arguments.job](spark, arguments.data_dir, **options)
+        result = jobs[arguments.job](spark, arguments.data_dir, **options)
         if arguments.output:
             result.write.mode("append").parquet(arguments.output)
         else:
@@ -48,12 +52,12 @@ def _run(arguments: argparse.Namespace) -> None:
     log.info("%s succeeded", arguments.job)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="menagerie")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all jobs and say what they do")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("--work-dir", help="where the job keeps its tables and progress; by default a new folder")
     run.add_argument("--archive", action="store_true", help="move a drop folder's files away once they are loaded")
