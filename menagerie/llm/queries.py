@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table of a data folder, with texts and token ids reduced to digests."""
+"""Each operator applied to its whole table of a data folder. Most reduce texts and token ids to digests."""
 
 from __future__ import annotations
 
@@ -70,6 +70,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every conversation into training windows, each with its text and its loss mask."""
+    return chat.format_windows(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format turns as windows, read those back, and digest each conversation's turns and its text under the mask.
 
@@ -142,6 +147,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_JOBS = (
+    repeated_passages,
+    host_quality_verdicts,
+    benchmark_leaks,
+    bpe_round_trip,
+    chat_windows,
+    archived_pages,
+    near_duplicate_groups,
+    unigram_token_counts,
+    quality_resampling,
+    personal_data_spans,
+)
+JOBS = {job.__name__: job for job in _JOBS}
+
+
 def _digest_ids(lists: pa.Array) -> pa.Array:
     """The SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
     return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
