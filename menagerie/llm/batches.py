@@ -98,7 +98,7 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 class Memo(dict):
     """The results of a function by its argument, in bounded memory: when full it starts afresh."""
 
-    MAX_ENTRIES = 300_000
+    MAX_ENTRIES = 1_000_000
     MAX_KEY_LENGTH = 64
 
     def __init__(self, compute: Callable[[Sized], object]):

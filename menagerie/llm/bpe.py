@@ -13,9 +13,9 @@ import re
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import takewhile
+from operator import eq
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +29,9 @@ from menagerie.llm.corpus import or_empty
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# No white space starts with any other byte in UTF-8. A space before another byte always opens a new piece.
+_MAY_START_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+
 # The letters and numbers that came after Unicode 16. The tiktoken library splits them as it does any other sign.
 _NEWER_CHARACTERS = re.compile(
     r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
@@ -49,9 +52,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_documents(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, earlier_ids: str | None = None
-) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], earlier_ids: str | None = None) -> DataFrame:
     """One row per input row, with its ``doc_id``, ``n_tokens`` and ``token_ids``. There are no special tokens.
 
     ``earlier_ids`` may name a column with the ids of each text before it was edited or appended to. The result is
@@ -63,15 +64,14 @@ def encode_documents(
     vocabulary = docs.sparkSession.sparkContext.broadcast((dict(ranks), last_merges(ranks)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:
-        encoder = PrefixEncoder(*vocabulary.value, pattern)
+        encoder = PrefixEncoder(*vocabulary.value)
         for batch in batches:
-            encoded = [
-                encoder.encode_edited(text, earlier.values.to_numpy()) if earlier.is_valid else encoder.encode(text)
-                for text, earlier in zip(batch["text"].to_pylist(), batch["earlier"])
-            ]
-            sizes = [len(ids) for ids in encoded]
-            token_ids = pa.LargeListArray.from_arrays(offsets_of(sizes), np.concatenate(encoded))
-            yield {"doc_id": batch["doc_id"], "n_tokens": sizes, "token_ids": token_ids}
+            if earlier_ids:
+                earlier = (ids.values.to_numpy() for ids in batch["earlier"].fill_null([]))
+                token_ids = pa.array(map(encoder.encode_edited, batch["text"].to_pylist(), earlier))
+            else:
+                token_ids = encoder.encode(batch["text"])
+            yield {"doc_id": batch["doc_id"], "n_tokens": token_ids.value_lengths(), "token_ids": token_ids}
 
     earlier = (F.col(earlier_ids) if earlier_ids else F.lit(None)).cast("array<int>").alias("earlier")
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), earlier)
@@ -111,40 +111,53 @@ def last_merges(ranks: Mapping[bytes, int]) -> dict[int, tuple[int, int]]:
 
 
 class PrefixEncoder:
-    """Encodes texts with one vocabulary. It remembers recent pieces, so a task should use one for all its texts."""
+    """Encodes texts with one vocabulary. It remembers recent words, so a task should use one for all its texts."""
 
-    def __init__(self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]]):
         self._ranks, self._parts = ranks, merges
         self._merged = {parts: token for token, parts in merges.items()}
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._longest = max(map(len, ranks))
-        self._pattern = regex.compile(pattern)
-        self._ending_here = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            if len(token) == 1 or rank in merges:
-                self._ending_here.add_word(token.decode("latin-1"), (rank, len(token)))
-        self._ending_here.make_automaton()
-        self._stay_apart, self._packed_ids = Memo(self._would_stay_apart), Memo(self._encode_piece)
+        self._sizes = {rank: len(token) for token, rank in ranks.items()}
+        self._reachable = {token: rank for token, rank in ranks.items() if len(token) == 1 or rank in merges}
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._stay_apart, self._packed_ids = Memo(self._would_stay_apart), Memo(self._encode_word)
+        self._last_piece, self._last_table = b"", []
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of each prefix of the piece. ``known`` holds those of its first bytes, which are kept."""
-        last, stay_apart = list(known), self._stay_apart
-        resume_at = max(len(last) - self._longest, 0)
-        for end, (token, size) in self._ending_here.iter(piece.decode("latin-1"), resume_at):
-            if end == len(last) and (size > end or stay_apart[last[end - size], token]):
-                last.append(token)
+        last, token_of, stay_apart = list(known), self._reachable.get, self._stay_apart
+        for start in range(len(last), len(piece)):
+            end = start + 1
+            while (token := token_of(piece[start:end])) is None or (start and not stay_apart[last[start - 1], token]):
+                start -= 1
+            last.append(token)
         return last
 
     def ids_from(self, last_tokens: Sequence[int]) -> list[int]:
         """The encoding that a table of last tokens ends in."""
-        ids, end = [], len(last_tokens)
+        ids, end, sizes = [], len(last_tokens), self._sizes
         while end:
-            ids.append(last_tokens[end - 1])
-            end -= len(self._tokens[ids[-1]])
+            ids.append(token := last_tokens[end - 1])
+            end -= sizes[token]
         return ids[::-1]
 
-    def encode(self, text: str) -> np.ndarray:
-        return self._encode_pieces(self._split(text))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text. Texts are cut into words that no piece spans, and each is encoded once."""
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+        spaces = np.flatnonzero(raw[:-1] == ord(" "))
+        cuts = np.sort(np.r_[bounds, bounds[0] + spaces[~np.isin(raw[spaces + 1], _MAY_START_WHITE_SPACE)]])
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+
+        # In sorted order a new word shares most of its table with the one before.
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        in_order = words.dictionary.take(order).to_numpy(zero_copy_only=False)
+        packed = pa.array([self._packed_ids[word] for word in in_order], pa.large_binary())
+        _, ends, ids = packed.take(np.argsort(order)[words.indices.to_numpy()]).buffers()
+        id_bounds = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, bounds)] // np.dtype(np.intc).itemsize
+        return pa.LargeListArray.from_arrays(id_bounds, np.frombuffer(ids, np.intc, id_bounds[-1]))
 
     def encode_edited(self, text: str, earlier_ids: np.ndarray) -> np.ndarray:
         """Encode a text, keeping the ids of the pieces with which an earlier version starts and ends too."""
@@ -154,7 +167,7 @@ class PrefixEncoder:
         n_tail = _common_length(old[n_head:][::-1], new[n_head:][::-1])
         edit = [len("".join(old[:end]).encode()) for end in (n_head, len(old) - n_tail)]
         start, end = np.searchsorted(offsets_of([len(token) for token in tokens]), edit)
-        changed = self._encode_pieces(new[n_head : len(new) - n_tail])
+        changed = np.array(self._encode_pieces(new[n_head : len(new) - n_tail]), np.intc)
         return np.concatenate((earlier_ids[:start], changed, earlier_ids[end:]))
 
     def _split(self, text: str) -> list[str]:
@@ -163,13 +176,20 @@ class PrefixEncoder:
         pieces = self._pattern.finditer(_NEWER_CHARACTERS.sub("\N{REPLACEMENT CHARACTER}", text))
         return [text[piece.start() : piece.end()] for piece in pieces]
 
-    def _encode_pieces(self, pieces: list[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pieces)), np.intc)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = [self._ranks[data]] if data in self._ranks else self.ids_from(self.last_tokens(data))
-        return array("i", ids).tobytes()
+    def _encode_word(self, word: str) -> bytes:
+        return array("i", self._encode_pieces(self._split(word))).tobytes()
+
+    def _encode_pieces(self, pieces: list[str]) -> list[int]:
+        ids = []
+        for piece in map(str.encode, pieces):
+            if piece in self._ranks:
+                ids.append(self._ranks[piece])
+                continue
+            if piece != self._last_piece:
+                known = self._last_table[: _common_length(piece, self._last_piece)]
+                self._last_piece, self._last_table = piece, self.last_tokens(piece, known)
+            ids += self.ids_from(self._last_table)
+        return ids
 
     def _would_stay_apart(self, neighbours: tuple[int, int]) -> bool:
         """Undo the two tokens' merges, latest first, and see whether one across their border would have come sooner."""
@@ -185,5 +205,5 @@ class PrefixEncoder:
         return False
 
 
-def _common_length(one: Sequence[str], other: Sequence[str]) -> int:
-    return sum(takewhile(bool, map(str.__eq__, one, other)))
+def _common_length(one: Sequence, other: Sequence) -> int:
+    return sum(takewhile(bool, map(eq, one, other)))

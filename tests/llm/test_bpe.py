@@ -1,6 +1,8 @@
 import random
 import struct
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -37,15 +39,17 @@ def random_text(pick, most=40):
 def test_random_texts_get_the_ids_that_tiktoken_gives(name):
     ranks, pick = read_ranks(tokenizer_file(name)), random.Random(0)
     encoder, expected = PrefixEncoder(ranks, last_merges(ranks)), library_encoder(ranks)
-    for text in (random_text(pick) for _ in range(3000)):
-        assert encoder.encode(text).tolist() == expected(text)
+    texts = [random_text(pick) for _ in range(3000)]
+    assert encoder.encode(pa.array(["sliced off", *texts])[1:]).to_pylist() == list(map(expected, texts))
+    assert encoder.encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
 def test_every_character_is_split_as_tiktoken_splits_it(ranks, encoder):
     expected = library_encoder(ranks)
     characters = (chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000)
-    probes = (f"{character}'s {character}1  {character}" for character in characters)
-    assert [probe for probe in probes if encoder.encode(probe).tolist() != expected(probe)] == []
+    probes = [f"{character}'s {character}1  {character}" for character in characters]
+    encoded = encoder.encode(pa.array(probes)).to_pylist()
+    assert [probe for probe, ids in zip(probes, encoded) if ids != expected(probe)] == []
 
 
 def test_the_table_encodes_every_prefix_and_grows_with_appended_bytes(ranks, encoder):
@@ -56,13 +60,13 @@ def test_the_table_encodes_every_prefix_and_grows_with_appended_bytes(ranks, enc
         assert encoder.last_tokens(piece, known=table[:end]) == table
 
 
-def test_encoding_around_an_edit_equals_encoding_afresh(encoder):
-    pick = random.Random(1)
+def test_encoding_around_an_edit_equals_encoding_afresh(ranks, encoder):
+    pick, expected = random.Random(1), library_encoder(ranks)
     for _ in range(2000):
         old = random_text(pick)
         start, end = sorted(pick.choices(range(len(old) + 1), k=2))
         new = old[:start] + random_text(pick, 3) + old[end:]
-        assert encoder.encode_edited(new, encoder.encode(old)).tolist() == encoder.encode(new).tolist()
+        assert encoder.encode_edited(new, np.array(expected(old), np.int32)).tolist() == expected(new)
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark, ranks):
