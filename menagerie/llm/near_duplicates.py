@@ -7,8 +7,8 @@
    text travels once for each pool that it is in.
 4. A pool is compared exhaustively, on full sets, in blocks of bounded size. A block reports one link per document,
    never all its pairs.
-5. The pivot is in every block of its pool. Documents that are connected to it need not meet each other, which keeps
-   a huge group of near copies linear. Only the others are then compared with the remaining blocks.
+5. A few *hubs* are in every block of their pool. Documents that are connected to its main hub need not meet each
+   other, which keeps a huge group of near copies linear. Only the others are then compared with the remaining blocks.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from menagerie.sources.workspace import materialize
 
 # A block is full once it has ``block_size`` documents, or this much text.
 _BLOCK_BYTES = 3 << 20
+_BLOCK_MEMBERS_PER_HUB = 24
 _LINKS_PER_TASK = 1_000_000
 _SHINGLES_PER_PRODUCT = 8192
 
@@ -52,7 +53,7 @@ class NearDuplicateSearch:
     min_percent: int = 80
     recall: float = 0.99999
     leaf_size: int = 256
-    block_size: int = 768
+    block_size: int = 384
     levels_per_step: int = 4
     steps: int = 2
 
@@ -141,16 +142,20 @@ def _links(docs: DataFrame, leaves: DataFrame, search: NearDuplicateSearch) -> D
     members = candidates.select("doc_id", "text", "load", F.explode("pivots").alias("pivot"))
     large_pools = materialize(_block_counts(members, "n_blocks").where(F.col("n_blocks") > 1))
 
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    blocks = F.when(is_pivot, _all_blocks("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
+    is_drawn = F.pmod(F.xxhash64("pivot", "doc_id"), F.col("n_blocks") * _BLOCK_MEMBERS_PER_HUB) == 0
     placed = look_up(members, large_pools, ["pivot"], "left").fillna({"n_blocks": 1})
+    placed = placed.withColumn("is_hub", is_drawn | (F.col("doc_id") == F.col("pivot")))
+    blocks = F.when(F.col("is_hub"), _all_blocks("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
     within = _compare(placed.withColumn("block", F.explode(blocks)), ["block"], search)
     if large_pools.isEmpty():
         return within.drop("pivot")
 
-    connected = within.where(F.col("linked_to") == F.col("pivot"))
+    followers = look_up(within, large_pools, ["pivot"]).groupBy("pivot", "linked_to").count()
+    main_hubs = materialize(followers.groupBy("pivot").agg(F.max_by("linked_to", "count").alias("main_hub")))
+    connected = look_up(within, main_hubs, ["pivot"]).where(F.col("linked_to") == F.col("main_hub"))
+    connected = connected.select("pivot", "doc_id").union(main_hubs).distinct().withColumn("is_apart", F.lit(False))
     crowd = look_up(members, large_pools, ["pivot"]).join(connected, ["pivot", "doc_id"], "left")
-    crowd = materialize(crowd.withColumn("is_apart", F.isnull("linked_to") & ~is_pivot))
+    crowd = materialize(crowd.fillna({"is_apart": True})).withColumn("is_hub", F.lit(False))
     crowd = look_up(crowd, materialize(_block_counts(crowd.where("is_apart"), "n_parties")), ["pivot"])
     visitors = crowd.where("is_apart").withColumn("party", _own_block("n_parties"))
     hosts = crowd.withColumn("block", _own_block("n_blocks"))
@@ -164,12 +169,12 @@ def _links(docs: DataFrame, leaves: DataFrame, search: NearDuplicateSearch) -> D
 def _contracted(links: DataFrame) -> DataFrame:
     """Links with the same components, of which each task has turned its share into stars. That saves most steps."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:
         ids, ends = np.unique(np.hstack([np.stack(batch.columns) for batch in batches]), return_inverse=True)
         yield {"doc_id": ids, "linked_to": ids[_first_connected(len(ids), *ends.reshape(2, -1))]}
 
     shares = links.repartition(links.count() // _LINKS_PER_TASK + 1)
-    return map_partitions(shares, contract, "doc_id bigint, linked_to bigint")
+    return map_partitions(shares, to_stars, "doc_id bigint, linked_to bigint")
 
 
 def _block_counts(members: DataFrame, name: str) -> DataFrame:
@@ -185,22 +190,22 @@ def _all_blocks(count: str) -> Column:
 
 
 def _compare(members: DataFrame, tile_within_pool: list[str], search: NearDuplicateSearch) -> DataFrame:
-    """Link each document to the smallest one that it is connected to within a tile, if that is another."""
+    """Link each document to the first one, hubs first, that it is connected to within a tile, if that is another."""
 
     def compare_tiles(batch: pa.RecordBatch) -> Mapping:
-        batch = batch.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
+        batch = batch.sort_by([("tile", "ascending"), ("is_hub", "descending"), ("doc_id", "ascending")])
         shingles, sizes = search.sets_of(batch["text"])
         bounds, first = offsets_of(sizes), np.arange(batch.num_rows)
         for start, end in pairwise([*np.flatnonzero(changes(batch["tile"].to_numpy())), batch.num_rows]):
             common = _intersection_sizes(shingles[bounds[start] : bounds[end]], sizes[start:end])
             either = np.add.outer(sizes[start:end], sizes[start:end]) - common
-            linked = np.nonzero(np.triu(100 * common >= search.min_percent * either, 1))
+            linked = np.nonzero(np.triu(100 * common >= search.min_percent * np.maximum(either, 1), 1))
             first[start:end] = start + _first_connected(end - start, *linked)
         ids = batch["doc_id"].to_numpy()
         moved = ids[first] != ids
         return {"pivot": batch["pivot"].filter(moved), "doc_id": ids[moved], "linked_to": ids[first][moved]}
 
-    tiles = members.select(F.xxhash64("pivot", *tile_within_pool).alias("tile"), "pivot", "doc_id", "text")
+    tiles = members.select(F.xxhash64("pivot", *tile_within_pool).alias("tile"), "pivot", "is_hub", "doc_id", "text")
     return materialize(map_groups(tiles, "tile", compare_tiles, "pivot bigint, doc_id bigint, linked_to bigint"))
 
 

@@ -58,6 +58,19 @@ def test_a_group_far_larger_than_a_block_loses_no_link(spark, monkeypatch):
     assert by_id(result, "n_shingles", "component_id") == expected
 
 
+def test_a_huge_group_costs_linear_work_although_an_outsider_comes_first(spark, monkeypatch):
+    def count_then_compare(members, *arguments):
+        compared.append(members.groupBy("pivot", "doc_id").count().agg({"count": "avg"}).first()[0])
+        return compare(members, *arguments)
+
+    compare, compared, base = near_duplicates._compare, [], prose("base", 200)
+    monkeypatch.setattr(near_duplicates, "_compare", count_then_compare)
+    rows = [(0, with_words_replaced(base, range(20, 200, 36))), *((n, f"{base} {n}") for n in range(1, 3000))]
+    result = group_near_duplicates(documents(spark, rows), NearDuplicateSearch(block_size=128))
+    assert by_id(result, "component_id") == {doc_id: min(doc_id, 1) for doc_id, _ in rows}
+    assert max(compared) < 1.2
+
+
 def test_null_and_repeated_ids_and_further_columns(spark):
     one, other = prose(1, 30), prose(2, 30)
     docs = documents(spark, [(None, one), (1, one), (1, one), (2, one), (2, other), (3, other), (4, None)])
