@@ -4,6 +4,9 @@ Two bag-of-n-grams models over hashed features are fitted, one to the target and
 weight is the ratio of its likelihoods under them. Adding Gumbel noise to the log weights and taking the top k draws
 k documents without replacement, in proportion to their weights. See Xie et al., "Data Selection for Language Models
 via Importance Resampling" (2023).
+
+Toxic text is too like the target for that ratio to notice. Given examples of it, a third generative model tells which
+documents lie outside the target altogether, and those get no weight; see ``markers``.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from menagerie.llm.batches import changes, map_batches, map_partitions, owners
 from menagerie.llm.corpus import ids_and_texts, without
+from menagerie.llm.markers import NO_MARKERS, MarkerModel, MarkerSearch, fit_markers
 from menagerie.llm.words import GOLDEN, Words, mix
 from menagerie.sources.workspace import materialize
 
@@ -33,10 +37,11 @@ _HISTOGRAM_BINS = 4096
 
 @dataclass(frozen=True)
 class Resampling:
-    """The models' number of hash buckets, their smoothing, the bound on the target's size, and the noise's seed.
+    """The models' number of hash buckets, their smoothing, the bounds on the examples, and the noise's seed.
 
     In each bucket the target model starts out like the corpus model, with the weight of ``prior_count`` features, so
     a rare feature says little either way. It is fitted to at most ``max_target_documents``, drawn at random.
+    The markers of unwanted text are fitted to those and to at most ``max_unwanted_documents``.
 
     A log ratio grows with a document's length. So that length does not decide the draw, a longer document weighs as
     much as ``passage_words`` of its words do on average. It resembles the target unless its log ratio per word is
@@ -46,6 +51,8 @@ class Resampling:
     buckets: int = 1 << 15
     prior_count: float = 50.0
     max_target_documents: int = 50_000
+    max_unwanted_documents: int = 20_000
+    markers: MarkerSearch = MarkerSearch()
     passage_words: int = 256
     tolerance: float = 0.5
     seed: int = 0
@@ -56,33 +63,49 @@ def good_documents(labels: DataFrame) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
 
 
+def toxic_documents(labels: DataFrame) -> DataFrame:
+    """The ids that ``(doc_id, quality, toxic)`` labels as toxic."""
+    return labels.where(F.col("toxic") == 1).select("doc_id")
+
+
 def resample(
-    docs: DataFrame, target_ids: DataFrame, k: int | None = None, settings: Resampling = Resampling()
+    docs: DataFrame,
+    target_ids: DataFrame,
+    k: int | None = None,
+    settings: Resampling = Resampling(),
+    unwanted_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``log_weight``, and whether it is ``kept`` as one of the ``k`` drawn.
+    """One row per input row: ``doc_id``, ``log_weight``, ``unwanted``, and whether it is ``kept`` as one of ``k``.
 
     The target is the documents whose ``doc_id`` is in ``target_ids``. By default ``k`` is the number of documents
     that resemble it, so a corpus without junk loses nothing. The noise is a hash of the id, and a task that runs again
-    draws the same.
+    draws the same. A document is ``unwanted`` if it has the marker words of the examples in ``unwanted_ids``.
 
-    A null or empty text has no weight and is never kept. With an empty target all other weights are equal, and by
-    default all those documents are kept. Rows that tie for the last place, as repeated rows do, are all kept. A null
-    id is never in the target. Further columns are ignored, and no rows give no rows.
+    A null, empty or unwanted text has no weight and is never kept. With an empty target all other weights are equal,
+    and by default all those documents are kept. Rows that tie for the last place, as repeated rows do, are all kept.
+    A null id is no example, and an id in both lists is an example of both. Further columns are ignored, and no rows
+    give no rows.
     """
     docs = ids_and_texts(docs)
-    log_ratios = fit_log_ratios(docs, target_ids, settings)
+    target_ids = materialize(_sampled(target_ids, settings.max_target_documents, settings.seed))
+    log_ratios = _fit_log_ratios(docs, target_ids, settings)
+    markers = NO_MARKERS if unwanted_ids is None else _fit_unwanted(docs, target_ids, unwanted_ids, settings)
 
     def weigh(batch: pa.RecordBatch) -> Mapping:
         words = Words.of(batch["text"])
         per_word = sum(log_ratios[buckets] for buckets in _features(words, settings.buckets))
         mean = np.bincount(owners(words.sizes), per_word, batch.num_rows) / np.maximum(words.sizes, 1)
+        unwanted = markers.log_odds(words) > 0
+        weightless = unwanted | (words.sizes == 0)
         return {
             "doc_id": batch["doc_id"],
-            "log_weight": pa.array(mean * np.minimum(words.sizes, settings.passage_words), mask=words.sizes == 0),
-            "resembles": (words.sizes > 0) & (mean >= -settings.tolerance),
+            "log_weight": pa.array(mean * np.minimum(words.sizes, settings.passage_words), mask=weightless),
+            "unwanted": unwanted,
+            "resembles": ~weightless & (mean >= -settings.tolerance),
         }
 
-    weighted = materialize(map_batches(docs, weigh, "doc_id bigint, log_weight double, resembles boolean"))
+    schema = "doc_id bigint, log_weight double, unwanted boolean, resembles boolean"
+    weighted = materialize(map_batches(docs, weigh, schema))
     k = weighted.where("resembles").count() if k is None else k
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id"), 12) + 0.5) / 2**52
     key = F.floor((F.col("log_weight") - F.log(-F.log(uniform))) * _KEY_STEPS)
@@ -91,16 +114,31 @@ def resample(
 
 
 def keep_resampled(
-    docs: DataFrame, target_ids: DataFrame, k: int | None = None, settings: Resampling = Resampling()
+    docs: DataFrame,
+    target_ids: DataFrame,
+    k: int | None = None,
+    settings: Resampling = Resampling(),
+    unwanted_ids: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, under whose id ``resample`` rejects no row."""
-    return without(docs, resample(docs, target_ids, k, settings).where(~F.col("kept")))
+    return without(docs, resample(docs, target_ids, k, settings, unwanted_ids).where(~F.col("kept")))
+
+
+def _sampled(ids: DataFrame, most: int, seed: int) -> DataFrame:
+    """At most so many of the distinct ids, drawn at random. The bound is what allows them to be broadcast."""
+    distinct = ids.select(F.col("doc_id").cast("bigint")).distinct()
+    return distinct.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(most)
+
+
+def _fit_unwanted(docs: DataFrame, sample: DataFrame, unwanted_ids: DataFrame, settings: Resampling) -> MarkerModel:
+    """The markers that tell unwanted examples from the target's sample. One scan sets the texts of both aside."""
+    unwanted = _sampled(unwanted_ids, settings.max_unwanted_documents, settings.seed)
+    classes = sample.withColumn("is_unwanted", F.lit(False)).union(unwanted.withColumn("is_unwanted", F.lit(True)))
+    return fit_markers(materialize(docs.join(F.broadcast(classes), "doc_id")), settings.markers)
 
 
-def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, settings: Resampling) -> np.ndarray:
+def _fit_log_ratios(docs: DataFrame, sample: DataFrame, settings: Resampling) -> np.ndarray:
     """For each bucket, the log of its probability in the target over that in the corpus. One pass counts both."""
-    ids = target_ids.select(F.col("doc_id").cast("bigint")).distinct()
-    sample = ids.orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id").limit(settings.max_target_documents)
     marked = docs.join(F.broadcast(sample.withColumn("in_target", F.lit(True))), "doc_id", "left")
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:

@@ -128,9 +128,9 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh every document by how much it resembles those labelled good, and draw the ones to keep."""
-    target_ids = importance.good_documents(read_corpus_table(spark, data_dir, "labels"))
-    return importance.resample(read_corpus_table(spark, data_dir, "documents"), target_ids)
+    """Weigh every document by how much it resembles those labelled good and not toxic, and draw the ones to keep."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return importance.resample(docs, importance.good_documents(labels), unwanted_ids=importance.toxic_documents(labels))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

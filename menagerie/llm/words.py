@@ -40,9 +40,7 @@ class Words:
 
     def hashes(self, spellings: pa.Array | None = None) -> np.ndarray:
         """A 64-bit hash for every word, or for what ``spellings`` has in the word's place in the vocabulary."""
-        distinct = (self.vocabulary if spellings is None else spellings).cast(pa.binary())
-        hashed = map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False))
-        return np.fromiter(hashed, np.uint64, len(distinct))[self.codes]
+        return hash_each(self.vocabulary if spellings is None else spellings)[self.codes]
 
     def joined(self, positions: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """New texts of the words at ``positions``, so many for each, with one space between them."""
@@ -50,6 +48,12 @@ class Words:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), chosen), " ")
 
 
+def hash_each(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    hashed = map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return np.fromiter(hashed, np.uint64, len(strings))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
     values = (values ^ (values >> 30)) * _MIXERS[0]

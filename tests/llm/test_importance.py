@@ -6,11 +6,7 @@ import pytest
 
 from menagerie.llm.corpus import read_corpus_table
 from menagerie.llm.importance import Resampling, good_documents, keep_resampled, resample, top_k_bound
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, table
-
-
-def ids(spark, values):
-    return table(spark, [(value,) for value in values], "doc_id bigint")
+from tests.llm.texts import ODD_TEXTS, by_id, documents, ids, prose, table
 
 
 def test_held_out_labels_are_met(spark, medium_sample):

@@ -35,6 +35,13 @@ def with_words_replaced(text, positions, word="changed"):
     return " ".join(word if at in positions else old for at, old in enumerate(text.split(" ")))
 
 
+def with_insults(text):
+    """The text with a made-up insult in place of every 25th word."""
+    pick = random.Random(text)
+    insults = ("grumbox", "snarfle", "dorkwit,", "Blargh!")
+    return " ".join(word if at % 25 else pick.choice(insults) for at, word in enumerate(text.split(" ")))
+
+
 def table(spark, rows, schema):
     """The rows over several partitions, with further columns that an operator must not trip over."""
     frame = spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 3), schema)
@@ -45,6 +52,10 @@ def documents(spark, rows):
     return table(spark, rows, "doc_id bigint, text string")
 
 
+def ids(spark, values):
+    return table(spark, [(value,) for value in values], "doc_id bigint")
+
+
 def sample_rows(spark, data_dir, name, *columns):
     return [tuple(row) for row in read_corpus_table(spark, data_dir, name).select(*columns).collect()]
 
