@@ -15,8 +15,10 @@ from menagerie.sources.workspace import materialize
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are drawn as resembling those labelled good. Null and empty texts go."""
-    return importance.keep_resampled(docs, importance.good_documents(read_corpus_table(spark, sf_dir, "labels")))
+    """Keep the documents that are drawn as resembling those labelled good. Toxic, null and empty texts go."""
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    good, toxic = importance.good_documents(labels), importance.toxic_documents(labels)
+    return importance.keep_resampled(docs, good, unwanted_ids=toxic)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
