@@ -4,13 +4,15 @@ from corpus_pipeline import STAGES, run
 from menagerie.llm.bpe import decode, read_ranks
 from menagerie.llm.corpus import BYTE_BPE_RANKS, tokenizer_file
 from menagerie.sources.workspace import materialize
-from tests.llm.texts import ODD_TEXTS, by_id, prose, table, with_words_replaced
+from tests.llm.texts import ODD_TEXTS, by_id, prose, table, with_insults, with_words_replaced
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose("item", 25)
 CLEAN = {n: prose(n, 200) for n in range(60)}
-# Made up for the test: junk, copies, a leaked item and an e-mail address.
+# Made up for the test: abuse, junk, copies, a leaked item and an e-mail address.
+TOXIC = {n: with_insults(prose(n, 200)) for n in range(100, 120)}
 PLANTED = {
+    **TOXIC,
     **{n: prose(n, 200).upper().replace(" ", "!! ") for n in range(60, 75)},
     80: CLEAN[1],
     81: with_words_replaced(CLEAN[2], [50, 150]),
@@ -22,9 +24,10 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
+    labels = [(n, int(n in CLEAN or n in TOXIC), int(n in TOXIC)) for n in (*range(0, 75, 2), *range(100, 120, 2))]
     tables = {
         "documents": ([(n, text, "en", "here", len(text)) for n, text in (CLEAN | PLANTED).items()], DOCUMENTS),
-        "labels": ([(n, int(n in CLEAN), 0) for n in range(0, 75, 2)], "doc_id bigint, quality int, toxic int"),
+        "labels": (labels, "doc_id bigint, quality int, toxic int"),
         "benchmark": ([(0, ITEM)], "item_id bigint, text string"),
     }
     for name, (rows, schema) in tables.items():
