@@ -24,7 +24,8 @@ TURN_END = "<|im_end|>\n"
 # The two marks, the role and the two line ends of a turn.
 _TEMPLATE_TOKENS = 5
 
-_PART = ["conv_id", "part"]
+# What one task formats: a whole conversation, or one of the parts of a huge one.
+PART = ["conv_id", "part", "n_parts"]
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def format_windows(
     ``n_tokens``, the number ``n_context_turns`` of leading turns that earlier windows hold too, and its ``loss_spans``
     as ``start`` and exclusive ``end`` in code points. No turn is ever cut: one that does not fit beside the system turn
     gets a window of its own, which is marked ``over_budget``. A conversation of more than ``turns_per_part`` turns is
-    formatted in parts, by several tasks. Each part starts with the system turn and without history.
+    formatted in ``n_parts`` parts, by several tasks. Each part starts with the system turn and without history.
 
     Turns are ordered by ``turn``, nulls last, and then by role and text. Repeated rows are turns of their own. A null
     role or text is empty, and rows without a ``conv_id`` form one conversation. Further columns are ignored, and no
@@ -109,9 +110,10 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
     of_huge = placed.where(F.isnotnull("n_parts"))
     systems = first_per_group(of_huge, ["conv_id"], _turn_order()).where(F.col("role") == "system")
-    copies = look_up(of_huge.select(*_PART).distinct(), systems.withColumnRenamed("part", "own_part"), ["conv_id"])
-    copies = copies.where(F.col("part") > F.col("own_part")).select(*turns.columns, "part", F.lit(False))
-    return placed.select(*turns.columns, "part", F.lit(True).alias("is_new")).union(copies)
+    systems = systems.select(*turns.columns, F.col("part").alias("own_part"))
+    copies = look_up(of_huge.select(*PART).distinct(), systems, ["conv_id"]).where(F.col("part") > F.col("own_part"))
+    columns = [*turns.columns, "part", F.coalesce("n_parts", F.lit(1)).alias("n_parts")]
+    return placed.select(*columns, F.lit(True).alias("is_new")).union(copies.select(*columns, F.lit(False)))
 
 
 def _with_spans(turns: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -120,7 +122,7 @@ def _with_spans(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     A span's first turn may start before the stride, at the expense of history. If it starts earlier than the history
     may, it forms a span of its own. So a span of several turns always fits the budget.
     """
-    in_order = Window.partitionBy(*_PART).orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*PART).orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.withColumns(
         {
             "position": F.row_number().over(in_order) - 1,
@@ -135,12 +137,12 @@ def _with_spans(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     stands_alone = start < (stride_number + 1) * stride - room
     # The system turn goes with the turn after it, however long that is.
     turns = turns.withColumn("span", F.when(start <= 0, 0).otherwise(2 * stride_number - stands_alone.cast("int")))
-    return turns.withColumn("span_end", F.max("so_far").over(Window.partitionBy(*_PART, "span")))
+    return turns.withColumn("span_end", F.max("so_far").over(Window.partitionBy(*PART, "span")))
 
 
 def _window_members(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """A row for each turn in each window that shows it: as new, as history, or as the system turn."""
-    in_order = Window.partitionBy(*_PART).orderBy("position")
+    in_order = Window.partitionBy(*PART).orderBy("position")
     turn = F.struct("position", "role", "text", "tokens")
 
     def member(span: Column, shown: Column, is_new: Column) -> Column:
@@ -159,20 +161,20 @@ def _window_members(turns: DataFrame, budget: WindowBudget) -> DataFrame:
         F.when(needs_system, member(F.col("span"), F.first(turn).over(in_order), F.lit(False))),
         *map(as_history, range(1, budget.history_turns + 1)),
     )
-    listed = turns.select(*_PART, F.array_compact(members).alias("members"))
-    return listed.select(*_PART, F.inline("members")).select(*_PART, "span", "shown.*", "is_new")
+    listed = turns.select(*PART, F.array_compact(members).alias("members"))
+    return listed.select(*PART, F.inline("members")).select(*PART, "span", "shown.*", "is_new")
 
 
 def _render(members: DataFrame) -> DataFrame:
     members = members.withColumn("text", escape(F.col("text")))
     marked = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END))
-    in_window = Window.partitionBy(*_PART, "span").orderBy("position")
+    in_window = Window.partitionBy(*PART, "span").orderBy("position")
     members = members.withColumn("end", F.sum(F.length(marked)).over(in_window) - len(TURN_END))
 
     is_target = F.col("is_new") & (F.col("role") == "assistant")
     target = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
     in_order = F.sort_array(F.collect_list(F.struct("position", marked.alias("marked"))))
-    windows = members.groupBy(*_PART, "span").agg(
+    windows = members.groupBy(*PART, "span").agg(
         F.min(F.when(F.col("is_new"), F.col("position"))).alias("first_new_turn"),
         F.array_join(in_order["marked"], "").alias("text"),
         F.sum("tokens").alias("n_tokens"),

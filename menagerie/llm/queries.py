@@ -23,6 +23,7 @@ from menagerie.llm import (
     warc,
 )
 from menagerie.llm.corpus import BYTE_BPE_RANKS, PIECE_MODEL, read_corpus_table, tokenizer_file
+from menagerie.operators.balance import ROWS_PER_TASK
 from menagerie.operators.sets import look_up
 from menagerie.sources.workspace import scratch_folder
 
@@ -75,31 +76,40 @@ def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_windows(read_corpus_table(spark, data_dir, "conversations"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def conversation_digests(turns: DataFrame, turns_per_part: int = ROWS_PER_TASK) -> DataFrame:
     """Format turns as windows, read those back, and digest each conversation's turns and its text under the mask.
 
-    A SHA-256 digest cannot be put together from parts, so this report, unlike the windows, holds a conversation in
-    one row.
+    A conversation is digested by the task that formatted it. A SHA-256 digest cannot be put together from parts, so
+    the texts of a huge conversation, and only those, are shuffled once more and meet in one row.
     """
-    windows = chat.read_back(chat.format_windows(turns))
+
+    def in_order(text: str, order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
+
+    def digested_if(condition: Column, text: Column) -> Column:
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
+    windows = chat.read_back(chat.format_windows(turns, turns_per_part=turns_per_part))
     lines = F.transform("new_turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    piece = F.struct("part", "first_new_turn", F.array_join(lines, "").alias("turns"), "loss_text")
-    conversations = windows.groupBy("conv_id").agg(
+    is_whole = F.col("n_parts") == 1
+    parts = windows.withColumn("turns", F.array_join(lines, "")).groupBy(*chat.PART)
+    parts = parts.agg(
         F.sum(F.size("new_turns")).alias("n_turns"),
+        digested_if(is_whole, in_order("turns", "first_new_turn")).alias("turns"),
         F.sum(F.length("loss_text")).alias("loss_chars"),
+        digested_if(is_whole, in_order("loss_text", "first_new_turn")).alias("loss"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_windows"),
-        F.sort_array(F.collect_list(piece)).alias("pieces"),
     )
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("pieces.turns", ""), 256).alias("turns_sha256"),
-        "loss_chars",
-        F.sha2(F.array_join("pieces.loss_text", ""), 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_windows",
+    conversations = parts.groupBy("conv_id", "n_parts").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digested_if(~is_whole, in_order("turns", "part")).alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digested_if(~is_whole, in_order("loss", "part")).alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sum("n_windows").alias("n_windows"),
     )
+    return conversations.drop("n_parts")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,13 +70,14 @@ def test_only_a_single_turn_can_exceed_the_budget_and_every_turn_is_new_once(spa
     assert new_turns == [(conv_id, role, text) for conv_id, _, role, text in rows]
 
 
-def test_hostile_odd_null_and_repeated_turns_are_read_back(spark):
+@pytest.mark.parametrize("turns_per_part", [1000, 4], ids=["whole", "in parts"])
+def test_hostile_odd_null_and_repeated_turns_are_read_back(spark, turns_per_part):
     texts = [*HOSTILE_TEXTS, *ODD_TEXTS]
     rows = [(1, n, role, text) for n, text in enumerate(texts) for role in ("user", "assistant")]
     rows += [(2, n, role, "said") for n, role in enumerate([*HOSTILE_TEXTS, None, "two words+", "assistant\n"])]
     rows += [(3, None, "assistant", "last"), (3, -5, "user", "first"), *[(3, 0, "assistant", "twice")] * 2]
     rows += [(None, 0, "assistant", "no conversation"), (4, None, None, None)]
-    assert by_id(conversation_digests(turns(spark, rows)), *DIGESTS) == expected_digests(rows)
+    assert by_id(conversation_digests(turns(spark, rows), turns_per_part), *DIGESTS) == expected_digests(rows)
 
 
 def test_no_turns(spark):
