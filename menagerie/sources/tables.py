@@ -153,14 +153,15 @@ class UpsertTable:
 
     Reading lays the changes over the last snapshot. Of a key's rows, that with the highest ``newest_by`` columns
     wins, and then that of the latest batch. After ``compact_after`` batches the result becomes the next snapshot,
-    so the work of a read stays in proportion to the table rather than to its history.
+    so the work of a read stays in proportion to the table rather than to its history. Changes are filed under the
+    snapshot that they follow, so those of earlier snapshots are not even listed.
     """
 
     def __init__(
         self, folder: Folder, schema: str, key: Sequence[str], newest_by: Sequence[str] = (), compact_after: int = 24
     ):
         self._snapshot = SnapshotTable(folder / "snapshot", schema)
-        self._changes = AppendTable(folder / "changes", f"{schema}, is_deleted boolean")
+        self._changes = folder / "changes"
         self._key = list(key)
         self._newest_by = list(newest_by)
         self._compact_after = compact_after
@@ -171,8 +172,9 @@ class UpsertTable:
         if replacing is not None:
             deletes = replacing.select(*self._key, *self._newest_by, F.lit(True).alias("is_deleted"))
             changes = changes.unionByName(deletes, allowMissingColumns=True)
-        self._changes.append(changes, batch_id)
-        if len(self._changes.batches(after=self._snapshot.version())) >= self._compact_after:
+        pending = self._changes_after(self._snapshot.version(batch_id))
+        pending.append(changes, batch_id)
+        if len(pending.batches()) >= self._compact_after:
             self._snapshot.replace(self.read(before=batch_id + 1), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -188,16 +190,22 @@ class UpsertTable:
 
     def groups_touched_by(self, batch_id: int, group: Sequence[str]) -> DataFrame:
         """All rows, as the batch left them, of the groups in which it wrote any."""
-        if self._snapshot.version(batch_id) < 0 and not self._changes.batches(before=batch_id):
+        version = self._snapshot.version(batch_id)
+        changes = self._changes_after(version)
+        if version < 0 and not changes.batches(before=batch_id):
             return self.read(before=batch_id + 1)
-        return self.matching(self._changes.read_batch(batch_id), group, before=batch_id + 1)
+        return self.matching(changes.read_batch(batch_id), group, before=batch_id + 1)
+
+    def _changes_after(self, version: int) -> AppendTable:
+        return AppendTable(self._changes / f"after={version}", f"{self._snapshot.schema}, is_deleted boolean")
 
     def _merged(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         version = self._snapshot.version(before)
-        pending = self._changes.batches(version, before)
+        changes = self._changes_after(version)
+        pending = changes.batches(before=before)
         if not pending:
             return narrow(self._snapshot.read(before))
-        rows = self._changes.read_with_batch_id(version, before)
+        rows = changes.read_with_batch_id(version, before)
         if version >= 0:
             as_changes = {"is_deleted": F.lit(False), "batch_id": F.lit(version)}
             rows = rows.unionByName(self._snapshot.read(before).withColumns(as_changes))

@@ -99,6 +99,27 @@ def test_upserts_and_deletes_carry_on_across_compactions(work, frame):
         assert sorted(rows_of(table.read())) == sorted(expected.items())
 
 
+def test_a_batch_of_upserts_lists_no_changes_from_before_the_last_snapshot(work, frame, monkeypatch):
+    table = UpsertTable(work / "table", SCHEMA, key=["key"], compact_after=2)
+    for batch_id in range(4):
+        table.upsert(frame(a=batch_id), batch_id)
+    listed, names = set(), Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.update(names(folder)) or names(folder))
+    table.upsert(frame(b=4), 4)
+    assert sorted(rows_of(table.read())) == [("a", 3), ("b", 4)]
+    assert {name for name in listed if name.startswith("batch_id")} == {"batch_id=4"}
+
+
+def test_the_batch_that_made_a_snapshot_can_be_replayed(work, frame):
+    table = UpsertTable(work / "table", SCHEMA, key=["key"], compact_after=2)
+    table.upsert(frame(a=0, b=0), 0)
+    for _ in range(2):
+        table.upsert(frame(a=1), 1)
+        assert rows_of(table.groups_touched_by(1, ["key"])) == [("a", 1)]
+    assert sorted(rows_of(table.read(before=1))) == [("a", 0), ("b", 0)]
+    assert sorted(rows_of(table.read())) == [("a", 1), ("b", 0)]
+
+
 def test_an_older_row_never_overwrites_a_compacted_newer_one(work, frame):
     table = UpsertTable(work / "table", SCHEMA, key=["key"], newest_by=["value"], compact_after=1)
     table.upsert(frame(a=5, b=1), 0)
