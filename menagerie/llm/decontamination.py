@@ -1,8 +1,10 @@
 """Finding the documents that hold an item of a benchmark, verbatim or nearly so.
 
-Windows of a document are fingerprinted with SimHash, at widths that follow the lengths of the items. A fingerprint
-near one of an item makes that place a candidate, and the item's weighted shingles then decide. The benchmark goes to
-the documents in blocks of bounded size, so the documents are never shuffled.
+Wherever a document has enough of the benchmark's shingles to hold an item, the window at every word is fingerprinted
+with SimHash, at widths that follow the lengths of the items. A fingerprint near one of an item makes that place a
+candidate. Edits can move a fingerprint any distance, so each item also has key shingles, of which every match must
+hold one, and their places are candidates too. The item's weighted shingles then decide. The benchmark goes to the
+documents in blocks of bounded size, so the documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.llm.batches import map_batches, map_partitions, offsets_of, owners, ranges
+from menagerie.llm.batches import changes, map_batches, map_partitions, offsets_of, owners, ranges
 from menagerie.llm.corpus import ids_and_texts, or_empty, without
 from menagerie.llm.simhash import MAX_WINDOW, HammingIndex, WindowFingerprints
 from menagerie.llm.words import Words, run_hashes, window_starts
@@ -32,6 +34,9 @@ _LEAKS = "doc_id bigint, item_id bigint, similarity double, start_word bigint, e
 # Odd widths, so that no bit of a fingerprint is a tie. Items of similar length share one.
 _WIDTHS = (1, 3, 5, 7, 9, 11, 15, 19, 23, 31, 39, 47, 63, 79, 95, 127, 159, 191, MAX_WINDOW)
 _SHINGLE_SLOTS = 1 << 22
+# A window can be near one of every item, as under a shared prompt. Looking up few at a time bounds the memory.
+_WINDOWS_AT_ONCE = 512
+_DECIMALS = 9
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -39,10 +44,10 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 class LeakSearch:
     """When a document holds an item: a stretch of about the item's length has ``min_similarity`` of its shingles.
 
-    A shingle weighs less the more items have it, so a prompt that many items share proves little. A stretch is
-    examined if a window of it lies within ``radius`` bits of one of the item. That is certain wherever the item, or
-    ``min_similarity`` of it in one piece, stands verbatim, and likely if single words differ. One pass over the
-    documents serves items of ``block_words`` words in all.
+    A stretch has room for inserted words: a quarter of the item's length on each side. A shingle weighs less the more
+    items have it, so a prompt that many items share proves little. A stretch is examined if a window of it lies
+    within ``radius`` bits of one of the item, or if it has a key shingle of the item. So every stretch that meets the
+    rule is found, whatever the radius. One pass over the documents serves items of ``block_words`` words in all.
     """
 
     shingle_words: int = 5
@@ -124,36 +129,47 @@ def _in_blocks(items: Iterable[tuple], block_words: int) -> Iterator[list[tuple]
         yield block
 
 
-def _stride(width: int) -> int:
-    return max((width + 1) // 4, 1)
+def _merged(lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some ranges, none of them empty, in order and with those that overlap joined."""
+    lows, highs = np.sort(lows), np.sort(highs)
+    is_first = np.ones(len(lows), bool)
+    is_first[1:] = lows[1:] >= highs[:-1]
+    return lows[is_first], highs[np.roll(is_first, -1)]
+
+
+def _text_at(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return np.searchsorted(offsets, positions, "right") - 1
 
 
 class _ItemIndex:
     """One block of the benchmark, as a task searches for it.
 
-    A document's windows are taken at a stride, but an item's at every word. An item gets the largest width at which
-    a document's window is sure to fall within the shortest verbatim piece that must be found.
+    An item gets the largest width at which a window fits the shortest verbatim piece that must be found.
     """
 
     def __init__(self, items: list[tuple], search: LeakSearch):
-        self._search = search
+        self._search, self._overlap = search, search.shingle_words - 1
         self._ids, words, self._shingles, self._weights = zip(*items)
-        self._sizes = np.array([len(each) for each in words])
-        self._width = np.array([self._width_for(size) for size in self._sizes])
-        n_windows = self._sizes - self._width + 1
-        self._item, self._offset = owners(n_windows), ranges(np.zeros_like(n_windows), n_windows)
+        sizes = np.array([len(each) for each in words])
+        self._stretch_shingles = sizes + 2 * (sizes // 4) - self._overlap
+        self._width = np.array([self._width_for(size) for size in sizes])
+        n_windows = sizes - self._width + 1
+        self._item = owners(n_windows)
         windows = zip(words, n_windows, self._width)
         fingerprints = [WindowFingerprints(each).at(np.arange(count), width) for each, count, width in windows]
         self._index = HammingIndex(np.concatenate(fingerprints), search.radius)
         self._may_be_wanted = np.zeros(_SHINGLE_SLOTS, bool)
         self._may_be_wanted[np.concatenate(self._shingles) & (_SHINGLE_SLOTS - 1)] = True
         self._fewest = np.array([int(search.min_similarity * each.sum() / each.max()) for each in self._weights])
+        keys = list(map(self._key_shingles, self._shingles, self._weights))
+        order = np.argsort(np.concatenate(keys))
+        self._keys, self._key_item = np.concatenate(keys)[order], owners([len(each) for each in keys])[order]
 
     def leaks(self, docs: pa.RecordBatch) -> Mapping:
         hashes, offsets = _word_hashes(docs["text"])
         shingles = run_hashes(hashes, self._search.shingle_words).view(np.int64)
         best = {}
-        for text, item, low, high in self._with_enough_shingles(self._candidates(hashes, offsets), shingles):
+        for text, item, low, high in self._candidates(hashes, shingles, offsets):
             match = self._verified(item, shingles[low:high], low - int(offsets[text]))
             if match and match[0] > best.get((text, item), (0,))[0]:
                 best[text, item] = match
@@ -161,40 +177,74 @@ class _ItemIndex:
         return {name: [row[n] for row in rows] for n, name in enumerate(_LEAK_COLUMNS)}
 
     def _width_for(self, item_words: int) -> int:
-        overlap = self._search.shingle_words - 1
-        piece = max(math.ceil(self._search.min_similarity * (item_words - overlap)), 1) + overlap
-        return max(width for width in _WIDTHS if width + _stride(width) - 1 <= piece)
-
-    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Rows of a text, an item, and the range of shingles where it would stand, with room for inserted words."""
-        fingerprints, found = WindowFingerprints(hashes), []
+        piece = max(math.ceil(self._search.min_similarity * (item_words - self._overlap)), 1) + self._overlap
+        return max(width for width in _WIDTHS if width <= piece)
+
+    def _key_shingles(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """An item's heaviest shingles, so many that all its others together are not similar enough."""
+        order = np.argsort(weights)
+        share = np.cumsum(weights[order]) / weights.sum()
+        return shingles[order[share >= self._search.min_similarity - 10**-_DECIMALS]]
+
+    def _candidates(self, hashes: np.ndarray, shingles: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
+        """Rows of a text, an item, and a range of shingles that may hold it; each item's ranges in order."""
+        wanted = np.flatnonzero(self._may_be_wanted[shingles & (_SHINGLE_SLOTS - 1)])
+        # Each item counts positions from an origin of its own, so that only ranges of the same item are joined.
+        spacing = len(hashes) + 1
+
+        def stretches_over(item: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            text, length, origin = _text_at(offsets, at), self._stretch_shingles[item], item * spacing
+            low = origin + np.maximum(at - length + 1, offsets[text])
+            high = origin + np.minimum(at + length, offsets[text + 1] - self._overlap)
+            return _merged(low[low < high], high[low < high])
+
+        found = [stretches_over(*places) for places in self._near_windows(hashes, offsets, wanted)]
+        found.append(stretches_over(*self._places_of_keys(shingles, wanted)))
+        (item, _), (low, high) = np.divmod(_merged(*map(np.concatenate, zip(*found))), spacing)
+        has_enough = np.searchsorted(wanted, high) - np.searchsorted(wanted, low) >= self._fewest[item]
+        return np.column_stack((_text_at(offsets, low), item, low, high))[has_enough].tolist()
+
+    def _near_windows(self, hashes: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> Iterator[tuple]:
+        """Items and the starts of windows near theirs, in the stretches that have enough ``wanted`` shingles."""
+        text_ends = offsets[_text_at(offsets, wanted) + 1]
         for width in np.unique(self._width).tolist():
-            starts, texts = window_starts(offsets, width, _stride(width))
-            window, entry = self._index.near(fingerprints.at(starts, width))
-            text, item, start = texts[window], self._item[entry], starts[window] - self._offset[entry]
-            size = self._sizes[item]
-            low = np.maximum(start - size // 4, offsets[text])
-            high = np.minimum(start + size + size // 4, offsets[text + 1]) - self._search.shingle_words + 1
-            found.append(np.column_stack((text, item, low, high))[low < high])
-        return np.concatenate(found)
-
-    def _with_enough_shingles(self, candidates: np.ndarray, shingles: np.ndarray) -> list[list[int]]:
-        """The distinct candidates in order, without those that hold too few of the block's shingles to be similar.
-
-        Those are many: a text that repeats one word is near every window in which that word prevails.
-        """
-        wanted_before = offsets_of(self._may_be_wanted[shingles & (_SHINGLE_SLOTS - 1)])
-        _, item, low, high = candidates.T
-        return np.unique(candidates[wanted_before[high] - wanted_before[low] >= self._fewest[item]], axis=0).tolist()
+            has_width = self._width == width
+            ends = np.minimum(wanted + self._stretch_shingles[has_width].max() + self._overlap, text_ends)
+            n_wanted = np.searchsorted(wanted, ends - self._overlap) - np.arange(len(wanted))
+            has_enough = n_wanted >= self._fewest[has_width].min()
+            low, high = _merged(wanted[has_enough], ends[has_enough])
+            positions = ranges(low, high - low)
+            starts, _ = window_starts(offsets_of(high - low), width)
+            fingerprints = WindowFingerprints(hashes[positions]).at(starts, width)
+            for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+                window, entry = self._index.near(fingerprints[first : first + _WINDOWS_AT_ONCE])
+                yield self._item[entry], positions[starts[first + window]]
+
+    def _places_of_keys(self, shingles: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and the positions of their key shingles."""
+        first = np.searchsorted(self._keys, shingles[wanted])
+        counts = np.searchsorted(self._keys, shingles[wanted], "right") - first
+        return self._key_item[ranges(first, counts)], np.repeat(wanted, counts)
 
     def _verified(self, item: int, present: np.ndarray, first_word: int) -> tuple[float, int, int] | None:
-        """The item's similarity to a stretch of shingles and its bounds there, if it is similar enough."""
+        """The similarity and bounds of the item's first best stretch in some shingles, if it is similar enough."""
         wanted = self._shingles[item]
         slots = np.searchsorted(wanted, present)
         hits = np.flatnonzero(wanted.take(slots, mode="clip") == present)
-        if not len(hits):
+        slots, shares = slots[hits], self._weights[item] / self._weights[item].sum()
+        if not len(hits) or round(shares[np.unique(slots)].sum(), _DECIMALS) < self._search.min_similarity:
             return None
-        similarity = round(float(self._weights[item][np.unique(slots[hits])].sum() / self._weights[item].sum()), 9)
-        if similarity < self._search.min_similarity:
+        # A stretch starts at each hit. A hit adds to those that reach it and hold no earlier hit of its shingle.
+        ends = np.searchsorted(hits, hits + self._stretch_shingles[item])
+        counts_from = np.searchsorted(ends, np.arange(len(hits)), "right")
+        order = np.argsort(slots, kind="stable")
+        again = np.flatnonzero(~changes(slots[order]))
+        counts_from[order[again]] = np.maximum(counts_from[order[again]], order[again - 1] + 1)
+        steps = np.bincount(counts_from, shares[slots], len(hits))
+        steps[1:] -= shares[slots[:-1]]
+        similarities = np.cumsum(steps).round(_DECIMALS)
+        best = similarities.argmax()
+        if similarities[best] < self._search.min_similarity:
             return None
-        return similarity, first_word + int(hits[0]), first_word + int(hits[-1]) + self._search.shingle_words
+        start, last = (first_word + hits[[best, ends[best] - 1]]).tolist()
+        return float(similarities[best]), start, last + self._search.shingle_words

@@ -1,6 +1,7 @@
 """Brute-force versions of the operators, written straight from their definitions."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -65,6 +66,24 @@ def components(rows, min_percent):
     return {doc_id: (len(shingles), root(doc_id)) for doc_id, shingles in sets.items()}
 
 
+def leaks(rows, items, min_similarity=0.8):
+    """The similarity and bounds of the first best stretch, by document and item. Texts are plain lower-case words."""
+    sets = {item_id: set(runs_of(text.split(), 5)) for item_id, text in items}
+    holders, found = Counter(shingle for shingles in sets.values() for shingle in shingles), {}
+    weights = {shingle: math.log1p(len(sets) / count) for shingle, count in holders.items()}
+    for doc_id, text in rows:
+        runs = runs_of(text.split(), 5)
+        for item_id, item in items:
+            size, total = len(item.split()), sum(map(weights.get, sets[item_id]))
+            hits = [at for at, run in enumerate(runs) if run in sets[item_id]]
+            for start in hits:
+                inside = [at for at in hits if start <= at <= start + size + 2 * (size // 4) - 5]
+                similarity = round(sum(map(weights.get, {runs[at] for at in inside})) / total, 9)
+                if similarity >= min_similarity and similarity > found.get((doc_id, item_id), (0,))[0]:
+                    found[doc_id, item_id] = (similarity, start, inside[-1] + 5)
+    return found
+
+
 def entity_spans(text):
     """The ``(kind, start, end)`` of addresses, cards and phone numbers, by start and then in that order."""
 

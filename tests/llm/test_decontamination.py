@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -14,6 +15,11 @@ def items(spark, rows):
     return table(spark, rows, "item_id bigint, text string")
 
 
+def found_leaks(spark, rows, benchmark, search=LeakSearch()):
+    leaks = find_leaks(documents(spark, rows), items(spark, benchmark), search)
+    return {row[:2]: row[2:] for row in leaks.collect()}
+
+
 @pytest.mark.parametrize("width", [1, 9, MAX_WINDOW])
 def test_a_fingerprint_has_the_bits_that_most_words_have(width):
     hashes = np.random.default_rng(0).integers(0, 2**64, 2000, np.uint64)
@@ -67,6 +73,40 @@ def test_restyled_and_slightly_changed_items_count_but_fragments_and_shuffles_do
     assert by_id(kept, "text") == dict(enumerate(clean, len(leaking)))
 
 
+@pytest.mark.parametrize("replaced", [0, 2, 5])
+def test_a_phrase_put_into_an_item_does_not_hide_it_at_any_offset(spark, replaced):
+    # The items and their edits are made up for the test.
+    benchmark = [(length, prose(length, length)) for length in (15, 24, 36, 47, 59)]
+    texts = [
+        " ".join([prose("before", before), *words[:at], "the correct answer is this", *words[at + replaced :]])
+        for words in (text.split() for _, text in benchmark)
+        for at in range(len(words))
+        for before in range(12)
+    ]
+    rows = list(enumerate(texts))
+    expected = plain.leaks(rows, benchmark)
+    assert 0 < len(expected) < len(rows)
+    assert found_leaks(spark, rows, benchmark) == expected
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(radius=0, block_words=150)])
+def test_pieces_of_items_are_judged_as_by_brute_force(spark, search):
+    # The texts are made up for the test, by cutting up items and mixing the pieces with other words.
+    pick = random.Random(0)
+    texts = [prose(length, length) for length in (5, 6, 12, 30, 80)]
+    texts += [f"{prose('prompt', 25)} {prose(f'question {n}', 6)}" for n in range(4)]
+    texts += ["echo " * 20, f"{prose('refrain', 7)} " * 4]
+
+    def cut_up(words):
+        cut = pick.randrange(len(words))
+        pieces = [words[:cut], words[max(cut - pick.randrange(5), 0) :], words[pick.randrange(len(words)) :]]
+        pick.shuffle(pieces)
+        return " ".join(f"{' '.join(piece)} {prose(pick.random(), pick.randrange(len(words)))}" for piece in pieces)
+
+    rows, benchmark = [(n, cut_up(pick.choice(texts).split())) for n in range(1000)], list(enumerate(texts))
+    assert found_leaks(spark, rows, benchmark, search) == plain.leaks(rows, benchmark)
+
+
 def test_a_prompt_that_all_items_share_weighs_little(spark):
     prompt = prose("prompt", 50)
     benchmark = items(spark, [(n, f"{prompt} {prose(n, 8)}") for n in range(30)])
