@@ -35,6 +35,9 @@ class DisclosurePolicy:
     A term co-occurs with an entity if it stands within ``context_words`` of it, and a pair must do so in
     ``min_documents`` to be more than chance. From the disclosure ``generalise_from`` on, the term is a ``hint`` and
     is replaced by its class. From ``remove_from`` on it is an ``alias`` and is removed.
+
+    Words are parted by white space and counted across other entities. A list of entities without spaces is not one
+    word: the context passes over ``context_words`` of its entries on each side.
     """
 
     context_words: int = 10
@@ -154,18 +157,31 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
 
-def _matches(docs: DataFrame, pattern: str, context_words: int = 0) -> DataFrame:
-    """A row per ``match``, with the words ``around`` it. Its place is the sum of all matches and gaps before it."""
+def _words_around(pieces: Column, n: Column, n_words: int) -> Column:
+    """The words on both sides of match ``n``, from ``pieces`` that are a text's gaps and matches by turns."""
+    n_before = 2 * F.least(n, F.lit(n_words)) + 1
+    before = F.array_join(F.slice(pieces, 2 * n + 2 - n_before, n_before), "")
+    after = F.array_join(F.slice(pieces, 2 * n + 3, 2 * n_words + 1), "")
+    return F.concat_ws(" ", F.substring_index(before, " ", -n_words - 1), F.substring_index(after, " ", n_words + 1))
+
+
+def _matches(docs: DataFrame, pattern: str, context_words: int | None = None) -> DataFrame:
+    """A row per ``match``, if asked with the words ``around`` it. Its place sums all matches and gaps before it."""
     gaps = F.col("gaps")
 
-    def describe(match: Column, n: Column) -> Column:
-        before = F.substring_index(gaps[n], " ", -context_words - 1)
-        around = F.concat_ws(" ", before, F.substring_index(gaps[n + 1], " ", context_words + 1))
-        advance = F.length(gaps[n]) + F.length(match)
-        return F.struct(n.alias("n"), match.alias("match"), advance.alias("advance"), around.alias("around"))
+    def singly_spaced(*pieces: Column) -> Column:
+        return F.array(*(F.regexp_replace(piece, r"\s+", " ") for piece in pieces))
 
-    described = F.transform(F.regexp_extract_all("text", F.lit(pattern), 0), describe)
-    rows = docs.withColumn("gaps", F.split("text", pattern)).select(*_DOCUMENT, F.inline(described))
+    def describe(match: Column, n: Column) -> Column:
+        fields = [n.alias("n"), match.alias("match"), (F.length(gaps[n]) + F.length(match)).alias("advance")]
+        if context_words is not None:
+            fields.append(_words_around(F.col("pieces"), n, context_words).alias("around"))
+        return F.struct(*fields)
+
+    parts = {"gaps": F.split("text", pattern), "matches": F.regexp_extract_all("text", F.lit(pattern), 0)}
+    pieces = F.flatten(F.zip_with(gaps, "matches", lambda gap, match: singly_spaced(gap, match)))
+    described = F.transform("matches", describe)
+    rows = docs.withColumns(parts).withColumn("pieces", pieces).select(*_DOCUMENT, F.inline(described))
     rows = rows.withColumn("end", F.sum("advance").over(Window.partitionBy(*_DOCUMENT).orderBy("n")))
     return rows.withColumn("start", F.col("end") - F.length("match"))
 

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from menagerie.llm.personal_data import ENTITY_KINDS, find_personal_data, sanitise
 from menagerie.llm.queries import personal_data_spans
 from tests.llm import plain
@@ -47,6 +49,30 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spark):
     }
 
 
+@pytest.mark.parametrize(
+    "entity, neighbour, space",
+    [("z@example.org", "n{}x{}@example.org", " "), ("10.0.0.1", "999.{}.{}.1", " \n ")],
+)
+def test_the_context_is_ten_words_on_each_side_even_across_other_matches(spark, entity, neighbour, space):
+    # The names are made up for the test. Only the entity in the middle recurs, so only it can be given away.
+    def text(n):
+        others = [neighbour.format(n, at) for at in range(18)]
+        return space.join(["Early", "Jane", *others[:9], entity, *others[9:], "Roe", "Late"])
+
+    rows = [(n, text(n) if n < 2 else "nothing to see") for n in range(50)]
+    words = by_id(sanitise(documents(spark, rows)), "text")[0].split()
+    assert {"Early", "Jane", "Roe", "Late"}.intersection(words) == {"Early", "Late"}
+
+
+def test_a_long_list_without_spaces_is_not_one_word(spark):
+    # The name and the addresses are made up for the test.
+    def text(n):
+        return f"Jane n{n}@example.org,z@example.org," + ",".join(f"n{n}x{at}@example.org" for at in range(5000))
+
+    rows = [(n, text(n) if n < 2 else "nothing to see") for n in range(50)]
+    assert by_id(sanitise(documents(spark, rows)), "text")[0] == " " + ",".join(["[EMAIL]"] * 5002)
+
+
 def test_masking_keeps_all_rows_and_columns_and_merges_overlaps(spark):
     rows = [(None, "🦉 1.2.3.4 🦉"), (1, "a +4222222222222@example.org b"), (1, "clean"), (2, None), (2, None)]
     docs = documents(spark, rows).selectExpr("*", "CAST(-1 AS bigint) AS n_chars")
