@@ -9,13 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.operators.sets import look_up
+from menagerie.operators.sets import look_up, stack
 from menagerie.plans.landing.cleanup import is_due_for_cleanup
-from menagerie.sources.files import list_files, move_files, remove_files
+from menagerie.sources.files import list_files, move_files, read_lines, remove_files
 from menagerie.sources.folders import Draft, Folder
 from menagerie.sources.formats import PARQUET
 from menagerie.sources.landing import ARRIVAL_SCHEMA, is_file_of
-from menagerie.sources.lines import CODECS, numbered_lines, scan_text
+from menagerie.sources.lines import CODECS, numbered_lines, scan_files
 from menagerie.sources.tables import AppendTable, UpsertTable
 from menagerie.sources.workspace import materialize
 from menagerie.streaming.ingest import Loader
@@ -26,6 +26,9 @@ _VERSIONS = f"{ARRIVAL_SCHEMA}, location string, visit bigint, overwrote boolean
 _LINES = "file_id bigint, line_number bigint, line string, dataset string"
 _CODEC_EXTENSION = rf"(?:{'|'.join(map(re.escape, CODECS))})\z"
 
+# A file beyond this size is split among tasks. Smaller ones are dealt out whole, about this much to a task.
+LARGE_FILE_BYTES = 32 * 2**20
+
 
 class DropFolder:
     """Loads each version of each file ``<root>/<catalog>/<path>`` once. A version is a modification time and a size.
@@ -34,6 +37,8 @@ class DropFolder:
     executors and compares. It keeps the lines that it read, and thus can be completed after a stop even if its files
     have been overwritten since. A compressed file counts under its path without the codec's extension.
 
+    Lists of files grow with the folder, so they stay on the executors: they are joined by shuffle, never broadcast.
+
     ``then`` is called with the number of each visit once its rows are staged, and again if that is interrupted.
     """
 
@@ -57,18 +62,17 @@ class DropFolder:
             found = materialize(self._new_versions(number), scratch)
             if found.isEmpty():
                 return
-            lines = self._read_lines(found, scratch)
+            PARQUET.write(self._read_lines(found, scratch), (record / "lines").path, partition_by="dataset")
             # A file that changed while it was being read waits for the next visit.
-            settled = found.join(self._listing(), "file_id", "left_semi")
+            settled = found.join(self._listing().hint("merge"), "file_id", "left_semi")
             PARQUET.write(settled.select(*self._versions.columns), (record / "files").path)
-            PARQUET.write(lines, (record / "lines").path, partition_by="dataset")
             record.publish(f"visit={number}")
         self._load(number)
 
     def history(self) -> DataFrame:
         """Every version found: its place and visit, whether it ``overwrote`` an earlier one, and what became of it."""
         outcomes = self.loader.history.read_with_batch_id().withColumnRenamed("batch_id", "visit")
-        return self._versions.read().join(outcomes.drop("catalog", "path"), ["file_id", "visit"])
+        return self._versions.read().join(outcomes.drop("catalog", "path").hint("merge"), ["file_id", "visit"])
 
     def archive(self) -> None:
         """Move the visited CSV files that lie directly in the catalogs' folders to ``<root>/_archive/<visit>``."""
@@ -87,34 +91,43 @@ class DropFolder:
             _path_within_catalog(F.col("location")).alias("path"),
             F.timestamp_micros(F.call_function("div", "modified_nanos", F.lit(1000))).alias("landed_at"),
             "location",
+            "size_bytes",
         )
 
     def _new_versions(self, visit: int) -> DataFrame:
         last_seen = self._last_seen.read().select("location", F.col("file_id").alias("last_id"))
-        files = self._listing().join(last_seen, "location", "left")
+        files = self._listing().join(last_seen.hint("merge"), "location", "left")
         new = files.where(~F.col("file_id").eqNullSafe(F.col("last_id")))
         return new.withColumns({"visit": F.lit(visit).cast("bigint"), "overwrote": F.isnotnull("last_id")})
 
     def _read_lines(self, found: DataFrame, scratch: Folder) -> DataFrame:
-        """The lines of the new versions. Files that are older than all of those are not opened."""
-        names = ",".join(each.file_name + extension for each in self.loader.datasets for extension in ("", *CODECS))
-        oldest = found.agg(F.min(F.unix_seconds("landed_at"))).first()[0]
-        text = scan_text(self.root, pathGlobFilter=f"{{{names}}}")
-        text = text.where(F.col("_metadata.file_modification_time") >= F.timestamp_seconds(F.lit(oldest)))
-
+        """The lines of the new versions. No other file is opened."""
+        size = F.col("size_bytes")
+        wanted = found.where(is_file_of("path", self.loader.datasets) & (size > 0))
+        is_large = size > LARGE_FILE_BYTES
+        large_files, small_bytes = wanted.agg(F.count_if(is_large), F.sum(F.when(~is_large, size))).first()
+
+        tasks = max(self.root.spark.sparkContext.defaultParallelism, (small_bytes or 0) // LARGE_FILE_BYTES)
+        dataset = F.substring_index("path", ".", 1).alias("dataset")
+        small = wanted.where(~is_large).select("file_id", "location", dataset).repartition(tasks, "file_id")
+        lines = read_lines(self.root, small)
+        return stack([lines, self._scan_lines(wanted.where(is_large), scratch)]) if large_files else lines
+
+    def _scan_lines(self, files: DataFrame, scratch: Folder) -> DataFrame:
+        """The lines of large files, from Spark's text source. That has to be told each path, but splits the files."""
+        text = scan_files(self.root, (file.location for file in files.select("location").collect()))
         depth = len([piece for piece in self.root.path.split("/") if piece])
         decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         location = F.split(decoded, "/+", depth + 1)[depth]
         dataset = F.substring_index("_metadata.file_name", ".", 1).alias("dataset")
         lines = numbered_lines(text, F.xxhash64(location), dataset, scratch=scratch)
-        wanted = found.where(is_file_of("path", self.loader.datasets))
-        wanted = wanted.select(F.xxhash64("location").alias("place"), "file_id")
+        wanted = files.select(F.xxhash64("location").alias("place"), "file_id")
         return look_up(lines.withColumnRenamed("file_id", "place"), wanted, ["place"]).drop("place")
 
     def _load(self, visit: int) -> None:
         spark, record = self.root.spark, self._visits / f"visit={visit}"
         files = PARQUET.read(spark, (record / "files").path, _VERSIONS)
-        lines = look_up(PARQUET.read(spark, (record / "lines").path, _LINES), files, ["file_id"])
+        lines = look_up(PARQUET.read(spark, (record / "lines").path, _LINES), files.hint("shuffle_hash"), ["file_id"])
         self.loader.load(files, lines, visit)
         self._then(visit)
         self._last_seen.upsert(files, visit)
@@ -124,7 +137,7 @@ class DropFolder:
 
     def _due(self) -> DataFrame:
         files = self._listing().where(is_due_for_cleanup("path"))
-        return materialize(files.join(self._last_seen.read().select("file_id", "visit"), "file_id"))
+        return materialize(files.join(self._last_seen.read().select("file_id", "visit").hint("merge"), "file_id"))
 
     def _log_cleared(self, files: DataFrame) -> None:
         cleared = AppendTable(self.loader.work / "cleared_files", "file_id bigint, location string")

@@ -1,17 +1,20 @@
-"""Writing, listing, moving and removing single files on the executors, one file per row.
+"""Writing, listing, reading, moving and removing single files on the executors, one file per row.
 
-Spark's writers choose their own file names, so they cannot store an upload as a file of its own. Contents are
-always read through Spark's own sources. Every operation here may be repeated, because Spark runs a task again when it
-loses an executor. All are lazy: they take effect when the returned rows are written.
+Spark's writers choose their own file names, so they cannot store an upload as a file of its own, and its readers
+gather the status of every file on one machine. Every operation here may be repeated, because Spark runs a task again
+when it loses an executor. All are lazy: they take effect when the returned rows are written.
 """
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
 import sys
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_LINES_PER_BATCH = 10_000
+
 
 def write_files(root: Folder, files: DataFrame) -> DataFrame:
     """Store each ``content`` as UTF-8 at its ``location`` below ``root``, compressed as its extension says."""
@@ -51,6 +56,26 @@ def list_files(root: Folder) -> DataFrame:
     return subfolders.mapInArrow(run, "location string, size_bytes bigint, modified_nanos bigint")
 
 
+def read_lines(root: Folder, files: DataFrame) -> DataFrame:
+    """The ``line_number`` and ``line`` of the file at each ``location``, as ``numbered_lines`` would give them.
+
+    Each line bears the other columns of its file. One task reads a whole file, so this is meant for small ones.
+    """
+    root_uri, kept = root.qualified(), files.drop("location").columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = _Tree(root_uri)
+        for batch in batches:
+            locations = enumerate(batch["location"].to_pylist())
+            lines = ((row, *line) for row, location in locations for line in tree.lines(location))
+            for some in batched(lines, _LINES_PER_BATCH):
+                rows, numbers, texts = map(pa.array, zip(*some))
+                yield batch.select(kept).take(rows).append_column("line_number", numbers).append_column("line", texts)
+
+    schema = files.select(*kept).schema.add("line_number", "long").add("line", "binary")
+    return files.mapInArrow(run, schema).withColumn("line", F.col("line").cast("string"))
+
+
 def move_files(root: Folder, files: DataFrame, source: str, target: str) -> DataFrame:
     """Move each file between two locations below ``root``. ``is_moved`` says whether it is at its target."""
     return _per_file(root, files, _Tree.move, [source, target], "is_moved")
@@ -101,6 +126,18 @@ class _Tree:
                 if entry.is_file and not re.search("/[_.]", location):
                     yield location, entry.size, entry.mtime_ns
 
+    def lines(self, location: str) -> Iterator[tuple[int, bytes]]:
+        try:
+            stream = self._files.open_input_stream(self._path(location), compression="detect")
+        except FileNotFoundError:
+            return
+        is_compressed = isinstance(stream, pa.CompressedInputStream)
+        with io.BufferedReader(stream) as lines:
+            for number, line in enumerate(lines, 1):
+                if is_compressed or line.endswith(b"\n"):
+                    line = line.removesuffix(b"\n").removesuffix(b"\r")
+                yield number, line.removeprefix(BOM_UTF8) if number == 1 else line
+
     def write(self, location: str, content: bytes) -> bool:
         folder, name = posixpath.split(self._prepare(location))
         hidden = f"{folder}/.{uuid.uuid4().hex}-{name}"

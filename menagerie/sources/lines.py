@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,12 @@ def scan_text(folder: Folder, **options: str) -> DataFrame:
     return folder.spark.read.options(**options).text(folder.path, lineSep="\n", recursiveFileLookup=True)
 
 
+def scan_files(folder: Folder, locations: Iterable[str]) -> DataFrame:
+    """Like ``scan_text`` for the named files alone, without listing the folder."""
+    paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", f"{folder.path}/{location}") for location in locations]
+    return folder.spark.read.text(paths, lineSep="\n")
+
+
 def codec_of(file_name: Column) -> Column:
     """The codec that a file's extension stands for: gzip, bzip2 or none."""
     return F.coalesce(*(F.when(file_name.endswith(end), codec) for end, codec in CODECS.items()), F.lit("none"))

@@ -8,6 +8,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES_MOVES, CREATURES_SPECIES, GENERATIONS_SPECIES
@@ -190,3 +191,31 @@ def test_a_stopped_visit_is_completed_although_its_file_was_overwritten(spark, w
     history = folder.history().select("visit", "overwrote", "state", "staged_rows")
     assert sorted(rows_of(history)) == [(0, False, "loaded", 1), (1, True, "loaded", 0)]
     assert stored_rows(work / "staging", "creature_name") == {("a",): 1}
+
+
+@pytest.mark.parametrize("are_large", [False, True])
+def test_only_large_dropped_files_are_named_to_the_text_source(spark, work, drop, monkeypatch, are_large):
+    named, read_text = [], DataFrameReader.text
+
+    def record(reader, paths, **options):
+        named.extend(paths)
+        return read_text(reader, paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "text", record)
+    if are_large:
+        monkeypatch.setattr("menagerie.plans.landing.drop_folder.LARGE_FILE_BYTES", 1)
+    # Made up for the test: a byte order mark, a byte that is no UTF-8, stray returns, and a bad id to reject the file.
+    content = b"\xef\xbb\xbfh\r\n\n\xff\ra,bad\r\r\nlast\r"
+    drop("a [1]+é/creatures_species.csv", content, at())
+    drop("b/creatures_species.csv.gz", gzip.compress(content), at())
+    drop("c/creatures_species.csv.bz2", bz2.compress(content), at())
+    loader = Loader(work, [CREATURES_SPECIES])
+    DropFolder(Folder(spark, str(drop.root)), loader).visit()
+
+    assert len(named) == 3 * are_large
+    lines = loader.quarantine(CREATURES_SPECIES).read().select("catalog", "line_number", F.col("line").cast("binary"))
+    assert bag(lines) == Counter(
+        (catalog, *line)
+        for catalog, last in {"a [1]+é": b"last\r", "b": b"last", "c": b"last"}.items()
+        for line in enumerate([b"h", b"", b"\xff\ra,bad\r", last], 1)
+    )
