@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.operators.sets import look_up
@@ -13,6 +15,39 @@ from menagerie.sources.workspace import materialize
 # One task sorts a group of this many narrow rows without holding up the others.
 ROWS_PER_TASK = 50_000
 
+# This much Parquet holds about a million links, which take some forty times as much room in a hash table.
+TASK_BYTES = 4 * 2**20
+
+# Beyond this number, tasks grow rather than multiply, or their shuffle blocks would become too small.
+_MOST_SCAN_TASKS = 10_000
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """For a while, meet a larger input of narrow rows with more tasks rather than larger ones, so that none spills.
+
+    This holds for the work that runs within the block. Settings that give still smaller tasks are left as they are.
+    """
+    task_bytes = max(TASK_BYTES, input_bytes // _MOST_SCAN_TASKS)
+    bounds = {
+        "spark.sql.files.maxPartitionBytes": (min, task_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": (min, 4 * task_bytes),
+        "spark.sql.shuffle.partitions": (max, 2 * input_bytes // task_bytes),
+    }
+    chosen = {key: spark.conf.get(key, None) for key in bounds}
+    try:
+        for key, (stricter, bound) in bounds.items():
+            spark.conf.set(key, stricter(bound, _amount(spark.conf.get(key))))
+        yield
+    finally:
+        for key, value in chosen.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _amount(setting: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
 
 def spread(scanned: DataFrame, key: str) -> DataFrame:
     """Deal freshly scanned rows out to all cores, ahead of costly work on each, if the scan has too few tasks.

@@ -7,16 +7,16 @@ how well it does on what it has not seen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES_MOVES, CREATURES_TYPES
 from menagerie.functions.numbers import floor_div
-from menagerie.operators.balance import hot_groups_apart, materialize_by
+from menagerie.operators.balance import hot_groups_apart, small_tasks
 from menagerie.operators.ordered import scan_in_order
 from menagerie.operators.ranking import first_per_group, top_per_group
 from menagerie.operators.sets import look_up, stack
-from menagerie.sources.inputs import read_links
+from menagerie.sources.inputs import read_inserts, read_links, table_bytes
 from menagerie.sources.workspace import materialize
 
 PAIR = ["creature_name", "move_name"]
@@ -31,8 +31,8 @@ _SIGNIFICANCE = 2
 # The moves of each tier have this many times as many learners as those of the tier below.
 _TIER_RATIO = 4
 
-# The id of the peer group that holds all creatures.
-_EVERYONE = 0
+# The id of the peer group that holds all creatures. Every other group has the number of a move.
+_EVERYONE = -1
 
 
 def predict_creature_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,67 +77,92 @@ def predict_types(unlabelled: DataFrame, learned: DataFrame, types: DataFrame) -
 
 def recommend_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest ten further moves for each creature, and mark those that it does learn but that were kept hidden."""
-    is_hidden = _hash_starts_with(F.concat_ws("|", *PAIR), "01")
-    learned = read_links(spark, data_dir, CREATURES_MOVES).withColumn("was_hidden", is_hidden)
-    learned = materialize_by(learned, "creature_name")
-    suggestions = suggest_moves(learned.where(~F.col("was_hidden")).select(*PAIR), 10)
-    marked = suggestions.join(learned.where("was_hidden"), PAIR, "left").fillna({"was_hidden": False})
-    return marked.select("creature_name", "position", "move_name", "was_hidden")
+
+    def is_hidden(move: Column) -> Column:
+        return _hash_starts_with(F.concat_ws("|", "creature_name", move), "01")
+
+    with small_tasks(spark, table_bytes(spark, data_dir, CREATURES_MOVES.feed)):
+        learned = read_inserts(spark, data_dir, CREATURES_MOVES).select(*PAIR).dropna()
+        sets = learned.groupBy("creature_name").agg(F.collect_set("move_name").alias("moves"))
+        sets = materialize(sets.withColumn("hidden", F.filter("moves", is_hidden)))
+        training = sets.select("creature_name", F.explode(F.array_except("moves", "hidden")).alias("move_name"))
+        marked = suggest_moves(training, 10).join(sets.hint("merge"), "creature_name")
+        was_hidden = F.array_contains("hidden", F.col("move_name")).alias("was_hidden")
+        return materialize(marked.select("creature_name", "position", "move_name", was_hidden))
 
 
 def suggest_moves(learned: DataFrame, count: int) -> DataFrame:
     """For each creature the ``count`` moves that it lacks and that are most common in one of its peer groups.
 
     A creature that knows n moves finds its best suggestions among the first n + ``count`` moves of its groups, so
-    reading only that far down each group's ranking is exact.
+    reading only that far down each group's ranking is exact. Moves travel as numbers that sort like their names, and
+    rankings as whole pages, which are unpacked only in the task that picks the creature's suggestions.
     """
-    learners = materialize(learned.groupBy("move_name").count())
-    creatures = materialize(_peer_groups(learned, learners).withColumn("depth", F.col("known_moves") + count))
-    members = creatures.select("creature_name", F.explode("groups").alias("peer_group"))
-    popularity = members.join(learned, "creature_name").groupBy("peer_group", "move_name").count()
-    popularity = materialize(stack([popularity, learners.withColumn("peer_group", F.lit(_EVERYONE))]))
-
-    everyone = creatures.select(F.lit(_EVERYONE).alias("peer_group"))
-    sizes = stack([members, everyone]).groupBy("peer_group").agg(F.count("*").alias("peers"))
-    ranked = look_up(hot_groups_apart(popularity, ["peer_group"], _rank_moves), sizes, ["peer_group"])
-    # Rankings are joined a page at a time, so that a creature meets only the part that it needs.
-    score = F.col("count") / (F.col("peers") + _PEER_PRIOR)
-    pages = ranked.withColumns({"page": floor_div(F.col("rank") - 1, count), "score": score})
-
+    moves = learned.groupBy("move_name").count().orderBy("move_name")
+    moves = materialize(moves.withColumn("move", F.monotonically_increasing_id()))
+    creatures = materialize(_peer_groups(learned, moves)).withColumn("depth", F.size("known") + count)
     groups = F.array_append("groups", F.lit(_EVERYONE).cast("bigint"))
-    wanted = creatures.select("creature_name", "depth", F.explode(groups).alias("peer_group"))
-    wanted = wanted.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(F.col("depth") - 1, count))))
-    offers = wanted.join(pages, ["peer_group", "page"]).where(F.col("rank") <= F.col("depth")).select(*PAIR, "score")
+    members = creatures.withColumn("peer_group", F.explode(groups))
+
+    # Rankings are joined a page at a time, so that a creature meets only the part that it needs.
+    wanted = members.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(F.col("depth") - 1, count))))
+    offers = wanted.join(_ranking_pages(members, moves, count).hint("merge"), ["peer_group", "page"])
+    needed = (F.col("depth") - F.col("page") * count).cast("int")
+    offers = offers.select("creature_name", *(F.slice(name, 1, needed).alias(name) for name in ("move", "score")))
 
     # A known move is a row without a score, so one aggregation both merges the offers and strikes out known moves.
-    scores = stack([offers, learned]).groupBy(*PAIR)
+    known = creatures.select("creature_name", F.col("known").alias("move"), F.array().alias("score"))
+    scores = stack([offers, known]).repartition("creature_name")
+    scores = scores.select("creature_name", F.inline(F.arrays_zip("move", "score"))).groupBy("creature_name", "move")
     scores = scores.agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_new"))
-    return top_per_group(scores.where("is_new"), ["creature_name"], [F.desc("score"), "move_name"], count)
+    best = top_per_group(scores.where("is_new"), ["creature_name"], [F.desc("score"), "move"], count)
+    return best.join(moves, "move").select(*PAIR, "score", "is_new", "position")
 
 
-def _peer_groups(learned: DataFrame, learners: DataFrame) -> DataFrame:
-    """Each creature's peer ``groups`` and its number of ``known_moves``.
+def _peer_groups(learned: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each creature's peer ``groups`` and its ``known`` moves.
 
     Moves fall into tiers by their number of learners, and a creature joins the group of its rarest shared move in each
     tier. The low tiers give it close relatives and the high ones a broad base. Its number of groups grows only with the
     logarithm of the number of creatures, and no two creatures are ever paired.
     """
-    move = F.xxhash64("move_name")
     # The fraction settles ties between equally rare moves, in the same way for every creature.
-    commonness = F.when(F.col("count") > 1, F.col("count") + move / 2.0**64)
-    tiers = learned.join(learners, "move_name").groupBy("creature_name", F.floor(F.log(float(_TIER_RATIO), "count")))
-    tiers = tiers.agg(F.min_by(move, commonness).alias("peer_group"), F.count("*").alias("moves"))
-    creatures = tiers.groupBy("creature_name")
-    return creatures.agg(F.collect_list("peer_group").alias("groups"), F.sum("moves").alias("known_moves"))
+    commonness = F.when(F.col("count") > 1, F.col("count") + F.xxhash64("move_name") / 2.0**64).alias("commonness")
+    tier = F.floor(F.log(float(_TIER_RATIO), "count")).alias("tier")
+    tiers = learned.join(moves.select("move_name", "move", tier, commonness), "move_name").drop("move_name")
+    tiers = tiers.repartition("creature_name").groupBy("creature_name", "tier")
+    tiers = tiers.agg(F.min_by("move", "commonness").alias("peer_group"), F.collect_list("move").alias("moves"))
+    known = F.flatten(F.collect_list("moves")).alias("known")
+    return tiers.groupBy("creature_name").agg(F.collect_list("peer_group").alias("groups"), known)
+
+
+def _ranking_pages(members: DataFrame, moves: DataFrame, page_size: int) -> DataFrame:
+    """Each peer group's ranking, as far as any member reads it, with a ``move`` and a ``score`` array per ``page``."""
+    popularity = members.select("peer_group", F.explode("known").alias("move")).groupBy("peer_group", "move").count()
+    popularity = materialize(popularity)
+    groups = members.groupBy("peer_group").agg(F.count("*").alias("peers"), F.max("depth").alias("depth"))
+
+    # How many moves have each count tells where a group's long tail begins, which then need not be ranked.
+    levels = popularity.groupBy("peer_group", "count").agg(F.count("*").alias("moves")).join(groups, "peer_group")
+    ahead = F.sum("moves").over(Window.partitionBy("peer_group").orderBy(F.desc("count"))) - F.col("moves")
+    levels = levels.withColumn("ahead", ahead).where(F.col("ahead") < F.col("depth"))
+    groups = levels.groupBy(*groups.columns).agg(F.min("count").alias("least"))
+    heads = look_up(popularity, groups.hint("merge"), ["peer_group"]).where(F.col("count") >= F.col("least"))
+    heads = materialize(heads.join(moves.select("move", F.xxhash64("move_name").alias("tie_break")), "move"))
+
+    ranked = hot_groups_apart(heads, ["peer_group"], _rank_moves).where(F.col("rank") <= F.col("depth"))
+    score = F.col("count") / (F.col("peers") + _PEER_PRIOR)
+    pages = ranked.groupBy("peer_group", floor_div(F.col("rank") - 1, page_size).alias("page"))
+    pages = pages.agg(F.sort_array(F.collect_list(F.struct("rank", "move", score.alias("score")))).alias("entries"))
+    return materialize(pages.select("peer_group", "page", "entries.move", "entries.score"))
 
 
 def _rank_moves(popularity: DataFrame, are_hot: bool) -> DataFrame:
-    tie_break = F.xxhash64("move_name")
     return scan_in_order(
         popularity,
         group=["peer_group"],
-        order=[F.desc("count"), tie_break, "move_name"],
-        slice_by=F.struct("count", F.shiftright(tie_break, 56)) if are_hot else None,
+        order=[F.desc("count"), "tie_break", "move"],
+        slice_by=F.struct("count", F.shiftright("tie_break", 56)) if are_hot else None,
         running={"rank": F.lit(1)},
     )
 

@@ -37,6 +37,12 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return (Folder(spark, data_dir) / f"{name}.parquet").exists()
 
 
+def table_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """The stored size of the tables together. One that has not arrived yet counts as empty."""
+    tables = (Folder(spark, data_dir) / f"{name}.parquet" for name in names)
+    return sum(table.size() for table in tables if table.exists())
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its arriving files.
 

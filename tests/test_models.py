@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from menagerie.datasets import CREATURES_MOVES, CREATURES_STATS, CREATURES_TYPES, MAIN_STATS
+from menagerie.operators.balance import hot_groups_apart
 from menagerie.plans.analytics import duckdb_sql
 from menagerie.plans.analytics.move_models import predict_creature_type, recommend_moves, suggest_moves
 from menagerie.plans.analytics.moves import similar_movesets
@@ -88,6 +89,23 @@ def test_suggestions_run_out_only_when_the_moves_do(spark):
     assert Counter(name for name, *_ in rows_of(suggestions)) == {"knows most": 2, "knows one": 3, "loner": 3}
 
 
+@pytest.mark.parametrize("hot_beyond", [1, 10_000])
+def test_the_long_tail_that_nobody_reads_is_not_ranked(spark, monkeypatch, hot_beyond):
+    ranked = []
+
+    def count_rows(rows, *arguments):
+        ranked.append(rows.count())
+        return hot_groups_apart(rows, *arguments, limit=hot_beyond)
+
+    monkeypatch.setattr("menagerie.plans.analytics.move_models.hot_groups_apart", count_rows)
+    lacks = {f"creature-{number}": "abcde"[number % 5] for number in range(500)}
+    learned = [(name, move) for name in lacks for move in "abcde" if move != lacks[name]]
+    learned += [(name, "fg"[number // 10] if number < 20 else f"own-{number}") for number, name in enumerate(lacks)]
+    suggestions = suggest_moves(spark.createDataFrame(learned, "creature_name string, move_name string"), 1)
+    assert lacks.items() <= dict(rows_of(suggestions.select("creature_name", "move_name"))).items()
+    assert sum(ranked) < 50
+
+
 def test_five_builds_explain_most_of_the_spread(spark, sample):
     points = {name: point for name, point in plausible_stats(sample).items() if not np.isnan(point).any()}
     names, clusters, distances = map(np.array, zip(*rows_of(stat_clusters(spark, sample))))
