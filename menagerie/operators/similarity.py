@@ -16,6 +16,9 @@ from menagerie.sources.workspace import materialize
 # The sets of a bucket are paired as they are up to this number. A more crowded bucket is split first.
 CROWDED_BUCKET = 64
 
+# One set in this many is enough to spot the buckets that are too large for one task. No result depends on it.
+_SCOUTING_STEP = 100
+
 
 def similar_sets(
     rows: DataFrame,
@@ -35,11 +38,13 @@ def similar_sets(
     gathered into one row, so sets may be of any size.
     """
     rows = materialize_by(rows.select(F.col(owner).alias("owner"), F.col(element).alias("element")), "owner")
-    owners = materialize(_summaries(rows, bands, hashes_per_band).where(F.col("size") >= min_size))
-    deputies = materialize(first_per_group(owners, ["set_id"], ["owner"]).withColumnRenamed("owner", "deputy"))
+    owners = materialize(_summaries(rows).where(F.col("size") >= min_size))
+    deputies = first_per_group(owners, ["set_id"], ["owner"]).withColumnRenamed("owner", "deputy")
+    deputies = materialize(deputies.withColumn("number", F.monotonically_increasing_id()))
     copies = materialize(owners.select("set_id", "owner").join(deputies, "set_id").select("deputy", "size", "owner"))
 
-    near = _verify(_candidates(deputies, rows, threshold), rows, threshold)
+    buckets = materialize(_shared_buckets(deputies, rows, bands, hashes_per_band))
+    near = _verify(materialize(_candidates(buckets, rows, threshold)), rows, threshold)
     for side in ("a", "b"):
         near = near.join(copies.select("deputy", "owner").toDF(f"deputy_{side}", side), f"deputy_{side}")
     near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "similarity")
@@ -48,37 +53,68 @@ def similar_sets(
     return near.union(equal.select("a", "b", "set.size", F.lit(1.0)))
 
 
-def _summaries(rows: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """Each owner's set ``size``, a 128-bit ``set_id`` that ignores order, and its ``buckets``, one for each band."""
-
-    def bucket(band: int) -> Column:
-        seeds = range(band * hashes_per_band, (band + 1) * hashes_per_band)
-        return F.expr(f"xxhash64({', '.join(f'min(hash({seed}, hashed))' for seed in seeds)})")
-
+def _summaries(rows: DataFrame) -> DataFrame:
+    """Each owner's set ``size``, a 128-bit ``set_id`` that ignores order, and a ``sketch`` with a bit per element."""
     sets = rows.withColumn("hashed", F.xxhash64("element")).groupBy("owner")
     return sets.agg(
         F.count("*").alias("size"),
         F.struct(F.bit_xor("hashed"), F.bit_xor(F.xxhash64(F.lit(1), "element"))).alias("set_id"),
-        F.array(*map(bucket, range(bands))).alias("buckets"),
+        F.bit_or(F.expr("shiftleft(1L, int(hashed & 63))")).alias("sketch"),
     )
 
 
-def _candidates(deputies: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets that share a bucket, unless their sizes or their rarest elements rule them out."""
-    buckets = deputies.select(F.explode("buckets").alias("bucket"), F.struct("size", "deputy").alias("set"))
-    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
-    buckets = materialize(buckets.join(shared, "bucket")).withColumn("may_lead", F.lit(True))
-    is_crowded = F.col("count") > CROWDED_BUCKET
-    if not shared.where(is_crowded).isEmpty():
-        parts = materialize(_split_by_rare_elements(buckets.where(is_crowded), rows, threshold))
-        buckets = stack([buckets.where(~is_crowded), parts])
+def _buckets(deputies: DataFrame, rows: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
+    """Each set's ``number`` with its ``bucket`` in each band."""
 
-    pairs = pairs_within(buckets, "bucket", "set", F.col("may_lead"))
-    pairs = pairs.where(F.col("a.size") * threshold.denominator >= F.col("b.size") * threshold.numerator)
+    def bucket(band: int) -> Column:
+        seeds = range(band * hashes_per_band, (band + 1) * hashes_per_band)
+        return F.expr(f"xxhash64({', '.join(f'min(hash({seed}, hashed))' for seed in seeds)})")
+
+    # The join brings each set into one task, so its minima, which are far larger than most sets, are never shuffled.
+    sets = rows.join(deputies.select(F.col("deputy").alias("owner"), "number").hint("merge"), "owner")
+    sets = sets.withColumn("hashed", F.xxhash64("element")).groupBy("owner", "number")
+    sets = sets.agg(F.array(*map(bucket, range(bands))).alias("buckets"))
+    return sets.select("number", F.explode("buckets").alias("bucket"))
+
+
+def _shared_buckets(deputies: DataFrame, rows: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
+    """Each ``set`` in each ``bucket`` that holds more than one, and whether that bucket ``is_crowded``."""
+
+    def scouts(table: DataFrame, name: str) -> DataFrame:
+        return table.where(F.xxhash64(name) % _SCOUTING_STEP == 0)
+
+    hot = _buckets(scouts(deputies, "deputy"), scouts(rows, "owner"), bands, hashes_per_band).groupBy("bucket").count()
+    hot = materialize(hot.where(F.col("count") > CROWDED_BUCKET))
+    buckets = _buckets(deputies, rows, bands, hashes_per_band)
+    if hot.isEmpty():
+        buckets = buckets.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+    else:
+        # A bucket that the scouts alone crowd need not be counted, so its sets do not have to meet in one task.
+        together = Window.partitionBy("bucket", F.when(F.isnotnull("count"), F.col("number")))
+        buckets = buckets.join(hot, "bucket", "left")
+        buckets = buckets.withColumn("count", F.coalesce("count", F.count("*").over(together)))
+    shared = buckets.where(F.col("count") > 1).join(deputies.hint("merge"), "number")
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    return shared.select("bucket", F.struct("size", "deputy", "sketch").alias("set"), is_crowded.alias("is_crowded"))
+
+
+def _candidates(buckets: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of sets that share a bucket, unless their sizes, their sketches or their rarest elements rule them out."""
+    crowded, small = buckets.where("is_crowded"), buckets.where(~F.col("is_crowded")).select("bucket", "set")
+    pairs = small.toDF("bucket", "a").join(small.toDF("bucket", "b"), "bucket").where(F.col("a") < F.col("b"))
+    if not crowded.isEmpty():
+        parts = materialize(_split_by_rare_elements(crowded, rows, threshold))
+        pairs = stack([pairs, pairs_within(parts, "bucket", "set", F.col("may_lead"))])
+
+    pairs = pairs.where(_reaches(F.col("a.size"), F.col("b.size"), threshold))
+    # Each bit in which two sketches differ stands for at least one element that only one of the sets has.
+    unshared = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    both_sizes = F.col("a.size") + F.col("b.size")
+    pairs = pairs.where(_reaches(both_sizes - unshared, both_sizes + unshared, threshold))
     return pairs.select(
         F.col("a.deputy").alias("deputy_a"),
         F.col("b.deputy").alias("deputy_b"),
-        (F.col("a.size") + F.col("b.size")).alias("both_sizes"),
+        both_sizes.alias("both_sizes"),
     ).distinct()
 
 
@@ -90,7 +126,7 @@ def _split_by_rare_elements(buckets: DataFrame, rows: DataFrame, threshold: Frac
     in both. So a set need only be filed under the elements that are early enough, and it can be the smaller one of a
     pair, which leads, under even fewer.
     """
-    rows = rows_in(rows, buckets.select(F.col("set.deputy").alias("owner")), ["owner"])
+    rows = materialize(rows_in(rows, buckets.select(F.col("set.deputy").alias("owner")), ["owner"]))
     rows = look_up(rows, rows.groupBy("element").agg(F.count("*").alias("owners")), ["element"])
     from_the_end = Window.partitionBy("owner").orderBy(F.desc("owners"), "element")
     rows = rows.withColumn("remaining", F.row_number().over(from_the_end).cast("bigint"))
@@ -105,10 +141,16 @@ def _split_by_rare_elements(buckets: DataFrame, rows: DataFrame, threshold: Frac
 
 def _verify(candidates: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the shared elements of each candidate pair, and keep the pairs that reach the threshold."""
+    paired = candidates.select(F.explode(F.array("deputy_a", "deputy_b")).alias("owner"))
+    rows = materialize(rows_in(rows, paired, ["owner"]))
     matches = candidates.join(rows.toDF("deputy_a", "element"), "deputy_a")
     matches = matches.join(rows.toDF("deputy_b", "element"), ["deputy_b", "element"])
     overlaps = matches.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
     shared, either = F.col("shared"), F.col("both_sizes") - F.col("shared")
-    return overlaps.where(shared * threshold.denominator >= either * threshold.numerator).select(
+    return overlaps.where(_reaches(shared, either, threshold)).select(
         "deputy_a", "deputy_b", "shared", (shared / either).alias("similarity")
     )
+
+
+def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    return part * share.denominator >= whole * share.numerator

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.datasets import CREATURES_MOVES, CREATURES_TYPES
+from menagerie.operators.balance import small_tasks
 from menagerie.operators.pairs import pairs_within
 from menagerie.operators.ranking import neighbour_gaps
 from menagerie.operators.sets import look_up
 from menagerie.operators.similarity import similar_sets
-from menagerie.sources.inputs import read_links
+from menagerie.sources.inputs import read_links, table_bytes
 from menagerie.sources.workspace import materialize
 
 
@@ -49,5 +50,6 @@ def move_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the creatures with five moves or more that share at least four fifths of the moves that either has."""
     learned = read_links(spark, data_dir, CREATURES_MOVES)
-    pairs = similar_sets(learned, "creature_name", "move_name", threshold=Fraction(4, 5), min_size=5)
-    return pairs.toDF("creature_a", "creature_b", "shared_moves", "similarity")
+    with small_tasks(spark, table_bytes(spark, data_dir, CREATURES_MOVES.feed)):
+        pairs = similar_sets(learned, "creature_name", "move_name", threshold=Fraction(4, 5), min_size=5)
+        return materialize(pairs.toDF("creature_a", "creature_b", "shared_moves", "similarity"))

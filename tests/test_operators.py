@@ -19,6 +19,7 @@ from menagerie.operators.pairs import pairs_within
 from menagerie.operators.ranking import neighbour_gaps
 from menagerie.operators.sets import look_up, unseen
 from menagerie.operators.similarity import similar_sets
+from menagerie.sources.workspace import scratch_folder
 from tests.support import bag, rows_of
 
 GROUPS = st.sampled_from("abc")
@@ -128,6 +129,24 @@ def test_sets_with_only_a_common_base_in_common_are_never_paired(spark, monkeypa
     assert len(expected) == 250 and sum(paired) < 10_000
 
 
+def test_similar_sets_store_no_signatures(spark):
+    rows = spark.range(50_000).selectExpr("id div 5 AS name", "if(id < 10, id % 5, id) AS item")
+    scratch = scratch_folder(spark)
+    scratch.create()
+    before = scratch.size()
+    assert rows_of(similar_sets(rows, "name", "item", Fraction(4, 5))) == [(0, 1, 5, 1.0)]
+    assert scratch.size() - before < 10_000 * 32 * 8
+
+
+def test_buckets_too_large_for_one_task_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr("menagerie.operators.similarity._SCOUTING_STEP", 2)
+    sets = {name: {*range(-7, 0), name, name + 10_000} for name in range(400)}
+    sets |= {name + 5_000: sets[name] - {name} for name in range(50)}
+    rows = spark.createDataFrame([(name, item) for name in sets for item in sets[name]], "name int, item int")
+    found = similar_sets(rows, "name", "item", Fraction(4, 5), bands=8, hashes_per_band=1)
+    assert sorted(rows_of(found.select("a", "b"))) == [(name, name + 5_000) for name in range(50)]
+
+
 def test_flattening_has_no_depth_limit(spark):
     deep = '{"k":' * 8 + '"leaf"' + "}" * 8
     texts = [(1, deep), (2, '{"a": true, "b": [1], "c": {}, "d": null}'), (3, "7")]
