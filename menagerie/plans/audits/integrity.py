@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from menagerie import datasets
 from menagerie.datasets import REPORTED_GENERATIONS, Dataset
+from menagerie.operators.balance import small_tasks
 from menagerie.operators.ranking import first_per_group
 from menagerie.operators.sets import look_up, rows_in, stack
-from menagerie.sources.inputs import only_inserts, read_inserts, read_table
+from menagerie.sources.inputs import only_inserts, read_inserts, read_table, table_bytes
 from menagerie.sources.workspace import materialize
 
 # The entity list in which each column's names ought to be.
@@ -22,32 +23,42 @@ _LISTED_IN = {
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the names and species ids that link rows use but no load has listed, with how many rows use each."""
+    """Find the names and species ids that link rows use but no load has listed, with how many rows use each.
 
-    def uses(dataset: Dataset, column: str) -> DataFrame:
-        counts = read_inserts(spark, data_dir, dataset).dropna(subset=column).groupBy(column).count()
-        return counts.select(
-            F.lit(dataset.name).alias("dataset"),
-            F.lit(column).alias("column_name"),
-            F.col(column).alias("missing_value"),
-            F.col("count").alias("row_count"),
-        )
-
-    used_names = stack(
-        uses(dataset, column).withColumn("list", F.lit(_LISTED_IN[column].name))
+    A value's uses and listings meet in one aggregation. Spark would push an anti-join below the counts, and then sort
+    every row that uses a common value in one task.
+    """
+    id_list = datasets.GENERATIONS_SPECIES
+    references = [
+        (dataset, column)
         for dataset in datasets.LINK_DATASETS
         for column in dataset.core_columns
         if column in _LISTED_IN
-    )
+    ]
+    references.append((datasets.CREATURES_SPECIES, "specie_id"))
+
+    def values_of(dataset: Dataset, column: str) -> DataFrame:
+        list_name = F.lit(_LISTED_IN.get(column, id_list).name)
+        rows = read_inserts(spark, data_dir, dataset)
+        return rows.select(list_name, F.col(column).cast("string")).toDF("list", "missing_value")
+
     lists = only_inserts(read_table(spark, data_dir, datasets.CREATURES.feed))
-    listed_names = lists.select("dataset", "name").toDF("list", "missing_value").distinct()
-    names = used_names.join(listed_names, ["list", "missing_value"], "left_anti").drop("list")
-
-    listed_ids = read_inserts(spark, data_dir, datasets.GENERATIONS_SPECIES).select("specie_id").distinct()
-    used_ids = uses(datasets.CREATURES_SPECIES, "specie_id")
-    ids = used_ids.join(listed_ids.toDF("missing_value"), "missing_value", "left_anti")
-    orphans = stack([names, ids.withColumn("missing_value", F.col("missing_value").cast("string"))])
-    return orphans.select("dataset", "column_name", "missing_value", "row_count")
+    listed = [lists.select("dataset", "name").toDF("list", "missing_value"), values_of(id_list, "specie_id")]
+    used = [values_of(*each).withColumn("reference", F.lit(number)) for number, each in enumerate(references)]
+    uses = (
+        F.struct(
+            F.lit(dataset.name).alias("dataset"),
+            F.lit(column).alias("column_name"),
+            F.count_if(F.col("reference") == number).alias("row_count"),
+        )
+        for number, (dataset, column) in enumerate(references)
+    )
+    values = stack([*listed, *used]).dropna(subset="missing_value").groupBy("list", "missing_value")
+    values = values.agg(F.bool_or(F.isnull("reference")).alias("is_listed"), F.array(*uses).alias("uses"))
+    orphans = values.where(~F.col("is_listed")).select("missing_value", F.inline("uses")).where(F.col("row_count") > 0)
+    feeds = (dataset.feed for dataset in (datasets.CREATURES, *datasets.LINK_DATASETS))
+    with small_tasks(spark, table_bytes(spark, data_dir, *feeds)):
+        return materialize(orphans.select("dataset", "column_name", "missing_value", "row_count"))
 
 
 def entities_missing_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
