@@ -13,17 +13,19 @@ from menagerie.operators.sets import stack
 from menagerie.plans.warehouse.core import typed_rows
 from menagerie.session import side_by_side
 from menagerie.sources.folders import Folder
-from menagerie.sources.inputs import stream_inserts
+from menagerie.sources.inputs import stream_inserts, table_bytes
 from menagerie.sources.partitioned import PartitionedTable
 from menagerie.sources.tables import AppendTable, SnapshotTable, UpsertTable
 from menagerie.sources.workspace import materialize, open_workspace
 from menagerie.streaming.runner import ApplyBatch, drain, drain_first_occurrences
 
 
-def promote_once(inserts: DataFrame, dataset: Dataset, work: Folder, then: ApplyBatch | None = None) -> AppendTable:
+def promote_once(
+    inserts: DataFrame, dataset: Dataset, work: Folder, then: ApplyBatch | None = None, input_bytes: int = 0
+) -> AppendTable:
     """Promote any dataset so that its core table holds each row once, and pass each batch's new rows to ``then``."""
     core = AppendTable(work / "distinct_core" / dataset.name, dataset.core_schema)
-    drain_first_occurrences(typed_rows(inserts, dataset), core, work, f"promote_once_{dataset.name}", then)
+    drain_first_occurrences(typed_rows(inserts, dataset), core, work, f"promote_once_{dataset.name}", then, input_bytes)
     return core
 
 
@@ -50,7 +52,8 @@ def stream_moves_statistics(spark: SparkSession, data_dir: str, work_dir: str |
         mart.replace(neighbour_gaps(counts, "move_name", "learners"), batch_id)
 
     inserts = stream_inserts(spark, data_dir, CREATURES_MOVES).dropna(subset=CREATURES_MOVES.core_columns)
-    promote_once(inserts, CREATURES_MOVES, work, then=refresh)
+    input_bytes = table_bytes(spark, data_dir, CREATURES_MOVES.feed)
+    promote_once(inserts, CREATURES_MOVES, work, then=refresh, input_bytes=input_bytes)
     return mart.read()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from menagerie.operators.balance import small_tasks
 from menagerie.sources.folders import Folder
 from menagerie.sources.tables import AppendTable
 from menagerie.sources.workspace import is_local
@@ -41,13 +42,21 @@ def drain(stream: DataFrame, apply_batch: ApplyBatch, work: Folder, name: str) -
 
 
 def drain_first_occurrences(
-    stream: DataFrame, table: AppendTable, work: Folder, name: str, then: ApplyBatch | None = None
+    stream: DataFrame,
+    table: AppendTable,
+    work: Folder,
+    name: str,
+    then: ApplyBatch | None = None,
+    input_bytes: int = 0,
 ) -> None:
     """Append each distinct row of the stream to the table once ever, and pass each batch's new rows to ``then``.
 
     The rows seen so far are streaming state, so a batch costs as much as its own size, however large the table is.
     The state holds the times of the first and the last batch that had the row, which are equal only while it is new.
     Unlike ``dropDuplicates``, such an aggregate folds copies before the shuffle, so they cannot flood one task.
+
+    A task keeps the distinct rows of its share of a batch in memory. So files are read in small pieces, and a new
+    stream begins with enough partitions for a backlog of ``input_bytes``.
     """
     sightings = stream.withColumn("seen_at", F.current_timestamp()).groupBy(*table.columns)
     new_rows = sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new")
@@ -63,8 +72,8 @@ def drain_first_occurrences(
     spark = stream.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else _LEAST_STATE_PARTITIONS)
     with _defaults(spark, {**_LARGE_STATE, "spark.sql.shuffle.partitions": str(partitions)}):
-        query = _writer(new_rows, append, work, name).outputMode("update").start()
-    _wait_for(query)
+        with small_tasks(spark, input_bytes):
+            _wait_for(_writer(new_rows, append, work, name).outputMode("update").start())
 
 
 def _writer(stream: DataFrame, apply_batch: ApplyBatch, work: Folder, name: str) -> DataStreamWriter:
