@@ -32,7 +32,9 @@ def promote_once(
 def stream_promote_once(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append a creature-move pair to core only if core has never held it."""
     work = open_workspace(spark, "promote_once", work_dir)
-    return promote_once(stream_inserts(spark, data_dir, CREATURES_MOVES), CREATURES_MOVES, work).read()
+    inserts = stream_inserts(spark, data_dir, CREATURES_MOVES)
+    input_bytes = table_bytes(spark, data_dir, CREATURES_MOVES.feed)
+    return promote_once(inserts, CREATURES_MOVES, work, input_bytes=input_bytes).read()
 
 
 def stream_moves_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

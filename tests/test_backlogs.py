@@ -28,3 +28,8 @@ def state_partitions(work):
 def test_the_moves_mart_deals_its_state_out_by_the_size_of_the_backlog(spark, data, work, partitions_needed):
     assert rows_of(live_marts.stream_moves_statistics(spark, data.path, work.path)) == [("hex", 500, None, None)]
     assert state_partitions(work) == partitions_needed
+
+
+def test_promotion_deals_its_state_out_by_the_size_of_the_backlog(spark, data, work, partitions_needed):
+    assert sorted(rows_of(live_marts.stream_promote_once(spark, data.path, work.path))) == sorted(PAIRS)
+    assert state_partitions(work) == partitions_needed
